@@ -1,0 +1,27 @@
+"""Every query that has a SQL statement returns exactly what the statement returns."""
+
+import pytest
+
+from tenderloom import sql
+from tenderloom.catalog import all_queries
+from tests import odd_data
+from tests.support import assert_matches_sql
+
+each_stated_query = pytest.mark.parametrize(
+    "query", [pytest.param(query, id=name) for name, query in all_queries().items() if sql.has_statement(query)]
+)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return odd_data.build(tmp_path_factory.mktemp("odd"))
+
+
+@each_stated_query
+def test_on_generated_data(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), query, data_dir)
+
+
+@each_stated_query
+def test_on_odd_data(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), query, odd_dir)
