@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.functions.text import words
+from tenderloom.functions.text import has_words
 from tenderloom.functions.values import in_cents
 from tenderloom.operators.lookup import lookup
 from tenderloom.operators.ordering import cumulative_counts, quantile_columns
@@ -19,7 +19,7 @@ def search(rows: DataFrame, text: str) -> DataFrame:
 
     A row that does not match still competes for its id, but goes into the shuffle without its description.
     """
-    matches = F.size(F.array_except(words(F.lit(text)), words("objectocontrato"))) == 0
+    matches = has_words("objectocontrato", text)
     marked = rows.withColumn("objectocontrato", F.when(matches, F.col("objectocontrato")))
     return contracts(marked, "objectocontrato", "buyer", "price").where(F.isnotnull("objectocontrato")).drop("src_ord")
 

@@ -76,7 +76,7 @@ def approx_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches, and estimate from them the distinct buyers and suppliers of each period."""
     store = Store.scratch(spark, "party-sketches")
     sketches.store_party_sketches(read_rows(spark, data_dir), store)
-    return sketches.distinct_parties(store.latest(sketches.PARTY_SKETCHES))
+    return sketches.distinct_parties(store.read(sketches.PARTY_SKETCHES))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,5 +36,5 @@ def screen(rows: DataFrame, rules: Mapping[str, Column] | None = None) -> Screen
 
 
 def store_screened(rows: DataFrame, store: Store) -> None:
-    """Replace the store's `accepted` and `quarantined` tables."""
+    """Store the usable rows as `accepted`, and the others with their reasons as `quarantined`."""
     store.commit(screen(rows)._asdict())

@@ -21,7 +21,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accepted and quarantined rows apart, and list the quarantined ones with their reasons."""
     store = Store.scratch(spark, "screening")
     quarantine.store_screened(read_rows(spark, data_dir), store)
-    return store.latest("quarantined").select("src_ord", "idcontrato", "reasons")
+    return store.read("quarantined").select("src_ord", "idcontrato", "reasons")
 
 
 def rejoin_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:

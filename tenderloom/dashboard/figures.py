@@ -74,7 +74,7 @@ FIGURES = {
 
 
 def refresh(rows: DataFrame, store: Store) -> None:
-    """Replace all stored figures. They come from one reading of the rows and are published in one commit."""
+    """Store all dashboard figures. They come from one reading of the rows and are published in one commit."""
     needed = dict.fromkeys(name for figure in FIGURES.values() for name in figure.attributes)
     kept = stage(contracts(rows, *needed))
     store.commit({name: figure.of_contracts(kept) for name, figure in FIGURES.items()})

@@ -11,7 +11,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all figures, and return the four headline cards per month with their change on the month before."""
     store = Store.scratch(spark, "dashboard")
     refresh(read_rows(spark, data_dir), store)
-    return store.latest("cards")
+    return store.read("cards")
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

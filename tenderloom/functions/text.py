@@ -49,7 +49,10 @@ def name_of(cell: ColumnOrName, *, delimiter: str = NAME_DELIMITER) -> Column:
 
 def list_items(cell: ColumnOrName, *, delimiter: str = LIST_DELIMITER) -> Column:
     """The items of a list cell in order, empty and repeated ones included."""
-    return F.split(cell, re.escape(delimiter))
+    # Most lists have one item, and `split` compiles its pattern anew for every row.
+    return F.when(as_column(cell).contains(delimiter), F.split(cell, re.escape(delimiter))).when(
+        F.isnotnull(cell), F.array(cell)
+    )
 
 
 def listed_codes(cell: ColumnOrName) -> Column:
@@ -60,7 +63,7 @@ def listed_codes(cell: ColumnOrName) -> Column:
 
 def hierarchy_pieces(cell: ColumnOrName) -> Column:
     """The pieces of a `country, district, municipality` path. Read them with `F.get`: any may be absent."""
-    return list_items(cell, delimiter=LEVEL_DELIMITER)
+    return F.split(cell, LEVEL_DELIMITER)
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -73,6 +76,16 @@ def words(text: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(fold(text), F.lit("[a-z0-9]+"), 0))
 
 
+def has_words(text: ColumnOrName, wanted: str) -> Column:
+    """Whether the `words` of the text include all those of `wanted`. The text is searched without being folded."""
+    spellings = {base: f"[{base}{''.join(a for a, b in zip(_ACCENTED, _UNACCENTED) if b == base)}]" for base in _UNACCENTED}
+    letter = f"[a-z0-9{_ACCENTED}]"
+    found = F.isnotnull(text)
+    for word in re.findall("[a-z0-9]+", wanted.lower().translate(str.maketrans(_ACCENTED, _UNACCENTED))):
+        found &= F.lower(text).rlike(f"(?<!{letter}){word.translate(str.maketrans(spellings))}(?!{letter})")
+    return found
+
+
 def trigrams(text: ColumnOrName) -> Column:
     """The distinct runs of three consecutive code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))

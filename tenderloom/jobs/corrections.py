@@ -15,7 +15,7 @@ from tenderloom.operators.merge import signed_rows, winning_rows
 from tenderloom.operators.versions import version_history
 from tenderloom.plans.contracts import contracts, identified_rows
 from tenderloom.storage.scratch import stage
-from tenderloom.storage.store import COMMIT, Store
+from tenderloom.storage.store import Addition, Store
 
 CONTRACTS = "contracts"
 SET_ASIDE = "set_aside"
@@ -29,27 +29,26 @@ _LEDGER_ENTRY = ("received_at", "signed_on", "price")
 
 def store_contracts(rows: DataFrame, store: Store) -> None:
     """Fill an empty store with the contracts of an extract. A store that already has its contracts is left alone."""
-    if not store.commits():
-        kept = contracts(rows, *_RECORD).select(*_RECORD, F.lit("unchanged").alias("merge_action"))
-        store.commit({CONTRACTS: kept, SET_ASIDE: _unusable(rows)})
+    if store.is_empty():
+        store.commit({CONTRACTS: contracts(rows, *_RECORD).select(*_RECORD, F.lit("unchanged").alias("merge_action"))})
 
 
 def merge_updates(updates: DataFrame, store: Store) -> None:
-    """Merge updates into the stored contracts. Those without a usable id go to this commit's `set_aside` table."""
-    winners = _winning_updates(updates, current_contracts(store), _RECORD)
+    """Merge updates into the stored contracts, so that the latest version of each wins.
+
+    A record's `merge_action` says what the last merge that touched it did. The table `set_aside` gets this merge's
+    updates that have no usable id.
+    """
+    winners = _winning_updates(updates, store.read(CONTRACTS), _RECORD)
     same_text = F.struct(*SOURCE_COLUMNS) == F.col("replaced").dropFields("received_at")
     action = F.when(F.isnull("replaced"), "inserted").when(same_text, "unchanged").otherwise("updated")
-    store.commit({CONTRACTS: winners.select(*_RECORD, action.alias("merge_action")), SET_ASIDE: _unusable(updates)})
-
-
-def current_contracts(store: Store) -> DataFrame:
-    """The winning record of each contract, with the `merge_action` of the last merge that touched it."""
-    return store.merged(CONTRACTS, "idcontrato")
+    merged = Addition(winners.select(*_RECORD, action.alias("merge_action")), key="idcontrato")
+    store.commit({CONTRACTS: merged, SET_ASIDE: updates.where(~is_contract_id("idcontrato"))})
 
 
 def store_monthly_totals(rows: DataFrame, store: Store) -> None:
     """Fill an empty store with totals per signing month, and a ledger of what each contract adds to them."""
-    if not store.commits():
+    if store.is_empty():
         with store.transaction() as write:
             ledger = write({LEDGER: contracts(rows, *_LEDGER_ENTRY).drop("src_ord")})[LEDGER]
             write({TOTALS: _summed(_month_effects(ledger.withColumn("sign", F.lit(1))))})
@@ -57,20 +56,17 @@ def store_monthly_totals(rows: DataFrame, store: Store) -> None:
 
 def restate_totals(updates: DataFrame, store: Store) -> None:
     """Add the winning updates to the stored totals and take out the entries they displace."""
-    winners = stage(_winning_updates(updates, store.merged(LEDGER, "idcontrato"), _LEDGER_ENTRY))
-    totals = _summed(store.latest(TOTALS).unionByName(_month_effects(signed_rows(winners))))
-    store.commit({LEDGER: winners.drop("replaced"), TOTALS: totals})
+    winners = stage(_winning_updates(updates, store.read(LEDGER), _LEDGER_ENTRY))
+    totals = _summed(store.read(TOTALS).unionByName(_month_effects(signed_rows(winners))))
+    store.commit({LEDGER: Addition(winners.drop("replaced"), key="idcontrato"), TOTALS: totals})
 
 
 def movement(store: Store) -> DataFrame:
     """Each month's contracts and value as first stored and as they stand now."""
-    commits = store.commits()
-    states = {"before": F.col(COMMIT) == min(commits), "after": F.col(COMMIT) == max(commits)}
-    months = store.appended(TOTALS).where(states["before"] | states["after"]).groupBy("month_start")
-    return months.agg(
-        *(F.sum(F.when(at, F.col("contracts")).otherwise(0)).alias(f"contracts_{name}") for name, at in states.items()),
-        *(total(F.when(at, F.col("value"))).alias(f"value_{name}") for name, at in states.items()),
-    )
+    before = store.read(TOTALS, at=1).toDF("month_start", "contracts_before", "value_before")
+    after = store.read(TOTALS).toDF("month_start", "contracts_after", "value_after")
+    months = before.join(after, "month_start", "full").fillna(0)
+    return months.select("month_start", "contracts_before", "contracts_after", "value_before", "value_after")
 
 
 def store_history(rows: DataFrame, updates: DataFrame, store: Store) -> None:
@@ -83,10 +79,6 @@ def store_history(rows: DataFrame, updates: DataFrame, store: Store) -> None:
     store.commit({HISTORY: history})
 
 
-def _unusable(rows: DataFrame) -> DataFrame:
-    return rows.where(~is_contract_id("idcontrato"))
-
-
 def _winning_updates(updates: DataFrame, stored: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     latest = keep_last(identified_rows(updates, *attributes), ["idcontrato"], ["received_at", "src_ord"])
     not_older = F.col("received_at") >= F.col("replaced.received_at")

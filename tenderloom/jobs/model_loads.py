@@ -11,7 +11,7 @@ from tenderloom.cleaning.types import typed_columns, unreadable_values
 from tenderloom.plans.model import FACT, RELATIONAL, STAR, Model
 from tenderloom.plans.relational import build_relational
 from tenderloom.plans.star import build_star
-from tenderloom.quality.constraints import violations
+from tenderloom.quality.validation import violations
 from tenderloom.storage.scratch import stage
 from tenderloom.storage.store import Store
 
@@ -44,5 +44,5 @@ def _commit_checked(store: Store, model: Model, tables: dict[str, DataFrame]) ->
     """The constraints are checked on the written files. A violation is reported and does not stop the load."""
     with store.transaction() as write:
         write({VIOLATIONS: violations(write(tables), model)})
-    for table, rule, rows in store.latest(VIOLATIONS).groupBy("table_name", "rule").agg(F.sum("row_count")).collect():
+    for table, rule, rows in store.read(VIOLATIONS).groupBy("table_name", "rule").agg(F.sum("row_count")).collect():
         log.warning("%d rows of %s break a %s constraint", rows, table, rule)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom.jobs import corrections, model_loads, star_append, star_export, star_import, workbook_model
 from tenderloom.jobs.sql_access import run_sql
-from tenderloom.plans.model import FACT, RELATIONAL
+from tenderloom.plans.model import FACT
 from tenderloom.plans.relational import contract_summaries
 from tenderloom.plans.star import build_star
 from tenderloom.sources.delimited import cut_records
@@ -33,7 +33,7 @@ def workbooks_to_flat_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the delivered workbooks into a flat contract table and its side tables, and return the flat one."""
     store = Store.scratch(spark, "workbook-model")
     workbook_model.split_workbooks(read_table(spark, data_dir, "workbook_files"), store)
-    return store.latest(workbook_model.FLAT_CONTRACTS)
+    return store.read(workbook_model.FLAT_CONTRACTS)
 
 
 def import_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,22 +62,22 @@ def load_clean_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repaired, screened, typed and checked star, and return its fact table."""
     store = Store.scratch(spark, "clean-star")
     model_loads.load_clean_star(spread(read_rows(spark, data_dir), "src_ord"), store)
-    return store.latest(FACT.name)
+    return store.read(FACT.name)
 
 
 def build_relational_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the third normal form, and return each contract with its names and its numbers of links."""
     store = Store.scratch(spark, "relational")
     model_loads.load_relational(read_rows(spark, data_dir), store)
-    return contract_summaries({table.name: store.latest(table.name) for table in RELATIONAL})
+    return contract_summaries(store.read_all())
 
 
 def append_star_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extract's star, add the updates as a later delivery, and return the keys of all facts."""
     store = Store.scratch(spark, "growing-star")
     star_append.append_delivery(read_rows(spark, data_dir), store)
-    delivery = star_append.append_delivery(read_table(spark, data_dir, "contract_updates"), store)
-    return star_append.facts_since(store, delivery).select("idcontrato", "precocontratual", *FACT.parents, "is_new")
+    star_append.append_delivery(read_table(spark, data_dir, "contract_updates"), store)
+    return star_append.facts_by_novelty(store).select("idcontrato", "precocontratual", *FACT.parents, "is_new")
 
 
 def upsert_contract_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def upsert_contract_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, "contracts")
     corrections.store_contracts(read_rows(spark, data_dir), store)
     corrections.merge_updates(read_table(spark, data_dir, "contract_updates"), store)
-    return corrections.current_contracts(store)
+    return store.read(corrections.CONTRACTS)
 
 
 def restate_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,6 @@ def contract_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every contract, and return each one's validity, price, suppliers and changes."""
     store = Store.scratch(spark, "history")
     corrections.store_history(read_rows(spark, data_dir), read_table(spark, data_dir, "contract_updates"), store)
-    return store.latest(corrections.HISTORY).select(
+    return store.read(corrections.HISTORY).select(
         "idcontrato", "version_no", "valid_from", "valid_to", "precocontratual", "adjudicatarios", "changed_columns"
     )

@@ -26,18 +26,17 @@ def run_sql(
     return spark.sql(statement, dict(values) if isinstance(values, Mapping) else list(values))
 
 
-def stored_tables(store: Store) -> dict[str, DataFrame]:
-    """All tables of a store's last commit by name."""
-    return {name: store.latest(name) for name in store.table_names()}
-
-
 def register_tables(store: Store, database: str) -> None:
-    """Point catalog tables at a store's last commit, creating the database and the tables if they are absent."""
+    """Point catalog tables at a store's tables, creating the database and the tables where they are absent."""
     spark = store.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": database, "folder": store.folder})
-    for name, table in stored_tables(store).items():
-        target = {"name": f"{database}.{name}", "folder": store.location(name)}
-        if spark.catalog.tableExists(target["name"]):
-            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", target)
+    place = {"name": database, "folder": f"{store.folder}/_catalog"}
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", place)
+    for name, table in store.read_all().items():
+        folder, *further = store.folders(name)
+        if further:
+            raise ValueError(f"{name} lies in several folders; compact it before registering it.")
+        target = f"{database}.{name}"
+        if spark.catalog.tableExists(target):
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": target, "folder": folder})
         else:
-            spark.catalog.createTable(target["name"], target["folder"], "parquet", table.schema)
+            spark.catalog.createTable(target, folder, "parquet", table.schema)

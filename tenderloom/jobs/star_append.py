@@ -7,18 +7,19 @@ from tenderloom.operators.lookup import LookupTable
 from tenderloom.plans import star
 from tenderloom.plans.model import FACT, NUMBERED_DIMENSIONS, STAR, Table
 from tenderloom.session import concurrently
-from tenderloom.storage.store import COMMIT, Store
+from tenderloom.storage.store import Addition, Store
 
 
-def append_delivery(rows: DataFrame, store: Store) -> int:
-    """Add what is new in a delivery to all eight tables, and return the number of the commit that holds it.
+def append_delivery(rows: DataFrame, store: Store) -> None:
+    """Add what is new in a delivery to all eight star tables. The first delivery creates them.
 
     Stored rows and ids never change, and the earlier deliveries are not read again. The tables end up as a full
     build from all deliveries in turn would leave them, so adding a delivery twice adds nothing.
     """
-    if not store.commits():
-        return store.commit(star.build_star(rows))
-    stored = stored_star(store)
+    if store.is_empty():
+        store.commit(star.build_star(rows))
+        return
+    stored = store.read_all()
     filled = star.fill_missing(rows)
     flat = star.flatten(filled)
 
@@ -26,21 +27,18 @@ def append_delivery(rows: DataFrame, store: Store) -> int:
         known = stored[table.name]
         return LookupTable(known.unionByName(star.numbered_dimension(flat, table, known)))
 
-    dimensions = dict(zip(NUMBERED_DIMENSIONS, concurrently(store.spark, extended, NUMBERED_DIMENSIONS), strict=True))
-    delivered = star.star_tables(filled, flat, dimensions)
-    return store.commit({table.name: _unseen(delivered[table.name], stored[table.name], table) for table in STAR})
+    dimensions = concurrently(store.spark, extended, NUMBERED_DIMENSIONS)
+    delivered = star.star_tables(filled, flat, dict(zip(NUMBERED_DIMENSIONS, dimensions, strict=True)))
+    store.commit({table.name: _unseen(delivered[table.name], stored[table.name], table) for table in STAR})
 
 
-def stored_star(store: Store) -> dict[str, DataFrame]:
-    """The eight tables with all deliveries so far."""
-    tables = concurrently(store.spark, lambda table: store.appended(table.name).drop(COMMIT), STAR)
-    return {table.name: rows for table, rows in zip(STAR, tables, strict=True)}
+def facts_by_novelty(store: Store) -> DataFrame:
+    """All stored facts, with `is_new` true for those that the last delivery added."""
+    facts = store.last_change(FACT.name).withColumn("is_new", F.lit(True))
+    if previous := store.last_commit() - 1:
+        return facts.unionByName(store.read(FACT.name, at=previous).withColumn("is_new", F.lit(False)))
+    return facts
 
 
-def facts_since(store: Store, commit: int) -> DataFrame:
-    """All stored facts, with `is_new` true for those added by the given commit or a later one."""
-    return store.appended(FACT.name).withColumn("is_new", F.col(COMMIT) >= commit).drop(COMMIT)
-
-
-def _unseen(delivered: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    return delivered.join(stored.select(*table.key), list(table.key), "left_anti")
+def _unseen(delivered: DataFrame, stored: DataFrame, table: Table) -> Addition:
+    return Addition(delivered.join(stored.select(*table.key), list(table.key), "left_anti"))

@@ -10,7 +10,7 @@ from tenderloom.functions.text import fully_matches
 from tenderloom.functions.values import PRICE_TYPE, as_price, as_whole_number
 from tenderloom.operators.first_rows import keep_first
 from tenderloom.plans.model import NUMBERED_DIMENSIONS, STAR, Table
-from tenderloom.quality.constraints import cell, fits_layout, orphans, per_table, primary_key
+from tenderloom.quality.constraints import TABLE_KEY, cell, fits_layout, orphans, per_table, with_key
 from tenderloom.storage.scratch import stage
 from tenderloom.storage.store import Store
 
@@ -30,8 +30,8 @@ def import_star(export: DataFrame, store: Store) -> None:
     the key) and 'orphan'. All eight tables are created with their declared types, even if no row is for them.
     """
     screened = export.withColumn("outcome", _own_fault())
-    sound = screened.where(F.isnull("outcome")).select("row_id", "table_name", "cells", primary_key(STAR).alias("key"))
-    firsts = stage(keep_first(sound, ["table_name", "key"], ["row_id"]).drop("key"), partition_by="table_name")
+    sound = with_key(screened.where(F.isnull("outcome")).drop("outcome"), STAR)
+    firsts = stage(keep_first(sound, TABLE_KEY, ["row_id"]).select(*export.columns), partition_by="table_name")
     orphaned = _orphaned_rows(firsts)
     loaded = firsts.join(orphaned, "row_id", "left_anti")
 
@@ -43,13 +43,13 @@ def import_star(export: DataFrame, store: Store) -> None:
 
 def outcomes(export: DataFrame, store: Store) -> DataFrame:
     """What became of each row of the export that was last imported: 'loaded', or why it was rejected."""
-    rejected = store.latest(REJECTS).select("row_id", "outcome")
+    rejected = store.read(REJECTS).select("row_id", "outcome")
     return export.select("row_id", "table_name").join(rejected, "row_id", "left").fillna("loaded", "outcome")
 
 
 def scan_table(store: Store, name: str) -> DataFrame:
     """A whole stored table with its declared types. Logs its row count; an unknown name is an error."""
-    table = store.latest(name)
+    table = store.read(name)
     log.info("%s holds %d rows", name, table.count())
     return table
 

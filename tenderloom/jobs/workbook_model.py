@@ -19,7 +19,7 @@ PREVIEW_ROWS = 5
 
 
 def split_folder(folder: str, store: Store) -> dict[str, DataFrame]:
-    """Run `split_workbooks` on the `.xlsx` files of a folder, in the order of their paths."""
+    """Split the `.xlsx` files of a folder, in the order of their paths, into a flat table and its side tables."""
     return split_workbooks(Folder(store.spark, folder, "*.xlsx").files(), store)
 
 

@@ -46,8 +46,9 @@ def segment(rows: DataFrame, segments: int = 6, min_contracts: int = 10) -> Segm
 
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(None).cast("bigint"))
+    # K-means fails on fewer than two different points.
+    if len(profiles.select("profile").distinct().take(2)) < 2:
+        return profiles.withColumn("segment", F.lit(1).cast("bigint"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     models = concurrently(points.sparkSession, lambda seed: KMeans(k=segments, seed=seed, maxIter=50).fit(points), _SEEDS)
     tightest = min(models, key=lambda model: round(model.summary.trainingCost, 9))

@@ -1,88 +1,98 @@
 """PageRank on a weighted, undirected graph, to a guaranteed relative accuracy."""
 
-from collections.abc import Iterator
-from itertools import islice
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.session import rows_per_task
 from tenderloom.storage.scratch import stage
 
-_STEPS_PER_CHECK = 8
-_MAX_CHECKS = 50
+_MAX_STEPS_PER_CYCLE = 14
+_MAX_CYCLES = 30
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """`node`, its `link_weight` and its `score`, from one row `a`-`b` per unit of weight between two different nodes.
 
     Every score is within `tolerance` of the true one, relative to its size. The walk on an undirected graph has real
-    eigenvalues, so Chebyshev acceleration applies and needs under a third of the steps of plain iteration.
+    eigenvalues, so Chebyshev step sizes apply and need under a third of the steps of plain iteration. After each
+    cycle of steps the scores are written out and their error is bounded, which decides the length of the next.
     """
-    directions = F.array(*(F.struct(F.col(u).alias("node"), F.col(v).alias("target")) for u, v in ("ab", "ba")))
-    weights = stage(edges.select(F.inline(directions)).groupBy("node", "target").count())
-    shards = F.ceil(F.count("*") / rows_per_task(edges.sparkSession))
-    nodes = LookupTable(weights.groupBy("node").agg(F.sum("count").alias("link_weight"), shards.alias("shards")))
-    uniform = 1 / max(nodes.row_count, 1)
-    teleport = (1 - damping) * uniform
-
-    links = stage(_sharded_links(weights, nodes))
-    state = nodes.frame.withColumns({"score": F.lit(uniform), "previous": F.lit(uniform)})
-    momenta = _chebyshev_momenta(damping)
-    for _ in range(_MAX_CHECKS):
-        state = stage(_advance(state, links, list(islice(momenta, _STEPS_PER_CHECK)), damping, teleport))
-        if _error_bound(state, damping, teleport) <= tolerance:
-            return state.select("node", "link_weight", F.col("plain_step").alias("score"))
+    walk = _Walk(edges, damping)
+    scores, steps = walk.first_guess(), _MAX_STEPS_PER_CYCLE
+    for _ in range(_MAX_CYCLES):
+        for step in range(steps):
+            scores = walk.step(scores, size=1 / (1 - damping * math.cos(math.pi * (step + 0.5) / steps)))
+        result, error = walk.assess(scores)
+        if error <= tolerance:
+            return result.select("node", "link_weight", "score")
+        scores = result
+        steps = min(_MAX_STEPS_PER_CYCLE, math.ceil(math.acosh(error / tolerance) / math.acosh(1 / damping)))
     raise ArithmeticError(f"PageRank did not reach a relative accuracy of {tolerance}")
 
 
-def _sharded_links(weights: DataFrame, nodes: LookupTable) -> DataFrame:
-    """The share of its score that each node sends to each target. A hub's links are dealt into several shards.
+class _Walk:
+    """The graph with integer ids, as the share of its score that each node sends to each neighbour.
 
-    Each node also links to itself without a share. That link carries its state through a step, so a step reads the
-    state once and the plan grows only linearly.
+    A hub's links are dealt into several shards, so no task gets them all. Each node also has a link to itself without
+    a share, which brings its old score into a step; a step thus reads the scores once and the plan grows linearly.
     """
-    shard = F.pmod(F.xxhash64("target"), "shards")
-    share = F.col("count") / F.col("link_weight")
-    outward = nodes.join(weights, ["node"]).select("node", shard.alias("shard"), "target", share.alias("share"))
-    return outward.union(nodes.frame.select("node", F.lit(0), "node", F.lit(None)))
 
-
-def _advance(state: DataFrame, links: DataFrame, momenta: list[float], damping: float, teleport: float) -> DataFrame:
-    """Take one step per momentum. `plain_step` is what ordinary iteration makes of `previous`."""
-
-    def own(name: str) -> Column:
-        return F.max(F.when(F.isnull("share"), F.col(name)))
-
-    plain_step = teleport + damping * F.sum(F.col("share") * F.col("score"))
-    carried = (own("link_weight").alias("link_weight"), own("shards").alias("shards"), own("score").alias("previous"))
-    earlier, shard = own("previous"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    for momentum in momenta:
-        received = state.withColumn("shard", shard).join(links, ["node", "shard"]).groupBy(F.col("target").alias("node"))
-        score = earlier + momentum * (plain_step - earlier)
-        state = received.agg(*carried, plain_step.alias("plain_step"), score.alias("score"))
-    return state
-
-
-def _chebyshev_momenta(damping: float) -> Iterator[float]:
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - damping**2 * momentum / 4)
-        yield momentum
-
-
-def _error_bound(state: DataFrame, damping: float, teleport: float) -> float:
-    """An upper bound on the relative error of any node's `plain_step`.
-
-    The error solves the PageRank equation with the residual in place of the teleport term. A residual within
-    e * teleport therefore leaves an error within e times the true score. One within e * (1 - damping) * c *
-    link_weight leaves e * c * link_weight, because the walk preserves link weights, and that is within e times the
-    current score when c is the least score per weight. Allowing for both at once suits leaves and hubs alike.
-    """
-    least_per_weight = state.agg(F.greatest(F.min(F.col("plain_step") / F.col("link_weight")), F.lit(0.0))).scalar()
-    allowance = teleport + (1 - damping) * least_per_weight * F.col("link_weight")
-    excess = state.select((F.abs(F.col("plain_step") - F.col("previous")) / allowance).alias("excess"))
-    worst = excess.agg(F.max("excess")).first()[0] or 0.0
-    return 2 * worst / (1 - worst) if worst < 1 else float("inf")
+    def __init__(self, edges: DataFrame, damping: float) -> None:
+        spark = edges.sparkSession
+        directed = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        weights = stage(directed.groupBy("node", "neighbour").count())
+        shards = F.ceil(F.count("*") / rows_per_task(spark))
+        totals = weights.groupBy("node").agg(F.sum("count").alias("link_weight"), shards.alias("shards"))
+        nodes = LookupTable(totals.withColumn("id", F.monotonically_increasing_id()))
+        self._nodes = nodes.frame
+        self._damping = damping
+        self._teleport = (1 - damping) / max(nodes.row_count, 1)
+        self._total_weight, self._has_hubs = nodes.frame.agg(F.sum("link_weight"), F.max("shards") > 1).first()
+
+        sent = nodes.join(weights, ["node"]).select(
+            F.col("id").alias("source"),
+            F.pmod(F.xxhash64("neighbour"), "shards").alias("shard"),
+            (F.col("count") / F.col("link_weight")).alias("share"),
+            F.col("neighbour").alias("node"),
+        )
+        outward = nodes.join(sent, ["node"]).selectExpr("source AS id", "shard", "id AS target", "share")
+        to_self = nodes.frame.selectExpr("id", "0 AS shard", "id AS target", "shards")
+        links = stage(outward.unionByName(to_self, allowMissingColumns=True))
+        self._link_key = ["id", "shard"] if self._has_hubs else ["id"]
+        # The steps of a cycle share this one shuffle of the links.
+        self._links = links.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *self._link_key)
+
+    def first_guess(self) -> DataFrame:
+        """Scores that follow the link weights, where a long walk would end up."""
+        by_weight = F.col("link_weight") / F.lit(self._total_weight)
+        return self._nodes.withColumn("score", self._teleport + self._damping * by_weight)
+
+    def step(self, scores: DataFrame, size: float) -> DataFrame:
+        """Move each score `size` times as far as plain iteration would, keeping the old one as `previous`."""
+        if self._has_hubs:
+            scores = scores.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        sent = self._links.join(scores.select(*self._link_key, "score").hint("shuffle_hash"), self._link_key)
+        received = sent.groupBy(F.col("target").alias("id")).agg(
+            F.expr("sum(share * score) AS inflow"),
+            F.expr("max(if(share IS NULL, score, NULL)) AS previous"),
+            F.expr("max(shards) AS shards"),
+        )
+        plain = self._teleport + self._damping * F.col("inflow")
+        return received.withColumn("score", size * plain + (1 - size) * F.col("previous"))
+
+    def assess(self, scores: DataFrame) -> tuple[DataFrame, float]:
+        """The nodes with their scores after one plain step, and an upper bound on the relative error of any.
+
+        The error solves the PageRank equation with the step's change in place of the teleport term. A change within
+        e * teleport therefore means an error within e times the true score. One within e * (1 - damping) * c *
+        link_weight means at most e * c * link_weight, because the walk preserves link weights, and that is within e
+        times the score when c is the least score per weight. Allowing for both at once suits leaves and hubs alike.
+        """
+        result = stage(self.step(scores, size=1).select("id", "score", "previous").join(self._nodes, "id"))
+        least_per_weight = max(0, result.agg(F.min(F.col("score") / F.col("link_weight"))).first()[0] or 0)
+        allowance = self._teleport + (1 - self._damping) * least_per_weight * F.col("link_weight")
+        worst = result.agg(F.max(F.abs(F.col("score") - F.col("previous")) / allowance)).first()[0] or 0
+        return result, 2 * worst / (1 - min(worst, 0.5))

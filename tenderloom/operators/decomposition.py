@@ -1,35 +1,15 @@
-"""Finding the keys and dependencies of a dirty table, and splitting it along them without loss.
-
-The search goes level by level, as in TANE (Huhtala et al., 1999): single columns first, then the pairs that the first
-level has not made pointless. Spark scores every candidate on all rows; only one row of scores per candidate is
-collected.
-"""
+"""Splitting a table along dependencies that hold only nearly, without losing a cell."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, permutations
-from math import prod
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.operators.dependencies import Dependency, score_dependencies
+from tenderloom.operators.discovery import Columns, Structure
 from tenderloom.operators.first_rows import keep_first
 from tenderloom.operators.lookup import LookupTable, lookup, null_safe_join
 
-Columns = tuple[str, ...]
-
-# A table of its own pays off only for values that repeat at least this often on average.
-_MIN_REPEATS = 3
-
-
-@dataclass(frozen=True)
-class Structure:
-    """A table's smallest key, and the columns that each determinant explains, coarsest determinant first."""
-
-    key: Columns
-    determinants: dict[Columns, Columns]
-
 
 @dataclass(frozen=True)
 class Split:
@@ -59,59 +39,6 @@ class Decomposition:
         return rows
 
 
-def find_structure(rows: DataFrame, tolerance: float) -> Structure:
-    """Search keys and determinants of one or two columns. Without such a key, all columns together are the key.
-
-    A dependency is accepted if its rate of violations is at most `tolerance` times that of always guessing the
-    column's commonest value. A nearly constant column is thus not explained by just any other.
-    """
-    hashed = rows.select(*(F.xxhash64(name).alias(name) for name in rows.columns))
-    alone = {score.right_column: score for score in _score(hashed, [Dependency((), name) for name in rows.columns])}
-    distinct = {frozenset([name]): score.combinations for name, score in alone.items()}
-    row_count = rows.count()
-
-    def variety(*columns: str) -> int:
-        return distinct[frozenset(columns)]
-
-    def repeats(*columns: str) -> bool:
-        return 1 < variety(*columns) <= row_count / _MIN_REPEATS
-
-    def may_hold(left: Columns, right: str) -> bool:
-        """Each right value beyond one per left value needs a violating row of its own."""
-        return variety(right) > 1 and variety(right) - variety(*left) <= allowance(left, right)
-
-    def allowance(left: Columns, right: str) -> float:
-        return tolerance * (row_count - variety(*left)) * alone[right].violating_rows / row_count
-
-    def accepted(scores: list[Row]) -> list[Dependency]:
-        scored = {Dependency(tuple(score.left_columns), score.right_column): score.violating_rows for score in scores}
-        return [found for found, strays in scored.items() if repeats(*found.left) and 0 < allowance(*found) >= strays]
-
-    keys = [(name,) for name in rows.columns if variety(name) == row_count]
-    singles = [
-        Dependency((left,), right)
-        for left, right in permutations(rows.columns, 2)
-        if (repeats(left) and may_hold((left,), right)) or (not keys and prod(map(variety, (left, right))) >= row_count)
-    ]
-    scores = _score(hashed, singles)
-    distinct |= {frozenset([*score.left_columns, score.right_column]): score.combinations for score in scores}
-    found = accepted(scores)
-
-    measured = [pair for pair in combinations(rows.columns, 2) if frozenset(pair) in distinct]
-    keys += [pair for pair in measured if variety(*pair) == row_count]
-    explained = {dependency.right for dependency in found if variety(*dependency.left) >= 0}
-    pairs = [
-        Dependency(left, right)
-        for left in measured
-        for right in rows.columns
-        if repeats(*left) and right not in left and right not in explained and may_hold(left, right)
-    ]
-    found += accepted(_score(hashed, pairs))
-    lefts = sorted({dependency.left for dependency in found}, key=lambda left: (variety(*left), left))
-    determinants = {left: tuple(dependency.right for dependency in found if dependency.left == left) for left in lefts}
-    return Structure(keys[0] if keys else tuple(rows.columns), determinants)
-
-
 def decompose(rows: DataFrame, structure: Structure) -> Decomposition:
     """Move the columns that each determinant explains into a table keyed by it.
 
@@ -134,7 +61,3 @@ def _split(rows: DataFrame, key: Columns, determinant: Columns, moved: Columns)
     compared = members.join(rows.select(*dict.fromkeys(key + determinant + moved)), determinant)
     exceptions = compared.where(values != F.col("_usual")).select(*key, *moved)
     return Split(determinant, moved, members.frame.select(*determinant, "_usual.*"), exceptions)
-
-
-def _score(rows: DataFrame, candidates: list[Dependency]) -> list[Row]:
-    return score_dependencies(rows, candidates).collect() if candidates else []

@@ -1,11 +1,10 @@
-"""Primary keys, required columns and foreign keys, which Parquet tables cannot enforce themselves.
+"""Primary keys, required columns and foreign keys of rows that are waiting to be imported.
 
 The checks work on an *export*: the rows of all tables of a model in one frame of `row_id`, `table_name` and `cells`,
 an array of text in column order. One pass thus checks every table, however many the model has.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from tenderloom.operators.lookup import lookup
 from tenderloom.plans.model import Model, Table
 
+TABLE_KEY = ("table_name", "key_1", "key_2")
+
 
 def per_table(tables: Iterable[Table], expression: Callable[[Table], Column]) -> Column:
     """The expression for the table that a row belongs to, and null for the rows of any other table."""
@@ -31,23 +32,22 @@ def fits_layout(model: Model) -> Column:
     return F.size("cells").eqNullSafe(per_table(model, lambda table: F.lit(len(table.columns))))
 
 
-def primary_key(model: Model) -> Column:
-    """The key cells of a row, as an array."""
-    return F.slice("cells", 1, per_table(model, lambda table: F.lit(len(table.key))))
-
-
-def repeated_keys(export: DataFrame, model: Model) -> DataFrame:
-    """Each `key` that several rows of a table hold, with `row_count` and `first_row_id`. Keys with a null are ignored."""
-    keyed = export.withColumn("key", primary_key(model)).where(F.forall("key", F.isnotnull))
-    counts = keyed.groupBy("table_name", "key").agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
-    return counts.where(F.col("row_count") > 1)
+def with_key(export: DataFrame, model: Model) -> DataFrame:
+    """Add each row's primary key as `key_1` and `key_2`, which is '' for a key of one column."""
+    has_two = F.col("table_name").isin([table.name for table in model if len(table.key) > 1])
+    return export.withColumns({"key_1": F.get("cells", 0), "key_2": F.when(has_two, F.get("cells", 1)).otherwise("")})
 
 
 def key_conflicts(export: DataFrame, model: Model) -> DataFrame:
-    """`repeated_keys` with the number of distinct `versions` among each key's rows. Only those rows are compared."""
-    repeated = repeated_keys(export, model)
-    holders = lookup(export.withColumn("key", primary_key(model)), repeated, ["table_name", "key"], "inner")
-    return holders.groupBy(*repeated.columns).agg(F.count_distinct("cells").alias("versions"))
+    """Each key that several rows of a table hold: `row_count`, the distinct `versions` among them, `first_row_id`.
+
+    Keys with a null are ignored. The keys are counted first, so only the cells of repeated ones are compared.
+    """
+    keyed = with_key(export, model).dropna(subset=TABLE_KEY)
+    counts = keyed.groupBy(*TABLE_KEY).agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
+    holders = lookup(keyed, counts.where(F.col("row_count") > 1), TABLE_KEY, "inner")
+    conflicts = holders.groupBy(*counts.columns).agg(F.count_distinct("cells").alias("versions"))
+    return conflicts.select(*TABLE_KEY, "row_count", "versions", "first_row_id")
 
 
 def null_counts(export: DataFrame, model: Model) -> DataFrame:
@@ -89,26 +89,6 @@ def orphans(export: DataFrame, model: Model) -> DataFrame:
     return lookup(_foreign_keys(export, model), missing, missing.columns, "left_semi")
 
 
-def violations(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
-    """All broken constraints of built tables: `table_name`, `rule`, `column_name`, the `value` and its `row_count`."""
-    export = reduce(DataFrame.union, (_constrained_cells(tables[table.name], table) for table in model))
-    key_columns = per_table(model, lambda table: F.lit(",".join(table.key)))
-    found = {
-        "primary_key": repeated_keys(export, model).withColumns(
-            {"column_name": key_columns, "value": F.array_join("key", ",")}
-        ),
-        "not_null": null_counts(export, model)
-        .where(F.col("null_count") > 0)
-        .withColumns({"value": F.lit(None), "row_count": F.col("null_count")}),
-        "foreign_key": missing_parents(export, model).withColumnRenamed("missing_key", "value"),
-    }
-    labelled = (
-        rows.select("table_name", F.lit(rule).alias("rule"), "column_name", "value", "row_count")
-        for rule, rows in found.items()
-    )
-    return reduce(DataFrame.union, labelled)
-
-
 def _foreign_keys(export: DataFrame, model: Model) -> DataFrame:
     def links(table: Table) -> Column:
         return F.array(
@@ -126,12 +106,3 @@ def _foreign_keys(export: DataFrame, model: Model) -> DataFrame:
     return linked.where(F.isnotnull("missing_key")).select(
         "row_id", "column_name", "table_name", "parent_table", "missing_key"
     )
-
-
-def _constrained_cells(rows: DataFrame, table: Table) -> DataFrame:
-    """A table as export rows. Columns without a constraint become null, so they are never read."""
-    constrained = {*table.key, *table.required, *table.parents}
-    cells = ((F.col(name) if name in constrained else F.lit(None)).cast("string") for name in table.columns)
-    return rows.select(
-        F.lit(None).cast("bigint").alias("row_id"), F.lit(table.name).alias("table_name"), F.array(*cells).alias("cells")
-    )

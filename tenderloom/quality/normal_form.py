@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.functions.text import code_of, list_items, name_of
 from tenderloom.layout import LEVEL_DELIMITER, PLACE_LEVELS, SOURCE_COLUMNS
-from tenderloom.operators.decomposition import Decomposition, decompose, find_structure
+from tenderloom.operators.decomposition import Decomposition, decompose
+from tenderloom.operators.discovery import find_structure
 from tenderloom.plans.contracts import contracts
 from tenderloom.session import concurrently
 from tenderloom.storage.scratch import stage
@@ -46,7 +47,7 @@ def propose(rows: DataFrame, tolerance: float = 0.25) -> dict[str, Decomposition
     return dict(zip(relations, concurrently(rows.sparkSession, normalise, relations.values()), strict=True))
 
 
-def describe(spark: SparkSession, proposal: Mapping[str, Decomposition]) -> DataFrame:
+def describe(proposal: Mapping[str, Decomposition]) -> DataFrame:
     """One row per proposed table: its name, `role`, the table it was `split_from`, its columns and its `row_count`."""
 
     def entry(name: str, role: str, source: str, key: Sequence[str], table: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Quality reports on the extract and the pending export of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tenderloom.functions.text import null_to_blank
 from tenderloom.plans.model import STAR
 from tenderloom.plans.star import build_star
 from tenderloom.quality import constraints, design, losses, normal_form
 from tenderloom.quality.profile import profile
+from tenderloom.quality.validation import violations
 from tenderloom.sources.tables import read_rows, read_table
 
 
@@ -18,14 +17,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys that the export repeats, and whether the repeats agree."""
-    return constraints.key_conflicts(_well_formed_export(spark, data_dir), STAR).select(
-        "table_name",
-        F.get("key", 0).alias("key_1"),
-        null_to_blank(F.get("key", 1)).alias("key_2"),
-        "row_count",
-        "versions",
-        "first_row_id",
-    )
+    return constraints.key_conflicts(_well_formed_export(spark, data_dir), STAR)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +32,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constraints that the star built from the uncleaned extract would break on import."""
-    return constraints.violations(build_star(read_rows(spark, data_dir)), STAR)
+    return violations(build_star(read_rows(spark, data_dir)), STAR)
 
 
 def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +52,7 @@ def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propose_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lossless set of third-normal-form tables for the contracts, from the keys and dependencies found in them."""
-    return normal_form.describe(spark, normal_form.propose(read_rows(spark, data_dir)))
+    return normal_form.describe(normal_form.propose(read_rows(spark, data_dir)))
 
 
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

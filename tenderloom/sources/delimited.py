@@ -72,11 +72,12 @@ def _without_header(records: DataFrame, position: Column) -> DataFrame:
 def _records_from_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Cut large files in blocks of lines. A block that starts inside a quoted field is joined to the one before."""
     block = F.struct("split_start", F.shiftright("line_no", _BLOCK_BITS).alias("block_no"))
-    blocks = stage(lines.groupBy("file_id", block.alias("block")).agg(_joined_lines("line", "line_no").alias("content")))
+    content = _concatenated(F.concat("line", F.lit("\n")), "line_no")
+    blocks = stage(lines.groupBy("file_id", block.alias("block")).agg(content.alias("content")))
     pieces = (
         blocks.join(_piece_of_each_block(blocks, dialect), ["file_id", "block"])
         .groupBy("file_id", "piece", "file_is_utf8")
-        .agg(_joined_lines("content", "block").alias("content"))
+        .agg(_concatenated(F.col("content"), "block").alias("content"))
     )
     records = dialect.records(dialect.decode("content", F.col("file_is_utf8")))
     cut = stage(pieces.select("file_id", "piece", records.alias("records")).withColumn("count", F.size("records")))
@@ -114,7 +115,7 @@ def _piece_of_each_block(blocks: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
 
-def _joined_lines(content: str, order: str) -> Column:
-    """Aggregate undecoded text in order, with the LF between its parts put back."""
-    parts = F.sort_array(F.collect_list(F.struct(order, F.col(content).cast("string").alias("text"))))
-    return F.array_join(parts["text"], "\n").cast("binary")
+def _concatenated(content: Column, order: str) -> Column:
+    """Aggregate bytes in order. They pass through a string, which Spark neither checks nor changes."""
+    parts = F.sort_array(F.collect_list(F.struct(order, content.cast("string").alias("text"))))
+    return F.array_join(parts["text"], "").cast("binary")

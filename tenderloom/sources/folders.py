@@ -19,7 +19,7 @@ class Folder:
         self._pattern = pattern
         # This window sorts the file listing, which Spark already holds in one process, and none of the contents.
         file_id = F.row_number().over(Window.orderBy("file_name")).cast("bigint")
-        listing = self._scan("binaryFile").select("file_name", "file_size")
+        listing = self._scan("binaryFile").select("file_name", "file_size", "received_at")
         self.listing = LookupTable(listing.withColumn("file_id", file_id))
         if not self.listing.row_count:
             raise FileNotFoundError(f"No files matching {pattern} in {path}")
@@ -33,12 +33,7 @@ class Folder:
         scan = self._scan("binaryFile")
         if up_to is not None:
             scan = scan.where(F.col("file_size") <= up_to)
-        return self._with_ids(scan).select(
-            "file_id",
-            "file_name",
-            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-            F.col("content").alias("file_bytes"),
-        )
+        return self._with_ids(scan).select("file_id", "file_name", "received_at", F.col("content").alias("file_bytes"))
 
     def lines(self, over: int = 0) -> DataFrame:
         """One undecoded `line` per LF of the files with more than `over` bytes, which are read in splits.
@@ -58,8 +53,9 @@ class Folder:
             "*",
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
         )
 
     def _with_ids(self, scan: DataFrame) -> DataFrame:
-        return self.listing.join(scan.drop("file_size"), ["file_name"], "inner")
+        return self.listing.join(scan.drop("file_size", "received_at"), ["file_name"], "inner")

@@ -1,6 +1,8 @@
-"""The few folder operations that Spark's readers and writers lack, on whatever file system a path names."""
+"""The few file operations that Spark's readers and writers lack, on whatever file system a path names."""
 
 import re
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,16 +14,27 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under `folder` that match a glob pattern; none if the folder is absent."""
+def file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern; none if the folder is absent."""
     filesystem, glob = locate(spark, f"{literal(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(glob) or ())
+    return [status.getPath().getName() for status in filesystem.globStatus(glob) or ()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if one is there."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     filesystem, hadoop_path = locate(spark, path)
-    filesystem.create(hadoop_path, False).close()
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error and stays as it is."""
+    filesystem, final = locate(spark, path)
+    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if filesystem.exists(final) or not filesystem.rename(draft, final):
+        raise FileExistsError(path)
 
 
 def literal(path: str) -> str:

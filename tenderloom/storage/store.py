@@ -1,22 +1,31 @@
-"""A folder of Parquet tables that changes only by whole commits."""
+"""A folder of Parquet tables that change together or not at all."""
 
+import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenderloom.operators.first_rows import keep_last
 from tenderloom.session import concurrently
-from tenderloom.storage.filesystem import find, literal, touch
+from tenderloom.storage.filesystem import file_names, literal, publish_text, read_text
 from tenderloom.storage.scratch import new_folder, write_table
 
-COMMIT = "commit_no"
 
-_MARKER = "_COMMITTED"
+@dataclass(frozen=True)
+class Addition:
+    """Rows to add to a stored table. With a `key`, each takes the place of the stored row that has the same one."""
 
-Writer = Callable[[Mapping[str, DataFrame]], dict[str, DataFrame]]
+    rows: DataFrame
+    key: str | None = None
+
+
+Changes = Mapping[str, DataFrame | Addition]
+Writer = Callable[[Changes], dict[str, DataFrame]]
 
 
 class UnknownTableError(LookupError):
@@ -24,15 +33,11 @@ class UnknownTableError(LookupError):
 
 
 class Store:
-    """The output of one job, laid out as `<folder>/commit_no=<n>/<attempt>/<table>/`.
+    """The tables that one job maintains.
 
-    A commit writes its tables to a fresh folder and then a marker; readers see marked folders only. A job that
-    stops halfway therefore changes nothing and can simply be run again, a job can read the tables it is about to
-    change, and no file is ever overwritten or removed. Each commit of a job writes the same table names, and one
-    job writes to a store at a time.
-
-    What a commit means is up to the job: a full replacement (`latest`), further rows (`appended`) or newer
-    versions of rows (`merged`).
+    Spark writes every change to a fresh folder, and a small file, `_commits/<n>.json`, then lists the folders that
+    make up each table. A job that stops halfway therefore changes nothing and can simply be run again, a job can read
+    the tables it is about to change, and no file is ever overwritten or removed. One job writes at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -44,78 +49,95 @@ class Store:
         """An empty store in the shared scratch folder, for results that need not outlive the run."""
         return cls(spark, new_folder(spark, label))
 
-    def commits(self) -> dict[int, str]:
-        """The folder of each finished commit, by commit number."""
-        markers = find(self.spark, self.folder, f"{COMMIT}=*/*/{_MARKER}")
-        folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
-        return {int(folder.split("/")[-2].removeprefix(f"{COMMIT}=")): folder for folder in folders}
+    def last_commit(self) -> int:
+        """The number of the last commit. They count from 1, so an empty store gives 0."""
+        names = file_names(self.spark, f"{self.folder}/_commits", "*.json")
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return self.last_commit() == 0
 
-    def commit(self, tables: Mapping[str, DataFrame]) -> int:
-        """Write the tables side by side and publish them together. Returns the commit's number."""
-        number = self._next_number()
-        with self.transaction(number) as write:
-            write(tables)
-        return number
+    def last_batch(self) -> int:
+        """The last streaming batch that was committed. They count from 0, so none gives -1."""
+        return self._state()["batch"]
+
+    def commit(self, changes: Changes) -> None:
+        """Write tables side by side and publish them together. A DataFrame replaces its table."""
+        with self.transaction() as write:
+            write(changes)
 
     @contextmanager
-    def transaction(self, number: int | None = None) -> Iterator[Writer]:
+    def transaction(self, batch: int | None = None) -> Iterator[Writer]:
         """A commit in several steps, for tables that are derived from others in it.
 
-        The yielded function writes tables and returns them as written. They are published when the block ends
+        The yielded function writes changes and returns their rows as written. All are published when the block ends
         without an error.
         """
-        folder = f"{self.folder}/{COMMIT}={self._next_number() if number is None else number}/{uuid.uuid4().hex}"
-
-        def write(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-            written = concurrently(self.spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
-            return dict(zip(tables, written, strict=True))
+        number = self.last_commit() + 1
+        state = self._state(number - 1)
+
+        def write_one(name: str, change: DataFrame | Addition) -> DataFrame:
+            adds = isinstance(change, Addition)
+            rows, key = (change.rows, change.key) if adds else (change, None)
+            kept_parts = state["tables"][name]["parts"] if adds and name in state["tables"] else []
+            part = f"commit_no={number}/{uuid.uuid4().hex}"
+            written = write_table(rows, f"{self.folder}/{name}/{part}")
+            state["tables"][name] = {"parts": [*kept_parts, part], "key": key, "schema": written.schema.jsonValue()}
+            return written
+
+        def write(changes: Changes) -> dict[str, DataFrame]:
+            written = concurrently(self.spark, lambda name: write_one(name, changes[name]), changes)
+            return dict(zip(changes, written, strict=True))
 
         yield write
-        touch(self.spark, f"{folder}/{_MARKER}")
-
-    def location(self, table: str) -> str:
-        """The folder in which the last commit wrote the table."""
-        return self._locations(table)[-1]
-
-    def table_names(self) -> list[str]:
-        """The tables of the last commit."""
-        return self._names_in(self.commits())
-
-    def latest(self, table: str) -> DataFrame:
-        """The table as the last commit wrote it."""
-        return self.spark.read.parquet(literal(self.location(table)))
-
-    def appended(self, table: str) -> DataFrame:
-        """The table's rows from all commits, each with its `commit_no`."""
-        return self._read_numbered(self._locations(table))
-
-    def merged(self, table: str, key: str) -> DataFrame:
-        """For each key, its row in the last commit that wrote one.
-
-        The first commit is usually most of the table, so it is only filtered by the later keys and not grouped.
-        """
-        first, *later = self._locations(table)
-        base = self.spark.read.parquet(literal(first))
-        if not later:
-            return base
-        changes = self._read_numbered(later)
-        untouched = base.join(changes.select(key), key, "left_anti")
-        return keep_last(changes, [key], [COMMIT]).drop(COMMIT).unionByName(untouched)
-
-    def _next_number(self) -> int:
-        return max(self.commits(), default=-1) + 1
-
-    def _names_in(self, commits: Mapping[int, str]) -> list[str]:
-        folders = find(self.spark, commits[max(commits)], "[^_.]*") if commits else []
-        return [folder.rpartition("/")[2] for folder in folders]
-
-    def _locations(self, table: str) -> list[str]:
-        commits = self.commits()
-        names = self._names_in(commits)
-        if table not in names:
-            raise UnknownTableError(f"No table {table!r} in {self.folder}; it holds {names or 'nothing'}.")
-        return [f"{commits[number]}/{table}" for number in sorted(commits)]
-
-    def _read_numbered(self, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.option("basePath", self.folder).parquet(*map(literal, paths))
-        return rows.withColumn(COMMIT, F.col(COMMIT).cast("bigint"))
+        if batch is not None:
+            state["batch"] = batch
+        publish_text(self.spark, f"{self.folder}/_commits/{number}.json", json.dumps(state))
+
+    def read(self, name: str, at: int | None = None) -> DataFrame:
+        """A table as it stands, or as it stood after commit `at`."""
+        return self._read(name, self._table(name, at))
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """All tables by name, as one commit left them."""
+        return {name: self._read(name, table) for name, table in self._state()["tables"].items()}
+
+    def last_change(self, name: str) -> DataFrame:
+        """The rows that were last written to a table."""
+        table = self._table(name)
+        return self._read(name, {**table, "parts": table["parts"][-1:]})
+
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that make up a table, oldest first. Its other folders only serve earlier commits."""
+        return [f"{self.folder}/{name}/{part}" for part in self._table(name)["parts"]]
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has had many additions as a single folder, which makes it cheaper to read."""
+        self.commit({name: self.read(name)})
+
+    def _state(self, number: int | None = None) -> dict[str, Any]:
+        number = self.last_commit() if number is None else number
+        if number == 0:
+            return {"tables": {}, "batch": -1}
+        return json.loads(read_text(self.spark, f"{self.folder}/_commits/{number}.json"))
+
+    def _table(self, name: str, at: int | None = None) -> dict[str, Any]:
+        tables = self._state(at)["tables"]
+        if name not in tables:
+            raise UnknownTableError(f"No table {name!r} in {self.folder}; it holds {sorted(tables) or 'nothing'}.")
+        return tables[name]
+
+    def _read(self, name: str, table: Mapping[str, Any]) -> DataFrame:
+        def scan(parts: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(table["schema"]).add("commit_no", "long"))
+            root = f"{self.folder}/{name}"
+            return reader.option("basePath", root).parquet(*(literal(f"{root}/{part}") for part in parts))
+
+        parts, key = table["parts"], table["key"]
+        if key is None or len(parts) == 1:
+            return scan(parts).drop("commit_no")
+        # The first part is usually most of the table, so it is only filtered by the later keys and not grouped.
+        base, changes = scan(parts[:1]), scan(parts[1:])
+        untouched = base.join(changes.select(key), key, "left_anti").select(*base.columns)
+        return untouched.unionByName(keep_last(changes, [key], ["commit_no"])).drop("commit_no")

@@ -13,7 +13,7 @@ from tenderloom.functions.measures import month_of, ratio, total
 from tenderloom.operators.merge import signed_rows, winning_rows
 from tenderloom.plans.contracts import contracts
 from tenderloom.storage.scratch import stage
-from tenderloom.storage.store import Store, Writer
+from tenderloom.storage.store import Addition, Store, Writer
 from tenderloom.streaming.sinks import commit_each_batch
 
 LEDGER = "ledger"
@@ -26,13 +26,13 @@ def maintain_cards(rows: DataFrame, store: Store) -> DataStreamWriter:
 
     def apply_batch(batch: DataFrame, write: Writer) -> None:
         arrived = contracts(batch, "signed_on", "buyer", "price")
-        if store.commits():
-            comes_first = F.col("src_ord") < F.col("replaced.src_ord")
-            winners = stage(winning_rows(arrived, store.merged(LEDGER, "idcontrato"), "idcontrato", comes_first))
-            write({LEDGER: winners.drop("replaced")})
-            effects = store.latest(TALLIES).unionByName(_effects(signed_rows(winners)))
-        else:
+        if store.is_empty():
             effects = _effects(write({LEDGER: arrived})[LEDGER].withColumn("sign", F.lit(1)))
+        else:
+            comes_first = F.col("src_ord") < F.col("replaced.src_ord")
+            winners = stage(winning_rows(arrived, store.read(LEDGER), "idcontrato", comes_first))
+            write({LEDGER: Addition(winners.drop("replaced"), key="idcontrato")})
+            effects = store.read(TALLIES).unionByName(_effects(signed_rows(winners)))
         tallies = write({TALLIES: _tallies(effects)})[TALLIES]
         write({CARDS: _cards(tallies)})
 

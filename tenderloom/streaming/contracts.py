@@ -11,8 +11,8 @@ from tenderloom.operators.ordering import surrogate_keys
 from tenderloom.plans.contracts import identified_rows
 from tenderloom.plans.star import fill_missing, flatten
 from tenderloom.storage.scratch import stage
-from tenderloom.storage.store import Store, Writer
-from tenderloom.streaming.sinks import append_to_folder, commit_each_batch
+from tenderloom.storage.store import Addition, Store, Writer
+from tenderloom.streaming.sinks import append_rows, commit_each_batch
 
 CONTRACTS = "contracts"
 PLACES = "places"
@@ -22,14 +22,13 @@ KEYED_ROWS = "keyed_rows"
 def maintain_first_contracts(rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each contract's first row in file order, whenever it arrives. A batch stores only the ids it touched."""
     first_row = F.min_by(F.struct(*SOURCE_COLUMNS[1:], "src_ord"), "src_ord")
-    state = identified_rows(rows, *SOURCE_COLUMNS).groupBy("idcontrato").agg(first_row.alias("row"), F.count("*").alias("rows_seen"))
-    touched = state.select("idcontrato", "row.*", "rows_seen")
-    return commit_each_batch(touched, store, lambda batch, write: write({CONTRACTS: batch})).outputMode("update")
+    by_id = identified_rows(rows, *SOURCE_COLUMNS).groupBy("idcontrato")
+    state = by_id.agg(first_row.alias("row"), F.count("*").alias("rows_seen"))
 
+    def store_touched(touched: DataFrame, write: Writer) -> None:
+        write({CONTRACTS: Addition(touched.select("idcontrato", "row.*", "rows_seen"), key="idcontrato")})
 
-def first_contracts(store: Store) -> DataFrame:
-    """The table that `maintain_first_contracts` keeps, as it stands."""
-    return store.merged(CONTRACTS, "idcontrato")
+    return commit_each_batch(state, store, store_touched).outputMode("update")
 
 
 def maintain_place_keys(rows: DataFrame, store: Store) -> DataStreamWriter:
@@ -41,29 +40,13 @@ def maintain_place_keys(rows: DataFrame, store: Store) -> DataStreamWriter:
 
     def key_batch(batch: DataFrame, write: Writer) -> None:
         flat = flatten(fill_missing(batch))
-        seen = stage(flat.groupBy(*PLACE_LEVELS).agg(F.count("*").alias("row_count"), F.min("src_ord").alias("first_src_ord")))
-        known = place_dimension(store) if store.commits() else None
-        parts = seen.unionByName(surrogate_keys(seen, PLACE_LEVELS, "idlocalizacao", ["first_src_ord"], known), allowMissingColumns=True)
-        if known is not None:
-            parts = parts.unionByName(null_safe_join(known, seen.select(*PLACE_LEVELS), PLACE_LEVELS, "left_semi"))
-        touched = LookupTable(
-            parts.groupBy(*PLACE_LEVELS).agg(
-                F.max("idlocalizacao").alias("idlocalizacao"),
-                F.sum("row_count").alias("row_count"),
-                F.min("first_src_ord").alias("first_src_ord"),
-            )
-        )
+        touched = LookupTable(_touched_places(flat, None if store.is_empty() else store.read(PLACES)))
         keyed = touched.join(flat, PLACE_LEVELS).select(*flat.columns, "idlocalizacao")
-        write({PLACES: touched.frame, KEYED_ROWS: keyed})
+        write({PLACES: Addition(touched.frame, key="idlocalizacao"), KEYED_ROWS: Addition(keyed)})
 
     return commit_each_batch(rows, store, key_batch)
 
 
-def place_dimension(store: Store) -> DataFrame:
-    """The places that `maintain_place_keys` has seen, with their ids, row counts and first positions."""
-    return store.merged(PLACES, "idlocalizacao").select(*PLACE_LEVELS, "idlocalizacao", "row_count", "first_src_ord")
-
-
 def matched_updates(rows: DataFrame, updates: DataFrame, days: int = 30, salts: int = 4) -> DataFrame:
     """Each update paired with every row of its id that was received up to `days` days before it, with both prices.
 
@@ -93,6 +76,21 @@ def matched_updates(rows: DataFrame, updates: DataFrame, days: int = 30, salts:
     return pairs.select("update_ord", "original_ord", "idcontrato", "old_price", "new_price", price_change.alias("price_change"))
 
 
-def match_updates(rows: DataFrame, updates: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each of `matched_updates` once, as soon as both of its rows have arrived."""
-    return append_to_folder(matched_updates(rows, updates), folder)
+def match_updates(rows: DataFrame, updates: DataFrame, store: Store) -> DataStreamWriter:
+    """Append each match of an update to an earlier row once, as soon as both have arrived."""
+    return append_rows(matched_updates(rows, updates), store)
+
+
+def _touched_places(flat: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The places of a batch with their ids, old or new, and their counts and first positions over all batches."""
+    tallies = (F.count("*").alias("row_count"), F.min("src_ord").alias("first_src_ord"))
+    seen = stage(flat.groupBy(*PLACE_LEVELS).agg(*tallies))
+    new_ids = surrogate_keys(seen, PLACE_LEVELS, "idlocalizacao", ["first_src_ord"], known)
+    parts = seen.unionByName(new_ids, allowMissingColumns=True)
+    if known is not None:
+        parts = parts.unionByName(null_safe_join(known, seen.select(*PLACE_LEVELS), PLACE_LEVELS, "left_semi"))
+    return parts.groupBy(*PLACE_LEVELS).agg(
+        F.max("idlocalizacao").alias("idlocalizacao"),
+        F.sum("row_count").alias("row_count"),
+        F.min("first_src_ord").alias("first_src_ord"),
+    )

@@ -9,7 +9,7 @@ from tenderloom.functions.values import as_flag, as_price, is_contract_id
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.sources.delimited import cut_records, with_fields
 from tenderloom.storage.store import Store, Writer
-from tenderloom.streaming.sinks import append_to_folder, commit_each_batch
+from tenderloom.streaming.sinks import append_rows, commit_each_batch
 
 WINDOWS = "quality_windows"
 
@@ -22,9 +22,9 @@ def routed_records(files: DataFrame, dialect: Dialect = TAB_DETECTED) -> DataFra
     return rows.withColumn("route", route).withColumn("record", F.when(F.col("route") != "accepted", F.col("record")))
 
 
-def ingest_files(files: DataFrame, folder: str, dialect: Dialect = TAB_DETECTED) -> DataStreamWriter:
+def ingest_files(files: DataFrame, store: Store, dialect: Dialect = TAB_DETECTED) -> DataStreamWriter:
     """Append each record once to the partition of its route: accepted, quarantined or skipped."""
-    return append_to_folder(routed_records(files, dialect), folder).partitionBy("route")
+    return append_rows(routed_records(files, dialect), store).partitionBy("route")
 
 
 def monitor_quality(rows: DataFrame, store: Store, days: int = 7) -> DataStreamWriter:

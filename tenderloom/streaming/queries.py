@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom.sources.tables import stream_table
-from tenderloom.storage.scratch import new_folder
 from tenderloom.storage.store import Store
 from tenderloom.streaming import cards, contracts, ingest
 from tenderloom.streaming.sinks import appended_rows, drain
@@ -11,9 +10,9 @@ from tenderloom.streaming.sinks import appended_rows, drain
 
 def stream_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the text files as a stream, and list where each record went: accepted, quarantined or skipped."""
-    files, folder = stream_table(spark, data_dir, "extract_files"), new_folder(spark, "ingested")
-    drain(ingest.ingest_files(files, folder))
-    stored = appended_rows(ingest.routed_records(files), folder)
+    files, store = stream_table(spark, data_dir, "extract_files"), Store.scratch(spark, "ingested")
+    drain(ingest.ingest_files(files, store))
+    stored = appended_rows(ingest.routed_records(files), store)
     return stored.select("file_id", "record_no", "field_count", "idcontrato", "objectocontrato", "route")
 
 
@@ -21,33 +20,33 @@ def stream_first_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the rows as they stream in, the first in file order winning."""
     store = Store.scratch(spark, "first-contracts")
     drain(contracts.maintain_first_contracts(stream_table(spark, data_dir, "contract_rows"), store))
-    return contracts.first_contracts(store)
+    return store.read(contracts.CONTRACTS)
 
 
 def stream_dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly value, buyer and average cards current as rows stream in."""
     store = Store.scratch(spark, "cards")
     drain(cards.maintain_cards(stream_table(spark, data_dir, "contract_rows"), store))
-    return store.latest(cards.CARDS)
+    return store.read(cards.CARDS)
 
 
 def stream_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give out lasting ids for places as rows stream in."""
     store = Store.scratch(spark, "place-keys")
     drain(contracts.maintain_place_keys(stream_table(spark, data_dir, "contract_rows"), store))
-    return contracts.place_dimension(store)
+    return store.read(contracts.PLACES)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count damaged rows over sliding seven-day windows of arrival time."""
     store = Store.scratch(spark, "quality")
     drain(ingest.monitor_quality(stream_table(spark, data_dir, "contract_rows"), store))
-    return store.latest(ingest.WINDOWS)
+    return store.read(ingest.WINDOWS)
 
 
 def stream_match_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streaming corrections to the records they follow within 30 days, with the change in price."""
     rows, updates = (stream_table(spark, data_dir, name) for name in ("contract_rows", "contract_updates"))
-    folder = new_folder(spark, "matches")
-    drain(contracts.match_updates(rows, updates, folder))
-    return appended_rows(contracts.matched_updates(rows, updates), folder)
+    store = Store.scratch(spark, "matches")
+    drain(contracts.match_updates(rows, updates, store))
+    return appended_rows(contracts.matched_updates(rows, updates), store)

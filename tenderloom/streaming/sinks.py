@@ -8,31 +8,36 @@ from pyspark.sql.streaming import DataStreamWriter
 from tenderloom.storage.store import Store, Writer
 
 
-def append_to_folder(stream: DataFrame, folder: str) -> DataStreamWriter:
-    """Append a stream's rows to `<folder>/rows` as Parquet."""
-    return stream.writeStream.format("parquet").options(path=f"{folder}/rows", checkpointLocation=f"{folder}/checkpoint")
+def append_rows(stream: DataFrame, store: Store) -> DataStreamWriter:
+    """Append a stream's rows to the folder `rows` of a store, through Spark's own file sink and its log."""
+    return _checkpointed(stream, store).format("parquet").option("path", f"{store.folder}/rows")
 
 
-def appended_rows(stream: DataFrame, folder: str) -> DataFrame:
-    """The rows of the stream that `append_to_folder` has committed so far, which may be none."""
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
+def appended_rows(stream: DataFrame, store: Store) -> DataFrame:
+    """The rows of the stream that `append_rows` has committed so far, which may be none."""
+    return store.spark.read.schema(stream.schema).parquet(f"{store.folder}/rows")
 
 
-def commit_each_batch(stream: DataFrame, store: Store, process: Callable[[DataFrame, Writer], object]) -> DataStreamWriter:
-    """Let `process` write the tables of each micro-batch, and publish them as the commit of that number.
+def commit_each_batch(
+    stream: DataFrame, store: Store, process: Callable[[DataFrame, Writer], object]
+) -> DataStreamWriter:
+    """Let `process` write the changes of each micro-batch, and publish them together with the batch's number.
 
     A batch that was cut short left nothing visible and is processed again. One that was committed just before a stop
     is not stored twice, but still runs, since the stream's state is built from it.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        if number in store.commits():
+        last = store.last_batch()
+        if number == last:
             batch.write.format("noop").mode("append").save()
-            return
-        with store.transaction(number) as write:
-            process(batch, write)
+        elif number == last + 1:
+            with store.transaction(batch=number) as write:
+                process(batch, write)
+        else:
+            raise RuntimeError(f"The checkpoint is at batch {number}, but {store.folder} ends with batch {last}.")
 
-    return stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.folder}/checkpoint")
+    return _checkpointed(stream, store).foreachBatch(commit)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -42,3 +47,7 @@ def drain(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _checkpointed(stream: DataFrame, store: Store) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", f"{store.folder}/_checkpoint")

@@ -5,8 +5,7 @@ import pytest
 
 from tenderloom.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 from tenderloom.storage.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_data
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +15,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -32,6 +34,11 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return odd_data.build(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -1,7 +1,9 @@
 """Builders for small inputs, and comparisons that ignore row order."""
 
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -90,3 +92,29 @@ def assert_matches_sql(result, query, data_dir):
     actual = result.toArrow()
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
     assert_same_rows(*([record.values() for record in table.to_pylist()] for table in (actual, expected)))
+
+
+def assert_same_tables(actual, expected):
+    """Each expected table is among the actual ones, with the same rows."""
+    assert {name: tuples(actual[name]) for name in expected} == {name: tuples(rows) for name, rows in expected.items()}
+
+
+def fully_decoded(text):
+    """The text after reading it as UTF-8 for as long as that works and changes it."""
+    try:
+        once = text.encode("latin-1").decode()
+    except UnicodeError:
+        return text
+    return text if once == text else fully_decoded(once)
+
+
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping_before_commit():
+    """Expect the enclosed job to stop after it has written its tables but before it has published them."""
+    with patch("tenderloom.storage.store.publish_text", side_effect=OSError("power cut")):
+        with pytest.raises(Exception, match="power cut"):
+            yield

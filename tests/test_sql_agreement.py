@@ -4,7 +4,6 @@ import pytest
 
 from tenderloom import sql
 from tenderloom.catalog import all_queries
-from tests import odd_data
 from tests.support import assert_matches_sql
 
 each_stated_query = pytest.mark.parametrize(
@@ -12,11 +11,6 @@ each_stated_query = pytest.mark.parametrize(
 )
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return odd_data.build(tmp_path_factory.mktemp("odd"))
-
-
 @each_stated_query
 def test_on_generated_data(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), query, data_dir)
