@@ -4,7 +4,7 @@ WITH cells AS (
 )
 SELECT
     column_name,
-    count(*) FILTER (cell IS NULL) AS null_cells,
+    count(copies) FILTER (cell IS NULL) AS null_cells,
     count(*) FILTER (cell = '') AS empty_cells,
     count(DISTINCT cell) AS distinct_values,
     max(length(cell)) AS max_length,
@@ -13,5 +13,7 @@ SELECT
     count(*) FILTER (contains(cell, ' - ')) AS composite_cells,
     count(*) FILTER (contains(cell, ' | ')) AS list_cells,
     first(cell ORDER BY copies DESC, cell) AS top_value,
-    max(copies) AS top_count
-FROM cells GROUP BY column_name
+    coalesce(max(copies), 0) AS top_count
+FROM (SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (src_ord, received_at) FROM contract_rows))
+LEFT JOIN cells USING (column_name)
+GROUP BY column_name

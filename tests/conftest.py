@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tenderloom.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from tenderloom.session import build_session
 from tenderloom.storage.store import Store
 from tests import odd_data
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -64,12 +65,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Make small data take the paths of large data: no broadcasts, many partitions, and hot keys everywhere."""
-    configure(
-        {
-            BROADCAST_BYTES: "0",
-            ROWS_PER_TASK: "5",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_HUGE)

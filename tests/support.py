@@ -15,8 +15,17 @@ from pyspark.sql.types import StructType
 
 from tenderloom import sql
 from tenderloom.layout import SOURCE_COLUMNS
+from tenderloom.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tenderloom.sources.tables import ROWS_SCHEMA, SCHEMAS
 
+# These make small data take the paths of large data: no broadcasts, many partitions, and hot keys everywhere.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: "0",
+    ROWS_PER_TASK: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 # All parties, places and tax numbers in the tests are made up.
 SOUND_CELLS = {
     "tipocontrato": "Compra",
@@ -83,13 +92,12 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result, query, data_dir):
-    """The result has the columns, types and rows of the query's SQL statement."""
+def assert_matches_sql(actual, query, data_dir):
+    """The Arrow table has the columns, types and rows of the query's SQL statement."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = database.sql(sql.statement(query)).to_arrow_table()
-    actual = result.toArrow()
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
     assert_same_rows(*([record.values() for record in table.to_pylist()] for table in (actual, expected)))
 

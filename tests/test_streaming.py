@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from tenderloom.layout import PLACE_LEVELS, SOURCE_COLUMNS
+from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.sources.tables import FILES_SCHEMA, ROWS_SCHEMA, stream_parquet
 from tenderloom.storage.filesystem import publish_text
 from tenderloom.streaming import cards, contracts, ingest, queries
@@ -73,7 +73,7 @@ def run_with_stops(job, inbox, store, parts):
 )
 def test_stored_table_survives_stops(inbox, store, odd_dir, thirds, job, table, query):
     run_with_stops(job, inbox, store, thirds)
-    assert_matches_sql(store.read(table), query, odd_dir)
+    assert_matches_sql(store.read(table).toArrow(), query, odd_dir)
 
 
 def test_place_ids_are_dense_and_never_change(inbox, store, thirds):
@@ -113,7 +113,7 @@ def test_updates_match_rows_that_arrive_before_or_after_them(spark, inbox, store
         update_inbox.deliver(corrections)
         drain(contracts.match_updates(inbox.stream, update_inbox.stream, store))
     matches = appended_rows(contracts.matched_updates(inbox.stream, update_inbox.stream), store)
-    assert_matches_sql(matches, queries.stream_match_updates, odd_dir)
+    assert_matches_sql(matches.toArrow(), queries.stream_match_updates, odd_dir)
 
 
 def test_files_are_ingested_once_and_stored_by_route(spark, store, tmp_path):
