@@ -39,7 +39,8 @@ def distinct_parties(monthly_sketches: DataFrame) -> DataFrame:
         .groupBy("period_label")
         .agg(
             F.sum("contracts").alias("contracts"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(role)).alias(f"{role}_estimate") for role in ("buyers", "suppliers")),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("suppliers")).alias("suppliers_estimate"),
         )
     )
 

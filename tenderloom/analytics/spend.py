@@ -25,14 +25,12 @@ def by_buyer(rows: DataFrame) -> DataFrame:
     awards = kept.select("buyer", F.explode("suppliers").alias("supplier"))
     suppliers = awards.groupBy("buyer").agg(F.count_distinct("supplier").alias("suppliers"))
     divisions = kept.where(F.isnotnull("division")).groupBy("buyer", F.col("division").alias("main_division")).count()
-    return (
-        volumes.join(medians, "buyer", "left")
-        .join(suppliers, "buyer", "left")
-        .join(keep_first(divisions, ["buyer"], [-F.col("count"), "main_division"]), "buyer", "left")
-        .fillna(0, "suppliers")
-        .select(
-            "buyer", "contracts", "total_value", "median_price", "suppliers", "first_signed", "last_signed", "main_division"
-        )
+    main_divisions = keep_first(divisions, ["buyer"], [-F.col("count"), "main_division"])
+    profiles = volumes
+    for part in (medians, suppliers, main_divisions):
+        profiles = profiles.join(part, "buyer", "left")
+    return profiles.fillna(0, "suppliers").select(
+        "buyer", "contracts", "total_value", "median_price", "suppliers", "first_signed", "last_signed", "main_division"
     )
 
 
@@ -91,7 +89,8 @@ def by_geography(rows: DataFrame) -> DataFrame:
 def by_framework_agreement(rows: DataFrame) -> DataFrame:
     """Per framework agreement: contracts, distinct buyers and suppliers, value, central use and signing period."""
     kept = contracts(rows, "descracordoquadro", "buyer", "suppliers", "price", "centralised", "signed_on")
-    awards = kept.where(F.col("descracordoquadro") != "").select("*", F.posexplode_outer("suppliers").alias("position", "supplier"))
+    covered = kept.where(F.col("descracordoquadro") != "")
+    awards = covered.select("*", F.posexplode_outer("suppliers").alias("position", "supplier"))
     once = F.coalesce("position", F.lit(0)) == 0
     return awards.groupBy("descracordoquadro").agg(
         F.count_if(once).alias("contracts"),

@@ -65,7 +65,8 @@ def running_per_day(rows: DataFrame) -> DataFrame:
         F.sum("count_change").over(timeline).alias("running"),
         F.sum("value_change").over(timeline).alias("running_value"),
     )
-    days = spans.where(F.col("day") <= F.col("unchanged_until")).withColumn("date", F.explode(F.sequence("day", "unchanged_until")))
+    reported = spans.where(F.col("day") <= F.col("unchanged_until"))
+    days = reported.withColumn("date", F.explode(F.sequence("day", "unchanged_until")))
     return days.select(
         F.date_from_unix_date("date").alias("calendar_day"),
         F.when(F.col("date") == F.col("day"), F.col("started")).otherwise(0).alias("started"),

@@ -25,8 +25,11 @@ AREAS = (
 def queries_of(area: str) -> dict[str, Query]:
     """The public functions of an area's `queries` module, by name."""
     module = import_module(f"tenderloom.{area}.queries")
-    own = (member for member in vars(module).values() if inspect.isfunction(member) and member.__module__ == module.__name__)
-    return {query.__name__: query for query in own if not query.__name__.startswith("_")}
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def all_queries() -> dict[str, Query]:

@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,7 @@ from tenderloom.streaming.sinks import drain
 
 Arguments = argparse.Namespace
 
+_SHOWN_CHARACTERS = 40
 _HELP = {
     "input": "folder of delivered files",
     "output": "folder for the CSV tables",
@@ -122,6 +125,7 @@ def parser() -> argparse.ArgumentParser:
     query = add("query", _query, _query)
     query.add_argument("name", choices=catalog.all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder of the Parquet tables")
+    query.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a query parameter")
     for command in (sql, query):
         command.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     return root
@@ -149,7 +153,7 @@ def _load_extracts(spark: SparkSession, given: Arguments) -> None:
 def _split_workbooks(spark: SparkSession, given: Arguments) -> None:
     for name, preview in split_folder(given.input, Store(spark, given.store)).items():
         print(name)
-        preview.show()
+        preview.show(truncate=_SHOWN_CHARACTERS)
 
 
 def _run_batch_job(job: Callable, spark: SparkSession, given: Arguments) -> None:
@@ -168,7 +172,7 @@ def _run_streaming_job(job: Callable, spark: SparkSession, given: Arguments) ->
 
 
 def _scan(spark: SparkSession, given: Arguments) -> None:
-    scan_table(Store(spark, given.store), given.table).show()
+    scan_table(Store(spark, given.store), given.table).show(truncate=_SHOWN_CHARACTERS)
 
 
 def _register(spark: SparkSession, given: Arguments) -> None:
@@ -183,14 +187,17 @@ def _sql(spark: SparkSession, given: Arguments) -> None:
 
 def _query(spark: SparkSession, given: Arguments) -> None:
     """Run one of the ready-made queries on a data folder."""
-    _deliver(catalog.all_queries()[given.name](spark, given.data_dir), given.output)
+    query = catalog.all_queries()[given.name]
+    kinds = get_type_hints(query)
+    parameters = {name: value if kinds.get(name, str) is str else json.loads(value) for name, value in given.set}
+    _deliver(query(spark, given.data_dir, **parameters), given.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=_SHOWN_CHARACTERS)
 
 
 def _print_folders(store: Store) -> None:

@@ -52,13 +52,23 @@ def _recent(kept: DataFrame) -> DataFrame:
     """Names are looked up for the few listed codes only, each in the first contract that has the code."""
     published = kept.where(F.isnotnull("published_on"))
     latest = top_rows(published, [F.desc("published_on"), "idcontrato"], RECENT_CONTRACTS)
-    labelled = latest
-    for cell, label in (("adjudicante", "buyer_name"), ("cpv", "cpv_description")):
-        code = blank_to_null(code_of(cell)).alias("code")
-        mentions = kept.select(code, cell, "src_ord").join(F.broadcast(latest.select(code)), "code", "left_semi")
-        names = mentions.groupBy("code").agg(blank_to_null(name_of(F.min_by(cell, "src_ord"))).alias(label))
-        labelled = labelled.withColumn("code", code).join(F.broadcast(names), "code", "left")
-    return labelled.select("row_no", "idcontrato", "published_on", "buyer_name", "cpv_description", "price", "tipoprocedimento")
+    labelled_cells = (F.col("adjudicante").alias("buyer_name"), F.col("cpv").alias("cpv_description"))
+
+    def mentions(rows: DataFrame, *carried: str) -> DataFrame:
+        cells = rows.unpivot(list(carried), list(labelled_cells), "label", "cell")
+        return cells.withColumn("code", blank_to_null(code_of("cell")))
+
+    shown = ("row_no", "idcontrato", "published_on", "price", "tipoprocedimento")
+    wanted = mentions(latest, *shown).drop("cell")
+    names = (
+        mentions(kept, "src_ord")
+        .join(F.broadcast(wanted), ["label", "code"], "left_semi")
+        .groupBy("label", "code")
+        .agg(blank_to_null(name_of(F.min_by("cell", "src_ord"))).alias("name"))
+    )
+    labels = F.map_from_entries(F.collect_list(F.struct("label", "name"))).alias("labels")
+    named = wanted.join(F.broadcast(names), ["label", "code"], "left").groupBy(*shown).agg(labels)
+    return named.select(*shown[:3], "labels.buyer_name", "labels.cpv_description", *shown[3:])
 
 
 FIGURES = {

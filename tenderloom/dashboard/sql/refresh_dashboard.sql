@@ -1,7 +1,8 @@
 -- with: contracts
 WITH cards AS (
     SELECT
-        date_trunc('month', signed_on)::DATE AS month_start, count(*) AS contracts, coalesce(sum(price), 0) AS total_value,
+        date_trunc('month', signed_on)::DATE AS month_start, count(*) AS contracts,
+        coalesce(sum(price), 0) AS total_value,
         count(DISTINCT buyer) AS active_buyers,
         count(DISTINCT buyer) FILTER (centralised) / nullif(active_buyers, 0) AS conversion_rate,
         avg(price) AS average_value

@@ -1,3 +1,5 @@
 -- with: contracts
-SELECT coalesce(tipoprocedimento, '') AS tipoprocedimento, count(*) AS contracts, count(*) / sum(count(*)) OVER () AS contract_share
+SELECT
+    coalesce(tipoprocedimento, '') AS tipoprocedimento, count(*) AS contracts,
+    count(*) / sum(count(*)) OVER () AS contract_share
 FROM contracts GROUP BY 1

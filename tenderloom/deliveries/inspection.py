@@ -24,7 +24,8 @@ def audit_files(files: DataFrame, dialect: Dialect = TAB_LATIN_1) -> DataFrame:
     """
     with_header = dialect.records(dialect.decode("file_bytes", is_utf8("file_bytes")))
     cut = files.withColumn("records", F.filter(with_header, lambda _record, position: position > 0))
-    cut = cut.withColumn("surplus", F.transform("records", lambda text: dialect.field_count(text) - len(SOURCE_COLUMNS)))
+    surplus_fields = F.transform("records", lambda text: dialect.field_count(text) - len(SOURCE_COLUMNS))
+    cut = cut.withColumn("surplus", surplus_fields)
     shapes = {
         "full_records": F.filter("surplus", lambda surplus: surplus == 0),
         "short_records": F.filter("surplus", lambda surplus: surplus < 0),

@@ -5,28 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderloom.deliveries import inspection, reconciliation
 from tenderloom.operators.first_rows import top_rows
 from tenderloom.sources import delimited, workbooks
-from tenderloom.sources.tables import read_rows, read_table, read_text_files
+from tenderloom.sources.tables import read_rows, read_table
 
 
 def read_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All text files as one ordered table. Over-long records are skipped and short ones padded."""
-    return delimited.ordered_rows(delimited.cut_records(read_text_files(spark, data_dir)))
+    return delimited.ordered_rows(_text_records(spark, data_dir))
 
 
 def skipped_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The over-long records that reading skips, whole and with their file, so that they can be sent back."""
-    return delimited.skipped_records(delimited.cut_records(read_text_files(spark, data_dir)))
+    return delimited.skipped_records(_text_records(spark, data_dir))
 
 
 def audit_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text file's real encoding, its damaged records, and whether it was sent before."""
-    return inspection.audit_files(read_text_files(spark, data_dir))
+    return inspection.audit_files(read_table(spark, data_dir, "extract_files"))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column in each text file, and where a file drifts from the rest."""
-    records = delimited.kept_records(delimited.cut_records(read_text_files(spark, data_dir)))
-    return inspection.infer_schemas(delimited.with_fields(records))
+    return inspection.infer_schemas(delimited.kept_rows(_text_records(spark, data_dir)))
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +40,22 @@ def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_text_and_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many records its text and workbook forms share and how many either holds alone."""
-    return reconciliation.compare_deliveries(read_text_files(spark, data_dir), read_table(spark, data_dir, "workbook_files"))
+    return reconciliation.compare_deliveries(*_both_forms(spark, data_dir))
 
 
 def differing_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records on which the text and workbook forms of a delivery disagree, labelled by side."""
-    return reconciliation.differing_records(read_text_files(spark, data_dir), read_table(spark, data_dir, "workbook_files"))
+    return reconciliation.differing_records(*_both_forms(spark, data_dir))
 
 
 def preview_first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first rows of the extract in file order."""
     return top_rows(read_rows(spark, data_dir).drop("received_at"), ["src_ord"], count)
+
+
+def _text_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delimited.cut_records(read_table(spark, data_dir, "extract_files"))
+
+
+def _both_forms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "workbook_files")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.functions.records import TAB_DETECTED
 from tenderloom.layout import SOURCE_COLUMNS
-from tenderloom.sources.delimited import cut_records, kept_records, with_fields
+from tenderloom.sources.delimited import cut_records, kept_rows
 from tenderloom.sources.workbooks import read_sheets, sheet_rows
 
 _COUNTS = ("in_both", "only_text", "only_workbook")
@@ -45,5 +45,5 @@ def differing_records(text_files: DataFrame, workbook_files: DataFrame) -> DataF
 
 
 def _compared_records(text_files: DataFrame, workbook_files: DataFrame) -> DataFrame:
-    text_rows = with_fields(kept_records(cut_records(text_files, TAB_DETECTED)))
+    text_rows = kept_rows(cut_records(text_files, TAB_DETECTED))
     return compare_extracts(text_rows, sheet_rows(read_sheets(workbook_files)))

@@ -1,7 +1,7 @@
 """Cutting delimited text into records and fields.
 
 Spark's CSV source cannot tell short records from long ones, takes one encoding for all files, and reads a file with
-quoted line breaks in a single task. These expressions have none of those limits and also work on files held in a table.
+quoted line breaks in a single task. These expressions avoid those limits and also work on files held in a table.
 """
 
 from dataclasses import dataclass
@@ -52,7 +52,9 @@ class Dialect:
 
     def field_count(self, record: ColumnOrName) -> Column:
         """The number of fields in a record, empty ones included."""
-        return F.size(self._raw_fields(as_column(record))).cast("bigint")
+        record = as_column(record)
+        separators = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(self.separator)))
+        return F.when(record.contains('"'), F.size(self._raw_fields(record))).otherwise(separators + 1).cast("bigint")
 
     def fields(self, record: ColumnOrName) -> Column:
         """The values of a record's fields, unquoted, with null for the missing-value tokens."""
@@ -61,13 +63,14 @@ class Dialect:
             inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
             return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-        values = F.transform(self._raw_fields(as_column(record)), unquoted)
+        record = as_column(record)
+        with_quotes = F.transform(self._raw_fields(record), unquoted)
+        values = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, self._separator))
         return F.transform(values, lambda value: F.when(~value.isin(*MISSING_TOKENS), value))
 
     def _raw_fields(self, record: Column) -> Column:
-        led = F.concat(F.lit(self.separator), record)
-        with_quotes = F.regexp_extract_all(led, F.lit(f"{self._separator}({self._field})"), 1)
-        return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, self._separator))
+        led_by_separator = F.concat(F.lit(self.separator), record)
+        return F.regexp_extract_all(led_by_separator, F.lit(f"{self._separator}({self._field})"), 1)
 
     @property
     def _separator(self) -> str:

@@ -49,10 +49,9 @@ def name_of(cell: ColumnOrName, *, delimiter: str = NAME_DELIMITER) -> Column:
 
 def list_items(cell: ColumnOrName, *, delimiter: str = LIST_DELIMITER) -> Column:
     """The items of a list cell in order, empty and repeated ones included."""
+    cell = as_column(cell)
     # Most lists have one item, and `split` compiles its pattern anew for every row.
-    return F.when(as_column(cell).contains(delimiter), F.split(cell, re.escape(delimiter))).when(
-        F.isnotnull(cell), F.array(cell)
-    )
+    return F.when(cell.contains(delimiter), F.split(cell, re.escape(delimiter))).when(cell.isNotNull(), F.array(cell))
 
 
 def listed_codes(cell: ColumnOrName) -> Column:
@@ -78,11 +77,15 @@ def words(text: ColumnOrName) -> Column:
 
 def has_words(text: ColumnOrName, wanted: str) -> Column:
     """Whether the `words` of the text include all those of `wanted`. The text is searched without being folded."""
-    spellings = {base: f"[{base}{''.join(a for a, b in zip(_ACCENTED, _UNACCENTED) if b == base)}]" for base in _UNACCENTED}
-    letter = f"[a-z0-9{_ACCENTED}]"
+    base_of = dict(zip(_ACCENTED, _UNACCENTED, strict=True))
+    in_word = f"[a-z0-9{_ACCENTED}]"
+
+    def spellings(letter: str) -> str:
+        return f"[{letter}{''.join(accented for accented, base in base_of.items() if base == letter)}]"
+
     found = F.isnotnull(text)
-    for word in re.findall("[a-z0-9]+", wanted.lower().translate(str.maketrans(_ACCENTED, _UNACCENTED))):
-        found &= F.lower(text).rlike(f"(?<!{letter}){word.translate(str.maketrans(spellings))}(?!{letter})")
+    for word in re.findall("[a-z0-9]+", wanted.lower().translate(str.maketrans(base_of))):
+        found &= F.lower(text).rlike(f"(?<!{in_word}){''.join(map(spellings, word))}(?!{in_word})")
     return found
 
 

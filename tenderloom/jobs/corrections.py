@@ -73,9 +73,10 @@ def store_history(rows: DataFrame, updates: DataFrame, store: Store) -> None:
     """Replace the stored `history`: every version of every contract, whole, with its validity and what changed."""
     originals = identified_rows(rows, *_RECORD).withColumn("is_update", F.lit(False))
     published = originals.union(identified_rows(updates, *_RECORD).withColumn("is_update", F.lit(True)))
-    versions = version_history(published, "idcontrato", ["received_at", "is_update", "src_ord"], SOURCE_COLUMNS[1:])
+    tracked = SOURCE_COLUMNS[1:]
+    versions = version_history(published, "idcontrato", ["received_at", "is_update", "src_ord"], tracked)
     valid_from = F.col("received_at").alias("valid_from")
-    history = versions.select("idcontrato", "version_no", valid_from, "valid_to", *SOURCE_COLUMNS[1:], "changed_columns")
+    history = versions.select("idcontrato", "version_no", valid_from, "valid_to", *tracked, "changed_columns")
     store.commit({HISTORY: history})
 
 

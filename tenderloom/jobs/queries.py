@@ -8,24 +8,26 @@ from tenderloom.plans.model import FACT
 from tenderloom.plans.relational import contract_summaries
 from tenderloom.plans.star import build_star
 from tenderloom.sources.delimited import cut_records
-from tenderloom.sources.tables import read_rows, read_table, read_text_files, spread
+from tenderloom.sources.tables import read_rows, read_table, spread
 from tenderloom.storage.scratch import new_folder
 from tenderloom.storage.store import Store
 
 BUYERS_BY_PROCEDURE = """
-SELECT buyer.idadjudicante, buyer.nomeadjudicante, count(*) AS contracts, count(DISTINCT fact.codigocpv_fk) AS cpv_codes
-FROM T_FATO_CONTRATO AS fact
-JOIN T_TIPO_CONTRATO AS kind ON kind.idtipocontrato = fact.idtipocontrato
-JOIN T_ADJUDICANTE AS buyer ON buyer.idadjudicante = fact.idadjudicante_fk
-WHERE kind.tipoprocedimento = :procedure AND fact.idadjudicante_fk <> :excluded_buyer
-GROUP BY buyer.idadjudicante, buyer.nomeadjudicante
+WITH per_buyer AS (
+    SELECT idadjudicante_fk AS idadjudicante, count(*) AS contracts, count(DISTINCT codigocpv_fk) AS cpv_codes
+    FROM T_FATO_CONTRATO JOIN T_TIPO_CONTRATO USING (idtipocontrato)
+    WHERE tipoprocedimento = :procedure AND idadjudicante_fk <> :excluded_buyer
+    GROUP BY idadjudicante_fk
+)
+SELECT idadjudicante, nomeadjudicante, contracts, cpv_codes
+FROM per_buyer JOIN T_ADJUDICANTE USING (idadjudicante)
 """
 
 
 def extract_files_to_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the delivered text files, export the star as CSV, and return the exported records."""
     output_folder = new_folder(spark, "star-export")
-    star_export.export_star(cut_records(read_text_files(spark, data_dir)), output_folder)
+    star_export.export_star(cut_records(read_table(spark, data_dir, "extract_files")), output_folder)
     return star_export.read_export(spark, output_folder)
 
 

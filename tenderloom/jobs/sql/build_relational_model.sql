@@ -1,7 +1,8 @@
 -- with: awards, places
 SELECT
     idcontrato, published_on AS datapublicacao, signed_on AS datacelebracaocontrato, price AS precocontratual,
-    duration AS prazoexecucao, nullif(objectocontrato, '') AS objectocontrato, nullif(fundamentacao, '') AS fundamentacao,
+    duration AS prazoexecucao, nullif(objectocontrato, '') AS objectocontrato,
+    nullif(fundamentacao, '') AS fundamentacao,
     centralised AS procedimentocentralizado, nullif(descracordoquadro, '') AS descracordoquadro,
     buyer AS idadjudicante, cpv_code AS cpv,
     CASE WHEN buyer IS NOT NULL THEN nullif(regexp_extract(

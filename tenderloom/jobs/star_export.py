@@ -25,7 +25,9 @@ class ExportReport(NamedTuple):
     fact_rows: int
 
 
-def export_folder(spark: SparkSession, input_folder: str, output_folder: str, dialect: Dialect = TAB_LATIN_1) -> ExportReport:
+def export_folder(
+    spark: SparkSession, input_folder: str, output_folder: str, dialect: Dialect = TAB_LATIN_1
+) -> ExportReport:
     """Normalise the extract files of a folder, in the order of their paths, and export the star."""
     return export_star(scan_records(Folder(spark, input_folder), dialect), output_folder, dialect)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.functions.text import fully_matches
 from tenderloom.functions.values import PRICE_TYPE, as_price, as_whole_number
-from tenderloom.operators.first_rows import keep_first
+from tenderloom.operators.first_rows import mark_repeats
 from tenderloom.plans.model import NUMBERED_DIMENSIONS, STAR, Table
 from tenderloom.quality.constraints import TABLE_KEY, cell, fits_layout, orphans, per_table, with_key
 from tenderloom.storage.scratch import stage
@@ -29,16 +29,19 @@ def import_star(export: DataFrame, store: Store) -> None:
     A reject's `outcome` is the first that applies of 'malformed', 'null_value', 'duplicate_key' (an earlier row has
     the key) and 'orphan'. All eight tables are created with their declared types, even if no row is for them.
     """
-    screened = export.withColumn("outcome", _own_fault())
-    sound = with_key(screened.where(F.isnull("outcome")).drop("outcome"), STAR)
-    firsts = stage(keep_first(sound, TABLE_KEY, ["row_id"]).select(*export.columns), partition_by="table_name")
-    orphaned = _orphaned_rows(firsts)
-    loaded = firsts.join(orphaned, "row_id", "left_anti")
+    screened = with_key(export, STAR).withColumn("outcome", _own_fault())
+    marked = mark_repeats(screened, [*TABLE_KEY, "outcome"], "row_id")
+    judged = marked.withColumn("outcome", F.coalesce("outcome", F.when(F.col("is_repeat"), "duplicate_key")))
+    # With a folder for each target, every later step reads only the tables it is about.
+    target = F.when(F.isnull("outcome"), F.col("table_name")).otherwise(REJECTS)
+    routed = stage(judged.select(*export.columns, "outcome", target.alias("target")), partition_by="target")
 
-    repeated_or_faulty = screened.join(firsts.select("row_id"), "row_id", "left_anti").fillna("duplicate_key", "outcome")
-    without_parent = firsts.join(orphaned, "row_id", "left_semi").withColumn("outcome", F.lit("orphan"))
-    tables = {table.name: _typed_table(loaded, table) for table in STAR}
-    store.commit({**tables, REJECTS: repeated_or_faulty.unionByName(without_parent)})
+    candidates = routed.where(F.col("target") != REJECTS).select("row_id", F.col("target").alias("table_name"), "cells")
+    orphaned = _orphaned_rows(candidates)
+    loaded = candidates.join(orphaned, "row_id", "left_anti")
+    without_parent = candidates.join(orphaned, "row_id", "left_semi").withColumn("outcome", F.lit("orphan"))
+    rejects = routed.where(F.col("target") == REJECTS).drop("target").unionByName(without_parent)
+    store.commit({table.name: _typed_table(loaded, table) for table in STAR} | {REJECTS: rejects})
 
 
 def outcomes(export: DataFrame, store: Store) -> DataFrame:
@@ -69,10 +72,10 @@ def _own_fault() -> Column:
     return F.when(~fits_layout(STAR) | has_bad_id, "malformed").when(lacks_value, "null_value")
 
 
-def _orphaned_rows(firsts: DataFrame) -> DataFrame:
+def _orphaned_rows(candidates: DataFrame) -> DataFrame:
     """The ids of rows without a loaded parent. Parents are settled first, as rejecting a fact orphans its links."""
     found = []
-    remaining = firsts
+    remaining = candidates
     for depth in sorted({table.depth for table in STAR} - {0}):
         children = tuple(table for table in STAR if table.depth == depth)
         found.append(stage(orphans(remaining, children).select("row_id")))

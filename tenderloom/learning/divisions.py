@@ -22,8 +22,8 @@ def predict_divisions(rows: DataFrame) -> DataFrame:
     """`actual_division`, `predicted_division` and its `confidence` for the held-out and the uncategorised contracts."""
     # Lot and case numbers say nothing about what was bought.
     description = F.regexp_replace(null_to_blank("objectocontrato"), "[0-9]+", " ")
-    described = contracts(rows, "division", "objectocontrato")
-    examples = stage(described.select("idcontrato", F.col("division").alias("actual_division"), words(description).alias("words")))
+    described = contracts(rows, "division", "objectocontrato").withColumnRenamed("division", "actual_division")
+    examples = stage(described.select("idcontrato", "actual_division", words(description).alias("words")))
     is_training = F.isnotnull("actual_division") & ~is_held_out()
     training, unseen = examples.where(is_training), examples.where(~is_training)
 
@@ -36,7 +36,9 @@ def predict_divisions(rows: DataFrame) -> DataFrame:
         confidence = F.array_max(vector_to_array(F.col("probability")))
     else:
         division, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    return unseen.select("idcontrato", "actual_division", division.alias("predicted_division"), confidence.alias("confidence"))
+    return unseen.select(
+        "idcontrato", "actual_division", division.alias("predicted_division"), confidence.alias("confidence")
+    )
 
 
 def accuracy(predictions: DataFrame) -> float | None:

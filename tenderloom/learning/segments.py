@@ -50,6 +50,7 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(1).cast("bigint"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    models = concurrently(points.sparkSession, lambda seed: KMeans(k=segments, seed=seed, maxIter=50).fit(points), _SEEDS)
+    starts = [KMeans(k=segments, seed=seed, maxIter=50) for seed in _SEEDS]
+    models = concurrently(points.sparkSession, lambda start: start.fit(points), starts)
     tightest = min(models, key=lambda model: round(model.summary.trainingCost, 9))
     return tightest.transform(points).withColumn("segment", (F.col("prediction") + 1).cast("bigint"))

@@ -8,69 +8,70 @@ for the data checks. The contract's score is the sum, so an auditor can see what
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderloom.functions.text import blank_to_null
 from tenderloom.operators.lookup import LookupTable, lookup, null_safe_join
 from tenderloom.plans.contracts import contracts
 from tenderloom.storage.scratch import stage
 
 # Scores are kept to thousandths of a bit. No facet can exceed 64 bits, which bounds the distinct scores to be ranked.
 _SCORE_DECIMALS = 3
+_BAND_KEY = ("facet", "peers", "band")
 
 
 def score_contracts(rows: DataFrame) -> DataFrame:
     """Every contract with its `rank_no` (ties share one), `score`, `main_reason` and the bits of each facet."""
     facets = _facets()
-    banded = stage(_with_supplier_history(rows).select("idcontrato", "buyer", "price", *facets.values()))
-    rarity = LookupTable(_rarity_of_bands(banded.select(F.inline(F.array(*(f"{name}_facet" for name in facets))))))
-    scored = banded
+    bands = (band.alias(f"{name}_facet") for name, band in facets.items())
+    scored = stage(_with_supplier_history(rows).select("idcontrato", "buyer", "price", *bands))
+    rarity = _rarity_of_bands(scored.select(F.inline(F.array(*(f"{name}_facet" for name in facets)))))
     for name in facets:
-        keyed = scored.select("*", f"{name}_facet.*").drop(f"{name}_facet")
-        found = rarity.join(keyed, ["facet", "peers", "band"]).withColumn(f"{name}_bits", F.coalesce("bits", F.lit(0.0)))
-        scored = found.drop("facet", "peers", "band", "bits")
+        found = rarity.join(scored.select("*", f"{name}_facet.*"), _BAND_KEY).fillna(0, "bits")
+        scored = found.withColumnRenamed("bits", f"{name}_bits").drop(*_BAND_KEY)
 
-    score = F.round(sum(F.col(f"{name}_bits") for name in facets), _SCORE_DECIMALS)
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name).alias("name")) for name in facets))
+    bits = {name: F.col(f"{name}_bits") for name in facets}
+    score = F.round(sum(bits.values()), _SCORE_DECIMALS)
+    strongest = F.greatest(*(F.struct(bits[name].alias("bits"), F.lit(name).alias("name")) for name in facets))
     scored = scored.withColumns({"score": score, "main_reason": F.when(score > 0, strongest["name"])})
     higher = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     ranks = scored.groupBy("score").count().select("score", (higher + 1).alias("rank_no"))
-    return scored.join(F.broadcast(ranks), "score").select(
-        "rank_no", "idcontrato", "buyer", "price", "score", "main_reason", *(f"{name}_bits" for name in facets)
-    )
+    ranked = scored.join(F.broadcast(ranks), "score")
+    return ranked.select("rank_no", "idcontrato", "buyer", "price", "score", "main_reason", *bits.values())
 
 
 def _facets() -> dict[str, Column]:
     """Each facet as a struct of its name, the peers to compare with, and the contract's band."""
     price = _doublings(F.col("price"))
+    price_against_suppliers_usual = F.round(F.log2("price") - F.col("usual_log_price")).cast("int")
     peers_and_band = {
         "price": (F.concat_ws("/", "division", "procedure"), price),
-        "procedure": (price, F.when(F.col("procedure") != "", F.col("procedure"))),
+        "procedure": (price, blank_to_null("procedure")),
         "duration": (F.col("tipocontrato"), _doublings(F.col("duration"))),
         "delay": (F.lit(None), _doublings(F.datediff("published_on", "signed_on"))),
-        "supplier": (_doublings(F.col("other_awards")), F.round(F.log2("price") - F.col("usual_log_price")).cast("int")),
+        "supplier": (_doublings(F.col("other_awards")), price_against_suppliers_usual),
     }
     return {
-        name: F.struct(
-            F.lit(name).alias("facet"), peers.cast("string").alias("peers"), band.cast("string").alias("band")
-        ).alias(f"{name}_facet")
+        name: F.struct(F.lit(name), peers, band).cast("struct<facet: string, peers: string, band: string>")
         for name, (peers, band) in peers_and_band.items()
     }
 
 
 def _with_supplier_history(rows: DataFrame) -> DataFrame:
     """The contracts with the number of their lead supplier's other priced awards, and the usual size of those."""
-    kept = contracts(rows, "buyer", "suppliers", "price", "procedure", "division", "tipocontrato", "duration", "published_on", "signed_on")
-    kept = stage(kept.withColumn("supplier", F.get("suppliers", 0)).drop("suppliers", "src_ord"))
+    traits = ("price", "procedure", "division", "tipocontrato", "duration", "published_on", "signed_on")
+    lead_supplier = F.get("suppliers", 0).alias("supplier")
+    kept = stage(contracts(rows, "buyer", "suppliers", *traits).select("idcontrato", "buyer", lead_supplier, *traits))
     log_price = F.log2("price")
-    history = kept.dropna(subset="supplier").groupBy("supplier")
-    history = history.agg((F.count(log_price) - 1).alias("other_awards"), F.sum(log_price).alias("log_total"))
-    usual = F.round(F.try_divide(F.col("log_total") - log_price, "other_awards"), 9)
+    by_supplier = kept.dropna(subset="supplier").groupBy("supplier")
+    history = by_supplier.agg((F.count(log_price) - 1).alias("other_awards"), F.sum(log_price).alias("log_total"))
+    usual = F.try_divide(F.col("log_total") - log_price, "other_awards")
     return lookup(kept, history, ["supplier"]).withColumn("usual_log_price", usual)
 
 
-def _rarity_of_bands(facets: DataFrame) -> DataFrame:
-    histogram = facets.dropna(subset="band").groupBy("facet", "peers", "band").count()
+def _rarity_of_bands(bands: DataFrame) -> LookupTable:
+    histogram = bands.dropna(subset="band").groupBy(*_BAND_KEY).count()
     commonest = histogram.groupBy("facet", "peers").agg(F.max("count").alias("commonest"))
     compared = null_safe_join(histogram, commonest, ["facet", "peers"], "inner")
-    return compared.select("facet", "peers", "band", F.log2(F.col("commonest") / F.col("count")).alias("bits"))
+    return LookupTable(compared.select(*_BAND_KEY, F.log2(F.col("commonest") / F.col("count")).alias("bits")))
 
 
 def _doublings(number: Column) -> Column:

@@ -1,14 +1,16 @@
 """Finding awards that were published twice under different ids."""
 
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.functions.text import words
-from tenderloom.operators.lookup import lookup
+from tenderloom.operators.first_rows import keep_first, repeated_keys
 from tenderloom.operators.similarity import similar_pairs
-from tenderloom.plans.contracts import contracts, identified_rows
+from tenderloom.plans.contracts import identified_rows
 
 _TERMS = ("buyer", "price", "signed_on", "adjudicatarios")
 
@@ -17,13 +19,16 @@ def double_publications(rows: DataFrame, threshold: Fraction = Fraction(3, 5)) -
     """Pairs of contracts on the same terms whose descriptions share at least `threshold` of their words.
 
     The terms are buyer, price, signing date and suppliers. Most contracts are alone on theirs, which a count over
-    hashes shows, so only the few others have their descriptions compared.
+    hashes shows. Those rows only compete for their id, and neither their terms nor their descriptions are shuffled.
     """
-    terms_hash = F.xxhash64(*_TERMS).alias("terms_hash")
-    counts = identified_rows(rows, *_TERMS).dropna().groupBy(terms_hash).count()
-    complete = contracts(rows, *_TERMS, "objectocontrato").dropna().select("*", terms_hash)
-    suspects = lookup(complete, counts.where(F.col("count") > 1), ["terms_hash"], "left_semi")
-    sets = suspects.select("idcontrato", "src_ord", F.struct(*_TERMS).alias("terms"), words("objectocontrato").alias("tokens"))
+    terms_hash = F.when(reduce(and_, map(F.isnotnull, _TERMS)), F.xxhash64(*_TERMS))
+    described = identified_rows(rows, *_TERMS, "objectocontrato").withColumn("terms_hash", terms_hash)
+    counted = repeated_keys(described, ["terms_hash"], "src_ord").join(described, ["terms_hash"])
+    shares_terms = F.isnotnull("terms_hash") & F.isnotnull("row_count")
+    suspect = F.struct(F.struct(*_TERMS).alias("terms"), words("objectocontrato").alias("tokens"))
+    marked = counted.select("idcontrato", "src_ord", F.when(shares_terms, suspect).alias("suspect"))
+    firsts = keep_first(marked, ["idcontrato"], ["src_ord"])
+    sets = firsts.where(F.isnotnull("suspect")).select("idcontrato", "src_ord", "suspect.*")
     one_is_first = F.col("one.src_ord") < F.col("other.src_ord")
     one, other = F.col("one.idcontrato"), F.col("other.idcontrato")
     return similar_pairs(sets, threshold, block="terms").select(

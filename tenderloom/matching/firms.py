@@ -49,7 +49,8 @@ def resolve_identities(rows: DataFrame) -> DataFrame:
     entries = stage(_entries(rows).select("entry", F.when(is_number, code).alias("number"), name_key.alias("name")))
 
     clues = entries.unpivot("entry", None, "kind", "clue")
-    holders = clues.dropna().groupBy("kind", "clue").agg(F.min("entry").alias("first_holder"), F.count("*").alias("count"))
+    by_clue = clues.dropna().groupBy("kind", "clue")
+    holders = by_clue.agg(F.min("entry").alias("first_holder"), F.count("*").alias("count"))
     linked = lookup(clues, holders.where(F.col("count") > 1).drop("count"), ["kind", "clue"])
     edges = stage(linked.select(F.col("entry").alias("a"), F.coalesce("first_holder", "entry").alias("b")))
     return connected_components(edges).toDF("supplier_entry", "firm_id", "firm_entries")

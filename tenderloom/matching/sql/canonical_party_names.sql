@@ -7,6 +7,7 @@ WITH mentions (party_role, party_code, name, seen_at) AS (
     FROM mentions WHERE party_code <> '' AND name <> '' GROUP BY ALL
 )
 SELECT
-    party_role, party_code, sum(uses)::BIGINT AS mentions, count(*) AS spellings, first(name ORDER BY seen_at) AS first_name,
+    party_role, party_code, sum(uses)::BIGINT AS mentions, count(*) AS spellings,
+    first(name ORDER BY seen_at) AS first_name,
     first(name ORDER BY uses DESC, seen_at) AS usual_name, max(uses) AS usual_mentions
 FROM spelled GROUP BY party_role, party_code

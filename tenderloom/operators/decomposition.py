@@ -35,7 +35,8 @@ class Decomposition:
         for split in reversed(self.splits):
             own_values = split.exceptions.select(*self.key, F.struct(*split.columns).alias("_own"))
             usual = null_safe_join(lookup(rows, split.members, split.determinant), own_values, self.key, "left")
-            rows = usual.withColumn("_own", F.coalesce("_own", F.struct(*split.columns))).select(*rows.columns, "_own.*")
+            restored = usual.withColumn("_values", F.coalesce("_own", F.struct(*split.columns)))
+            rows = restored.select(*rows.columns, "_values.*")
         return rows
 
 

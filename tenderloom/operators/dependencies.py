@@ -73,7 +73,8 @@ def cardinalities(rows: DataFrame, owner: str, relationships: Mapping[str, Colum
     most owners of one member (`max_owners`). Null and empty members are ignored.
     """
     named = (F.struct(F.lit(name).alias("relationship"), items.alias("items")) for name, items in relationships.items())
-    listed = rows.select(owner, F.inline(F.array(*named))).select("relationship", owner, F.explode("items").alias("member"))
+    lists = rows.select(owner, F.inline(F.array(*named)))
+    listed = lists.select("relationship", owner, F.explode("items").alias("member"))
     pairs = listed.where(F.col("member") != "").distinct()
     degrees = pairs.unpivot("relationship", [owner, "member"], "side", "value").groupBy("relationship", "side", "value")
     declared = rows.sparkSession.createDataFrame(pa.table({"relationship": list(relationships)}))
@@ -108,8 +109,6 @@ def _candidate_tables(rows: DataFrame, candidates: Sequence[Dependency]) -> tupl
         set_no = set_numbers.setdefault(positions, len(set_numbers))
         right_slot = positions.index(columns.index(right))
         roles.append({"set_no": set_no, "right_slot": right_slot, "left_columns": list(left), "right_column": right})
-    schema = pa.schema(
-        {"set_no": pa.int32(), "right_slot": pa.int32(), "left_columns": pa.list_(pa.string()), "right_column": pa.string()}
-    )
     arrays = ", ".join(f"array({', '.join(map(str, positions))})" for positions in set_numbers)
-    return F.expr(f"array({arrays})"), rows.sparkSession.createDataFrame(pa.Table.from_pylist(roles, schema))
+    schema = "set_no int, right_slot int, left_columns array<string>, right_column string"
+    return F.expr(f"array({arrays})"), rows.sparkSession.createDataFrame(pa.Table.from_pylist(roles), schema)

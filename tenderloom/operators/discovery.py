@@ -51,7 +51,8 @@ def find_structure(rows: DataFrame, tolerance: float) -> Structure:
     if len(columns) > _MAX_COLUMNS:
         raise ValueError(f"At most {_MAX_COLUMNS} columns can be searched at once, not {len(columns)}")
     hashed = rows.select(*(F.xxhash64(name).alias(name) for name in columns))
-    row_count, *estimates = hashed.agg(F.count("*"), *map(F.hll_sketch_estimate, map(F.hll_sketch_agg, columns))).first()
+    sketches = (F.hll_sketch_estimate(F.hll_sketch_agg(name)) for name in columns)
+    row_count, *estimates = hashed.agg(F.count("*"), *sketches).first()
     variety = dict(zip(columns, estimates, strict=True))
     repeating = [name for name in columns if 1 < variety[name] <= row_count / _MIN_REPEATS]
     witnesses = _Witnesses(hashed, {name: variety[name] for name in repeating}, row_count)
@@ -63,7 +64,9 @@ def find_structure(rows: DataFrame, tolerance: float) -> Structure:
     )
     key = next((key for key in possible_keys if rows.select(*key).distinct().count() == row_count), columns)
 
-    every_dependency = (Dependency(left, right) for left in _singles_and_pairs(repeating) for right in columns if right not in left)
+    every_dependency = (
+        Dependency(left, right) for left in _singles_and_pairs(repeating) for right in columns if right not in left
+    )
     candidates = [found for found in every_dependency if witnesses.allow(found, tolerance * _DISAGREEMENT_MARGIN)]
     determinants: dict[Columns, Columns] = {}
     for left, right in _confirmed(hashed, candidates, row_count, tolerance):
@@ -78,10 +81,11 @@ class _Witnesses:
         self._bit = {name: 1 << position for position, name in enumerate(hashed.columns)}
         self._patterns: defaultdict[int, dict[int, int]] = defaultdict(dict)
         pairs = max(1, min(_WITNESS_PAIRS, row_count // _MIN_REPEATS))
-        groupings = [f"{self._bit[name]}, `{name}`, pmod(_row, {ceil(pairs / count)})" for name, count in variety.items()]
+        parts = {name: ceil(pairs / count) for name, count in variety.items()}
+        groupings = [f"{self._bit[name]}, `{name}`, pmod(_row, {parts[name]})" for name in variety]
         groupings.append(f"0, 0L, pmod(_row, {pairs})")
 
-        # Each cell is tagged with its row's hash, so the least and greatest cells of a group come from the same two rows.
+        # Each cell is tagged with its row's hash, so a group's least and greatest cells come from the same two rows.
         mask = (1 << _VALUE_BITS) - 1
         tagged = hashed.withColumn("_row", F.xxhash64(*hashed.columns)).selectExpr(
             *(f"_row & ~{mask}L | `{name}` & {mask} AS `{name}`" for name in self._bit),

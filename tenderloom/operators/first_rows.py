@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.text import ColumnOrName
+from tenderloom.operators.lookup import LookupTable
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -22,6 +23,22 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return _keep_one(rows, keys, order, F.max_by)
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str], order: str) -> LookupTable:
+    """The keys that several rows hold, each with its `row_count` and its lowest order value as `first_<order>`."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), F.min(order).alias(f"first_{order}"))
+    return LookupTable(counts.where(F.col("row_count") > 1))
+
+
+def mark_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """All rows, with `is_repeat` true for those that follow another of their key. No two may share an `order`.
+
+    Only keys and order values are grouped, and the rows themselves stay in place while the repeats are few.
+    """
+    marked = repeated_keys(rows, keys, order).join(rows, keys)
+    is_repeat = F.coalesce(F.col(order) > F.col(f"first_{order}"), F.lit(False))
+    return marked.select(*rows.columns, is_repeat.alias("is_repeat"))
+
+
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, number_as: str = "row_no") -> DataFrame:
     """The first `count` rows in `order`, numbered from 1. Each task passes on only its own first `count`."""
     number = F.row_number().over(Window.orderBy(*order)).cast("bigint")

@@ -64,7 +64,10 @@ def _accumulate(rows: DataFrame, order: Sequence[str], by: Sequence[str], block_
         return rows.withColumns({"weight_before": _sum_before(by, order), "group_weight": whole})
     block = f"_block_{len(block_bits)}"
     block_key = [*by, block]
-    blocked = rows.withColumn(block, F.shiftright(F.col(order[0]).cast("bigint"), block_bits[0]))
+    # A nullable block would make the join add a different filter to each branch, and Spark would then compute the
+    # input once per branch instead of sharing its shuffle.
+    position = F.coalesce(F.col(order[0]).cast("bigint"), F.lit(0))
+    blocked = rows.withColumn(block, F.shiftright(position, block_bits[0]))
     block_sums = blocked.groupBy(*block_key).agg(F.sum("_weight").alias("_weight"))
     offsets = _accumulate(block_sums, [block], by, block_bits[1:]).drop("_weight")
     located = blocked.withColumn("_in_block", _sum_before(block_key, order)).join(offsets, block_key)

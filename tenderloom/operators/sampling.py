@@ -1,12 +1,16 @@
 """Stratified samples of an exact size that anyone can draw again."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderloom.operators.lookup import null_safe_join
+
 # Four hexadecimal digits cut each stratum into 65,536 ranges of about equal size.
 _RANGE_DIGITS = 4
+_RANGES = 16**_RANGE_DIGITS
 
 
 def stratified_sample(rows: DataFrame, stratum: str, ticket: Column, fraction: Fraction) -> DataFrame:
@@ -15,7 +19,10 @@ def stratified_sample(rows: DataFrame, stratum: str, ticket: Column, fraction: F
     Adds `stratum_size` and `sample_weight`. Counting the rows in each range of digests shows which ranges the sample
     reaches; rows are ranked only inside those, so no stratum is ever sorted whole.
     """
-    drawn = rows.withColumn("_digest", F.sha2(ticket, 256)).withColumn("_range", F.substring("_digest", 1, _RANGE_DIGITS))
+    drawn = rows.withColumn("_digest", F.sha2(ticket, 256))
+    # Only the sample of a small stratum reaches twice as far as expected, so all digests beyond that form one range.
+    last_range = f"{min(math.ceil(2 * fraction * _RANGES), _RANGES - 1):0{_RANGE_DIGITS}x}"
+    drawn = drawn.withColumn("_range", F.least(F.substring("_digest", 1, _RANGE_DIGITS), F.lit(last_range)))
     range_key = [stratum, "_range"]
     whole_stratum = Window.partitionBy(stratum)
     ranges = drawn.groupBy(*range_key).count()
@@ -25,7 +32,7 @@ def stratified_sample(rows: DataFrame, stratum: str, ticket: Column, fraction: F
         (F.sum("count").over(whole_stratum.orderBy("_range")) - F.col("count")).alias("_before"),
     )
     quota = F.ceil(F.col("stratum_size") * fraction.numerator / fraction.denominator)
-    reached = drawn.join(ranges.where(F.col("_before") < quota), range_key)
+    reached = null_safe_join(drawn, ranges.where(F.col("_before") < quota), range_key, "inner")
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(*range_key).orderBy("_digest"))
     chosen = reached.withColumn("_rank", rank).where(F.col("_rank") <= quota)
     return chosen.select(*rows.columns, "stratum_size", (F.col("stratum_size") / quota).alias("sample_weight"))

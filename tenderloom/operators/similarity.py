@@ -20,21 +20,22 @@ _FINGERPRINT_WORDS = range(2)
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction, block: str | None = None) -> DataFrame:
-    """Each pair of rows whose distinct `tokens` reach the threshold, once: the rows `one` and `other`, and `similarity`.
+    """Each pair of rows with similar `tokens`, once: the rows as structs `one` and `other`, and their `similarity`.
 
-    With `block`, only rows that are equal in that column are paired.
+    The tokens of a row are distinct. With `block`, only rows that are equal in that column are paired.
     """
     numbered = stage(sets.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
     block_hash = F.xxhash64(f"row.{block}") if block else F.lit(0).cast("bigint")
-    candidates = _candidates(stage(_outlines(numbered, block_hash, threshold)), threshold)
-    pairs = candidates.join(numbered.toDF("one_id", "one"), "one_id").join(numbered.toDF("other_id", "other"), "other_id")
+    pairs = _candidates(stage(_outlines(numbered, block_hash, threshold)), threshold)
+    for side in ("one", "other"):
+        pairs = pairs.join(numbered.toDF(f"{side}_id", side), f"{side}_id")
     if block:
-        pairs = pairs.where(F.col(f"one.{block}").eqNullSafe(F.col(f"other.{block}")))
+        pairs = pairs.where(F.equal_null(f"one.{block}", f"other.{block}"))
+
     shared = F.size(F.array_intersect("one.tokens", "other.tokens"))
-    scored = pairs.select("one", "other", shared.alias("shared"), (F.size("one.tokens") + F.size("other.tokens")).alias("sizes"))
-    either = F.col("sizes") - F.col("shared")
-    similar = scored.where(F.col("shared") >= _ceil_times(F.col("sizes"), threshold / (1 + threshold)))
-    return similar.select("one", "other", (F.col("shared") / either).alias("similarity"))
+    sizes = F.size("one.tokens") + F.size("other.tokens")
+    similar = pairs.where(shared >= _ceil_times(sizes, threshold / (1 + threshold)))
+    return similar.select("one", "other", (shared / (sizes - shared)).alias("similarity"))
 
 
 def _outlines(numbered: DataFrame, block_hash: Column, threshold: Fraction) -> DataFrame:
@@ -42,11 +43,13 @@ def _outlines(numbered: DataFrame, block_hash: Column, threshold: Fraction) -> D
     tokens = numbered.select("id", block_hash.alias("block"), F.explode("row.tokens").alias("text"))
     tokens = tokens.select("id", "block", F.xxhash64("block", "text").alias("token"))
     ranked = lookup(tokens, tokens.groupBy("token").count().where(F.col("count") > 1), ["token"])
-    outlines = ranked.groupBy("id", "block").agg(
-        F.count("*").alias("size"),
-        F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("rarest"),
-        *(F.expr(f"bit_xor(if(token >> 6 & 1 = {word}, 1L << (token & 63), 0)) AS bits_{word}") for word in _FINGERPRINT_WORDS),
+    # The low seven bits of a token's hash name the bit that it flips.
+    fingerprint = (
+        F.expr(f"bit_xor(if((token >> 6) & 1 = {word}, 1L << (token & 63), 0))").alias(f"bits_{word}")
+        for word in _FINGERPRINT_WORDS
     )
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    outlines = ranked.groupBy("id", "block").agg(F.count("*").alias("size"), by_rarity.alias("rarest"), *fingerprint)
     # The block acts as one more token common to all its sets, so that sets of a single token have a pair to share.
     rarest = F.slice(F.array_append("rarest", F.col("block")), 1, _rarest_needed(threshold))
     return outlines.withColumn("rarest", rarest).drop("block")
@@ -75,7 +78,8 @@ def _candidates(outlines: DataFrame, threshold: Fraction) -> DataFrame:
 def _signatures(outlines: DataFrame, singles: Column, pairs: Column) -> DataFrame:
     """One row per pair of a set's rarest tokens; a single token is the pair of it with itself."""
     firsts = outlines.select("*", F.posexplode("rarest").alias("position", "first"))
-    seconds = F.slice("rarest", F.col("position") + F.when(singles, 1).otherwise(2), F.when(pairs, F.size("rarest")).otherwise(1))
+    start = F.col("position") + F.when(singles, 1).otherwise(2)
+    seconds = F.slice("rarest", start, F.when(pairs, F.size("rarest")).otherwise(1))
     signed = firsts.withColumn("second", F.explode(seconds)).withColumn("signature", F.xxhash64("first", "second"))
     return signed.drop("rarest", "position", "first", "second")
 

@@ -37,7 +37,9 @@ def _whole_timelines(rows: DataFrame, key: str, order: Sequence[str], tracked: S
     )
 
 
-def _sliced_timelines(rows: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str], slices: int) -> DataFrame:
+def _sliced_timelines(
+    rows: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str], slices: int
+) -> DataFrame:
     """Each slice is worked on alone, and learns what it needs of its neighbours from one summary row per slice."""
     sliced = stage(rows.repartitionByRange(slices, key, *order).withColumn("_slice", F.spark_partition_id()))
     slice_key = [key, "_slice"]
@@ -66,5 +68,6 @@ def _sliced_timelines(rows: DataFrame, key: str, order: Sequence[str], tracked:
 def _openings(rows: DataFrame, tracked: Sequence[str], previous: Column) -> DataFrame:
     is_first = F.isnull("_previous")
     changed = labels_where({name: ~F.equal_null(name, f"_previous.{name}") for name in tracked})
-    compared = rows.withColumn("_previous", previous).withColumn("changed_columns", F.when(is_first, "").otherwise(changed))
+    paired = rows.withColumn("_previous", previous)
+    compared = paired.withColumn("changed_columns", F.when(is_first, "").otherwise(changed))
     return compared.where(is_first | (F.col("changed_columns") != "")).drop("_previous")

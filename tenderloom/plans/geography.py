@@ -1,4 +1,4 @@
-"""The place hierarchy and its official codes. A place is always its whole path, because names recur across districts."""
+"""The place hierarchy and its official codes. A place is its whole path, because names recur across districts."""
 
 from collections.abc import Sequence
 

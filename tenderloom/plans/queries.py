@@ -83,7 +83,8 @@ def bridge_all_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def snowflake_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country, district and municipality tables, stacked and labelled by level."""
     levels = geography.snowflake(_place_mentions(spark, data_dir))
-    return reduce(DataFrame.union, (table.select(F.lit(name).alias("geo_level"), "*") for name, table in levels.items()))
+    labelled = (table.select(F.lit(name).alias("geo_level"), "*") for name, table in levels.items())
+    return reduce(DataFrame.union, labelled)
 
 
 def attach_official_codes(spark: SparkSession, data_dir: str) -> DataFrame:

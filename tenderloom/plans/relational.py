@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tenderloom.cleaning.types import typed_columns
 from tenderloom.functions.text import blank_to_null, code_of, list_items, name_of
 from tenderloom.functions.values import is_contract_id
-from tenderloom.layout import PLACE_LEVELS, SOURCE_COLUMNS
-from tenderloom.operators.first_rows import keep_first
+from tenderloom.layout import PLACE_LEVELS
+from tenderloom.operators.first_rows import keep_first, mark_repeats
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.operators.ordering import surrogate_keys
-from tenderloom.plans.contracts import attribute, contracts
+from tenderloom.plans.contracts import attribute
 from tenderloom.plans.model import (
     BUYERS,
     CONTRACT_PLACES,
@@ -86,7 +86,9 @@ def place_bridge(kept: DataFrame) -> Bridge:
 
 def build_relational(rows: DataFrame) -> RelationalModel:
     """Normalise flat rows. Every row ends up either as a contract or among the rejects."""
-    kept = stage(contracts(rows, *SOURCE_COLUMNS))
+    reason = F.when(~is_contract_id("idcontrato"), "unusable_id").when(F.col("is_repeat"), "repeated_id")
+    judged = stage(mark_repeats(rows, ["idcontrato"], "src_ord").select(*rows.columns, reason.alias("reason")))
+    kept, rejects = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
     suppliers, places = concurrently(rows.sparkSession, lambda build: build(kept), (supplier_bridge, place_bridge))
     cleaned = {
         **typed_columns(),
@@ -103,8 +105,6 @@ def build_relational(rows: DataFrame) -> RelationalModel:
         CONTRACT_SUPPLIERS.name: suppliers.links.select(*CONTRACT_SUPPLIERS.columns),
         CONTRACT_PLACES.name: places.links.select(*CONTRACT_PLACES.columns),
     }
-    reason = F.when(is_contract_id("idcontrato"), "repeated_id").otherwise("unusable_id")
-    rejects = rows.join(kept.select("src_ord"), "src_ord", "left_anti").withColumn("reason", reason)
     return RelationalModel(tables, rejects)
 
 
@@ -112,10 +112,9 @@ def contract_summaries(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each contract of the model with its buyer's name, its category's description and its numbers of links."""
     supplier_links = tables[CONTRACT_SUPPLIERS.name].select("idcontrato", F.lit(True).alias("to_supplier"))
     place_links = tables[CONTRACT_PLACES.name].select("idcontrato", F.lit(False).alias("to_supplier"))
-    counts = (
-        supplier_links.union(place_links)
-        .groupBy("idcontrato")
-        .agg(F.count_if("to_supplier").alias("supplier_count"), F.count_if(~F.col("to_supplier")).alias("location_count"))
+    links = supplier_links.union(place_links)
+    counts = links.groupBy("idcontrato").agg(
+        F.count_if("to_supplier").alias("supplier_count"), F.count_if(~F.col("to_supplier")).alias("location_count")
     )
     summaries = tables[CONTRACTS.name].join(counts, "idcontrato", "left").fillna(0, counts.columns[1:])
     parents = CONTRACTS.parents.values()

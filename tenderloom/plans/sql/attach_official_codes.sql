@@ -6,5 +6,6 @@ SELECT
     (SELECT min(geo_code) FROM folded_places
         WHERE country = place.country AND district = place.district AND municipality IS NULL) AS district_code,
     (SELECT min(geo_code) FROM folded_places
-        WHERE country = place.country AND district = place.district AND municipality = place.municipality) AS municipality_code
+        WHERE country = place.country AND district = place.district AND municipality = place.municipality)
+        AS municipality_code
 FROM folded_places AS place WHERE geo_code IS NULL

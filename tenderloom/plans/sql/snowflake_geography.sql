@@ -12,4 +12,5 @@ SELECT 'country' AS geo_level, id AS member_id, pais AS member_name, NULL::BIGIN
 UNION ALL
 SELECT 'district', districts.id, distrito, countries.id FROM districts JOIN countries USING (pais)
 UNION ALL
-SELECT 'municipality', municipalities.id, concelho, districts.id FROM municipalities JOIN districts USING (pais, distrito)
+SELECT 'municipality', municipalities.id, concelho, districts.id
+FROM municipalities JOIN districts USING (pais, distrito)

@@ -11,4 +11,5 @@ WITH pairs AS (
     WHERE place.geo_code IS NULL AND official.geo_code IS NOT NULL AND place.concelho || official.concelho IS NOT NULL
 )
 SELECT * EXCLUDE (alphabet, bytes) FROM pairs
-QUALIFY row_number() OVER (PARTITION BY pais, distrito, concelho ORDER BY edit_distance, geo_code) = 1 AND edit_distance > 0
+QUALIFY row_number() OVER (PARTITION BY pais, distrito, concelho ORDER BY edit_distance, geo_code) = 1
+    AND edit_distance > 0

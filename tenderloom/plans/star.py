@@ -7,7 +7,7 @@ add a member. Wherever rows disagree, the first in file order (`src_ord`) wins.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.text import code_of, hierarchy_pieces, name_of, null_to_blank
@@ -86,8 +86,10 @@ def attach_keys(flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> Dat
 
 def fact_table(flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> DataFrame:
     """The first flat row of each contract id, with dimension attributes swapped for their ids."""
-    keyed = attach_keys(flat, dimensions).select(*FACT.columns, "src_ord")
-    return keep_first(keyed, FACT.key, ["src_ord"]).drop("src_ord")
+    # Spark limits the window to one row per id before the shuffle. Unlike with an aggregate over whole rows, it can
+    # also leave out the columns that a reader of the table does not ask for.
+    turn = F.row_number().over(Window.partitionBy(*FACT.key).orderBy("src_ord"))
+    return attach_keys(flat, dimensions).withColumn("turn", turn).where(F.col("turn") == 1).select(*FACT.columns)
 
 
 def star_tables(filled: DataFrame, flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.operators.first_rows import repeated_keys
 from tenderloom.operators.lookup import lookup
 from tenderloom.plans.model import Model, Table
 
@@ -44,9 +45,9 @@ def key_conflicts(export: DataFrame, model: Model) -> DataFrame:
     Keys with a null are ignored. The keys are counted first, so only the cells of repeated ones are compared.
     """
     keyed = with_key(export, model).dropna(subset=TABLE_KEY)
-    counts = keyed.groupBy(*TABLE_KEY).agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
-    holders = lookup(keyed, counts.where(F.col("row_count") > 1), TABLE_KEY, "inner")
-    conflicts = holders.groupBy(*counts.columns).agg(F.count_distinct("cells").alias("versions"))
+    repeats = repeated_keys(keyed, TABLE_KEY, "row_id")
+    holders = repeats.join(keyed, TABLE_KEY, "inner")
+    conflicts = holders.groupBy(*repeats.frame.columns).agg(F.count_distinct("cells").alias("versions"))
     return conflicts.select(*TABLE_KEY, "row_count", "versions", "first_row_id")
 
 
@@ -79,7 +80,7 @@ def missing_parents(export: DataFrame, model: Model) -> DataFrame:
     used = _foreign_keys(export, model).groupBy("table_name", "column_name", "parent_table", "missing_key")
     parent_names = sorted({parent.name for table in model for parent in table.parents.values()})
     parents = export.where(F.col("table_name").isin(parent_names))
-    present = parents.select(F.col("table_name").alias("parent_table"), F.get("cells", 0).alias("missing_key")).distinct()
+    present = parents.select("table_name", F.get("cells", 0)).toDF("parent_table", "missing_key").distinct()
     return used.agg(F.count("*").alias("row_count")).join(present, present.columns, "left_anti")
 
 
@@ -102,7 +103,8 @@ def _foreign_keys(export: DataFrame, model: Model) -> DataFrame:
             )
         )
 
-    linked = export.select("row_id", "table_name", F.inline(per_table((table for table in model if table.parents), links)))
+    children = (table for table in model if table.parents)
+    linked = export.select("row_id", "table_name", F.inline(per_table(children, links)))
     return linked.where(F.isnotnull("missing_key")).select(
         "row_id", "column_name", "table_name", "parent_table", "missing_key"
     )

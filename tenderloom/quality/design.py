@@ -5,7 +5,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.functions.text import blank_to_null, code_of, list_items, listed_codes, name_of
+from tenderloom.functions.text import ColumnOrName, blank_to_null, code_of, list_items, listed_codes, name_of
 from tenderloom.operators.dependencies import Dependency, cardinalities, dependency_violations, score_dependencies
 from tenderloom.plans.contracts import attribute, contracts, identified_rows
 
@@ -25,23 +25,23 @@ DESCRIPTIVE_COLUMNS = (
 def broken_dependencies(rows: DataFrame) -> DataFrame:
     """The values for which a code has several names, a place several parents, or a type several procedures."""
 
-    def codes_and_names(items: Column) -> tuple[Column, Column]:
-        return (
-            F.transform(items, lambda item: blank_to_null(code_of(item))),
-            F.transform(items, lambda item: blank_to_null(name_of(item))),
-        )
+    def code(cell: ColumnOrName) -> Column:
+        return blank_to_null(code_of(cell))
+
+    def name(cell: ColumnOrName) -> Column:
+        return blank_to_null(name_of(cell))
 
     assumed = {
-        "buyer_name": codes_and_names(F.array("adjudicante")),
-        "cpv_description": codes_and_names(F.array("cpv")),
-        "supplier_name": codes_and_names(list_items("adjudicatarios")),
+        "buyer_name": (F.array(code("adjudicante")), F.array(name("adjudicante"))),
+        "cpv_description": (F.array(code("cpv")), F.array(name("cpv"))),
+        "supplier_name": (F.transform("supplier_items", code), F.transform("supplier_items", name)),
         "district_country": (F.col("places.distrito"), F.col("places.pais")),
         "municipality_district": (F.col("places.concelho"), F.col("places.distrito")),
         "type_procedure": (F.array(blank_to_null("tipocontrato")), F.array(blank_to_null("tipoprocedimento"))),
     }
     kept = contracts(rows, "adjudicante", "cpv", "adjudicatarios", "localexecucao", "tipocontrato", "tipoprocedimento")
-    broken = dependency_violations(kept.select("*", attribute("places")), assumed)
-    return broken.withColumnRenamed("row_count", "contracts")
+    listed = kept.select("*", attribute("places"), list_items("adjudicatarios").alias("supplier_items"))
+    return dependency_violations(listed, assumed).withColumnRenamed("row_count", "contracts")
 
 
 def contract_relationships(rows: DataFrame) -> DataFrame:
@@ -61,6 +61,5 @@ def pairwise_dependencies(rows: DataFrame) -> DataFrame:
     """How nearly each descriptive column of the contracts determines each other one."""
     described = contracts(rows, *DESCRIPTIVE_COLUMNS).select(*DESCRIPTIVE_COLUMNS).fillna("")
     candidates = [Dependency((left,), right) for left, right in permutations(DESCRIPTIVE_COLUMNS, 2)]
-    return score_dependencies(described, candidates).select(
-        F.get("left_columns", 0).alias("left_column"), "right_column", "left_values", "violating_values", "violating_rows"
-    )
+    scores = score_dependencies(described, candidates).withColumn("left_column", F.get("left_columns", 0))
+    return scores.select("left_column", "right_column", "left_values", "violating_values", "violating_rows")

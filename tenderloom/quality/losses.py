@@ -5,10 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.functions.measures import total
-from tenderloom.functions.text import code_of, labels_where
+from tenderloom.functions.text import blank_to_null, code_of, labels_where
 from tenderloom.layout import LEVEL_DELIMITER, PLACE_LEVELS, SOURCE_COLUMNS
-from tenderloom.operators.first_rows import keep_first
-from tenderloom.operators.lookup import lookup
+from tenderloom.operators.first_rows import mark_repeats, repeated_keys
 from tenderloom.plans import model
 from tenderloom.plans.contracts import contracts
 from tenderloom.plans.star import fill_missing, first_supplier_links
@@ -18,68 +17,42 @@ LOADED = "loaded"
 
 def table_sizes(rows: DataFrame) -> DataFrame:
     """The loaded rows and the rows of each star table, and how many of them stem only from discarded repeats."""
-    nothing = F.lit("")
-    supplier = code_of("adjudicatarios")
-    members = {
-        model.BUYER: (code_of("adjudicante"), nothing),
-        model.CPV: (code_of("cpv"), nothing),
-        model.SUPPLIER: (F.when(supplier != "", supplier), nothing),
-        model.SUPPLIER_BRIDGE: (F.when(supplier != "", supplier), F.col("idcontrato")),
-        model.LOCATION: (F.substring_index("localexecucao", LEVEL_DELIMITER, len(PLACE_LEVELS)), nothing),
-        model.CONTRACT_TYPE: (F.col("tipocontrato"), F.col("tipoprocedimento")),
-        model.LEGAL_BASIS: (F.col("fundamentacao"), nothing),
-    }
-    mentions = F.array(
-        *(
-            F.struct(F.lit(table.name).alias("table_name"), value.alias("value"), qualifier.alias("qualifier"))
-            for table, (value, qualifier) in members.items()
-        )
-    )
-    loaded = fill_missing(rows).select("idcontrato", "src_ord", mentions.alias("mentions"))
-    kept = keep_first(loaded, ["idcontrato"], ["src_ord"])
-    marked = loaded.withColumn("kept", F.lit(False)).union(kept.withColumn("kept", F.lit(True)))
-    member_counts = (
-        marked.select("kept", F.inline_outer("mentions"))
-        .where(F.isnotnull("value"))
-        .groupBy("table_name", "value", "qualifier")
-        .agg(F.bool_or("kept").alias("kept"))
-        .select("table_name", F.lit(1).alias("row_count"), (~F.col("kept")).cast("int").alias("discarded_only"))
-    )
-    row_counts = (
-        loaded.groupBy("idcontrato")
-        .count()
-        .select(F.stack(F.lit(2), F.lit(LOADED), "count", F.col("count") - 1, F.lit(model.FACT.name), _long(1), _long(0)))
-    )
-    names = [LOADED, *(table.name for table in model.STAR)]
-    declared = rows.sparkSession.createDataFrame(pa.table({"table_name": names})).select("*", _long(0), _long(0))
-    return (
-        member_counts.union(row_counts)
-        .union(declared)
+    marked = mark_repeats(fill_missing(rows), ["idcontrato"], "src_ord")
+    mentions = marked.select(F.inline(_members_of_row()), "is_repeat").where(F.isnotnull("value"))
+    members = mentions.groupBy("table_name", "value", "qualifier").agg(F.bool_and("is_repeat").alias("is_repeat"))
+    # Every row is a member of the loaded rows, and every first row of the fact table, so these need no grouping.
+    row_tables = F.when(F.col("is_repeat"), F.lit([LOADED])).otherwise(F.lit([LOADED, model.FACT.name]))
+    counts = (
+        members.select("table_name", "is_repeat")
+        .union(marked.select(F.explode(row_tables), "is_repeat"))
         .groupBy("table_name")
-        .agg(F.sum("row_count").alias("row_count"), F.sum("discarded_only").alias("discarded_only"))
+        .agg(F.count("*").alias("row_count"), F.count_if("is_repeat").alias("discarded_only"))
     )
+    names = pa.table({"table_name": [LOADED, *(table.name for table in model.STAR)]})
+    return rows.sparkSession.createDataFrame(names).join(F.broadcast(counts), "table_name", "left").fillna(0)
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """Each id that several rows hold, with its distinct `versions` and the columns in which they differ."""
-    holders = rows.where(F.isnotnull("idcontrato")).groupBy("idcontrato")
-    counts = holders.agg(F.count("*").alias("row_count"), F.min("src_ord").alias("kept_src_ord"))
-    repeats = lookup(rows.select("src_ord", *SOURCE_COLUMNS), counts.where(F.col("row_count") > 1), ["idcontrato"], "inner")
-
+    identified = rows.where(F.isnotnull("idcontrato")).select("src_ord", *SOURCE_COLUMNS)
+    holders = repeated_keys(identified, ["idcontrato"], "src_ord").join(identified, ["idcontrato"], "inner")
     # Inside a struct, null takes part in min and max like any other value.
     varies = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in SOURCE_COLUMNS[1:]}
     return (
-        repeats.drop("src_ord")
+        holders.drop("src_ord")
         .distinct()
-        .groupBy(*counts.columns)
-        .agg(F.count("*").alias("versions"), labels_where(varies).alias("differing_columns"))
-        .select("idcontrato", "row_count", "versions", "kept_src_ord", "differing_columns")
+        .groupBy("idcontrato", "row_count")
+        .agg(
+            F.count("*").alias("versions"),
+            F.min("first_src_ord").alias("kept_src_ord"),
+            labels_where(varies).alias("differing_columns"),
+        )
     )
 
 
 def hidden_suppliers(rows: DataFrame) -> DataFrame:
     """Per supplier that the star fails to link to a contract listing it: how often, and for how much money."""
-    listings = contracts(rows, "suppliers", "price").select("idcontrato", "price", F.explode("suppliers").alias("supplier"))
+    listings = contracts(rows, "suppliers", "price").withColumn("supplier", F.explode("suppliers"))
     star_links = first_supplier_links(rows).toDF("idcontrato", "supplier").withColumn("linked", F.lit(True))
     missed = F.isnull("linked")
     return (
@@ -94,5 +67,21 @@ def hidden_suppliers(rows: DataFrame) -> DataFrame:
     )
 
 
-def _long(number: int) -> Column:
-    return F.lit(number).cast("bigint")
+def _members_of_row() -> Column:
+    """What a filled row adds to each dimension and the bridge: a `value`, null for nothing, and its `qualifier`."""
+    unqualified = F.lit("")
+    supplier = blank_to_null(code_of("adjudicatarios"))
+    members = {
+        model.BUYER: (code_of("adjudicante"), unqualified),
+        model.CPV: (code_of("cpv"), unqualified),
+        model.SUPPLIER: (supplier, unqualified),
+        model.SUPPLIER_BRIDGE: (supplier, F.col("idcontrato")),
+        model.LOCATION: (F.substring_index("localexecucao", LEVEL_DELIMITER, len(PLACE_LEVELS)), unqualified),
+        model.CONTRACT_TYPE: (F.col("tipocontrato"), F.col("tipoprocedimento")),
+        model.LEGAL_BASIS: (F.col("fundamentacao"), unqualified),
+    }
+    entries = (
+        F.struct(F.lit(table.name).alias("table_name"), value.alias("value"), qualifier.alias("qualifier"))
+        for table, (value, qualifier) in members.items()
+    )
+    return F.array(*entries)

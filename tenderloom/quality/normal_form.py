@@ -51,9 +51,14 @@ def describe(proposal: Mapping[str, Decomposition]) -> DataFrame:
     """One row per proposed table: its name, `role`, the table it was `split_from`, its columns and its `row_count`."""
 
     def entry(name: str, role: str, source: str, key: Sequence[str], table: DataFrame) -> DataFrame:
-        others = ",".join(column for column in table.columns if column not in key)
-        labels = {"table_name": name, "role": role, "split_from": source, "key_columns": ",".join(key), "other_columns": others}
-        return table.agg(*(F.lit(text).alias(label) for label, text in labels.items()), F.count("*").alias("row_count"))
+        return table.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(role).alias("role"),
+            F.lit(source).alias("split_from"),
+            F.lit(",".join(key)).alias("key_columns"),
+            F.lit(",".join(column for column in table.columns if column not in key)).alias("other_columns"),
+            F.count("*").alias("row_count"),
+        )
 
     entries = []
     for source, parts in proposal.items():

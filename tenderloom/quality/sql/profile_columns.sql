@@ -9,7 +9,8 @@ SELECT
     count(DISTINCT cell) AS distinct_values,
     max(length(cell)) AS max_length,
     count(*) FILTER (regexp_full_match(cell, '-?[0-9]+([.,][0-9]+)?')) AS number_cells,
-    count(try_cast(cell AS DATE)) FILTER (regexp_full_match(cell, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND cell >= '0001') AS date_cells,
+    count(try_cast(cell AS DATE))
+        FILTER (regexp_full_match(cell, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND cell >= '0001') AS date_cells,
     count(*) FILTER (contains(cell, ' - ')) AS composite_cells,
     count(*) FILTER (contains(cell, ' | ')) AS list_cells,
     first(cell ORDER BY copies DESC, cell) AS top_value,

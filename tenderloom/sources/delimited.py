@@ -37,15 +37,24 @@ def scan_records(folder: Folder, dialect: Dialect = TAB_LATIN_1, whole_file_byte
     return records
 
 
-def with_fields(records: DataFrame, dialect: Dialect = TAB_LATIN_1, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+def in_blocks(records: DataFrame) -> DataFrame:
+    """Deal the records out by file and `block`, so that the further work on a large file is shared among tasks."""
+    block = F.shiftright("record_no", _BLOCK_BITS)
+    return records.repartition("file_id", block).withColumn("block", block)
+
+
+def with_fields(
+    records: DataFrame, dialect: Dialect = TAB_LATIN_1, columns: Sequence[str] = SOURCE_COLUMNS
+) -> DataFrame:
     """Add one text column per field. A short record is padded with nulls; further fields of a long one are left out."""
     fields = (F.get("_fields", position).alias(name) for position, name in enumerate(columns))
     return records.withColumn("_fields", dialect.fields("record")).select(*records.columns, *fields)
 
 
-def kept_records(records: DataFrame, dialect: Dialect = TAB_LATIN_1, width: int = len(SOURCE_COLUMNS)) -> DataFrame:
-    """The records with at most `width` fields."""
-    return records.where(dialect.field_count("record") <= width)
+def kept_rows(records: DataFrame, dialect: Dialect = TAB_LATIN_1, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """The records without surplus fields as rows, in no order: `file_id` and the columns."""
+    kept = in_blocks(records.where(dialect.field_count("record") <= len(columns)))
+    return with_fields(kept, dialect, columns).select("file_id", *columns)
 
 
 def skipped_records(records: DataFrame, dialect: Dialect = TAB_LATIN_1, width: int = len(SOURCE_COLUMNS)) -> DataFrame:
@@ -53,13 +62,19 @@ def skipped_records(records: DataFrame, dialect: Dialect = TAB_LATIN_1, width: i
     return records.withColumn("field_count", dialect.field_count("record")).where(F.col("field_count") > width)
 
 
-def ordered_rows(records: DataFrame, dialect: Dialect = TAB_LATIN_1, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
-    """The kept records as rows: `row_no`, from 1 without gaps across all files, `file_id` and the columns."""
-    blocked = kept_records(records, dialect, len(columns)).withColumn("block", F.shiftright("record_no", _BLOCK_BITS))
+def ordered_rows(
+    records: DataFrame, dialect: Dialect = TAB_LATIN_1, columns: Sequence[str] = SOURCE_COLUMNS
+) -> DataFrame:
+    """The `kept_rows` with `row_no`, which counts them from 1 through all files.
+
+    The counts per block and the numbering inside each block read the same shuffle, so the files are cut only once.
+    """
     block_key = ["file_id", "block"]
-    offsets = running_total(blocked.groupBy(*block_key).count(), block_key, F.col("count"))
-    in_block = F.row_number().over(Window.partitionBy(*block_key).orderBy("record_no"))
-    located = blocked.withColumn("in_block", in_block).join(offsets, block_key)
+    blocked = in_blocks(records).withColumn("is_kept", dialect.field_count("record") <= len(columns))
+    counts = blocked.groupBy(*block_key).agg(F.count_if("is_kept").alias("count"))
+    offsets = running_total(counts, block_key, F.col("count"))
+    in_block = F.count_if("is_kept").over(Window.partitionBy(*block_key).orderBy("record_no"))
+    located = blocked.withColumn("in_block", in_block).where("is_kept").join(offsets, block_key)
     numbered = located.select((F.col("weight_before") + F.col("in_block")).alias("row_no"), "file_id", "record")
     return with_fields(numbered, dialect, columns).drop("record")
 

@@ -30,11 +30,6 @@ def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "contract_rows")
 
 
-def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered text files of a data folder, shared out among the cores for parsing."""
-    return spread(read_table(spark, data_dir, "extract_files"), "file_id")
-
-
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder. Declaring the schema saves the job that would read it from the files."""
     return spark.read.schema(schema).parquet(literal(path))

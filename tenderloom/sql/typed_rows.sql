@@ -6,7 +6,8 @@ SELECT
     CASE WHEN regexp_matches(cpv, '^[0-9]{2}') THEN left(cpv, 2) END AS division,
     CASE WHEN regexp_full_match(datapublicacao, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND datapublicacao >= '0001'
         THEN try_cast(datapublicacao AS DATE) END AS published_on,
-    CASE WHEN regexp_full_match(datacelebracaocontrato, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND datacelebracaocontrato >= '0001'
+    CASE WHEN regexp_full_match(datacelebracaocontrato, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            AND datacelebracaocontrato >= '0001'
         THEN try_cast(datacelebracaocontrato AS DATE) END AS signed_on,
     CASE WHEN regexp_full_match(precocontratual, '-?[0-9]{1,16}([.,][0-9]{1,2})?')
         THEN try_cast(replace(precocontratual, ',', '.') AS DECIMAL(18, 2)) END AS price,

@@ -71,9 +71,9 @@ def matched_updates(rows: DataFrame, updates: DataFrame, days: int = 30, salts:
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     in_time = F.col("update_at").between(F.col("original_at"), F.col("original_at") + F.make_dt_interval(F.lit(days)))
-    price_change = (F.col("new_price") - F.col("old_price")).cast(TOTAL_TYPE)
+    price_change = (F.col("new_price") - F.col("old_price")).cast(TOTAL_TYPE).alias("price_change")
     pairs = originals.join(offered, ["idcontrato", "period", "salt"]).where(in_time)
-    return pairs.select("update_ord", "original_ord", "idcontrato", "old_price", "new_price", price_change.alias("price_change"))
+    return pairs.select("update_ord", "original_ord", "idcontrato", "old_price", "new_price", price_change)
 
 
 def match_updates(rows: DataFrame, updates: DataFrame, store: Store) -> DataStreamWriter:

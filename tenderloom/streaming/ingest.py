@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tenderloom.functions.records import TAB_DETECTED, Dialect
 from tenderloom.functions.values import as_flag, as_price, is_contract_id
 from tenderloom.layout import SOURCE_COLUMNS
-from tenderloom.sources.delimited import cut_records, with_fields
+from tenderloom.sources.delimited import cut_records, in_blocks, with_fields
 from tenderloom.storage.store import Store, Writer
 from tenderloom.streaming.sinks import append_rows, commit_each_batch
 
@@ -16,9 +16,11 @@ WINDOWS = "quality_windows"
 
 def routed_records(files: DataFrame, dialect: Dialect = TAB_DETECTED) -> DataFrame:
     """Every record with its fields and its `route`. Records that are not accepted also keep their raw text."""
-    rows = with_fields(cut_records(files, dialect).withColumn("field_count", dialect.field_count("record")), dialect)
+    records = in_blocks(cut_records(files, dialect)).drop("block")
+    rows = with_fields(records.withColumn("field_count", dialect.field_count("record")), dialect)
+    is_too_long = F.col("field_count") > len(SOURCE_COLUMNS)
     is_complete = is_contract_id("idcontrato") & F.isnotnull("procedimentocentralizado")
-    route = F.when(F.col("field_count") > len(SOURCE_COLUMNS), "skipped").when(is_complete, "accepted").otherwise("quarantined")
+    route = F.when(is_too_long, "skipped").when(is_complete, "accepted").otherwise("quarantined")
     return rows.withColumn("route", route).withColumn("record", F.when(F.col("route") != "accepted", F.col("record")))
 
 
@@ -39,7 +41,8 @@ def monitor_quality(rows: DataFrame, store: Store, days: int = 7) -> DataStreamW
         "bad_prices": F.count_if(as_price("precocontratual").isNull()),
         "bad_flags": F.count_if(as_flag("procedimentocentralizado").isNull()),
     }
-    daily = rows.groupBy(F.to_date("received_at").alias("day")).agg(*(count.alias(name) for name, count in counts.items()))
+    by_day = rows.groupBy(F.to_date("received_at").alias("day"))
+    daily = by_day.agg(*(count.alias(name) for name, count in counts.items()))
 
     def store_windows(all_days: DataFrame, write: Writer) -> None:
         covered = all_days.withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

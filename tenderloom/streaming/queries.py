@@ -1,4 +1,4 @@
-"""The streaming jobs, run over everything in a data folder. Each returns its stored table once the stream is drained."""
+"""The streaming jobs, run over a whole data folder. Each returns its stored table once the stream is drained."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -10,12 +10,13 @@ from decimal import Decimal
 
 from tenderloom.layout import MISSING_TOKENS, SOURCE_COLUMNS
 from tenderloom.sources.tables import FILES_SCHEMA
-from tests.support import frame
+from tests.support import frame, load_table
 
 WIDTH = len(SOURCE_COLUMNS)
 HEADER = "\t".join(SOURCE_COLUMNS)
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_LINKS = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -27,6 +28,11 @@ def file_rows(contents):
     ]
 
 
+def load_files(data_dir, table):
+    """The contents of a table of files by id, in order."""
+    return dict(sorted((file["file_id"], file["file_bytes"]) for file in load_table(data_dir, table)))
+
+
 def files_frame(spark, contents):
     return frame(spark, file_rows(contents), FILES_SCHEMA)
 
@@ -34,7 +40,9 @@ def files_frame(spark, contents):
 def text_file(rows, encoding="latin-1", separator="\t"):
     """A well-formed extract file with these rows."""
     text = io.StringIO()
-    csv.writer(text, delimiter=separator).writerows([SOURCE_COLUMNS, *([row[name] for name in SOURCE_COLUMNS] for row in rows)])
+    writer = csv.DictWriter(text, SOURCE_COLUMNS, extrasaction="ignore", delimiter=separator)
+    writer.writeheader()
+    writer.writerows(rows)
     return text.getvalue().encode(encoding)
 
 
@@ -63,21 +71,25 @@ def workbook(sheet_data, shared_strings="", properties=""):
     """A workbook whose first tab is not stored as the first sheet. Styles 1 and 2 show dates, and style 3 a number."""
 
     def links(*entries):
-        listed = "".join(f'<Relationship Id="{name}" Type="{_LINK_TYPES}/{kind}" Target="{to}"/>' for name, kind, to in entries)
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        tags = (f'<Relationship Id="{name}" Type="{_LINK_TYPES}/{kind}" Target="{to}"/>' for name, kind, to in entries)
+        return f"<Relationships {_LINKS}>{''.join(tags)}</Relationships>"
+
+    def sheet(rows):
+        return f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
 
     parts = {
         "_rels/.rels": links(("r1", "officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINK_TYPES}">{properties}'
-        '<sheets><sheet name="Data" sheetId="2" r:id="r2"/><sheet name="Notes" sheetId="1" r:id="r1"/></sheets></workbook>',
+        '<sheets><sheet name="Data" sheetId="2" r:id="r2"/>'
+        '<sheet name="Notes" sheetId="1" r:id="r1"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": links(
             ("r1", "worksheet", "worksheets/sheet1.xml"),
             ("r2", "worksheet", "/xl/worksheets/sheet2.xml"),
             ("r3", "styles", "styles.xml"),
             ("r4", "sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet {_MAIN}><sheetData><row r="2"><c><v>0</v></c></row></sheetData></worksheet>',
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{sheet_data}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": sheet('<row r="2"><c><v>0</v></c></row>'),
+        "xl/worksheets/sheet2.xml": sheet(sheet_data),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared_strings}</sst>",
         "xl/styles.xml": f'<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
         '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'

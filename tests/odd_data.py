@@ -48,6 +48,8 @@ PLACES = [
 ]
 DATES = ["2024-01-01", "2024-01-30", "2024-01-31", "2024-02-29", "2023-12-31", "2024-05-05", "2019-07-01"]
 BAD_DATES = ["2023-02-29", "0000-01-01", "2024-1-5", "05-01-2024", "2024-01-05 10:00", "2024-01-05\n", " 2024-01-05"]
+PRICES = ["10", "10,00", "10.5", "11", "12", "0.05", "-0,05", "0", "99999999.99"]
+BAD_PRICES = ["1.234", "1e3", "5\n", "٣"]
 CHOICES = {
     "tipocontrato": ["A", "B", "C", "D", "E", "a", "Other", "A | B"],
     "tipoprocedimento": ["Concurso aberto", "Concurso aberto", "Concurso aberto ", "Convite"],
@@ -62,13 +64,14 @@ CHOICES = {
     ],
     "datapublicacao": DATES * 3 + BAD_DATES,
     "datacelebracaocontrato": DATES * 3 + BAD_DATES,
-    "precocontratual": ["10", "10,00", "10.5", "11", "12", "0.05", "-0,05", "0", "99999999.99", "1.234", "1e3", "5\n", "٣"],
-    "cpv": ["03000000-1 - Grain", "03000000-1 - Cereal", "03000000-1", "45 - Works | 03 - Grain", "4", " - None", "x5 - "],
+    "precocontratual": PRICES + BAD_PRICES,
+    "cpv": ["0300-1 - Grain", "0300-1 - Cereal", "0300-1", "45 - Works | 03 - Grain", "4", " - None", "x5 - "],
     "prazoexecucao": ["1", "2", "30", "30.0", "30.5", "0", "-1", "999999999999999999", "9999999999999999999", "Sim"],
     "fundamentacao": ["Artigo 1.º", "Artigo 1.Âº", "artigo 1.º", "nan"],
     "procedimentocentralizado": ["Sim", "Não", "Não", "sim", "NÃ£o"],
     "descracordoquadro": ["AQ 1", "AQ 2", "AQ 2 "],
 }
+HOT_ID = "7"
 ODD_IDS = [None, "", "nan", "0", "012", " 12", "12.0", "12\n", "text"]
 
 
@@ -94,16 +97,19 @@ def build(folder, seed=1):
         ("M6", "Y", "D1", "abc"),
     ]
     events = [
-        (n % 50, chance.choice([None, _moment(chance)]), chance.choice([None, 1, 2, 3]), chance.choice([None, "view", "purchase"]))
+        (n % 50, *map(chance.choice, ([None, _moment(chance)], [None, 1, 2, 3], [None, "view", "purchase"])))
         for n in range(120)
     ]
+    export = _export(chance)
     return write_tables(
-        folder, contract_rows=rows, contract_updates=updates, import_rows=_export(chance), geo_codes=official, events=events
+        folder, contract_rows=rows, contract_updates=updates, import_rows=export, geo_codes=official, events=events
     )
 
 
 def _moment(chance):
-    return datetime(2024, 1, 1) + timedelta(days=chance.choice([0, 1, 2, 29, 30, 31, 60]), microseconds=chance.choice([-1, 0, 0, 1]))
+    """A time at or next to one of a few midnights, some exactly thirty days apart."""
+    midnight = datetime(2024, 1, 1) + timedelta(chance.choice([0, 1, 2, 29, 30, 31, 60]))
+    return midnight + timedelta(microseconds=chance.choice([-1, 0, 0, 1]))
 
 
 def _rows(chance, positions, highest_id):
@@ -114,8 +120,9 @@ def _rows(chance, positions, highest_id):
 
     rows = []
     for position in positions:
+        any_id = str(chance.randrange(1, highest_id))
         record = {
-            "idcontrato": chance.choice(["7", "7", chance.choice(ODD_IDS), *[str(chance.randrange(1, highest_id))] * 4]),
+            "idcontrato": chance.choices([HOT_ID, chance.choice(ODD_IDS), any_id], weights=[2, 1, 4])[0],
             "adjudicante": cell(PARTIES + PARTIES[:1] * 8),
             "adjudicatarios": cell(PARTIES + [f"{100 + n} - Firm {n}" for n in range(20)], most=3),
             "localexecucao": cell(PLACES, most=4),
@@ -127,7 +134,7 @@ def _rows(chance, positions, highest_id):
         elif kind < 0.2:
             record |= {"idcontrato": chance.choice(ODD_IDS), "prazoexecucao": "Não"}
         elif kind < 0.4 and rows:
-            record = {**chance.choice(rows), "idcontrato": record["idcontrato"], "objectocontrato": record["objectocontrato"]}
+            record = chance.choice(rows) | {name: record[name] for name in ("idcontrato", "objectocontrato")}
         rows.append({**record, "src_ord": position, "received_at": _moment(chance)})
     return rows
 

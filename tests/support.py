@@ -47,7 +47,7 @@ SOUND_CELLS = {
 
 def row(src_ord, idcontrato, **changes):
     """A sound row of the extract, but for `changes`."""
-    return {"src_ord": src_ord, "received_at": datetime(2024, 1, 15), "idcontrato": idcontrato, **SOUND_CELLS, **changes}
+    return {"src_ord": src_ord, "received_at": datetime(2024, 1, 15), "idcontrato": idcontrato} | SOUND_CELLS | changes
 
 
 def fragment(src_ord, *cells):
@@ -83,12 +83,16 @@ def tuples(rows):
     return sorted(listed, key=lambda record: [repr(value) for value in record if not isinstance(value, float)])
 
 
+def _up_to_rounding(cell):
+    return pytest.approx(cell, rel=1e-9, abs=1e-9) if isinstance(cell, float) else cell
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets of rows. Only floating-point values may differ, by rounding."""
     actual, expected = tuples(actual), tuples(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(cell, rel=1e-9, abs=1e-9) if isinstance(cell, float) else cell for cell in wanted)
+            assert got == tuple(map(_up_to_rounding, wanted))
     assert len(actual) == len(expected)
 
 
@@ -98,7 +102,7 @@ def assert_matches_sql(actual, query, data_dir):
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = database.sql(sql.statement(query)).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*([record.values() for record in table.to_pylist()] for table in (actual, expected)))
 
 

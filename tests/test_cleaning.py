@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, fragment, frame, fully_decoded, load
 def before_and_after(data_dir):
     """Each generated row in file order, as it is and repaired."""
     rows = sorted(load_table(data_dir, "contract_rows"), key=lambda source: source["src_ord"])
-    return [(source, source | {name: fully_decoded(source[name]) for name in SOURCE_COLUMNS if source[name]}) for source in rows]
+    repairs = ({name: fully_decoded(source[name]) for name in SOURCE_COLUMNS if source[name]} for source in rows)
+    return [(source, source | repaired) for source, repaired in zip(rows, repairs)]
 
 
 def test_garbled_cells_of_the_generated_rows(spark, data_dir, before_and_after):
@@ -50,7 +51,11 @@ def test_clean_star_of_the_generated_rows(spark, data_dir, before_and_after):
 
 def test_screening_stores_every_row_once_and_whole(spark, store):
     sound = [row(1, "5"), row(2, "5")]
-    damaged = {"missing_id,missing_flag": fragment(3), "bad_id": row(4, "05"), "missing_flag": fragment(5, "6", "Compra")}
+    damaged = {
+        "missing_id,missing_flag": fragment(3),
+        "bad_id": row(4, "05"),
+        "missing_flag": fragment(5, "6", "Compra"),
+    }
     store_screened(frame(spark, [*sound, *damaged.values()]), store)
     assert_same_rows(store.read("accepted"), frame(spark, sound))
     assert_same_rows(store.read("quarantined"), [(*cells.values(), reasons) for reasons, cells in damaged.items()])

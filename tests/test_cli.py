@@ -37,8 +37,10 @@ def test_from_delivered_files_to_answers(spark, run, tmp_path):
     assert "Papel" in run("sql", tmp_path / "current", "SELECT * FROM contracts WHERE idcontrato = ?", "--value", "5")
 
 
-def test_a_ready_made_query(run, data_dir):
-    assert "Mon" in run("query", "weekday_counts", data_dir)
+def test_ready_made_queries_take_parameters(spark, run, odd_dir, tmp_path):
+    assert "gestao do armazem sul" in run("query", "search_contracts", odd_dir, "--set", "text=SUL")
+    run("query", "preview_first_rows", odd_dir, "--set", "count=7", "--output", tmp_path / "first")
+    assert spark.read.parquet(str(tmp_path / "first")).count() == 7
 
 
 @pytest.mark.parametrize("words", [[], ["scan", "store"], ["query", "no_such_query", "folder"]])

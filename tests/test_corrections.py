@@ -8,7 +8,13 @@ from tenderloom.layout import SOURCE_COLUMNS
 from tests.support import frame, row, stopping_before_commit, tuples
 
 EARLIER, LATER = datetime(2024, 1, 1), datetime(2024, 2, 1)
-ROWS = [row(1, "1"), row(2, "2"), row(3, "3", datacelebracaocontrato="2023-06-01"), row(4, "4"), row(5, "4", received_at=LATER)]
+ROWS = [
+    row(1, "1"),
+    row(2, "2"),
+    row(3, "3", datacelebracaocontrato="2023-06-01"),
+    row(4, "4"),
+    row(5, "4", received_at=LATER),
+]
 UPDATES = [
     row(1, "1", precocontratual="1"),
     row(2, "1", precocontratual=None),

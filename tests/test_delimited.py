@@ -13,10 +13,17 @@ from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.sources import delimited
 from tenderloom.sources.folders import Folder
 from tenderloom.streaming.queries import stream_extract_files
-from tests.files import HEADER, WIDTH, cells_of, decoded, file_rows, kept_cells, records_of, text_file
-from tests.support import assert_same_rows, load_table, row, write_tables
+from tests.files import HEADER, WIDTH, cells_of, decoded, file_rows, kept_cells, load_files, records_of, text_file
+from tests.support import assert_same_rows, row, write_tables
 
-FIELDS = ["", "12", "-1.5e3", "pão", " a ", "NULL", '"n/a"', '""', '"a\tb"', '"a\r\n\nb"', '"""q"""', '5" x', 'a""b', "\\", "\x85"]
+PLAIN_FIELDS = ["", "12", "-1.5e3", "pão", " a ", "NULL", '5" x', 'a""b', "\\", "\x85"]
+FIELDS = [*PLAIN_FIELDS, '"n/a"', '""', '"a\tb"', '"a\r\n\nb"', '"""q"""']
+TYPE_PATTERNS = {
+    "empty": "(?!)",
+    "integer": "-?[0-9]{1,18}",
+    "float": r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
+    "text": "(?s).*",
+}
 
 
 def ragged_text(chance, records, fields=FIELDS, widths=(0, 1, 4, 14, 15, 15, 15, 16, 20)):
@@ -39,12 +46,12 @@ def delivery(request, spark, data_dir, tmp_path_factory):
             6: ragged_text(chance, 9000, widths=(1, 1, 1, 16)).encode(),
         }
         data_dir = write_tables(tmp_path_factory.mktemp("files"), extract_files=file_rows(contents))
-    return data_dir, dict(sorted((file["file_id"], file["file_bytes"]) for file in load_table(data_dir, "extract_files")))
+    return data_dir, load_files(data_dir, "extract_files")
 
 
 def test_kept_records_are_numbered_across_files(spark, delivery):
     folder, contents = delivery
-    kept = [(file_id, *cells) for file_id, content in contents.items() for cells in kept_cells(content.decode("latin-1"))]
+    kept = [(file, *cells) for file, content in contents.items() for cells in kept_cells(content.decode("latin-1"))]
     assert_same_rows(queries.read_delimited_files(spark, folder), [(n, *cells) for n, cells in enumerate(kept, 1)])
 
 
@@ -76,15 +83,15 @@ def test_audit_reports_encoding_damage_and_copies(spark, delivery):
 
 def test_inferred_types_and_drift(spark, delivery):
     folder, contents = delivery
-    patterns = {"empty": "(?!)", "integer": "-?[0-9]{1,18}", "float": r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", "text": "(?s).*"}
     inferred = []
     for file_id, content in contents.items():
         for name, cells in zip(SOURCE_COLUMNS, zip(*kept_cells(content.decode("latin-1")))):
-            kind = next(k for k, pattern in patterns.items() if all(re.fullmatch(pattern, cell) for cell in cells if cell))
+            filled = list(filter(None, cells))
+            kind = next(k for k, pattern in TYPE_PATTERNS.items() if all(map(re.compile(pattern).fullmatch, filled)))
             inferred.append((file_id, name, cells.count(None), kind))
     votes = Counter((name, kind) for _, name, _, kind in inferred)
-    usual = {name: min((-votes[name, kind], kind) for kind in patterns)[1] for name in SOURCE_COLUMNS}
-    expected = [(file_id, name, nulls, kind, usual[name], kind != usual[name]) for file_id, name, nulls, kind in inferred]
+    usual = {name: min((-votes[name, kind], kind) for kind in TYPE_PATTERNS)[1] for name in SOURCE_COLUMNS}
+    expected = [(file, name, nulls, kind, usual[name], kind != usual[name]) for file, name, nulls, kind in inferred]
     assert_same_rows(queries.infer_file_schemas(spark, folder), expected)
 
 

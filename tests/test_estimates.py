@@ -37,7 +37,8 @@ def test_distinct_parties(spark, folder, kept):
         members = periods[label]
         assert count == len(members)
         assert buyers == pytest.approx(len({member.buyer for member in members} - {None}), rel=0.05, abs=2)
-        assert suppliers == pytest.approx(len({code for member in members for code in member.suppliers}), rel=0.05, abs=2)
+        exact_suppliers = len({code for member in members for code in member.suppliers})
+        assert suppliers == pytest.approx(exact_suppliers, rel=0.05, abs=2)
 
 
 def test_price_quantiles(spark, folder, kept):

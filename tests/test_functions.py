@@ -32,7 +32,7 @@ CASES = {
     values.as_whole_number: {"30.00": 30, "-1": -1, "9" * 18: 10**18 - 1} | dict.fromkeys(["30.5", "9" * 19, "", None]),
     values.as_flag: {"Sim": True, "Não": False, "sim": None, "Nao": None, None: None},
     values.division_of: {"03000000-1 - Grain": "03", "45": "45", "4": None, "x5": None, None: None},
-    encoding.ungarble: {"pÃ£o": "pão", "pÃ\x83Â£o": "pão", "pão": "pão", "SÃO": "SÃO", "€ 5": "€ 5", "": "", None: None},
+    encoding.ungarble: {"pÃ£o": "pão", "pÃ\x83Â£o": "pão"} | {same: same for same in ["pão", "SÃO", "€ 5", "", None]},
 }
 
 
@@ -44,8 +44,9 @@ def test_hand_picked_cells(spark, function):
 
 def test_ungarble_agrees_with_decoding_until_it_fails(spark):
     chance = random.Random(1)
-    samples = ["".join(chance.choices("a\x00\x80\x9f\xa0\xbf\xc0\xc2\xc3\xe0\xed\xf0\xf4\xf5", k=4)) for _ in range(3000)]
-    for sample in ["é", "a€b", "😀", "퟿", "é" * 5000]:
+    borderline_bytes = "a\x00\x80\x9f\xa0\xbf\xc0\xc2\xc3\xe0\xed\xf0\xf4\xf5"
+    samples = ["".join(chance.choices(borderline_bytes, k=4)) for _ in range(3000)]
+    for sample in ["é", "a€b", "😀", "\ud7ff", "é" * 5000]:
         for _ in range(6):
             sample = sample.encode().decode("latin-1")
             samples.append(sample)

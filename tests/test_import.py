@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, frame, stopping_before_commit, tuple
 
 
 def fact(contract, price=None, buyer=None, place=None):
-    return "T_FATO_CONTRATO", [contract, "", None, "31/01/2020", price, "30.0", "Sim", None, buyer, None, place, None, None]
+    values = [contract, "", None, "31/01/2020", price, "30.0", "Sim", None]
+    return "T_FATO_CONTRATO", [*values, buyer, None, place, None, None]
 
 
 ROWS = [

@@ -77,7 +77,8 @@ def test_segments_are_tight_and_their_centres_are_their_means(spark, data_dir, k
     centres = profiles.groupby(assigned).mean()
     distances = ((profiles.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) + 1 == assigned).mean() >= 0.95
-    assert distances[np.arange(len(assigned)), assigned - 1].sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).sum().sum()
+    overall_spread = ((profiles - profiles.mean()) ** 2).sum().sum()
+    assert distances[np.arange(len(assigned)), assigned - 1].sum() <= 0.6 * overall_spread
     assert_same_rows(found.centres.drop("buyers"), [(*key, share) for key, share in centres.stack().items() if share])
 
 
@@ -115,7 +116,8 @@ def test_the_forecast_of_the_generated_rows_beats_the_mean_month(spark, data_dir
     months = len(pd.period_range(training.published_on.min(), result.month_start.min(), freq="M")) - 1
     baseline = result.division.map(training.division.value_counts() / months)
     assert len(result) == 3 * training.division.nunique()
-    assert (result.forecast_contracts - result.actual_contracts).abs().sum() < (baseline - result.actual_contracts).abs().sum()
+    actual = result.actual_contracts
+    assert (result.forecast_contracts - actual).abs().sum() < (baseline - actual).abs().sum()
 
 
 def test_planted_oddities_rank_first_for_the_right_reason(spark):
@@ -138,5 +140,6 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark):
     scored = unusual.score_contracts(frame(spark, [*rows, *planted.values()])).orderBy("rank_no").collect()
 
     assert len(scored) == len(rows) + len(planted)
-    assert {each.main_reason: each.idcontrato for each in scored[:5]} == {name: odd["idcontrato"] for name, odd in planted.items()}
-    assert [each.rank_no for each in scored] == [1 + sum(other.score > each.score for other in scored) for each in scored]
+    top_five = {each.main_reason: each.idcontrato for each in scored[:5]}
+    assert top_five == {reason: odd["idcontrato"] for reason, odd in planted.items()}
+    assert all(each.rank_no == 1 + sum(other.score > each.score for other in scored) for each in scored)

@@ -25,7 +25,8 @@ from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 
 def test_the_first_and_last_rows_are_kept_whole(spark):
-    rows = frame(spark, [("a", 2, "x"), ("a", 1, None), (None, 4, None), (None, 3, "y")], "key string, at int, name string")
+    records = [("a", 2, "x"), ("a", 1, None), (None, 4, None), (None, 3, "y")]
+    rows = frame(spark, records, "key string, at int, name string")
     assert tuples(keep_first(rows, ["key"], ["at"])) == [("a", 1, None), (None, 3, "y")]
     assert tuples(keep_last(rows, ["key"], ["at"])) == [("a", 2, "x"), (None, 4, None)]
 
@@ -48,7 +49,8 @@ def test_a_salted_lookup_loses_and_repeats_no_row(spark, as_if_huge, how):
         "left_semi": [(n, key) for n, key in rows if key in members],
         "left_anti": [(n, key) for n, key in rows if key not in members],
     }
-    joined = lookup(frame(spark, rows, "n int, key string"), frame(spark, members.items(), "key string, id int"), ["key"], how)
+    dimension = frame(spark, members.items(), "key string, id int")
+    joined = lookup(frame(spark, rows, "n int, key string"), dimension, ["key"], how)
     assert_same_rows(joined, expected[how])
 
 
@@ -60,7 +62,8 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
 
 def test_running_totals_cross_every_block_boundary(spark):
     chance = random.Random(1)
-    positions = {-(2**63), 2**63 - 1} | {chance.randrange(-9, 9) * 2**scale + n for scale in (0, 20, 42) for n in range(-9, 9)}
+    positions = {chance.randrange(-9, 9) * 2**scale + n for scale in (0, 20, 42) for n in range(-9, 9)}
+    positions |= {-(2**63), 2**63 - 1}
     rows = sorted((group, position, chance.randrange(5)) for group in "ab" for position in positions)
     expected = []
     for _, members in groupby(rows, key=lambda entry: entry[0]):
@@ -74,7 +77,8 @@ def test_running_totals_cross_every_block_boundary(spark):
 
 def test_surrogate_keys_follow_first_appearance_and_continue_known_ones(spark):
     schema = "at bigint, name string"
-    known = surrogate_keys(frame(spark, [(2**50, "a"), (5, "z"), (7, None), (9, ""), (8, "z")], schema), ["name"], "id", ["at"])
+    first_delivery = frame(spark, [(2**50, "a"), (5, "z"), (7, None), (9, ""), (8, "z")], schema)
+    known = surrogate_keys(first_delivery, ["name"], "id", ["at"])
     added = surrogate_keys(frame(spark, [(1, None), (3, "b"), (2, "c")], schema), ["name"], "id", ["at"], known)
     assert tuples(known) == [(1, "z"), (2, None), (3, ""), (4, "a")]
     assert tuples(added) == [(5, "c"), (6, "b")]
@@ -82,11 +86,17 @@ def test_surrogate_keys_follow_first_appearance_and_continue_known_ones(spark):
 
 def test_exact_quantiles(spark):
     chance = random.Random(2)
-    groups = {size: sorted(chance.randrange(-5, 5) * 10 ** chance.randrange(15) for _ in range(size)) for size in (1, 2, 10, 333)}
+    groups = {
+        size: sorted(chance.randrange(-5, 5) * 10 ** chance.randrange(15) for _ in range(size))
+        for size in (1, 2, 10, 333)
+    }
     rows = [(size, value) for size, values in groups.items() for value in (*values, None)]
     counts = cumulative_counts(frame(spark, rows, "size int, value bigint"), ["size"], "value", F.col("value"))
     quantiles = counts.groupBy("size").agg(*quantile_columns("value", {"low": 10, "median": 50, "top": 100}))
-    expected = [(n, *(values[math.ceil(n * percent / 100) - 1] for percent in (10, 50, 100))) for n, values in groups.items()]
+    expected = [
+        (size, *(values[math.ceil(size * percent / 100) - 1] for percent in (10, 50, 100)))
+        for size, values in groups.items()
+    ]
     assert_same_rows(quantiles, expected)
 
 
@@ -103,8 +113,9 @@ def test_a_stratified_sample_takes_the_smallest_digests(spark):
 
 def test_hot_timelines_are_versioned_in_slices(spark, as_if_huge):
     chance = random.Random(3)
+    runs = ([chance.choice(["a", "b", "", None])] * chance.choice([1, 1, 14]) for _ in range(30))
     timelines = {
-        "hot": [value for _ in range(30) for value in [chance.choice(["a", "b", "", None])] * chance.choice([1, 1, 14])],
+        "hot": [value for run in runs for value in run],
         "also hot": ["a"] * 20,
         "cold": ["a", "b", "a"],
     }
@@ -122,7 +133,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, configure):
     chance = random.Random(4)
     chain = chance.sample([f"chain {n}" for n in range(1500)], 1500)
     components = [chain, [f"spoke {n}" for n in range(500)], ["alone"], ["", "é"]]
-    edges = [*zip(chain, chain[1:]), *(("spoke 77", spoke) for spoke in components[1]), ("alone", "alone"), ("é", ""), ("", "é")]
+    edges = [*zip(chain, chain[1:]), *(("spoke 77", spoke) for spoke in components[1])]
+    edges += [("alone", "alone"), ("é", ""), ("", "é")]
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     found = connected_components(frame(spark, chance.sample(edges, len(edges)), "a string, b string"))
     assert_same_rows(found, [(node, min(nodes), len(nodes)) for nodes in components for node in nodes])
@@ -132,7 +144,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, configure):
 def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, request, with_hubs):
     if with_hubs:
         request.getfixturevalue("as_if_huge")
-    edges = [(0, n) for n in range(1, 150)] + [(n, n + 1) for n in range(149, 190)] + [(1, 0), (5, 191), (192, 193)] * 200
+    hub, tail = [(0, n) for n in range(1, 150)], [(n, n + 1) for n in range(149, 190)]
+    edges = hub + tail + [(1, 0), (5, 191), (192, 193)] * 200
     size = 194
     weights = np.zeros((size, size))
     np.add.at(weights, tuple(zip(*edges)), 1)
@@ -181,8 +194,14 @@ def test_dependencies_with_none_one_and_two_left_columns(spark):
 
 
 def test_all_four_cardinalities_and_an_empty_relationship(spark):
-    members = {"1:1": "array(id, id)", "N:1": "array('x')", "1:N": "array(id, id || id)", "M:N": "array('x', id)", "none": "array('')"}
-    measured = cardinalities(frame(spark, ["a", "b"], "id string"), "id", {name: F.expr(sql) for name, sql in members.items()})
+    members = {
+        "1:1": F.expr("array(id, id)"),
+        "N:1": F.expr("array('x')"),
+        "1:N": F.expr("array(id, id || id)"),
+        "M:N": F.expr("array('x', id)"),
+        "none": F.expr("array('')"),
+    }
+    measured = cardinalities(frame(spark, ["a", "b"], "id string"), "id", members)
     assert tuples(measured) == [
         ("1:1", 2, 2, 2, 1, 1, "1:1"),
         ("1:N", 4, 2, 4, 2, 1, "1:N"),

@@ -30,7 +30,8 @@ def runs(request, spark, data_dir, tmp_path_factory):
         result = QUERIES[name](session, data_dir)
         return physical_plan(result), result.toArrow()
 
-    selected = dict.fromkeys(test.callspec.params["name"] for test in request.session.items if test.module is request.module)
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
     with ThreadPoolExecutor(4) as pool:
         yield data_dir, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)

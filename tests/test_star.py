@@ -11,9 +11,9 @@ from tenderloom.jobs.sql_access import run_sql
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.plans.model import FACT, STAR
 from tenderloom.plans.star import build_star, contract_details
-from tests.files import kept_cells, text_file
+from tests.files import kept_cells, load_files, text_file
 from tests.plain_star import plain_star
-from tests.support import assert_same_rows, assert_same_tables, frame, load_table, row, stopping_before_commit, tuples
+from tests.support import assert_same_rows, assert_same_tables, frame, row, stopping_before_commit, tuples
 
 SIX_ROWS = [
     row(n, contract, adjudicante=buyer, adjudicatarios=suppliers, localexecucao=place)
@@ -75,8 +75,8 @@ def test_bound_values_are_only_ever_data(spark, star):
 
 
 def test_export_of_the_generated_files(spark, data_dir):
-    files = sorted((file["file_id"], file["file_bytes"]) for file in load_table(data_dir, "extract_files"))
-    rows = [dict(zip(SOURCE_COLUMNS, cells)) for _, content in files for cells in kept_cells(content.decode("latin-1"))]
+    files = load_files(data_dir, "extract_files").values()
+    rows = [dict(zip(SOURCE_COLUMNS, cells)) for content in files for cells in kept_cells(content.decode("latin-1"))]
     assert_same_rows(queries.extract_files_to_star_csv(spark, data_dir), exported_records(plain_star(rows)))
 
 

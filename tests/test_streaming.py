@@ -14,7 +14,15 @@ from tenderloom.streaming import cards, contracts, ingest, queries
 from tenderloom.streaming.sinks import appended_rows, drain
 from tests.files import file_rows, text_file
 from tests.plain_star import three_levels
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, load_table, row, stopping_before_commit, tuples
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    load_table,
+    row,
+    stopping_before_commit,
+    tuples,
+)
 
 
 class Inbox:
@@ -26,7 +34,8 @@ class Inbox:
         self.stream = stream_parquet(spark, str(folder), schema, files_per_batch=1)
 
     def deliver(self, records):
-        pq.write_table(arrow_table(records, self._schema), self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+        number = len(list(self._folder.iterdir()))
+        pq.write_table(arrow_table(records, self._schema), self._folder / f"{number}.parquet")
 
 
 @contextmanager
@@ -85,13 +94,14 @@ def test_place_ids_are_dense_and_never_change(inbox, store, thirds):
     assert sorted(ids.values()) == list(range(1, len(set(places.values())) + 1))
     assert all(ids[member[:3]] == member.idlocalizacao for member in store.read(contracts.PLACES, at=1).collect())
     first_seen = {place: position for position, place in sorted(places.items(), reverse=True)}
-    assert_same_rows(dimension, [(*place, ids[place], n, first_seen[place]) for place, n in Counter(places.values()).items()])
+    counts = Counter(places.values())
+    assert_same_rows(dimension, [(*place, ids[place], count, first_seen[place]) for place, count in counts.items()])
     keyed = store.read(contracts.KEYED_ROWS).select("src_ord", "idlocalizacao")
     assert_same_rows(keyed, [(position, ids[place]) for position, place in places.items()])
 
 
 def test_a_displaced_row_leaves_no_trace_in_the_cards(inbox, store):
-    inbox.deliver([row(9, "1", adjudicante="8 - Gone", datacelebracaocontrato="2020-01-01"), row(8, "2", adjudicante="7")])
+    inbox.deliver([row(9, "1", adjudicante="8", datacelebracaocontrato="2020-01-01"), row(8, "2", adjudicante="7")])
     drain(cards.maintain_cards(inbox.stream, store))
     inbox.deliver([row(1, "1"), row(2, "2", precocontratual=None)])
     drain(cards.maintain_cards(inbox.stream, store))

@@ -9,14 +9,14 @@ from tenderloom.jobs import workbook_model
 from tenderloom.jobs.queries import workbooks_to_flat_model
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.sources.workbooks import read_sheets, sheet_rows, unreadable_files
-from tests.files import decoded, files_frame, kept_cells, sheet_cells, text_file, workbook, workbook_of
+from tests.files import decoded, files_frame, kept_cells, load_files, sheet_cells, text_file, workbook, workbook_of
 from tests.plain_star import code_and_name, three_levels
-from tests.support import assert_same_rows, assert_same_tables, load_table, row, tuples
+from tests.support import assert_same_rows, assert_same_tables, row, tuples
 
 
 @pytest.fixture(scope="module")
 def generated_sheets(data_dir):
-    return {file["file_id"]: sheet_cells(file["file_bytes"]) for file in load_table(data_dir, "workbook_files")}
+    return {file_id: sheet_cells(content) for file_id, content in load_files(data_dir, "workbook_files").items()}
 
 
 def test_every_kind_of_cell_becomes_text(spark):
@@ -72,7 +72,8 @@ def test_flat_table_of_generated_workbooks(spark, data_dir, generated_sheets):
     for file_id, rows in generated_sheets.items():
         for number, cells in rows.items():
             named = dict(zip(SOURCE_COLUMNS, cells))
-            buyer, _, cpv, place = (named.pop(name) or "nan" for name in ("adjudicante", "adjudicatarios", "cpv", "localexecucao"))
+            composite = ("adjudicante", "adjudicatarios", "cpv", "localexecucao")
+            buyer, _, cpv, place = (named.pop(name) or "nan" for name in composite)
             codes = (code_and_name(buyer)[0], code_and_name(cpv)[0])
             expected.append((file_id, number, *named.values(), *codes, *three_levels(place)))
     assert_same_rows(workbooks_to_flat_model(spark, data_dir), expected)
@@ -82,9 +83,9 @@ def test_folder_of_workbooks_is_split_into_side_tables(store, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
     (folder / "b.xlsx").write_bytes(workbook_of([row(n, str(n), adjudicante="9 - Later") for n in range(3, 9)]))
-    (folder / "a.xlsx").write_bytes(
-        workbook_of([row(1, "20", adjudicante="9", adjudicatarios=None), row(2, None, adjudicante=None, adjudicatarios=" - X")])
-    )
+    without_supplier = row(1, "20", adjudicante="9", adjudicatarios=None)
+    without_keys = row(2, None, adjudicante=None, adjudicatarios=" - X")
+    (folder / "a.xlsx").write_bytes(workbook_of([without_supplier, without_keys]))
     (folder / "c.xlsx").write_bytes(b"cut off")
     (folder / "notes.txt").write_bytes(b"not a workbook")
 
@@ -98,11 +99,12 @@ def test_folder_of_workbooks_is_split_into_side_tables(store, tmp_path):
     }
     assert_same_tables(store.read_all(), expected)
     assert [file.file_name[-6:] for file in store.read(workbook_model.UNREADABLE_FILES).collect()] == ["c.xlsx"]
-    assert [first.idcontrato for first in previews[workbook_model.FLAT_CONTRACTS].collect()] == ["20", None, "3", "4", "5"]
+    preview = previews[workbook_model.FLAT_CONTRACTS].collect()
+    assert [first.idcontrato for first in preview] == ["20", None, "3", "4", "5"]
 
 
 def test_generated_deliveries_are_compared_as_multisets(spark, data_dir, generated_sheets):
-    texts = {file["file_id"]: kept_cells(decoded(file["file_bytes"])) for file in load_table(data_dir, "extract_files")}
+    texts = {file: kept_cells(decoded(content)) for file, content in load_files(data_dir, "extract_files").items()}
     summary, differences = [], []
     for file_id in texts | generated_sheets:
         text, sheet = Counter(texts.get(file_id)), Counter(generated_sheets.get(file_id, {}).values())
@@ -118,5 +120,10 @@ def test_repeats_and_absent_forms_in_a_comparison(spark):
     one, two = row(1, "1"), row(2, "2")
     texts = files_frame(spark, {1: text_file([one, one, one, two], "utf-8"), 2: text_file([one]), 3: text_file([])})
     workbooks = files_frame(spark, {1: workbook_of([two, two, one]), 2: b"cut off", 4: workbook_of([one])})
-    expected = [(1, True, True, 2, 2, 1), (2, True, True, 0, 1, 0), (3, True, False, 0, 0, 0), (4, False, True, 0, 0, 1)]
+    expected = [
+        (1, True, True, 2, 2, 1),
+        (2, True, True, 0, 1, 0),
+        (3, True, False, 0, 0, 0),
+        (4, False, True, 0, 0, 1),
+    ]
     assert tuples(reconciliation.compare_deliveries(texts, workbooks)) == expected
