@@ -1,12 +1,16 @@
 """Typing the dates, price, duration and flag, and reporting what could not be read."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.functions.text import labels_where
 from tenderloom.functions.values import as_date, as_flag, as_price, as_whole_number
 
-READERS = {
+Readers = Mapping[str, Callable[[str], Column]]
+
+READERS: Readers = {
     "datapublicacao": as_date,
     "datacelebracaocontrato": as_date,
     "precocontratual": as_price,
@@ -15,21 +19,21 @@ READERS = {
 }
 
 
-def typed_columns() -> dict[str, Column]:
-    """The five typed columns under their own names, for `DataFrame.withColumns`."""
-    return {name: read(name) for name, read in READERS.items()}
+def typed_columns(readers: Readers = READERS) -> dict[str, Column]:
+    """The typed columns under their own names, for `DataFrame.withColumns`. Other formats need other `readers`."""
+    return {name: read(name) for name, read in readers.items()}
 
 
-def with_types(rows: DataFrame) -> DataFrame:
-    """Type the five columns, and name in `bad_columns` those that held text which could not be read."""
-    typed = rows.withColumns({f"_typed_{name}": column for name, column in typed_columns().items()})
-    unreadable = {name: (F.col(name) != "") & F.isnull(f"_typed_{name}") for name in READERS}
-    in_place = (F.col(f"_typed_{name}").alias(name) if name in READERS else name for name in rows.columns)
+def with_types(rows: DataFrame, readers: Readers = READERS) -> DataFrame:
+    """Type the columns, and name in `bad_columns` those that held text which could not be read."""
+    typed = rows.withColumns({f"_typed_{name}": column for name, column in typed_columns(readers).items()})
+    unreadable = {name: (F.col(name) != "") & F.isnull(f"_typed_{name}") for name in readers}
+    in_place = (F.col(f"_typed_{name}").alias(name) if name in readers else name for name in rows.columns)
     return typed.select(*in_place, labels_where(unreadable).alias("bad_columns"))
 
 
-def unreadable_values(rows: DataFrame) -> DataFrame:
+def unreadable_values(rows: DataFrame, readers: Readers = READERS) -> DataFrame:
     """One row per cell that typing turns from text into null: `src_ord`, `idcontrato`, `column_name`, `value`."""
-    lost = [F.when(column.isNull(), F.col(name)).alias(name) for name, column in typed_columns().items()]
+    lost = [F.when(column.isNull(), F.col(name)).alias(name) for name, column in typed_columns(readers).items()]
     cells = rows.select("src_ord", "idcontrato", *lost).unpivot(["src_ord", "idcontrato"], None, "column_name", "value")
     return cells.where(F.col("value") != "")

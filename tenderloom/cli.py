@@ -25,7 +25,8 @@ from tenderloom.jobs.star_export import export_folder
 from tenderloom.jobs.star_import import import_star, scan_table
 from tenderloom.jobs.workbook_model import split_folder
 from tenderloom.session import build_session
-from tenderloom.sources.tables import EXPORT_SCHEMA, FILES_SCHEMA, ROWS_SCHEMA, read_parquet, stream_parquet
+from tenderloom.sources.folders import stream_folder
+from tenderloom.sources.tables import EXPORT_SCHEMA, ROWS_SCHEMA, read_parquet, stream_parquet
 from tenderloom.storage import scratch
 from tenderloom.storage.store import Store
 from tenderloom.streaming.cards import maintain_cards
@@ -42,15 +43,15 @@ _HELP = {
     "rows": "Parquet file or folder of extract rows",
     "updates": "Parquet file or folder of update rows",
     "export": "Parquet file or folder of rows to import",
-    "files": "Parquet folder in which delivered files arrive",
+    "files": "folder in which delivered text files arrive",
     "store": "folder of the job's tables",
     "table": "name of a stored table",
     "statement": "SQL text, with ? or :name for bound values",
     "database": "catalog database, created if absent",
 }
-_INPUT_SCHEMAS = {"rows": ROWS_SCHEMA, "updates": ROWS_SCHEMA, "export": EXPORT_SCHEMA, "files": FILES_SCHEMA}
+_INPUT_SCHEMAS = {"rows": ROWS_SCHEMA, "updates": ROWS_SCHEMA, "export": EXPORT_SCHEMA}
 
-# These jobs take Parquet inputs and a store. The names of their parameters become their arguments.
+# These jobs take their inputs and a store. The names of their parameters become their arguments.
 _BATCH_JOBS = {
     "repair": store_repaired,
     "screen": store_screened,
@@ -137,7 +138,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _inputs_of(job: Callable) -> list[str]:
-    return [name for name in inspect.signature(job).parameters if name in _INPUT_SCHEMAS]
+    return [name for name in inspect.signature(job).parameters if name in (*_INPUT_SCHEMAS, "files")]
 
 
 def _export_star(spark: SparkSession, given: Arguments) -> None:
@@ -163,8 +164,11 @@ def _run_batch_job(job: Callable, spark: SparkSession, given: Arguments) -> None
 
 
 def _run_streaming_job(job: Callable, spark: SparkSession, given: Arguments) -> None:
-    streams = (stream_parquet(spark, getattr(given, name), _INPUT_SCHEMAS[name]) for name in _inputs_of(job))
-    writer = job(*streams, Store(spark, given.store))
+    def stream(name: str) -> DataFrame:
+        path = getattr(given, name)
+        return stream_folder(spark, path) if name == "files" else stream_parquet(spark, path, _INPUT_SCHEMAS[name])
+
+    writer = job(*map(stream, _inputs_of(job)), Store(spark, given.store))
     if given.every:
         writer.trigger(processingTime=given.every).start().awaitTermination()
     else:

@@ -41,7 +41,8 @@ def import_star(export: DataFrame, store: Store) -> None:
     loaded = candidates.join(orphaned, "row_id", "left_anti")
     without_parent = candidates.join(orphaned, "row_id", "left_semi").withColumn("outcome", F.lit("orphan"))
     rejects = routed.where(F.col("target") == REJECTS).drop("target").unionByName(without_parent)
-    store.commit({table.name: _typed_table(loaded, table) for table in STAR} | {REJECTS: rejects})
+    tables = {table.name: _typed_table(loaded if table.parents else candidates, table) for table in STAR}
+    store.commit({**tables, REJECTS: rejects})
 
 
 def outcomes(export: DataFrame, store: Store) -> DataFrame:

@@ -41,10 +41,9 @@ class _Walk:
     """
 
     def __init__(self, edges: DataFrame, damping: float) -> None:
-        spark = edges.sparkSession
         directed = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         weights = stage(directed.groupBy("node", "neighbour").count())
-        shards = F.ceil(F.count("*") / rows_per_task(spark))
+        shards = F.ceil(F.count("*") / rows_per_task(edges.sparkSession))
         totals = weights.groupBy("node").agg(F.sum("count").alias("link_weight"), shards.alias("shards"))
         nodes = LookupTable(totals.withColumn("id", F.monotonically_increasing_id()))
         self._nodes = nodes.frame
@@ -63,7 +62,7 @@ class _Walk:
         links = stage(outward.unionByName(to_self, allowMissingColumns=True))
         self._link_key = ["id", "shard"] if self._has_hubs else ["id"]
         # The steps of a cycle share this one shuffle of the links.
-        self._links = links.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *self._link_key)
+        self._links = links.repartition(*self._link_key)
 
     def first_guess(self) -> DataFrame:
         """Scores that follow the link weights, where a long walk would end up."""

@@ -71,14 +71,22 @@ def ordered_rows(
     """
     block_key = ["file_id", "block"]
     blocked = in_blocks(records).withColumn("is_kept", dialect.field_count("record") <= len(columns))
-    counts = blocked.groupBy(*block_key).agg(F.count_if("is_kept").alias("count"))
-    offsets = running_total(counts, block_key, F.col("count"))
+    offsets = _block_offsets(blocked.groupBy(*block_key).agg(F.count_if("is_kept").alias("count")))
     in_block = F.count_if("is_kept").over(Window.partitionBy(*block_key).orderBy("record_no"))
     located = blocked.withColumn("in_block", in_block).where("is_kept").join(offsets, block_key)
-    numbered = located.select((F.col("weight_before") + F.col("in_block")).alias("row_no"), "file_id", "record")
+    numbered = located.select((F.col("offset") + F.col("in_block")).alias("row_no"), "file_id", "record")
     return with_fields(numbered, dialect, columns).drop("record")
 
 
+def _block_offsets(counts: DataFrame) -> DataFrame:
+    """For each block, the rows of all earlier files and of the earlier blocks of its own."""
+    file_counts = counts.groupBy("file_id").agg(F.sum("count").alias("file_count"))
+    earlier_files = running_total(file_counts, ["file_id"], F.col("file_count"))
+    earlier_blocks = F.sum("count").over(Window.partitionBy("file_id").orderBy("block")) - F.col("count")
+    offset = (F.col("weight_before") + earlier_blocks).alias("offset")
+    return counts.join(earlier_files, "file_id").select("file_id", "block", offset)
+
+
 def _without_header(records: DataFrame, position: Column) -> DataFrame:
     numbered = records.select("file_id", position.cast("bigint").alias("record_no"), "record")
     return numbered.where(F.col("record_no") > 0)

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderloom.operators.lookup import LookupTable
+from tenderloom.sources.tables import ANY_FILE_AGE, FILES_PER_BATCH
 from tenderloom.storage.filesystem import literal
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Folder:
     """The non-empty files under a path whose names match `pattern`. `file_id` numbers them in the order of their paths.
@@ -59,3 +62,17 @@ class Folder:
 
     def _with_ids(self, scan: DataFrame) -> DataFrame:
         return self.listing.join(scan.drop("file_size", "received_at"), ["file_name"], "inner")
+
+
+def stream_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files arriving in a folder, as a stream of the rows that `Folder.files` gives.
+
+    A stream has no complete listing to number, so `file_id` is a hash of the path.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
+    return reader.load(literal(path), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").alias("file_bytes"),
+    )

@@ -9,6 +9,10 @@ ROWS_SCHEMA = "src_ord bigint, received_at timestamp_ntz, " + ", ".join(f"{name}
 FILES_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary"
 EXPORT_SCHEMA = "row_id bigint, table_name string, cells array<string>"
 
+FILES_PER_BATCH = 10_000
+# By default a stream silently ignores a file whose timestamp is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 SCHEMAS = {
     "contract_rows": ROWS_SCHEMA,
     "contract_updates": ROWS_SCHEMA,
@@ -40,11 +44,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files arriving in a folder, or a single file, as a stream."""
     # The file source refuses the plain path of a single file but accepts a pattern that matches it.
     parent, slash, name = literal(path.rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

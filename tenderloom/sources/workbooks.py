@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenderloom.layout import MISSING_TOKENS, SOURCE_COLUMNS
 from tenderloom.sources.tables import spread
-from tenderloom.sources.xlsx import Workbook
+from tenderloom.sources.xlsx import Sheet
 
 _MISSING = frozenset(MISSING_TOKENS)
 
@@ -20,8 +20,8 @@ _MISSING = frozenset(MISSING_TOKENS)
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, RuntimeError)
 
 
-def read_sheets(files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
-    """Open the workbooks in `file_bytes`. Take the result apart with `sheet_rows` and `unreadable_files`.
+def read_sheets(files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, sheet: int = 0) -> DataFrame:
+    """Read one sheet of each workbook in `file_bytes`, for `sheet_rows` and `unreadable_files` to take apart.
 
     Workbooks are read in parallel, each in one task; the format limits a sheet to about a million rows.
     """
@@ -31,7 +31,7 @@ def read_sheets(files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> Da
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"], strict=True):
-                if rows := _rows_or_problem(content.as_py(), len(columns)):
+                if rows := _rows_or_problem(content.as_py(), sheet, len(columns)):
                     table = pa.table([[file_id] * len(rows), *zip(*rows, strict=True)], schema=schema)
                     yield from table.to_batches(max_chunksize=10_000)
 
@@ -39,7 +39,7 @@ def read_sheets(files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> Da
 
 
 def sheet_rows(sheets: DataFrame) -> DataFrame:
-    """The non-empty rows below each first sheet's header: `file_id`, `sheet_row` and the columns as text."""
+    """The non-empty rows below each sheet's header: `file_id`, `sheet_row` and the columns as text."""
     return sheets.where(F.isnull("problem")).drop("problem")
 
 
@@ -48,11 +48,11 @@ def unreadable_files(sheets: DataFrame) -> DataFrame:
     return sheets.where(F.isnotnull("problem")).select("file_id", "problem")
 
 
-def _rows_or_problem(content: bytes, width: int) -> list[tuple]:
+def _rows_or_problem(content: bytes, sheet: int, width: int) -> list[tuple]:
     try:
         return [
             (number, None, *(None if (text := cells.get(column, "")) in _MISSING else text for column in range(width)))
-            for number, cells in Workbook(content).rows()
+            for number, cells in Sheet(content, sheet).rows()
             if number > 1 and cells
         ]
     except _DAMAGE as error:

@@ -17,16 +17,16 @@ _DATE_PARTS = re.compile(r"[dy]|mmm", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-class Workbook:
-    """The first sheet of a workbook, in its own tab order. Damaged files raise on opening or while being read."""
+class Sheet:
+    """One sheet of a workbook, counted in its own tab order. Damaged files raise on opening or while being read."""
 
-    def __init__(self, content: bytes) -> None:
+    def __init__(self, content: bytes, sheet: int = 0) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book_path = self._linked_parts("")["officeDocument"]
         book, parts = self._xml(book_path), self._linked_parts(book_path)
         self._namespace = book.tag.removesuffix("workbook")
-        first_tab = book.findall("{*}sheets/{*}sheet")[0]
-        self._sheet = parts[{name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]]
+        tab = book.findall("{*}sheets/{*}sheet")[sheet]
+        self._sheet = parts[{name.rpartition("}")[2]: value for name, value in tab.items()}["id"]]
         self._counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
         strings = self._xml(parts["sharedStrings"]).findall("{*}si") if "sharedStrings" in parts else []
         self._strings = [self._text(item) for item in strings]

@@ -14,7 +14,7 @@ from tenderloom.sources import delimited
 from tenderloom.sources.folders import Folder
 from tenderloom.streaming.queries import stream_extract_files
 from tests.files import HEADER, WIDTH, cells_of, decoded, file_rows, kept_cells, load_files, records_of, text_file
-from tests.support import assert_same_rows, row, write_tables
+from tests.support import assert_same_rows, physical_plan, row, write_tables
 
 PLAIN_FIELDS = ["", "12", "-1.5e3", "pão", " a ", "NULL", '5" x', 'a""b', "\\", "\x85"]
 FIELDS = [*PLAIN_FIELDS, '"n/a"', '""', '"a\tb"', '"a\r\n\nb"', '"""q"""']
@@ -55,6 +55,12 @@ def test_kept_records_are_numbered_across_files(spark, delivery):
     assert_same_rows(queries.read_delimited_files(spark, folder), [(n, *cells) for n, cells in enumerate(kept, 1)])
 
 
+def test_numbering_reads_the_files_only_once(spark, data_dir):
+    rows = queries.read_delimited_files(spark, data_dir)
+    rows.collect()
+    assert physical_plan(rows).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_over_long_records_are_kept_whole_as_rejects(spark, delivery):
     folder, contents = delivery
     expected = [
@@ -118,7 +124,7 @@ def test_large_files_read_in_splits_give_the_same_rows(spark, tmp_path, configur
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    configure({"spark.sql.files.maxPartitionBytes": "20001"})
+    configure({"spark.sql.files.maxPartitionBytes": "20001", "spark.sql.sources.binaryFile.maxLength": "10000"})
 
     records = delimited.scan_records(Folder(spark, str(tmp_path)), TAB_DETECTED, whole_file_bytes=10_000)
 

@@ -1,5 +1,6 @@
 """The streaming jobs give the batch result whatever the arrival order, batch sizes and stops."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -8,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenderloom.layout import SOURCE_COLUMNS
-from tenderloom.sources.tables import FILES_SCHEMA, ROWS_SCHEMA, stream_parquet
+from tenderloom.sources.folders import stream_folder
+from tenderloom.sources.tables import ROWS_SCHEMA, stream_parquet
 from tenderloom.storage.filesystem import publish_text
 from tenderloom.streaming import cards, contracts, ingest, queries
 from tenderloom.streaming.sinks import appended_rows, drain
-from tests.files import file_rows, text_file
+from tests.files import text_file
 from tests.plain_star import three_levels
 from tests.support import (
     arrow_table,
@@ -26,16 +28,16 @@ from tests.support import (
 
 
 class Inbox:
-    """A folder in which Parquet files arrive."""
+    """A folder in which Parquet files of rows arrive."""
 
-    def __init__(self, spark, folder, schema=ROWS_SCHEMA):
+    def __init__(self, spark, folder):
         folder.mkdir()
-        self._folder, self._schema = folder, schema
-        self.stream = stream_parquet(spark, str(folder), schema, files_per_batch=1)
+        self._folder = folder
+        self.stream = stream_parquet(spark, str(folder), ROWS_SCHEMA, files_per_batch=1)
 
     def deliver(self, records):
         number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow_table(records, self._schema), self._folder / f"{number}.parquet")
+        pq.write_table(arrow_table(records, ROWS_SCHEMA), self._folder / f"{number}.parquet")
 
 
 @contextmanager
@@ -126,16 +128,17 @@ def test_updates_match_rows_that_arrive_before_or_after_them(spark, inbox, store
     assert_matches_sql(matches.toArrow(), queries.stream_match_updates, odd_dir)
 
 
-def test_files_are_ingested_once_and_stored_by_route(spark, store, tmp_path):
-    files, sound = Inbox(spark, tmp_path / "files", FILES_SCHEMA), row(1, "5")
-    for file_id, encoding in ((2, "utf-8"), (1, "latin-1")):
-        files.deliver(file_rows({file_id: text_file([sound, row(2, "x")], encoding) + b"\t" * 15}))
-        drain(ingest.ingest_files(files.stream, store))
-    drain(ingest.ingest_files(files.stream, store))
+def test_files_are_ingested_once_however_old_and_stored_by_route(spark, store, tmp_path):
+    folder, sound = tmp_path / "files", row(1, "5")
+    folder.mkdir()
+    files = stream_folder(spark, str(folder))
+    for encoding, modified in (("utf-8", 1_700_000_000), ("latin-1", 1_000_000_000)):
+        (folder / encoding).write_bytes(text_file([sound, row(2, "x")], encoding) + b"\t" * 15)
+        os.utime(folder / encoding, (modified, modified))
+        drain(ingest.ingest_files(files, store))
+    drain(ingest.ingest_files(files, store))
 
-    stored = appended_rows(ingest.routed_records(files.stream), store)
-    routes = ["accepted", "quarantined", "skipped"]
-    expected = [(file_id, number, route) for file_id in (1, 2) for number, route in enumerate(routes, 1)]
-    assert tuples(stored.select("file_id", "record_no", "route")) == expected
+    routes = appended_rows(ingest.routed_records(files), store).groupBy("record_no", "route").count()
+    assert tuples(routes) == [(1, "accepted", 2), (2, "quarantined", 2), (3, "skipped", 2)]
     accepted = spark.read.parquet(f"{store.folder}/rows/route=accepted").select(*SOURCE_COLUMNS)
     assert_same_rows(accepted, [[sound[name] for name in SOURCE_COLUMNS]] * 2)
