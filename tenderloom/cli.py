@@ -27,7 +27,7 @@ from tenderloom.jobs.workbook_model import split_folder
 from tenderloom.session import build_session
 from tenderloom.sources.folders import stream_folder
 from tenderloom.sources.tables import EXPORT_SCHEMA, ROWS_SCHEMA, read_parquet, stream_parquet
-from tenderloom.storage import scratch
+from tenderloom.storage.scratch import temporary_scratch
 from tenderloom.storage.store import Store
 from tenderloom.streaming.cards import maintain_cards
 from tenderloom.streaming.contracts import maintain_first_contracts, maintain_place_keys, match_updates
@@ -82,11 +82,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tenderloom").setLevel(logging.INFO)
-    with build_session(dict(arguments.conf)) as spark:
-        try:
-            arguments.run(spark, arguments)
-        finally:
-            scratch.release(spark)
+    with build_session(dict(arguments.conf)) as spark, temporary_scratch(spark):
+        arguments.run(spark, arguments)
 
 
 def parser() -> argparse.ArgumentParser:

@@ -34,10 +34,8 @@ def append_delivery(rows: DataFrame, store: Store) -> None:
 
 def facts_by_novelty(store: Store) -> DataFrame:
     """All stored facts, with `is_new` true for those that the last delivery added."""
-    facts = store.last_change(FACT.name).withColumn("is_new", F.lit(True))
-    if previous := store.last_commit() - 1:
-        return facts.unionByName(store.read(FACT.name, at=previous).withColumn("is_new", F.lit(False)))
-    return facts
+    is_new = F.col("commit_no") == store.last_commit()
+    return store.read_with_commits(FACT.name).withColumn("is_new", is_new).drop("commit_no")
 
 
 def _unseen(delivered: DataFrame, stored: DataFrame, table: Table) -> Addition:

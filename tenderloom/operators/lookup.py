@@ -11,6 +11,7 @@ from tenderloom.storage.scratch import stage
 
 _BYTES_PER_FIELD = 16
 _MAX_SALTED_KEYS = 100_000
+_PROBES_PER_SALT = 30
 
 
 class LookupTable:
@@ -33,7 +34,7 @@ class LookupTable:
         """
         if self.byte_size <= broadcast_bytes(rows.sparkSession):
             return null_safe_join(rows, F.broadcast(self.frame), keys, how)
-        return _salted_join(rows, self.frame, keys, how)
+        return salted_join(rows, self.frame, keys, how, rows_per_task(rows.sparkSession))
 
 
 def lookup(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -48,21 +49,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _text_bytes(schema: StructType) -> Column:
-    variable = (field.name for field in schema if isinstance(field.dataType, StringType | ArrayType | StructType))
-    return F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in variable)))
-
+def salted_join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
+    """A `null_safe_join` by shuffle that deals the rows of a hot key out in shares of about `rows_per_salt`.
 
-def _salted_join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join on key and salt. Only the members of hot keys are copied; every other key has the one salt 0.
-
-    The salt is a hash of the row and not a random number, so a retried task sends each row to the same place.
+    Only the members of hot keys are copied. The salt is a hash of the row and not a random number, so a retried task
+    sends each row to the same place.
     """
-    limit = rows_per_task(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
-    hottest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS)
-    hot_keys = stage(hottest.select("_key_hash", F.ceil(F.col("count") / limit).alias("_salts")))
+    hot_keys = _salts_needed(rows.select(key_hash.alias("_key_hash")), rows_per_salt)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -72,3 +66,19 @@ def _salted_join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how:
     spread_rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
     copied_members = salted(members, F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(spread_rows, copied_members.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _text_bytes(schema: StructType) -> Column:
+    variable = (field.name for field in schema if isinstance(field.dataType, StringType | ArrayType | StructType))
+    return F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in variable)))
+
+
+def _salts_needed(key_hashes: DataFrame, rows_per_salt: int) -> DataFrame:
+    """The hottest keys, few enough to broadcast, with the number of salts that each needs.
+
+    The sizes are estimated from a sample. They decide only how the work is shared out; every row is joined either way.
+    """
+    fraction = min(1.0, _PROBES_PER_SALT / rows_per_salt)
+    salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts")
+    estimates = key_hashes.sample(fraction, seed=0).groupBy("_key_hash").agg(salts)
+    return stage(estimates.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))

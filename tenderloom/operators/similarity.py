@@ -11,12 +11,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.operators.lookup import lookup
+from tenderloom.operators.lookup import lookup, salted_join
 from tenderloom.storage.scratch import stage
 
 # Larger sets would give too many pairs of tokens, so they are joined on single tokens instead.
 _MAX_PAIRED_SIZE = 100
 _FINGERPRINT_WORDS = range(2)
+# The work on a signature grows with the square of its sets, so it is split long before an ordinary join key would be.
+_SETS_PER_SALT = 1000
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction, block: str | None = None) -> DataFrame:
@@ -61,27 +63,26 @@ def _candidates(outlines: DataFrame, threshold: Fraction) -> DataFrame:
     is_large = size > _MAX_PAIRED_SIZE
     has_small_partners = _ceil_times(size, threshold) <= _MAX_PAIRED_SIZE
     as_smaller = outlines.withColumn("rarest", F.slice("rarest", 1, _rarest_needed(2 * threshold / (1 + threshold))))
-    smaller = _signatures(as_smaller, singles=is_large, pairs=~is_large).alias("smaller")
-    larger = _signatures(outlines, singles=is_large, pairs=has_small_partners).alias("larger")
+    smaller = _signatures(as_smaller, "one", singles=is_large, pairs=~is_large)
+    larger = _signatures(outlines, "other", singles=is_large, pairs=has_small_partners)
 
-    small_size, large_size = F.col("smaller.size"), F.col("larger.size")
-    in_order = (small_size < large_size) | ((small_size == large_size) & (F.col("smaller.id") < F.col("larger.id")))
+    in_order = F.expr("one_size < other_size OR (one_size = other_size AND one_id < other_id)")
     # Each token in only one of the sets flips one bit, so at least this many tokens are unshared.
-    unshared = sum(F.expr(f"bit_count(smaller.bits_{word} ^ larger.bits_{word})") for word in _FINGERPRINT_WORDS)
+    unshared = sum(F.expr(f"bit_count(one_bits_{word} ^ other_bits_{word})") for word in _FINGERPRINT_WORDS)
     may_differ = (1 - threshold) / (1 + threshold)
-    close = unshared * may_differ.denominator <= (small_size + large_size) * may_differ.numerator
-    # Spark sizes both sides as they were before the explode, so it must not choose a broadcast by that estimate.
-    met = smaller.hint("merge").join(larger, "signature").where(in_order & close)
-    return met.select(F.col("smaller.id").alias("one_id"), F.col("larger.id").alias("other_id")).distinct()
+    close = unshared * may_differ.denominator <= (F.col("one_size") + F.col("other_size")) * may_differ.numerator
+    met = salted_join(larger, smaller, ["signature"], "inner", _SETS_PER_SALT)
+    return met.where(in_order & close).select("one_id", "other_id").distinct()
 
 
-def _signatures(outlines: DataFrame, singles: Column, pairs: Column) -> DataFrame:
+def _signatures(outlines: DataFrame, side: str, singles: Column, pairs: Column) -> DataFrame:
     """One row per pair of a set's rarest tokens; a single token is the pair of it with itself."""
     firsts = outlines.select("*", F.posexplode("rarest").alias("position", "first"))
     start = F.col("position") + F.when(singles, 1).otherwise(2)
     seconds = F.slice("rarest", start, F.when(pairs, F.size("rarest")).otherwise(1))
     signed = firsts.withColumn("second", F.explode(seconds)).withColumn("signature", F.xxhash64("first", "second"))
-    return signed.drop("rarest", "position", "first", "second")
+    carried = (F.col(name).alias(f"{side}_{name}") for name in outlines.columns if name != "rarest")
+    return signed.select("signature", *carried)
 
 
 def _rarest_needed(shared_fraction: Fraction) -> Column:

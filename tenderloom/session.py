@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,8 +50,8 @@ def rows_per_task(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `action` on every item at once, so that small Spark jobs do not leave the cluster idle in turn.
 
-    The threads inherit the caller's job group and tags. A failure is raised once all actions have ended.
+    The threads inherit the caller's job group, tags and scratch folder. A failure is raised once all have ended.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]

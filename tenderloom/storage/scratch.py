@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +13,12 @@ from tenderloom.storage.filesystem import literal, locate
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_RUN_NAME = f"tenderloom-{uuid.uuid4().hex}"
+_own_name = ContextVar("scratch_folder_name", default=f"tenderloom-{uuid.uuid4().hex}")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's part of the shared folder."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -33,19 +36,27 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(literal(path))
 
 
-def release(spark: SparkSession) -> None:
-    """Remove the folder that this run made for its scratch tables. DataFrames that read them stop working."""
-    filesystem, own_folder = locate(spark, _run_folder(spark))
-    filesystem.delete(own_folder, True)
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder and remove it afterwards. DataFrames that read from it then stop working."""
+    token = _own_name.set(f"tenderloom-{uuid.uuid4().hex}")
+    try:
+        filesystem, folder = locate(spark, _own_folder(spark))
+        try:
+            yield
+        finally:
+            filesystem.delete(folder, True)
+    finally:
+        _own_name.reset(token)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def _own_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors can reach.")
         shared = _single_machine_folder()
-    return f"{shared.rstrip('/')}/{_RUN_NAME}"
+    return f"{shared.rstrip('/')}/{_own_name.get()}"
 
 
 @cache

@@ -97,16 +97,28 @@ class Store:
 
     def read(self, name: str, at: int | None = None) -> DataFrame:
         """A table as it stands, or as it stood after commit `at`."""
-        return self._read(name, self._table(name, at))
+        return self.read_with_commits(name, at).drop("commit_no")
 
     def read_all(self) -> dict[str, DataFrame]:
         """All tables by name, as one commit left them."""
-        return {name: self._read(name, table) for name, table in self._state()["tables"].items()}
+        number = self.last_commit()
+        return {name: self.read(name, number) for name in self._state(number)["tables"]}
 
-    def last_change(self, name: str) -> DataFrame:
-        """The rows that were last written to a table."""
-        table = self._table(name)
-        return self._read(name, {**table, "parts": table["parts"][-1:]})
+    def read_with_commits(self, name: str, at: int | None = None) -> DataFrame:
+        """Like `read`, with the `commit_no` that wrote each row."""
+        table, root = self._table(name, at), f"{self.folder}/{name}"
+
+        def scan(parts: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(table["schema"]).add("commit_no", "long"))
+            return reader.option("basePath", root).parquet(*(literal(f"{root}/{part}") for part in parts))
+
+        parts, key = table["parts"], table["key"]
+        if key is None or len(parts) == 1:
+            return scan(parts)
+        # The first part is usually most of the table, so it is only filtered by the later keys and not grouped.
+        base, changes = scan(parts[:1]), scan(parts[1:])
+        untouched = base.join(changes.select(key), key, "left_anti").select(*base.columns)
+        return untouched.unionByName(keep_last(changes, [key], ["commit_no"]))
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, oldest first. Its other folders only serve earlier commits."""
@@ -127,17 +139,3 @@ class Store:
         if name not in tables:
             raise UnknownTableError(f"No table {name!r} in {self.folder}; it holds {sorted(tables) or 'nothing'}.")
         return tables[name]
-
-    def _read(self, name: str, table: Mapping[str, Any]) -> DataFrame:
-        def scan(parts: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(StructType.fromJson(table["schema"]).add("commit_no", "long"))
-            root = f"{self.folder}/{name}"
-            return reader.option("basePath", root).parquet(*(literal(f"{root}/{part}") for part in parts))
-
-        parts, key = table["parts"], table["key"]
-        if key is None or len(parts) == 1:
-            return scan(parts).drop("commit_no")
-        # The first part is usually most of the table, so it is only filtered by the later keys and not grouped.
-        base, changes = scan(parts[:1]), scan(parts[1:])
-        untouched = base.join(changes.select(key), key, "left_anti").select(*base.columns)
-        return untouched.unionByName(keep_last(changes, [key], ["commit_no"])).drop("commit_no")

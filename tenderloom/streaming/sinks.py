@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tenderloom.storage.scratch import temporary_scratch
 from tenderloom.storage.store import Store, Writer
 
 
@@ -32,7 +33,7 @@ def commit_each_batch(
         if number == last:
             batch.write.format("noop").mode("append").save()
         elif number == last + 1:
-            with store.transaction(batch=number) as write:
+            with temporary_scratch(store.spark), store.transaction(batch=number) as write:
                 process(batch, write)
         else:
             raise RuntimeError(f"The checkpoint is at batch {number}, but {store.folder} ends with batch {last}.")

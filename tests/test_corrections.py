@@ -40,7 +40,7 @@ def test_merging_again_changes_nothing_and_later_merges_build_on_it(spark, store
         corrections.store_contracts(frame(spark, ROWS), store)
         corrections.merge_updates(frame(spark, UPDATES), store)
         assert stored() == [*expected, ("5", "5", "inserted")]
-    assert store.last_change(corrections.CONTRACTS).isEmpty()
+    assert store.read_with_commits(corrections.CONTRACTS).where(f"commit_no = {store.last_commit()}").isEmpty()
     assert tuples(store.read(corrections.SET_ASIDE).select("idcontrato")) == [("5.0",)]
 
     corrections.merge_updates(frame(spark, [row(1, "4", precocontratual="4"), row(2, "5")]), store)

@@ -2,9 +2,11 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from tenderloom.session import concurrently
 from tenderloom.storage import scratch
 from tenderloom.storage.store import Addition, Store, UnknownTableError
 from tests.support import frame, tuples
@@ -28,7 +30,7 @@ def test_tables_are_replaced_extended_and_merged(spark, tmp_path):
         "untouched": [("a", 1), ("b", 2)],
     }
     assert tuples(store.read("replaced", at=1)) == tuples(first)
-    assert tuples(store.last_change("merged")) == tuples(third)
+    assert tuples(store.read_with_commits("merged")) == [("a", 1, 1), ("c", 2, 2), (None, 3, 3)]
 
 
 def test_compacting_keeps_the_rows_and_the_batch_number(spark, store):
@@ -63,18 +65,17 @@ def test_unknown_table_names_are_errors(spark, store, name):
         store.read(name)
 
 
-def test_staged_tables_lie_in_the_shared_folder_and_only_they_are_released(spark):
-    shared = Path(spark.conf.get(scratch.SHARED_FOLDER))
-    foreign = shared / "another-application"
-    foreign.mkdir()
-    staged = scratch.stage(spark.range(3))
-    assert staged.count() == 3
-    assert all(str(shared) in path for path in staged.inputFiles())
+def test_staged_tables_lie_in_the_shared_folder_and_a_block_removes_only_its_own(spark):
+    def files_of(table):
+        return [Path(urlparse(path).path) for path in table.inputFiles()]
 
-    scratch.release(spark)
+    outside = files_of(scratch.stage(spark.range(3)))
+    with scratch.temporary_scratch(spark):
+        (inside,) = concurrently(spark, lambda rows: files_of(scratch.stage(rows)), [spark.range(3)])
 
-    assert foreign.exists()
-    assert not list(shared.glob("tenderloom-*"))
+    assert all(path.is_relative_to(spark.conf.get(scratch.SHARED_FOLDER)) for path in outside + inside)
+    assert {path.exists() for path in outside} == {True}
+    assert {path.exists() for path in inside} == {False}
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
