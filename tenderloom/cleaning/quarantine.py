@@ -30,9 +30,9 @@ def standard_rules() -> dict[str, Column]:
 
 def screen(rows: DataFrame, rules: Mapping[str, Column] | None = None) -> Screening:
     """Split the rows by `rules`, which map a reason to the condition under which it applies."""
-    judged = rows.withColumn("reasons", labels_where(standard_rules() if rules is None else rules))
+    checked = rows.withColumn("reasons", labels_where(standard_rules() if rules is None else rules))
     passed = F.col("reasons") == ""
-    return Screening(judged.where(passed).drop("reasons"), judged.where(~passed))
+    return Screening(checked.where(passed).drop("reasons"), checked.where(~passed))
 
 
 def store_screened(rows: DataFrame, store: Store) -> None:

@@ -18,7 +18,7 @@ from tenderloom.dashboard.figures import refresh
 from tenderloom.functions.records import DETECT, Dialect
 from tenderloom.jobs import corrections
 from tenderloom.jobs.extract_load import load_extracts
-from tenderloom.jobs.model_loads import load_clean_star, load_relational
+from tenderloom.jobs.model_loads import load_clean_star, load_geography, load_relational
 from tenderloom.jobs.sql_access import register_tables, run_sql
 from tenderloom.jobs.star_append import append_delivery
 from tenderloom.jobs.star_export import export_folder
@@ -26,7 +26,7 @@ from tenderloom.jobs.star_import import import_star, scan_table
 from tenderloom.jobs.workbook_model import split_folder
 from tenderloom.session import build_session
 from tenderloom.sources.folders import stream_folder
-from tenderloom.sources.tables import EXPORT_SCHEMA, ROWS_SCHEMA, read_parquet, stream_parquet
+from tenderloom.sources.tables import EXPORT_SCHEMA, PLACES_SCHEMA, ROWS_SCHEMA, read_parquet, stream_parquet
 from tenderloom.storage.scratch import temporary_scratch
 from tenderloom.storage.store import Store
 from tenderloom.streaming.cards import maintain_cards
@@ -43,13 +43,14 @@ _HELP = {
     "rows": "Parquet file or folder of extract rows",
     "updates": "Parquet file or folder of update rows",
     "export": "Parquet file or folder of rows to import",
+    "official": "Parquet file or folder of the official places",
     "files": "folder in which delivered text files arrive",
     "store": "folder of the job's tables",
     "table": "name of a stored table",
     "statement": "SQL text, with ? or :name for bound values",
     "database": "catalog database, created if absent",
 }
-_INPUT_SCHEMAS = {"rows": ROWS_SCHEMA, "updates": ROWS_SCHEMA, "export": EXPORT_SCHEMA}
+_INPUT_SCHEMAS = {"rows": ROWS_SCHEMA, "updates": ROWS_SCHEMA, "export": EXPORT_SCHEMA, "official": PLACES_SCHEMA}
 
 # These jobs take their inputs and a store. The names of their parameters become their arguments.
 _BATCH_JOBS = {
@@ -57,6 +58,7 @@ _BATCH_JOBS = {
     "screen": store_screened,
     "load-star": load_clean_star,
     "load-relational": load_relational,
+    "load-geography": load_geography,
     "import-star": import_star,
     "append-delivery": append_delivery,
     "store-contracts": corrections.store_contracts,

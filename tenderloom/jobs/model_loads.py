@@ -1,4 +1,4 @@
-"""Full loads of the two models. Each run replaces the store's tables in one commit."""
+"""Full loads of the two models and the place hierarchy. Each run replaces the store's tables in one commit."""
 
 import logging
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tenderloom.cleaning.garbled_text import repair_text
 from tenderloom.cleaning.quarantine import screen
 from tenderloom.cleaning.types import typed_columns, unreadable_values
+from tenderloom.plans import geography
+from tenderloom.plans.contracts import contracts
 from tenderloom.plans.model import FACT, RELATIONAL, STAR, Model
-from tenderloom.plans.relational import build_relational
+from tenderloom.plans.relational import build_relational, place_mentions
 from tenderloom.plans.star import build_star
 from tenderloom.quality.validation import violations
 from tenderloom.storage.scratch import stage
@@ -21,6 +23,8 @@ QUARANTINED = "quarantined"
 UNREADABLE_VALUES = "unreadable_values"
 REJECTS = "rejects"
 VIOLATIONS = "violations"
+CODED_PLACES = "coded_places"
+SUGGESTIONS = "suggestions"
 
 
 def load_clean_star(rows: DataFrame, store: Store) -> None:
@@ -40,6 +44,20 @@ def load_relational(rows: DataFrame, store: Store) -> None:
     _commit_checked(store, RELATIONAL, {**tables, REJECTS: rejects})
 
 
+def load_geography(rows: DataFrame, official: DataFrame, store: Store) -> None:
+    """Store the `country`, `district` and `municipality` tables, and the places in use with their official codes.
+
+    The latter are `coded_places`; `suggestions` proposes a listed municipality for those that match none.
+    """
+    mentions = stage(place_mentions(contracts(rows, "localexecucao")))
+    places = geography.places_in_use(mentions)
+    matches = {
+        CODED_PLACES: geography.with_official_codes(places, official),
+        SUGGESTIONS: geography.nearest_municipalities(places, official),
+    }
+    store.commit(geography.snowflake(mentions) | matches)
+
+
 def _commit_checked(store: Store, model: Model, tables: dict[str, DataFrame]) -> None:
     """The constraints are checked on the written files. A violation is reported and does not stop the load."""
     with store.transaction() as write:

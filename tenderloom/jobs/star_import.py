@@ -31,10 +31,10 @@ def import_star(export: DataFrame, store: Store) -> None:
     """
     screened = with_key(export, STAR).withColumn("outcome", _own_fault())
     marked = mark_repeats(screened, [*TABLE_KEY, "outcome"], "row_id")
-    judged = marked.withColumn("outcome", F.coalesce("outcome", F.when(F.col("is_repeat"), "duplicate_key")))
+    checked = marked.withColumn("outcome", F.coalesce("outcome", F.when(F.col("is_repeat"), "duplicate_key")))
     # With a folder for each target, every later step reads only the tables it is about.
     target = F.when(F.isnull("outcome"), F.col("table_name")).otherwise(REJECTS)
-    routed = stage(judged.select(*export.columns, "outcome", target.alias("target")), partition_by="target")
+    routed = stage(checked.select(*export.columns, "outcome", target.alias("target")), partition_by="target")
 
     candidates = routed.where(F.col("target") != REJECTS).select("row_id", F.col("target").alias("table_name"), "cells")
     orphaned = _orphaned_rows(candidates)

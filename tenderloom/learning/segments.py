@@ -46,11 +46,11 @@ def segment(rows: DataFrame, segments: int = 6, min_contracts: int = 10) -> Segm
 
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:
-    # K-means fails on fewer than two different points.
-    if len(profiles.select("profile").distinct().take(2)) < 2:
-        return profiles.withColumn("segment", F.lit(1).cast("bigint"))
+    if profiles.isEmpty():
+        return profiles.withColumn("segment", F.lit(None).cast("bigint"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    starts = [KMeans(k=segments, seed=seed, maxIter=50) for seed in _SEEDS]
+    # The default block solver fails when there are fewer different profiles than segments.
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, solver="row") for seed in _SEEDS]
     models = concurrently(points.sparkSession, lambda start: start.fit(points), starts)
     tightest = min(models, key=lambda model: round(model.summary.trainingCost, 9))
     return tightest.transform(points).withColumn("segment", (F.col("prediction") + 1).cast("bigint"))

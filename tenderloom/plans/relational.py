@@ -87,8 +87,8 @@ def place_bridge(kept: DataFrame) -> Bridge:
 def build_relational(rows: DataFrame) -> RelationalModel:
     """Normalise flat rows. Every row ends up either as a contract or among the rejects."""
     reason = F.when(~is_contract_id("idcontrato"), "unusable_id").when(F.col("is_repeat"), "repeated_id")
-    judged = stage(mark_repeats(rows, ["idcontrato"], "src_ord").select(*rows.columns, reason.alias("reason")))
-    kept, rejects = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
+    checked = stage(mark_repeats(rows, ["idcontrato"], "src_ord").select(*rows.columns, reason.alias("reason")))
+    kept, rejects = checked.where(F.isnull("reason")), checked.where(F.isnotnull("reason"))
     suppliers, places = concurrently(rows.sparkSession, lambda build: build(kept), (supplier_bridge, place_bridge))
     cleaned = {
         **typed_columns(),

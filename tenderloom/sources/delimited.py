@@ -6,40 +6,37 @@ records become *rows* with one column per field.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderloom.functions.encoding import LATIN_1, is_utf8
+from tenderloom.functions.encoding import is_utf8
 from tenderloom.functions.records import TAB_LATIN_1, Dialect
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.operators.ordering import running_total
 from tenderloom.sources.folders import Folder
-from tenderloom.storage.scratch import stage
+from tenderloom.sources.large_files import whole_record_pieces
 
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
-
-# Lines and records are handled in blocks of 2^12, which keeps the work on one large file spread out.
-_BLOCK_BITS = 12
+WHOLE_FILE_BYTES = 128 * 1024 * 1024
+_RECORDS_PER_BLOCK_BITS = 12
 
 
 def cut_records(files: DataFrame, dialect: Dialect = TAB_LATIN_1) -> DataFrame:
     """The records of files held whole in `file_bytes`, without each file's header. Also works on a stream."""
     text = dialect.decode("file_bytes", is_utf8("file_bytes"))
-    records = files.select("file_id", F.posexplode(dialect.records(text)).alias("position", "record"))
-    return _without_header(records, F.col("position"))
+    return _records_of(files.select("file_id", F.lit(0).alias("records_before"), text.alias("text")), dialect)
 
 
 def scan_records(folder: Folder, dialect: Dialect = TAB_LATIN_1, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of the files in a folder. A file over `whole_file_bytes` is read by many tasks."""
     records = cut_records(folder.files(up_to=whole_file_bytes), dialect)
     if folder.has_files_over(whole_file_bytes):
-        return records.union(_records_from_lines(folder.lines(over=whole_file_bytes), dialect))
+        return records.union(_records_of(whole_record_pieces(folder.lines(over=whole_file_bytes), dialect), dialect))
     return records
 
 
 def in_blocks(records: DataFrame) -> DataFrame:
     """Deal the records out by file and `block`, so that the further work on a large file is shared among tasks."""
-    block = F.shiftright("record_no", _BLOCK_BITS)
+    block = F.shiftright("record_no", _RECORDS_PER_BLOCK_BITS)
     return records.repartition("file_id", block).withColumn("block", block)
 
 
@@ -70,10 +67,12 @@ def ordered_rows(
     The counts per block and the numbering inside each block read the same shuffle, so the files are cut only once.
     """
     block_key = ["file_id", "block"]
+    # The joins would add this filter to only some of the branches, which could then no longer share the shuffle.
+    records = records.where(F.isnotnull("file_id"))
     blocked = in_blocks(records).withColumn("is_kept", dialect.field_count("record") <= len(columns))
     offsets = _block_offsets(blocked.groupBy(*block_key).agg(F.count_if("is_kept").alias("count")))
     in_block = F.count_if("is_kept").over(Window.partitionBy(*block_key).orderBy("record_no"))
-    located = blocked.withColumn("in_block", in_block).where("is_kept").join(offsets, block_key)
+    located = blocked.withColumn("in_block", in_block).where("is_kept").join(offsets, block_key, "left")
     numbered = located.select((F.col("offset") + F.col("in_block")).alias("row_no"), "file_id", "record")
     return with_fields(numbered, dialect, columns).drop("record")
 
@@ -87,58 +86,8 @@ def _block_offsets(counts: DataFrame) -> DataFrame:
     return counts.join(earlier_files, "file_id").select("file_id", "block", offset)
 
 
-def _without_header(records: DataFrame, position: Column) -> DataFrame:
-    numbered = records.select("file_id", position.cast("bigint").alias("record_no"), "record")
-    return numbered.where(F.col("record_no") > 0)
-
-
-def _records_from_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Cut large files in blocks of lines. A block that starts inside a quoted field is joined to the one before."""
-    block = F.struct("split_start", F.shiftright("line_no", _BLOCK_BITS).alias("block_no"))
-    content = _concatenated(F.concat("line", F.lit("\n")), "line_no")
-    blocks = stage(lines.groupBy("file_id", block.alias("block")).agg(content.alias("content")))
-    pieces = (
-        blocks.join(_piece_of_each_block(blocks, dialect), ["file_id", "block"])
-        .groupBy("file_id", "piece", "file_is_utf8")
-        .agg(_concatenated(F.col("content"), "block").alias("content"))
-    )
-    records = dialect.records(dialect.decode("content", F.col("file_is_utf8")))
-    cut = stage(pieces.select("file_id", "piece", records.alias("records")).withColumn("count", F.size("records")))
-    earlier = F.sum("count").over(Window.partitionBy("file_id").orderBy("piece")) - F.col("count")
-    located = cut.join(cut.select("file_id", "piece", earlier.alias("earlier")), ["file_id", "piece"])
-    exploded = located.select("file_id", "earlier", F.posexplode("records").alias("position", "record"))
-    return _without_header(exploded, F.col("earlier") + F.col("position"))
-
-
-def _piece_of_each_block(blocks: DataFrame, dialect: Dialect) -> DataFrame:
-    """Number the runs of blocks that hold whole records.
-
-    Each block is matched twice, as if it began outside and inside quotes. Where both end alike, the block settles
-    the state; otherwise it keeps or flips it. The true state then follows from these flags alone.
-    """
-    text = F.decode("content", LATIN_1)
-    flags = blocks.select(
-        "file_id",
-        "block",
-        is_utf8("content").alias("is_utf8"),
-        dialect.ends_inside_quotes(text).cast("int").alias("from_outside"),
-        dialect.ends_inside_quotes(F.concat(F.lit('"'), text)).cast("int").alias("from_inside"),
-    )
-    whole_file = Window.partitionBy("file_id")
-    so_far = whole_file.orderBy("block")
-    from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
-    flags = flags.withColumn("flips", F.count_if(from_outside > from_inside).over(so_far))
-    settled = F.last(F.when(from_outside == from_inside, from_outside - flips), ignorenulls=True).over(so_far)
-    flags = flags.withColumn("closes", 1 - F.pmod(F.coalesce(settled, F.lit(0)) + flips, 2))
-    return flags.select(
-        "file_id",
-        "block",
-        (F.sum("closes").over(so_far) - F.col("closes")).alias("piece"),
-        F.bool_and("is_utf8").over(whole_file).alias("file_is_utf8"),
-    )
-
-
-def _concatenated(content: Column, order: str) -> Column:
-    """Aggregate bytes in order. They pass through a string, which Spark neither checks nor changes."""
-    parts = F.sort_array(F.collect_list(F.struct(order, content.cast("string").alias("text"))))
-    return F.array_join(parts["text"], "").cast("binary")
+def _records_of(pieces: DataFrame, dialect: Dialect) -> DataFrame:
+    """Cut the `text` of each piece of a file. The header is record 0 and is left out."""
+    records = pieces.select("*", F.posexplode(dialect.records("text")).alias("position", "record"))
+    record_no = (F.col("records_before") + F.col("position")).cast("bigint")
+    return records.select("file_id", record_no.alias("record_no"), "record").where(F.col("record_no") > 0)

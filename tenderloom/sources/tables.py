@@ -8,6 +8,7 @@ from tenderloom.storage.filesystem import literal
 ROWS_SCHEMA = "src_ord bigint, received_at timestamp_ntz, " + ", ".join(f"{name} string" for name in SOURCE_COLUMNS)
 FILES_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary"
 EXPORT_SCHEMA = "row_id bigint, table_name string, cells array<string>"
+PLACES_SCHEMA = "geo_code string, pais string, distrito string, concelho string"
 
 FILES_PER_BATCH = 10_000
 # By default a stream silently ignores a file whose timestamp is a week older than the newest it has seen.
@@ -19,7 +20,7 @@ SCHEMAS = {
     "extract_files": FILES_SCHEMA,
     "workbook_files": FILES_SCHEMA,
     "import_rows": EXPORT_SCHEMA,
-    "geo_codes": "geo_code string, pais string, distrito string, concelho string",
+    "geo_codes": PLACES_SCHEMA,
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string",
 }
 

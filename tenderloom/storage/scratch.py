@@ -18,7 +18,7 @@ _own_name = ContextVar("scratch_folder_name", default=f"tenderloom-{uuid.uuid4()
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's part of the shared folder."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_own_name.get()}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -39,24 +39,23 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch folder and remove it afterwards. DataFrames that read from it then stop working."""
-    token = _own_name.set(f"tenderloom-{uuid.uuid4().hex}")
+    name = f"tenderloom-{uuid.uuid4().hex}"
+    filesystem, folder = locate(spark, f"{_shared_folder(spark)}/{name}")
+    token = _own_name.set(name)
     try:
-        filesystem, folder = locate(spark, _own_folder(spark))
-        try:
-            yield
-        finally:
-            filesystem.delete(folder, True)
+        yield
     finally:
         _own_name.reset(token)
+        filesystem.delete(folder, True)
 
 
-def _own_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors can reach.")
         shared = _single_machine_folder()
-    return f"{shared.rstrip('/')}/{_own_name.get()}"
+    return shared.rstrip("/")
 
 
 @cache

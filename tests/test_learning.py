@@ -1,4 +1,4 @@
-"""The models, judged on contracts they have not seen."""
+"""The models, tested on contracts they have not seen."""
 
 import math
 import random
@@ -82,9 +82,12 @@ def test_segments_are_tight_and_their_centres_are_their_means(spark, data_dir, k
     assert_same_rows(found.centres.drop("buyers"), [(*key, share) for key, share in centres.stack().items() if share])
 
 
-def test_fewer_profiles_than_segments(spark):
-    rows = [row(n, str(n), adjudicante="big" if n <= 10 else "small") for n in range(1, 20)]
-    assert tuples(segments.segment(frame(spark, rows)).buyers) == [("big", 10, 1), ("small", 9, None)]
+@pytest.mark.parametrize("profiles", [0, 1, 2])
+def test_fewer_profiles_than_segments(spark, profiles):
+    buyers = ["99"] * 9 + [str(10 + number) for number in range(profiles)] * 10
+    rows = [row(n, str(n), adjudicante=buyer, cpv=buyer) for n, buyer in enumerate(buyers, 1)]
+    found = segments.segment(frame(spark, rows)).buyers.select("contracts", "segment")
+    assert_same_rows(found, [(9, None), *((10, number + 1) for number in range(profiles))])
 
 
 def test_the_forecast_follows_season_and_growth_and_ignores_the_test_months(spark):

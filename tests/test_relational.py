@@ -10,7 +10,7 @@ from tenderloom.plans.contracts import contracts
 from tenderloom.plans.model import RELATIONAL
 from tenderloom.quality import normal_form
 from tenderloom.quality.validation import violations
-from tenderloom.sources.tables import read_rows
+from tenderloom.sources.tables import PLACES_SCHEMA, read_rows
 from tests.support import assert_same_rows, assert_same_tables, frame, row, tuples
 
 
@@ -44,6 +44,22 @@ def test_every_supplier_and_place_is_linked_and_other_rows_are_rejected(spark, s
         assert ", ".join(map(" ".join, tables[table.name].dtypes)) == schema_of(table)
 
 
+def test_a_municipality_is_identified_by_its_whole_path(spark, store):
+    rows = [row(1, "1", localexecucao="Z, Sul, Lagoa | Z, Norte, LAGÔA"), row(2, "2", localexecucao="Z, Sul, Lgoa | Y")]
+    official = [("S1", "Z", "Sul", "Lagoa"), ("S2", "Z", "Sul", "Serra"), ("N1", "Z", "Norte", "Lagoa")]
+    model_loads.load_geography(frame(spark, rows), frame(spark, official, PLACES_SCHEMA), store)
+
+    expected = {
+        "country": [(1, "Z", None), (2, "Y", None)],
+        "district": [(1, "Sul", 1), (2, "Norte", 1)],
+        "municipality": [(1, "Lagoa", 1), (2, "LAGÔA", 2), (3, "Lgoa", 1)],
+        model_loads.SUGGESTIONS: [("Z", "Sul", "Lgoa", "S1", "Lagoa", 1)],
+    }
+    assert_same_tables(store.read_all(), expected)
+    codes = store.read(model_loads.CODED_PLACES).select("concelho", "municipality_code")
+    assert dict(codes.collect()) == {"Lagoa": "S1", "LAGÔA": "N1", "Lgoa": None, None: None}
+
+
 def test_validation_finds_each_seeded_violation(spark):
     contents = {
         "CONTRATOS": [{"idcontrato": "1", "idadjudicante": ""}, {"idcontrato": "2", "idadjudicante": "", "cpv": "c"}],
