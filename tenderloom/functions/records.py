@@ -60,8 +60,9 @@ class Dialect:
         """The values of a record's fields, unquoted, with null for the missing-value tokens."""
 
         def unquoted(field: Column) -> Column:
-            inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-            return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+            inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+            value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+            return F.when(field.startswith('"'), value).otherwise(field)
 
         record = as_column(record)
         with_quotes = F.transform(self._raw_fields(record), unquoted)

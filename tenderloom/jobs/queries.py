@@ -70,7 +70,7 @@ def load_clean_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_relational_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the third normal form, and return each contract with its names and its numbers of links."""
     store = Store.scratch(spark, "relational")
-    model_loads.load_relational(read_rows(spark, data_dir), store)
+    model_loads.load_relational(spread(read_rows(spark, data_dir), "src_ord"), store)
     return contract_summaries(store.read_all())
 
 

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from tenderloom.session import broadcast_bytes, rows_per_task
 from tenderloom.storage.scratch import stage
 
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 _BYTES_PER_FIELD = 16
 _MAX_SALTED_KEYS = 100_000
 _PROBES_PER_SALT = 30
@@ -69,7 +70,7 @@ def salted_join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: s
 
 
 def _text_bytes(schema: StructType) -> Column:
-    variable = (field.name for field in schema if isinstance(field.dataType, StringType | ArrayType | StructType))
+    variable = (field.name for field in schema if not isinstance(field.dataType, _FIXED_WIDTH))
     return F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in variable)))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tenderloom.functions.text import blank_to_null, code_of, hierarchy_pieces, list_items, listed_codes, null_to_blank
 from tenderloom.functions.values import as_date, as_flag, as_price, as_whole_number, division_of, is_contract_id
 from tenderloom.layout import PLACE_LEVELS
-from tenderloom.operators.first_rows import keep_first
+from tenderloom.operators.first_rows import keep_first, mark_repeats
+from tenderloom.storage.scratch import stage
 
 
 def _listed_places() -> Column:
@@ -57,3 +58,10 @@ def contracts(rows: DataFrame, *attributes: str) -> DataFrame:
     The attributes are derived before the shuffle, so it carries a few compact values instead of the source text.
     """
     return keep_first(identified_rows(rows, *attributes), ["idcontrato"], ["src_ord"])
+
+
+def contracts_and_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole rows that are contracts, and all others with the `reason`: 'unusable_id' or 'repeated_id'."""
+    reason = F.when(~is_contract_id("idcontrato"), "unusable_id").when(F.col("is_repeat"), "repeated_id")
+    checked = stage(mark_repeats(rows, ["idcontrato"], "src_ord").select(*rows.columns, reason.alias("reason")))
+    return checked.where(F.isnull("reason")).drop("reason"), checked.where(F.isnotnull("reason"))

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tenderloom.cleaning.types import typed_columns
 from tenderloom.functions.text import blank_to_null, code_of, list_items, name_of
-from tenderloom.functions.values import is_contract_id
 from tenderloom.layout import PLACE_LEVELS
-from tenderloom.operators.first_rows import keep_first, mark_repeats
+from tenderloom.operators.first_rows import keep_first
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.operators.ordering import surrogate_keys
-from tenderloom.plans.contracts import attribute
+from tenderloom.plans.contracts import attribute, contracts_and_rejects
 from tenderloom.plans.model import (
     BUYERS,
     CONTRACT_PLACES,
@@ -86,9 +85,7 @@ def place_bridge(kept: DataFrame) -> Bridge:
 
 def build_relational(rows: DataFrame) -> RelationalModel:
     """Normalise flat rows. Every row ends up either as a contract or among the rejects."""
-    reason = F.when(~is_contract_id("idcontrato"), "unusable_id").when(F.col("is_repeat"), "repeated_id")
-    checked = stage(mark_repeats(rows, ["idcontrato"], "src_ord").select(*rows.columns, reason.alias("reason")))
-    kept, rejects = checked.where(F.isnull("reason")), checked.where(F.isnotnull("reason"))
+    kept, rejects = contracts_and_rejects(rows)
     suppliers, places = concurrently(rows.sparkSession, lambda build: build(kept), (supplier_bridge, place_bridge))
     cleaned = {
         **typed_columns(),

@@ -1,7 +1,8 @@
 """Proposing third-normal-form tables for an extract from what its rows show."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,15 @@ from tenderloom.functions.text import code_of, list_items, name_of
 from tenderloom.layout import LEVEL_DELIMITER, PLACE_LEVELS, SOURCE_COLUMNS
 from tenderloom.operators.decomposition import Decomposition, decompose
 from tenderloom.operators.discovery import find_structure
-from tenderloom.plans.contracts import contracts
+from tenderloom.plans.contracts import contracts_and_rejects
 from tenderloom.session import concurrently
-from tenderloom.storage.scratch import stage
+
+
+class Proposal(NamedTuple):
+    """The split of each first-normal-form table, and the rows that are no contract. Together they hold every cell."""
+
+    decompositions: dict[str, Decomposition]
+    rejects: DataFrame
 
 
 def first_normal_form(kept: DataFrame) -> dict[str, DataFrame]:
@@ -31,23 +38,25 @@ def first_normal_form(kept: DataFrame) -> dict[str, DataFrame]:
     levels = F.split("item", LEVEL_DELIMITER, len(PLACE_LEVELS))
     place = {level: F.get(levels, depth) for depth, level in enumerate(PLACE_LEVELS)}
     return {
-        "contract": kept.withColumns(parts).drop("src_ord", "adjudicante", "cpv", "adjudicatarios", "localexecucao"),
+        "contract": kept.withColumns(parts).drop("adjudicante", "cpv", "adjudicatarios", "localexecucao"),
         "contract_supplier": items("adjudicatarios").withColumns(supplier).drop("item"),
         "contract_place": items("localexecucao").withColumns(place).drop("item"),
     }
 
 
-def propose(rows: DataFrame, tolerance: float = 0.25) -> dict[str, Decomposition]:
+def propose(rows: DataFrame, tolerance: float = 0.25) -> Proposal:
     """Bring the contracts into first normal form, and split each table along the dependencies found in it."""
-    relations = first_normal_form(stage(contracts(rows, *SOURCE_COLUMNS)))
+    kept, rejects = contracts_and_rejects(rows.select("src_ord", *SOURCE_COLUMNS))
+    relations = first_normal_form(kept.drop("src_ord"))
 
     def normalise(relation: DataFrame) -> Decomposition:
         return decompose(relation, find_structure(relation, tolerance))
 
-    return dict(zip(relations, concurrently(rows.sparkSession, normalise, relations.values()), strict=True))
+    decompositions = concurrently(rows.sparkSession, normalise, relations.values())
+    return Proposal(dict(zip(relations, decompositions, strict=True)), rejects)
 
 
-def describe(proposal: Mapping[str, Decomposition]) -> DataFrame:
+def describe(proposal: Proposal) -> DataFrame:
     """One row per proposed table: its name, `role`, the table it was `split_from`, its columns and its `row_count`."""
 
     def entry(name: str, role: str, source: str, key: Sequence[str], table: DataFrame) -> DataFrame:
@@ -60,8 +69,8 @@ def describe(proposal: Mapping[str, Decomposition]) -> DataFrame:
             F.count("*").alias("row_count"),
         )
 
-    entries = []
-    for source, parts in proposal.items():
+    entries = [entry("rejected_rows", "rejects", "extract", ["src_ord"], proposal.rejects)]
+    for source, parts in proposal.decompositions.items():
         entries.append(entry(source, "core", source, parts.key, parts.core))
         for split in parts.splits:
             name = f"{source}_by_{'_'.join(split.determinant)}"

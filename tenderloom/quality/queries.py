@@ -7,7 +7,7 @@ from tenderloom.plans.star import build_star
 from tenderloom.quality import constraints, design, losses, normal_form
 from tenderloom.quality.profile import profile
 from tenderloom.quality.validation import violations
-from tenderloom.sources.tables import read_rows, read_table
+from tenderloom.sources.tables import read_rows, read_table, spread
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def propose_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lossless set of third-normal-form tables for the contracts, from the keys and dependencies found in them."""
-    return normal_form.describe(normal_form.propose(read_rows(spark, data_dir)))
+    """A lossless set of third-normal-form tables for the extract, from the keys and dependencies found in it."""
+    return normal_form.describe(normal_form.propose(spread(read_rows(spark, data_dir), "src_ord")))
 
 
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -14,10 +15,12 @@ from tenderloom.layout import MISSING_TOKENS, SOURCE_COLUMNS
 from tenderloom.sources.tables import spread
 from tenderloom.sources.xlsx import Sheet
 
+_LEADING_FIELDS = {"file_id": pa.int64(), "sheet_row": pa.int64(), "problem": pa.string()}
+_ROWS_PER_BATCH = 10_000
 _MISSING = frozenset(MISSING_TOKENS)
 
 # What a cut-off, encrypted or malformed workbook raises. Anything else, such as lack of memory, fails the task.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, RuntimeError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ParseError, LookupError, ValueError, RuntimeError)
 
 
 def read_sheets(files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, sheet: int = 0) -> DataFrame:
@@ -25,15 +28,12 @@ def read_sheets(files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, sheet
 
     Workbooks are read in parallel, each in one task; the format limits a sheet to about a million rows.
     """
-    text_columns = [(name, pa.string()) for name in ("problem", *columns)]
-    schema = pa.schema([("file_id", pa.int64()), ("sheet_row", pa.int64()), *text_columns])
+    schema = pa.schema(_LEADING_FIELDS | dict.fromkeys(columns, pa.string()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"], strict=True):
-                if rows := _rows_or_problem(content.as_py(), sheet, len(columns)):
-                    table = pa.table([[file_id] * len(rows), *zip(*rows, strict=True)], schema=schema)
-                    yield from table.to_batches(max_chunksize=10_000)
+                yield from _read_workbook(file_id, content.as_py(), sheet, schema)
 
     return spread(files.select("file_id", "file_bytes"), "file_id").mapInArrow(read, from_arrow_schema(schema))
 
@@ -48,12 +48,15 @@ def unreadable_files(sheets: DataFrame) -> DataFrame:
     return sheets.where(F.isnotnull("problem")).select("file_id", "problem")
 
 
-def _rows_or_problem(content: bytes, sheet: int, width: int) -> list[tuple]:
+def _read_workbook(file_id: int, content: bytes, sheet: int, schema: pa.Schema) -> list[pa.RecordBatch]:
+    """All rows of the sheet, or one row with the problem. A file that breaks off halfway must give none of its rows."""
+    positions = range(len(schema) - len(_LEADING_FIELDS))
     try:
-        return [
-            (number, None, *(None if (text := cells.get(column, "")) in _MISSING else text for column in range(width)))
+        rows = (
+            (file_id, number, None, *(None if text in _MISSING else text for text in map(cells.get, positions)))
             for number, cells in Sheet(content, sheet).rows()
             if number > 1 and cells
-        ]
+        )
+        return [pa.record_batch([*zip(*chunk, strict=True)], schema=schema) for chunk in batched(rows, _ROWS_PER_BATCH)]
     except _DAMAGE as error:
-        return [(None, f"{type(error).__name__}: {error}", *[None] * width)]
+        return [pa.RecordBatch.from_pylist([{"file_id": file_id, "problem": repr(error)}], schema)]

@@ -13,7 +13,18 @@ from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.sources import delimited
 from tenderloom.sources.folders import Folder
 from tenderloom.streaming.queries import stream_extract_files
-from tests.files import HEADER, WIDTH, cells_of, decoded, file_rows, kept_cells, load_files, records_of, text_file
+from tests.files import (
+    HEADER,
+    WIDTH,
+    cells_of,
+    decoded,
+    file_rows,
+    files_frame,
+    kept_cells,
+    load_files,
+    records_of,
+    text_file,
+)
 from tests.support import assert_same_rows, physical_plan, row, write_tables
 
 PLAIN_FIELDS = ["", "12", "-1.5e3", "pão", " a ", "NULL", '5" x', 'a""b', "\\", "\x85"]
@@ -113,6 +124,15 @@ def test_streamed_records_are_routed(spark, delivery):
     assert_same_rows(stream_extract_files(spark, folder), expected)
 
 
+def test_random_text_is_cut_as_pythons_reader_cuts_it(spark):
+    """This includes unclosed quotes and text after a closing quote."""
+    chance = random.Random(3)
+    texts = ["header\n" + "".join(chance.choices(["a", '"', '"', "\t", "\n", "\r\n"], k=12)) for _ in range(3000)]
+    files = files_frame(spark, {number: text.encode() for number, text in enumerate(texts)})
+    expected = [(number, *cells) for number, text in enumerate(texts) for cells in kept_cells(text)]
+    assert_same_rows(delimited.kept_rows(delimited.cut_records(files)), expected)
+
+
 def test_large_files_read_in_splits_give_the_same_rows(spark, tmp_path, configure):
     chance = random.Random(2)
     many_breaks = [*FIELDS, '"\n\n\n\n"', '"\n""\n\t\n"', '"x\n"']

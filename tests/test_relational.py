@@ -111,5 +111,7 @@ def test_proposal_for_the_generated_rows(spark, data_dir):
         ("lookup", "codigocpv", "descricaocpv"),
         ("core", "idcontrato,list_position", "idadjudicatario"),
     }
-    for name, relation in normal_form.first_normal_form(contracts(rows, *SOURCE_COLUMNS)).items():
-        assert_same_rows(proposal[name].rejoin().select(*relation.columns), relation)
+    kept = contracts(rows, *SOURCE_COLUMNS).drop("src_ord")
+    assert kept.count() + proposal.rejects.count() == rows.count()
+    for name, relation in normal_form.first_normal_form(kept).items():
+        assert_same_rows(proposal.decompositions[name].rejoin().select(*relation.columns), relation)
