@@ -1,5 +1,9 @@
 """Where the money goes: by buyer, category, place and framework agreement."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from tenderloom.functions.values import in_cents
 from tenderloom.layout import PLACE_LEVELS
 from tenderloom.operators.first_rows import keep_first
 from tenderloom.operators.ordering import cumulative_counts, quantile_columns
-from tenderloom.plans.contracts import attribute, contracts
+from tenderloom.plans.contracts import contracts, with_each_place
 from tenderloom.storage.scratch import stage
 
 
@@ -62,26 +66,22 @@ def subtotals(rows: DataFrame) -> DataFrame:
 def by_geography(rows: DataFrame) -> DataFrame:
     """Contracts and value at each depth of the place hierarchy, a price being split equally among its places.
 
-    Sorting a contract's places puts those under one ancestor side by side, so counting the first of each run counts
-    the contract once per ancestor. This avoids a distinct count, which would shuffle every contract id four times.
+    Contracts are added up per distinct list of places first. Under each ancestor only the first of a list's places
+    counts them, which avoids a distinct count that would shuffle every contract id four times.
     """
     depths = range(len(PLACE_LEVELS) + 1)
-    lists = contracts(rows, "localexecucao", "price").select("price", F.sort_array(attribute("places")).alias("places"))
-    listed = lists.select("*", F.posexplode_outer("places").alias("position", "place")).where(F.isnotnull("position"))
-    previous = F.get("places", F.col("position") - 1)
-    opens_run = [F.col("position") == 0]
-    for level in PLACE_LEVELS:
-        opens_run.append(opens_run[-1] | ~F.col("place")[level].eqNullSafe(previous[level]))
-
-    levels = (F.col("place")[level].alias(level) for level in PLACE_LEVELS)
-    per_place = listed.groupBy(*levels, F.size("places").alias("shared_among")).agg(
-        total("price").alias("value"), *(F.count_if(opens_run[depth]).alias(f"contracts_{depth}") for depth in depths)
-    )
+    by_list = contracts(rows, "localexecucao", "price").groupBy("localexecucao")
+    lists = by_list.agg(F.count("*").alias("count"), total("price").alias("value"))
+    listed = with_each_place(lists).withColumn("share", ratio("value", F.size("places")))
+    for depth in depths:
+        counted_here = F.when(_is_first_under(PLACE_LEVELS[:depth]), F.col("count")).otherwise(0)
+        listed = listed.withColumn(f"contracts_{depth}", counted_here)
+
     geo_depth = len(PLACE_LEVELS) - F.bit_count(F.grouping_id())
-    totals = per_place.rollup(*PLACE_LEVELS).agg(
+    totals = listed.rollup(*PLACE_LEVELS).agg(
         geo_depth.cast("bigint").alias("geo_depth"),
         F.get(F.array(*(F.sum(f"contracts_{depth}") for depth in depths)), geo_depth).alias("contracts"),
-        F.sum(ratio("value", "shared_among")).alias("allocated_value"),
+        F.sum("share").alias("allocated_value"),
     )
     return totals.select("geo_depth", *PLACE_LEVELS, "contracts", "allocated_value")
 
@@ -102,5 +102,14 @@ def by_framework_agreement(rows: DataFrame) -> DataFrame:
     )
 
 
+def _is_first_under(ancestor_levels: Sequence[str]) -> Column:
+    """Whether no earlier place of the row's list agrees with this one in the given levels."""
+
+    def has_same_ancestor(place: Column) -> Column:
+        return reduce(and_, (place[level].eqNullSafe(F.col(level)) for level in ancestor_levels), F.lit(True))
+
+    return ~F.exists(F.slice("places", 1, "list_position"), has_same_ancestor)
+
+
 def _signing_period() -> tuple[Column, Column]:
     return F.min("signed_on").alias("first_signed"), F.max("signed_on").alias("last_signed")

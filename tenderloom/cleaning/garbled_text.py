@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tenderloom.functions.encoding import is_garbled, ungarble
 from tenderloom.layout import SOURCE_COLUMNS
-from tenderloom.storage.store import Store
 
 
 def repair_text(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
@@ -14,11 +13,6 @@ def repair_text(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> Dat
     return rows.withColumns({name: ungarble(name) for name in columns})
 
 
-def store_repaired(rows: DataFrame, store: Store) -> None:
-    """Store the rows with their garbled text repaired as `rows`, and each changed cell as `repairs`."""
-    store.commit({"rows": repair_text(rows), "repairs": garbled_cells(rows)})
-
-
 def garbled_cells(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """What `repair_text` would change: `src_ord`, `column_name`, `original` and `repaired`."""
     cells = rows.unpivot("src_ord", list(columns), "column_name", "original")

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom import catalog
 from tenderloom.analytics.sketches import store_party_sketches
-from tenderloom.cleaning.garbled_text import store_repaired
 from tenderloom.cleaning.quarantine import store_screened
 from tenderloom.dashboard.figures import refresh
 from tenderloom.functions.records import DETECT, Dialect
 from tenderloom.jobs import corrections
-from tenderloom.jobs.extract_load import load_extracts
+from tenderloom.jobs.extract_load import load_extracts, repair_rows
 from tenderloom.jobs.model_loads import load_clean_star, load_geography, load_relational
 from tenderloom.jobs.sql_access import register_tables, run_sql
 from tenderloom.jobs.star_append import append_delivery
@@ -54,7 +53,7 @@ _INPUT_SCHEMAS = {"rows": ROWS_SCHEMA, "updates": ROWS_SCHEMA, "export": EXPORT_
 
 # These jobs take their inputs and a store. The names of their parameters become their arguments.
 _BATCH_JOBS = {
-    "repair": store_repaired,
+    "repair": repair_rows,
     "screen": store_screened,
     "load-star": load_clean_star,
     "load-relational": load_relational,

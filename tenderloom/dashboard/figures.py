@@ -66,9 +66,11 @@ def _recent(kept: DataFrame) -> DataFrame:
         .groupBy("label", "code")
         .agg(blank_to_null(name_of(F.min_by("cell", "src_ord"))).alias("name"))
     )
-    labels = F.map_from_entries(F.collect_list(F.struct("label", "name"))).alias("labels")
+    labels = F.map_from_entries(F.collect_list(F.struct("label", "name"))).alias("name")
     named = wanted.join(F.broadcast(names), ["label", "code"], "left").groupBy(*shown).agg(labels)
-    return named.select(*shown[:3], "labels.buyer_name", "labels.cpv_description", *shown[3:])
+    return named.select(
+        "row_no", "idcontrato", "published_on", "name.buyer_name", "name.cpv_description", "price", "tipoprocedimento"
+    )
 
 
 FIGURES = {

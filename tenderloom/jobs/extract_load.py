@@ -1,15 +1,20 @@
-"""Loading a folder of delimited extracts into the Parquet rows that the other jobs start from."""
+"""Preparing the Parquet rows that the other jobs start from."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.cleaning.garbled_text import garbled_cells, repair_text
+from tenderloom.cleaning.torn_records import mend
 from tenderloom.functions.records import TAB_LATIN_1, Dialect
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.sources.delimited import ordered_rows, scan_records, skipped_records
 from tenderloom.sources.folders import Folder
+from tenderloom.storage.scratch import stage
 from tenderloom.storage.store import Store
 
 ROWS = "rows"
 SKIPPED = "skipped"
+GARBLED_CELLS = "garbled_cells"
 
 
 def load_extracts(input_folder: str, store: Store, dialect: Dialect = TAB_LATIN_1) -> None:
@@ -27,3 +32,11 @@ def load_extracts(input_folder: str, store: Store, dialect: Dialect = TAB_LATIN_
             SKIPPED: skipped.select("file_name", "record_no", "field_count", "record"),
         }
     )
+
+
+def repair_rows(rows: DataFrame, store: Store) -> None:
+    """Store the rows with garbled text repaired and torn records rejoined as `rows`, and list the `garbled_cells`.
+
+    The text is repaired first, because a tail is recognised by its flag, which may itself be garbled.
+    """
+    store.commit({ROWS: mend(stage(repair_text(rows))), GARBLED_CELLS: garbled_cells(rows)})

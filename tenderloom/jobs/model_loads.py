@@ -9,9 +9,8 @@ from tenderloom.cleaning.garbled_text import repair_text
 from tenderloom.cleaning.quarantine import screen
 from tenderloom.cleaning.types import typed_columns, unreadable_values
 from tenderloom.plans import geography
-from tenderloom.plans.contracts import contracts
 from tenderloom.plans.model import FACT, RELATIONAL, STAR, Model
-from tenderloom.plans.relational import build_relational, place_mentions
+from tenderloom.plans.relational import build_relational
 from tenderloom.plans.star import build_star
 from tenderloom.quality.validation import violations
 from tenderloom.storage.scratch import stage
@@ -49,13 +48,12 @@ def load_geography(rows: DataFrame, official: DataFrame, store: Store) -> None:
 
     The latter are `coded_places`; `suggestions` proposes a listed municipality for those that match none.
     """
-    mentions = stage(place_mentions(contracts(rows, "localexecucao")))
-    places = geography.places_in_use(mentions)
+    places = stage(geography.places_in_use(rows))
     matches = {
-        CODED_PLACES: geography.with_official_codes(places, official),
+        CODED_PLACES: geography.with_official_codes(places.drop("first"), official),
         SUGGESTIONS: geography.nearest_municipalities(places, official),
     }
-    store.commit(geography.snowflake(mentions) | matches)
+    store.commit(geography.snowflake(places) | matches)
 
 
 def _commit_checked(store: Store, model: Model, tables: dict[str, DataFrame]) -> None:

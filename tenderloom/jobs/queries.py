@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderloom.jobs import corrections, model_loads, star_append, star_export, star_import, workbook_model
+from tenderloom.jobs import (
+    corrections,
+    extract_load,
+    model_loads,
+    star_append,
+    star_export,
+    star_import,
+    workbook_model,
+)
 from tenderloom.jobs.sql_access import run_sql
 from tenderloom.plans.model import FACT
 from tenderloom.plans.relational import contract_summaries
@@ -60,6 +68,13 @@ def run_bound_sql(
     return run_sql(spark, build_star(read_rows(spark, data_dir)), BUYERS_BY_PROCEDURE, values)
 
 
+def mend_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the extract with its text repaired and its torn records rejoined, so that no load loses them."""
+    store = Store.scratch(spark, "mended")
+    extract_load.repair_rows(spread(read_rows(spark, data_dir), "src_ord"), store)
+    return store.read(extract_load.ROWS)
+
+
 def load_clean_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repaired, screened, typed and checked star, and return its fact table."""
     store = Store.scratch(spark, "clean-star")

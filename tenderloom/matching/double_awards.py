@@ -19,7 +19,7 @@ def double_publications(rows: DataFrame, threshold: Fraction = Fraction(3, 5)) -
     """Pairs of contracts on the same terms whose descriptions share at least `threshold` of their words.
 
     The terms are buyer, price, signing date and suppliers. Most contracts are alone on theirs, which a count over
-    hashes shows. Those rows only compete for their id, and neither their terms nor their descriptions are shuffled.
+    hashes shows. Those rows still compete for their id, but their descriptions are never cut into words.
     """
     terms_hash = F.when(reduce(and_, map(F.isnotnull, _TERMS)), F.xxhash64(*_TERMS))
     described = identified_rows(rows, *_TERMS, "objectocontrato").withColumn("terms_hash", terms_hash)

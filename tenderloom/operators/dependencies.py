@@ -44,22 +44,23 @@ def score_dependencies(rows: DataFrame, candidates: Sequence[Dependency]) -> Dat
     return roles.join(F.broadcast(scores), role, "left").drop(*role).fillna(0)
 
 
-def dependency_violations(rows: DataFrame, dependencies: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+def dependency_violations(rows: DataFrame, dependencies: Mapping[str, tuple[Column, Column]], weight: str) -> DataFrame:
     """The left values that occur with several right values, with the number of those and of the rows giving them.
 
     A dependency is a pair of equally long arrays, since a row may list several left and right values. A null left
-    value is ignored; a null right value counts.
+    value is ignored; a null right value counts. Each row stands for `weight` equal ones.
     """
     named = (
         F.struct(F.lit(name).alias("dependency"), lefts.alias("lefts"), rights.alias("rights"))
         for name, (lefts, rights) in dependencies.items()
     )
-    listed = rows.select(F.inline(F.array(*named))).select("*", F.posexplode("lefts").alias("position", "left_value"))
+    lists = rows.select(weight, F.inline(F.array(*named)))
+    listed = lists.select("*", F.posexplode("lefts").alias("position", "left_value"))
     first_in_row = F.array_position("lefts", F.col("left_value")) == F.col("position") + 1
     return (
         listed.where(F.isnotnull("left_value"))
         .groupBy("dependency", "left_value", F.get("rights", "position"))
-        .agg(F.count_if(first_in_row).alias("row_count"))
+        .agg(F.sum(F.when(first_in_row, F.col(weight))).alias("row_count"))
         .groupBy("dependency", "left_value")
         .agg(F.count("*").alias("right_values"), F.sum("row_count").alias("row_count"))
         .where(F.col("right_values") > 1)

@@ -46,6 +46,14 @@ def attribute(name: str) -> Column:
     return _ATTRIBUTES[name]().alias(name) if name in _ATTRIBUTES else F.col(name)
 
 
+def with_each_place(rows: DataFrame) -> DataFrame:
+    """Each row once for every one of its distinct `places`, with that place's `list_position` and three levels."""
+    lists = rows.select("*", attribute("places"))
+    # An inner explode would make Spark add a filter that derives the places a second time.
+    listed = lists.select("*", F.posexplode_outer("places").alias("list_position", "place"))
+    return listed.where(F.isnotnull("list_position")).select(*lists.columns, "list_position", "place.*")
+
+
 def identified_rows(rows: DataFrame, *attributes: str) -> DataFrame:
     """The rows with a usable id, repeats included: `idcontrato`, `src_ord` and the named attributes."""
     wanted = (attribute(name) for name in attributes if name != "idcontrato")

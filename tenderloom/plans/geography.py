@@ -10,17 +10,28 @@ from tenderloom.layout import PLACE_LEVELS
 from tenderloom.operators.first_rows import keep_first
 from tenderloom.operators.lookup import LookupTable, lookup
 from tenderloom.operators.ordering import running_total
+from tenderloom.plans.contracts import contracts, with_each_place
 from tenderloom.storage.scratch import stage
 
 GEO_LEVELS = ("country", "district", "municipality")
 
 
-def snowflake(mentions: DataFrame) -> dict[str, DataFrame]:
-    """One table per level from `place_mentions`: `member_id`, `member_name` and the `parent_id` one level up.
+def places_in_use(rows: DataFrame) -> DataFrame:
+    """The distinct places as spelled, with the number of `contracts` that list each and its `first` mention.
+
+    Contracts are counted per distinct list first, so each list is taken apart only once.
+    """
+    by_list = contracts(rows, "localexecucao").groupBy("localexecucao")
+    lists = by_list.agg(F.count("*").alias("contracts"), F.min("src_ord").alias("src_ord"))
+    first = F.min(F.struct("src_ord", "list_position")).alias("first")
+    return with_each_place(lists).groupBy(*PLACE_LEVELS).agg(F.sum("contracts").alias("contracts"), first)
+
+
+def snowflake(places: DataFrame) -> dict[str, DataFrame]:
+    """One table per level from `places_in_use`: `member_id`, `member_name` and the `parent_id` one level up.
 
     Each level is numbered by first appearance. A place counts down to its first missing level.
     """
-    places = mentions.groupBy(*PLACE_LEVELS).agg(F.min(F.struct("src_ord", "list_position")).alias("first"))
     ancestry = F.array(*(F.array(*PLACE_LEVELS[:depth]) for depth in range(1, len(PLACE_LEVELS) + 1)))
     paths = places.select(F.explode(ancestry).alias("path"), "first").where(F.forall("path", F.isnotnull))
     members = paths.groupBy("path").agg(F.min("first").alias("first"))
@@ -42,11 +53,6 @@ def snowflake(mentions: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def places_in_use(mentions: DataFrame) -> DataFrame:
-    """The distinct places of `place_mentions`, as spelled, with the number of `contracts` that list each."""
-    return mentions.groupBy(*PLACE_LEVELS).agg(F.count("*").alias("contracts"))
-
-
 def with_official_codes(places: DataFrame, official: DataFrame) -> DataFrame:
     """Add `country_code`, `district_code` and `municipality_code`; a level that is not listed gets null.
 

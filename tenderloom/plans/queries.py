@@ -82,26 +82,25 @@ def bridge_all_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snowflake_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country, district and municipality tables, stacked and labelled by level."""
-    levels = geography.snowflake(_place_mentions(spark, data_dir))
+    levels = geography.snowflake(_places(spark, data_dir))
     labelled = (table.select(F.lit(name).alias("geo_level"), "*") for name, table in levels.items())
     return reduce(DataFrame.union, labelled)
 
 
 def attach_official_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in use with their official codes, unmatched places included."""
-    places = geography.places_in_use(_place_mentions(spark, data_dir))
+    places = _places(spark, data_dir).drop("first")
     return geography.with_official_codes(places, read_table(spark, data_dir, "geo_codes"))
 
 
 def suggest_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely official municipality behind each abbreviated or misspelled one."""
-    places = geography.places_in_use(_place_mentions(spark, data_dir))
-    return geography.nearest_municipalities(places, read_table(spark, data_dir, "geo_codes"))
+    return geography.nearest_municipalities(_places(spark, data_dir), read_table(spark, data_dir, "geo_codes"))
 
 
 def _filled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fill_missing(read_rows(spark, data_dir))
 
 
-def _place_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return relational.place_mentions(contracts(read_rows(spark, data_dir), "localexecucao"))
+def _places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.places_in_use(read_rows(spark, data_dir))

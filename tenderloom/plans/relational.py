@@ -16,7 +16,7 @@ from tenderloom.layout import PLACE_LEVELS
 from tenderloom.operators.first_rows import keep_first
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.operators.ordering import surrogate_keys
-from tenderloom.plans.contracts import attribute, contracts_and_rejects
+from tenderloom.plans.contracts import contracts_and_rejects, with_each_place
 from tenderloom.plans.model import (
     BUYERS,
     CONTRACT_PLACES,
@@ -69,16 +69,9 @@ def supplier_bridge(kept: DataFrame) -> Bridge:
     return Bridge(suppliers.frame, suppliers.join(mentions.drop("nomeadjudicatario", "src_ord"), SUPPLIERS.key))
 
 
-def place_mentions(kept: DataFrame) -> DataFrame:
-    """One row for each distinct place of each of the contracts `kept`, with its `list_position`."""
-    lists = kept.select("idcontrato", "src_ord", attribute("places"))
-    listed = lists.select("idcontrato", "src_ord", F.posexplode_outer("places").alias("list_position", "place"))
-    return listed.where(F.isnotnull("list_position")).select("idcontrato", "src_ord", "list_position", "place.*")
-
-
 def place_bridge(kept: DataFrame) -> Bridge:
     """Link each of the contracts `kept` to every place it lists. Places are numbered by first appearance."""
-    mentions = stage(place_mentions(kept))
+    mentions = stage(with_each_place(kept).select("idcontrato", "src_ord", "list_position", *PLACE_LEVELS))
     places = LookupTable(surrogate_keys(mentions, PLACE_LEVELS, "idlocal", ["src_ord", "list_position"]))
     return Bridge(places.frame, places.join(mentions, PLACE_LEVELS).select("idcontrato", *PLACES.columns))
 

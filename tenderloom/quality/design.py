@@ -1,6 +1,6 @@
 """Testing what the table models assume about the data."""
 
-from itertools import permutations
+from itertools import chain, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +39,12 @@ def broken_dependencies(rows: DataFrame) -> DataFrame:
         "municipality_district": (F.col("places.concelho"), F.col("places.distrito")),
         "type_procedure": (F.array(blank_to_null("tipocontrato")), F.array(blank_to_null("tipoprocedimento"))),
     }
-    kept = contracts(rows, "adjudicante", "cpv", "adjudicatarios", "localexecucao", "tipocontrato", "tipoprocedimento")
-    listed = kept.select("*", attribute("places"), list_items("adjudicatarios").alias("supplier_items"))
-    return dependency_violations(listed, assumed).withColumnRenamed("row_count", "contracts")
+    # Each distinct cell is taken apart once, in a row in which the cells of the other dependencies are null.
+    cell_sets = [["adjudicante"], ["cpv"], ["adjudicatarios"], ["localexecucao"], ["tipocontrato", "tipoprocedimento"]]
+    columns = list(chain(*cell_sets))
+    cells = contracts(rows, *columns).groupingSets(cell_sets, *columns).count()
+    listed = cells.select("*", attribute("places"), list_items("adjudicatarios").alias("supplier_items"))
+    return dependency_violations(listed, assumed, weight="count").withColumnRenamed("row_count", "contracts")
 
 
 def contract_relationships(rows: DataFrame) -> DataFrame:

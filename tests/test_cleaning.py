@@ -9,7 +9,8 @@ from tenderloom.cleaning.garbled_text import repair_text
 from tenderloom.cleaning.quarantine import store_screened
 from tenderloom.cleaning.torn_records import rejoin
 from tenderloom.cleaning.types import typed_columns
-from tenderloom.jobs.queries import load_clean_star
+from tenderloom.jobs.extract_load import repair_rows
+from tenderloom.jobs.queries import load_clean_star, mend_extract
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.plans.model import FACT
 from tenderloom.sources.tables import read_rows
@@ -26,6 +27,14 @@ def before_and_after(data_dir):
     return [(source, source | repaired) for source, repaired in zip(rows, repairs)]
 
 
+def torn(records, garble=False):
+    """The rows that a reader makes of records written without quotes, with wide gaps between their positions."""
+    text = "\n".join([HEADER, *("\t".join(record[name] or "" for name in SOURCE_COLUMNS) for record in records)])
+    if garble:
+        text = text.encode().decode("latin-1")
+    return [fragment((n - 5) * 2**41, *cells) for n, cells in enumerate(kept_cells(text))]
+
+
 def test_garbled_cells_of_the_generated_rows(spark, data_dir, before_and_after):
     expected = [
         (before["src_ord"], name, before[name], after[name])
@@ -64,14 +73,32 @@ def test_screening_stores_every_row_once_and_whole(spark, store):
 def test_tearing_records_and_rejoining_them_is_a_round_trip(spark):
     descriptions = ["one\ntwo", "whole", "one\ntwo\nthree\nfour", "\nstarts late", "ends early\n"]
     records = [row(n, str(n), objectocontrato=text) for n, text in enumerate(descriptions, 1)]
-    unquoted = "\n".join([HEADER, *("\t".join(record[name] or "" for name in SOURCE_COLUMNS) for record in records)])
-    fragments = [fragment((n - 5) * 2**41, *cells) for n, cells in enumerate(kept_cells(unquoted))]
     expected = [
         (*(record[name] for name in SOURCE_COLUMNS), text.count("\n") + 1)
         for record, text in zip(records, descriptions)
         if "\n" in text
     ]
-    assert_same_rows(rejoin(frame(spark, reversed(fragments))).drop("src_ord"), expected)
+    assert_same_rows(rejoin(frame(spark, reversed(torn(records)))).drop("src_ord"), expected)
+
+
+def test_repairing_rows_undoes_tearing_and_garbling_together(spark, store):
+    records = [row(n, str(n), objectocontrato=text) for n, text in enumerate(["pão\n2024\nmilho", "whole", "a\nb"], 1)]
+    damaged = [*torn(records, garble=True), fragment(2**50, "9", "a", "b", "head without a tail")]
+    repair_rows(frame(spark, damaged), store)
+    expected = [[record[name] for name in SOURCE_COLUMNS] for record in (*records, damaged[-1])]
+    assert_same_rows(store.read("rows").select(*SOURCE_COLUMNS), expected)
+
+
+def test_mending_the_generated_rows_swaps_fragments_for_whole_records(spark, data_dir, before_and_after):
+    repaired = [after for _, after in before_and_after]
+    whole = {record.src_ord: record.asDict() for record in rejoin(frame(spark, repaired)).collect()}
+    expected, position = [], 0
+    while position < len(repaired):
+        record = repaired[position] | whole.get(repaired[position]["src_ord"], {"fragments": 1})
+        position += record.pop("fragments")
+        expected.append(record.values())
+    assert len(expected) < len(repaired)
+    assert_same_rows(mend_extract(spark, data_dir), expected)
 
 
 def test_a_head_is_not_joined_across_a_sound_row(spark):
