@@ -24,9 +24,10 @@ def score_dependencies(rows: DataFrame, candidates: Sequence[Dependency]) -> Dat
     """
     column_sets, roles = _candidate_tables(rows, candidates)
     slots = range(max(len(candidate.left) for candidate in candidates) + 1)
-    cells = rows.select(F.array(*rows.columns).alias("cells"), F.posexplode(column_sets).alias("set_no", "positions"))
+    cells = rows.select(F.array(*rows.columns).alias("cells"))
+    per_set = cells.select("cells", F.posexplode(column_sets).alias("set_no", "positions"))
     values = (F.get("cells", F.get("positions", slot)).alias(f"value_{slot}") for slot in slots)
-    counts = cells.groupBy("set_no", *values).count()
+    counts = per_set.groupBy("set_no", *values).count()
 
     role = ["set_no", "right_slot"]
     left_value = (F.when(F.col("right_slot") != slot, F.col(f"value_{slot}")) for slot in slots)

@@ -9,7 +9,7 @@ Only figures per column, per candidate or per pattern of agreement are collected
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 from math import ceil, prod
 
 from pyspark.sql import DataFrame
@@ -45,31 +45,38 @@ def find_structure(rows: DataFrame, tolerance: float) -> Structure:
 
     A dependency is accepted if each of its left columns cuts the rate of violations to under `tolerance` times what
     it is without that column. A nearly constant column is thus not explained by just any other, and a pair of
-    columns counts only if neither would do alone.
+    columns is tried only for what no single column explains.
     """
     columns = tuple(rows.columns)
     if len(columns) > _MAX_COLUMNS:
         raise ValueError(f"At most {_MAX_COLUMNS} columns can be searched at once, not {len(columns)}")
     hashed = rows.select(*(F.xxhash64(name).alias(name) for name in columns))
-    sketches = (F.hll_sketch_estimate(F.hll_sketch_agg(name)) for name in columns)
-    row_count, *estimates = hashed.agg(F.count("*"), *sketches).first()
-    variety = dict(zip(columns, estimates, strict=True))
+    row_count = rows.count()
+    variety = dict(zip(columns, _varieties(hashed, list(combinations(columns, 1))), strict=True))
     repeating = [name for name in columns if 1 < variety[name] <= row_count / _MIN_REPEATS]
     witnesses = _Witnesses(hashed, {name: variety[name] for name in repeating}, row_count)
 
     possible_keys = (
         key
-        for key in _singles_and_pairs(columns)
+        for key in chain(combinations(columns, 1), combinations(columns, 2))
         if prod(map(variety.get, key)) >= _VARIETY_MARGIN * row_count and not witnesses.agreeing(key)
     )
     key = next((key for key in possible_keys if rows.select(*key).distinct().count() == row_count), columns)
 
-    every_dependency = (
-        Dependency(left, right) for left in _singles_and_pairs(repeating) for right in columns if right not in left
-    )
-    candidates = [found for found in every_dependency if witnesses.allow(found, tolerance * _DISAGREEMENT_MARGIN)]
+    left_values: dict[Dependency, int] = {}
+    for size in (1, 2):
+        explained = {dependency.right for dependency in left_values}
+        unrefuted = [
+            Dependency(left, right)
+            for left in combinations(repeating, size)
+            for right in columns
+            if right not in {*left, *explained} and witnesses.allow(left, right, tolerance * _DISAGREEMENT_MARGIN)
+        ]
+        candidates = unrefuted if size == 1 else _with_repeating_left(hashed, unrefuted, row_count)
+        left_values |= _confirmed(hashed, candidates, row_count, tolerance)
+
     determinants: dict[Columns, Columns] = {}
-    for left, right in _confirmed(hashed, candidates, row_count, tolerance):
+    for left, right in sorted(left_values, key=left_values.get):
         determinants[left] = (*determinants.get(left, ()), right)
     return Structure(key, determinants)
 
@@ -104,31 +111,42 @@ class _Witnesses:
         drawn = [self._patterns[self._bit[name]] for name in left] or [self._patterns[0]]
         return sum(count for patterns in drawn for pattern, count in patterns.items() if pattern & wanted == wanted)
 
-    def allow(self, dependency: Dependency, tolerance: float) -> bool:
-        """Whether the dependency's pairs disagree at most `tolerance` times as often as with any left column less."""
+    def allow(self, left: Columns, right: str, tolerance: float) -> bool:
+        """Whether each left column cuts the disagreement on the right to at most `tolerance` times what it was."""
+        if self.agreeing(left) < _MIN_WITNESS_PAIRS:
+            return False
+        without_one = min(self._disagreement(*simpler) for simpler in _simpler(Dependency(left, right)))
+        return self._disagreement(left, right) <= tolerance * without_one
+
+    def _disagreement(self, left: Columns, right: str) -> float:
+        # Half a disagreeing pair is assumed, so that few witnesses do not pass for a perfect record.
+        pairs = self.agreeing(left)
+        return (pairs - self.agreeing(left, right) + 0.5) / (pairs + 0.5)
 
-        def disagreement(left: Columns, right: str) -> float:
-            # Half a disagreeing pair is assumed, so that few witnesses do not pass for a perfect record.
-            pairs = self.agreeing(left)
-            return (pairs - self.agreeing(left, right) + 0.5) / (pairs + 0.5)
 
-        if self.agreeing(dependency.left) < _MIN_WITNESS_PAIRS:
-            return False
-        return all(disagreement(*dependency) <= tolerance * disagreement(*simpler) for simpler in _simpler(dependency))
+def _varieties(hashed: DataFrame, column_sets: Sequence[Columns]) -> Sequence[int]:
+    """The estimated number of distinct values of each set of columns."""
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns))) for columns in column_sets]
+    return hashed.agg(*estimates).first() if estimates else ()
 
 
-def _singles_and_pairs(columns: Sequence[str]) -> list[Columns]:
-    return [*combinations(columns, 1), *combinations(columns, 2)]
+def _with_repeating_left(hashed: DataFrame, candidates: list[Dependency], row_count: int) -> list[Dependency]:
+    """Two columns that are nearly unique together agree only in copied rows, and so seem to determine everything."""
+    lefts = sorted({candidate.left for candidate in candidates})
+    variety = dict(zip(lefts, _varieties(hashed, lefts), strict=True))
+    return [candidate for candidate in candidates if variety[candidate.left] <= row_count / _MIN_REPEATS]
 
 
 def _simpler(dependency: Dependency) -> list[Dependency]:
     return [Dependency(left, dependency.right) for left in combinations(dependency.left, len(dependency.left) - 1)]
 
 
-def _confirmed(hashed: DataFrame, candidates: list[Dependency], row_count: int, tolerance: float) -> list[Dependency]:
-    """The candidates that pass on all rows, those with the fewest left values first."""
+def _confirmed(
+    hashed: DataFrame, candidates: list[Dependency], row_count: int, tolerance: float
+) -> dict[Dependency, int]:
+    """The candidates that pass on all rows, each with its number of distinct left values."""
     if not candidates:
-        return []
+        return {}
     needed = {dependency for candidate in candidates for dependency in (candidate, *_simpler(candidate))}
     scored = score_dependencies(hashed, sorted(needed)).collect()
     scores = {Dependency(tuple(score.left_columns), score.right_column): score for score in scored}
@@ -137,10 +155,8 @@ def _confirmed(hashed: DataFrame, candidates: list[Dependency], row_count: int,
         # The first row of each left value cannot violate anything.
         return scores[dependency].violating_rows / max(1, row_count - scores[dependency].left_values)
 
-    passed = (
-        candidate
+    return {
+        candidate: scores[candidate].left_values
         for candidate in candidates
-        if scores[candidate].left_values <= row_count / _MIN_REPEATS
-        and violation_rate(candidate) < tolerance * min(map(violation_rate, _simpler(candidate)))
-    )
-    return sorted(passed, key=lambda candidate: scores[candidate].left_values)
+        if violation_rate(candidate) < tolerance * min(map(violation_rate, _simpler(candidate)))
+    }
