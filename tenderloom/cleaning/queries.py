@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom.cleaning import garbled_text, quarantine, torn_records, types
-from tenderloom.sources.tables import read_rows
+from tenderloom.sources.tables import read_rows, read_rows_spread
 from tenderloom.storage.store import Store
 
 
@@ -14,7 +14,7 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every garbled cell, before and after repair."""
-    return garbled_text.garbled_cells(read_rows(spark, data_dir))
+    return garbled_text.garbled_cells(read_rows_spread(spark, data_dir))
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:

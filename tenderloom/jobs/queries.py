@@ -16,7 +16,7 @@ from tenderloom.plans.model import FACT
 from tenderloom.plans.relational import contract_summaries
 from tenderloom.plans.star import build_star
 from tenderloom.sources.delimited import cut_records
-from tenderloom.sources.tables import read_rows, read_table, spread
+from tenderloom.sources.tables import read_rows, read_rows_spread, read_table
 from tenderloom.storage.scratch import new_folder
 from tenderloom.storage.store import Store
 
@@ -71,21 +71,21 @@ def run_bound_sql(
 def mend_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extract with its text repaired and its torn records rejoined, so that no load loses them."""
     store = Store.scratch(spark, "mended")
-    extract_load.repair_rows(spread(read_rows(spark, data_dir), "src_ord"), store)
+    extract_load.repair_rows(read_rows_spread(spark, data_dir), store)
     return store.read(extract_load.ROWS)
 
 
 def load_clean_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repaired, screened, typed and checked star, and return its fact table."""
     store = Store.scratch(spark, "clean-star")
-    model_loads.load_clean_star(spread(read_rows(spark, data_dir), "src_ord"), store)
+    model_loads.load_clean_star(read_rows_spread(spark, data_dir), store)
     return store.read(FACT.name)
 
 
 def build_relational_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the third normal form, and return each contract with its names and its numbers of links."""
     store = Store.scratch(spark, "relational")
-    model_loads.load_relational(spread(read_rows(spark, data_dir), "src_ord"), store)
+    model_loads.load_relational(read_rows_spread(spark, data_dir), store)
     return contract_summaries(store.read_all())
 
 

@@ -7,7 +7,7 @@ from tenderloom.plans.star import build_star
 from tenderloom.quality import constraints, design, losses, normal_form
 from tenderloom.quality.profile import profile
 from tenderloom.quality.validation import violations
-from tenderloom.sources.tables import read_rows, read_table, spread
+from tenderloom.sources.tables import read_rows, read_rows_spread, read_table
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationship_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether contracts relate to buyers, CPV codes, suppliers and places as 1:1, N:1, 1:N or M:N."""
-    return design.contract_relationships(read_rows(spark, data_dir))
+    return design.contract_relationships(read_rows_spread(spark, data_dir))
 
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propose_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lossless set of third-normal-form tables for the extract, from the keys and dependencies found in it."""
-    return normal_form.describe(normal_form.propose(spread(read_rows(spark, data_dir), "src_ord")))
+    return normal_form.describe(normal_form.propose(read_rows_spread(spark, data_dir)))
 
 
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ _RECORDS_PER_BLOCK_BITS = 12
 
 
 def cut_records(files: DataFrame, dialect: Dialect = TAB_LATIN_1) -> DataFrame:
-    """The records of files held whole in `file_bytes`, without each file's header. Also works on a stream."""
+    """The records of files held whole in `file_bytes`, without each file's header."""
     text = dialect.decode("file_bytes", is_utf8("file_bytes"))
     return _records_of(files.select("file_id", F.lit(0).alias("records_before"), text.alias("text")), dialect)
 

@@ -35,6 +35,11 @@ def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "contract_rows")
 
 
+def read_rows_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_rows` for work that costs much more per row than a shuffle, so that even a small extract uses all cores."""
+    return spread(read_rows(spark, data_dir), "src_ord")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder. Declaring the schema saves the job that would read it from the files."""
     return spark.read.schema(schema).parquet(literal(path))

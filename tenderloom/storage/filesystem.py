@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, which means the same wherever it is used."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that match a glob pattern; none if the folder is absent."""
     filesystem, glob = locate(spark, f"{literal(folder)}/{pattern}")

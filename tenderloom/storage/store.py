@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tenderloom.operators.first_rows import keep_last
 from tenderloom.session import concurrently
-from tenderloom.storage.filesystem import file_names, literal, publish_text, read_text
+from tenderloom.storage.filesystem import file_names, literal, publish_text, qualified, read_text
 from tenderloom.storage.scratch import new_folder, write_table
 
 
@@ -42,7 +42,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = qualified(spark, folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Store":

@@ -12,11 +12,12 @@ from tenderloom.plans.contracts import identified_rows
 from tenderloom.plans.star import fill_missing, flatten
 from tenderloom.storage.scratch import stage
 from tenderloom.storage.store import Addition, Store, Writer
-from tenderloom.streaming.sinks import append_rows, commit_each_batch
+from tenderloom.streaming.sinks import commit_each_batch
 
 CONTRACTS = "contracts"
 PLACES = "places"
 KEYED_ROWS = "keyed_rows"
+MATCHES = "matches"
 
 
 def maintain_first_contracts(rows: DataFrame, store: Store) -> DataStreamWriter:
@@ -78,7 +79,8 @@ def matched_updates(rows: DataFrame, updates: DataFrame, days: int = 30, salts:
 
 def match_updates(rows: DataFrame, updates: DataFrame, store: Store) -> DataStreamWriter:
     """Append each match of an update to an earlier row once, as soon as both have arrived."""
-    return append_rows(matched_updates(rows, updates), store)
+    matches = matched_updates(rows, updates)
+    return commit_each_batch(matches, store, lambda batch, write: write({MATCHES: Addition(batch)}))
 
 
 def _touched_places(flat: DataFrame, known: DataFrame | None) -> DataFrame:

@@ -8,9 +8,10 @@ from tenderloom.functions.records import TAB_DETECTED, Dialect
 from tenderloom.functions.values import as_flag, as_price, is_contract_id
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.sources.delimited import cut_records, in_blocks, with_fields
-from tenderloom.storage.store import Store, Writer
-from tenderloom.streaming.sinks import append_rows, commit_each_batch
+from tenderloom.storage.store import Addition, Store, Writer
+from tenderloom.streaming.sinks import commit_each_batch
 
+ROUTES = ("accepted", "quarantined", "skipped")
 WINDOWS = "quality_windows"
 
 
@@ -25,8 +26,16 @@ def routed_records(files: DataFrame, dialect: Dialect = TAB_DETECTED) -> DataFra
 
 
 def ingest_files(files: DataFrame, store: Store, dialect: Dialect = TAB_DETECTED) -> DataStreamWriter:
-    """Append each record once to the partition of its route: accepted, quarantined or skipped."""
-    return append_rows(routed_records(files, dialect), store).partitionBy("route")
+    """Append each record once to the table of its route: `accepted`, `quarantined` or `skipped`."""
+
+    def store_by_route(batch: DataFrame, write: Writer) -> None:
+        routed = routed_records(batch, dialect).persist()
+        try:
+            write({route: Addition(routed.where(F.col("route") == route)) for route in ROUTES})
+        finally:
+            routed.unpersist()
+
+    return commit_each_batch(files, store, store_by_route)
 
 
 def monitor_quality(rows: DataFrame, store: Store, days: int = 7) -> DataStreamWriter:

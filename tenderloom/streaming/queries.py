@@ -1,18 +1,20 @@
 """The streaming jobs, run over a whole data folder. Each returns its stored table once the stream is drained."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom.sources.tables import stream_table
 from tenderloom.storage.store import Store
 from tenderloom.streaming import cards, contracts, ingest
-from tenderloom.streaming.sinks import appended_rows, drain
+from tenderloom.streaming.sinks import drain
 
 
 def stream_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the text files as a stream, and list where each record went: accepted, quarantined or skipped."""
-    files, store = stream_table(spark, data_dir, "extract_files"), Store.scratch(spark, "ingested")
-    drain(ingest.ingest_files(files, store))
-    stored = appended_rows(ingest.routed_records(files), store)
+    store = Store.scratch(spark, "ingested")
+    drain(ingest.ingest_files(stream_table(spark, data_dir, "extract_files"), store))
+    stored = reduce(DataFrame.union, map(store.read, ingest.ROUTES))
     return stored.select("file_id", "record_no", "field_count", "idcontrato", "objectocontrato", "route")
 
 
@@ -49,4 +51,4 @@ def stream_match_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, updates = (stream_table(spark, data_dir, name) for name in ("contract_rows", "contract_updates"))
     store = Store.scratch(spark, "matches")
     drain(contracts.match_updates(rows, updates, store))
-    return appended_rows(contracts.matched_updates(rows, updates), store)
+    return store.read(contracts.MATCHES)

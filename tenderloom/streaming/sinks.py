@@ -1,4 +1,4 @@
-"""Exactly-once sinks. Each keeps the stream's checkpoint beside the data it belongs to."""
+"""Writing a stream to a store exactly once. The stream's checkpoint lies beside the tables it belongs to."""
 
 from collections.abc import Callable
 
@@ -9,16 +9,6 @@ from tenderloom.storage.scratch import temporary_scratch
 from tenderloom.storage.store import Store, Writer
 
 
-def append_rows(stream: DataFrame, store: Store) -> DataStreamWriter:
-    """Append a stream's rows to the folder `rows` of a store, through Spark's own file sink and its log."""
-    return _checkpointed(stream, store).format("parquet").option("path", f"{store.folder}/rows")
-
-
-def appended_rows(stream: DataFrame, store: Store) -> DataFrame:
-    """The rows of the stream that `append_rows` has committed so far, which may be none."""
-    return store.spark.read.schema(stream.schema).parquet(f"{store.folder}/rows")
-
-
 def commit_each_batch(
     stream: DataFrame, store: Store, process: Callable[[DataFrame, Writer], object]
 ) -> DataStreamWriter:
@@ -38,7 +28,7 @@ def commit_each_batch(
         else:
             raise RuntimeError(f"The checkpoint is at batch {number}, but {store.folder} ends with batch {last}.")
 
-    return _checkpointed(stream, store).foreachBatch(commit)
+    return stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.folder}/_checkpoint")
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -48,7 +38,3 @@ def drain(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _checkpointed(stream: DataFrame, store: Store) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{store.folder}/_checkpoint")

@@ -1,11 +1,13 @@
 """Stores and scratch tables."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from tenderloom.jobs.sql_access import register_tables
 from tenderloom.session import concurrently
 from tenderloom.storage import scratch
 from tenderloom.storage.store import Addition, Store, UnknownTableError
@@ -43,6 +45,13 @@ def test_compacting_keeps_the_rows_and_the_batch_number(spark, store):
     assert store.last_batch() == 1
 
 
+def test_a_store_with_a_relative_path_can_be_registered(spark, tmp_path):
+    store = Store(spark, os.path.relpath(tmp_path / "my store"))
+    store.commit({"pairs": pairs(spark, ("a", 1))})
+    register_tables(store, "relative")
+    assert tuples(spark.table("relative.pairs")) == [("a", 1)]
+
+
 def test_a_commit_that_fails_halfway_changes_nothing(spark, store):
     store.commit({"one": pairs(spark, ("old", 1))})
     failing = spark.range(1).selectExpr("CAST(raise_error('disk full') AS STRING) AS value")

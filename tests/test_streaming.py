@@ -13,7 +13,7 @@ from tenderloom.sources.folders import stream_folder
 from tenderloom.sources.tables import ROWS_SCHEMA, stream_parquet
 from tenderloom.storage.filesystem import publish_text
 from tenderloom.streaming import cards, contracts, ingest, queries
-from tenderloom.streaming.sinks import appended_rows, drain
+from tenderloom.streaming.sinks import drain
 from tests.files import text_file
 from tests.plain_star import three_levels
 from tests.support import (
@@ -123,8 +123,10 @@ def test_updates_match_rows_that_arrive_before_or_after_them(spark, inbox, store
     for rows, corrections in zip(thirds, (updates[:100], [], updates[50:])):
         inbox.deliver(rows)
         update_inbox.deliver(corrections)
+        with stopping_after_commit():
+            drain(contracts.match_updates(inbox.stream, update_inbox.stream, store))
         drain(contracts.match_updates(inbox.stream, update_inbox.stream, store))
-    matches = appended_rows(contracts.matched_updates(inbox.stream, update_inbox.stream), store)
+    matches = store.read(contracts.MATCHES)
     assert_matches_sql(matches.toArrow(), queries.stream_match_updates, odd_dir)
 
 
@@ -135,10 +137,11 @@ def test_files_are_ingested_once_however_old_and_stored_by_route(spark, store, t
     for encoding, modified in (("utf-8", 1_700_000_000), ("latin-1", 1_000_000_000)):
         (folder / encoding).write_bytes(text_file([sound, row(2, "x")], encoding) + b"\t" * 15)
         os.utime(folder / encoding, (modified, modified))
+        with stopping_after_commit():
+            drain(ingest.ingest_files(files, store))
         drain(ingest.ingest_files(files, store))
-    drain(ingest.ingest_files(files, store))
 
-    routes = appended_rows(ingest.routed_records(files), store).groupBy("record_no", "route").count()
-    assert tuples(routes) == [(1, "accepted", 2), (2, "quarantined", 2), (3, "skipped", 2)]
-    accepted = spark.read.parquet(f"{store.folder}/rows/route=accepted").select(*SOURCE_COLUMNS)
+    positions = {route: tuples(store.read(route).select("record_no")) for route in ingest.ROUTES}
+    assert positions == {"accepted": [(1,), (1,)], "quarantined": [(2,), (2,)], "skipped": [(3,), (3,)]}
+    accepted = store.read("accepted").select(*SOURCE_COLUMNS)
     assert_same_rows(accepted, [[sound[name] for name in SOURCE_COLUMNS]] * 2)
