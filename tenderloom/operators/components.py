@@ -16,28 +16,47 @@ from pyspark.sql import functions as F
 
 from tenderloom.operators.first_rows import keep_first
 from tenderloom.operators.lookup import LookupTable, lookup
-from tenderloom.storage.scratch import stage
+from tenderloom.storage.scratch import stage_measured
 
 _BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each node of the undirected text edges `a`-`b`: `node`, its component's `smallest` node, and its `size`.
+    """For each node of the undirected edges `a`-`b`: `node`, its component's `smallest` node, and its `size`.
 
     A node without neighbours is given as an edge to itself.
     """
+    led = component_leaders(edges).frame
+    components = led.groupBy("leader").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    return lookup(led, components, ["leader"]).drop("leader")
+
+
+def component_leaders(edges: DataFrame) -> LookupTable:
+    """Each `node` of the edges `a`-`b`, texts or numbers, with a `leader` that exactly its component shares."""
     passes: list[LookupTable] = []
-    while not passes or not edges.isEmpty():
+    while True:
         leaders = LookupTable(_elect_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         redrawn = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        edges = stage(redrawn.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        distinct = redrawn.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges, left = stage_measured(distinct, edges=F.count("*"))
+        if not left["edges"]:
+            break
 
     final = passes.pop()
     for earlier in reversed(passes):
         final = LookupTable(_follow(earlier.frame.toDF("a", "b"), "b", final).toDF("node", "leader"))
-    components = final.frame.groupBy("leader").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
-    return lookup(final.frame, components, ["leader"]).drop("leader")
+    return final
+
+
+def join_up(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each node's lowest connected node, the same after the edges `left`-`right` are added."""
+    roots = roots.copy()
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
 
 
 def _follow(edges: DataFrame, end: str, leaders: LookupTable) -> DataFrame:
@@ -48,7 +67,8 @@ def _follow(edges: DataFrame, end: str, leaders: LookupTable) -> DataFrame:
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
-    offers = ranked.mapInArrow(_offer_leaders, "node string, leader string, rank bigint")
+    node_type = edges.schema["a"].dataType.simpleString()
+    offers = ranked.mapInArrow(_offer_leaders, f"node {node_type}, leader {node_type}, rank bigint")
     return keep_first(offers, ["node"], ["rank", "leader"]).drop("rank")
 
 
@@ -62,15 +82,5 @@ def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ranks[indices] = np.concatenate([edges["rank_a"], edges["rank_b"]])
         by_rank = np.argsort(ranks)
         place = np.argsort(by_rank)
-        leaders = by_rank[_lowest_reachable(*np.split(place[indices], 2), len(nodes))[place]]
+        leaders = by_rank[join_up(np.arange(len(nodes)), *np.split(place[indices], 2))[place]]
         yield pa.record_batch({"node": nodes, "leader": nodes.take(leaders), "rank": ranks[leaders]})
-
-
-def _lowest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
-    """For each of the nodes 0 to `count` - 1, the lowest one connected to it."""
-    roots = np.arange(count)
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

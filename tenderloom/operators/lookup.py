@@ -7,40 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from tenderloom.session import broadcast_bytes, rows_per_task
-from tenderloom.storage.scratch import stage
+from tenderloom.storage.scratch import stage_measured
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 _BYTES_PER_FIELD = 16
-_MAX_SALTED_KEYS = 100_000
 _PROBES_PER_SALT = 30
 
 
 class LookupTable:
-    """A table that is computed once, measured, and then joined in the way its size allows.
+    """A table that is computed once, measured while it is written, and then joined in the way its size allows.
 
     Within `spark.tenderloom.broadcastBytes` it is broadcast and the rows are not shuffled at all. Beyond that it is
     joined by shuffle, with the rows of each hot key spread over as many tasks as they need.
     """
 
     def __init__(self, members: DataFrame) -> None:
-        self.frame = stage(members)
-        self.row_count, text_bytes = self.frame.agg(F.count("*"), F.sum(_text_bytes(self.frame.schema))).first()
-        self.byte_size = (text_bytes or 0) + self.row_count * len(self.frame.columns) * _BYTES_PER_FIELD
+        self.frame, size = stage_measured(members, rows=F.count("*"), text=F.sum(_text_bytes(members.schema)))
+        self.row_count = size["rows"]
+        self.byte_size = (size["text"] or 0) + self.row_count * len(self.frame.columns) * _BYTES_PER_FIELD
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size is within the session's limit."""
+        return self.byte_size <= broadcast_bytes(self.frame.sparkSession)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()) -> DataFrame:
         """`rows` joined to this table on the columns `keys`, with null matching null.
 
-        `how` is 'left', 'inner', 'left_semi' or 'left_anti'. The rows of a hot key are spread by their other
-        columns, so they should carry something that tells them apart.
+        `how` is 'left', 'inner', 'left_semi' or 'left_anti'. The rows of a hot key are spread by the columns
+        `spread_by`, which must tell them apart. Name a narrow row id if there is one: the default, all columns, keeps
+        Spark from pruning any.
         """
-        if self.byte_size <= broadcast_bytes(rows.sparkSession):
+        if self.fits_broadcast():
             return null_safe_join(rows, F.broadcast(self.frame), keys, how)
-        return salted_join(rows, self.frame, keys, how, rows_per_task(rows.sparkSession))
+        return salted_join(rows, self.frame, keys, how, rows_per_task(rows.sparkSession), spread_by)
 
 
-def lookup(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join `rows` to `members` through a `LookupTable` that is used only once."""
-    return LookupTable(members).join(rows, keys, how)
+    return LookupTable(members).join(rows, keys, how, spread_by)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -50,21 +56,32 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
-    """A `null_safe_join` by shuffle that deals the rows of a hot key out in shares of about `rows_per_salt`.
+def salted_join(
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    rows_per_salt: int,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """A `null_safe_join` by shuffle that deals the rows of every hot key out in shares of about `rows_per_salt`.
 
     Only the members of hot keys are copied. The salt is a hash of the row and not a random number, so a retried task
     sends each row to the same place.
     """
     key_hash = F.xxhash64(*keys)
-    hot_keys = _salts_needed(rows.select(key_hash.alias("_key_hash")), rows_per_salt)
+    hot_keys = LookupTable(_salts_needed(rows.select(key_hash.alias("_key_hash")), rows_per_salt))
+    if not hot_keys.row_count:
+        return null_safe_join(rows, members.hint("merge"), keys, how)
+    # Millions of hot keys are themselves joined by shuffle, and adaptive execution splits the partitions of that join.
+    salt_counts = hot_keys.frame.hint("broadcast" if hot_keys.fits_broadcast() else "merge")
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        marked = side.withColumn("_key_hash", key_hash).join(salt_counts, "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread_rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    spread_rows = salted(rows, F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts))
     copied_members = salted(members, F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(spread_rows, copied_members.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -75,11 +92,10 @@ def _text_bytes(schema: StructType) -> Column:
 
 
 def _salts_needed(key_hashes: DataFrame, rows_per_salt: int) -> DataFrame:
-    """The hottest keys, few enough to broadcast, with the number of salts that each needs.
+    """The hot keys, with the number of salts that each needs.
 
     The sizes are estimated from a sample. They decide only how the work is shared out; every row is joined either way.
     """
     fraction = min(1.0, _PROBES_PER_SALT / rows_per_salt)
     salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts")
-    estimates = key_hashes.sample(fraction, seed=0).groupBy("_key_hash").agg(salts)
-    return stage(estimates.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
+    return key_hashes.sample(fraction, seed=0).groupBy("_key_hash").agg(salts).where(F.col("_salts") > 1)

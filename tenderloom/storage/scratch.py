@@ -6,8 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tenderloom.storage.filesystem import literal, locate
 
@@ -30,6 +31,13 @@ def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_table(frame, new_folder(frame.sparkSession, "stage"), partition_by)
 
 
+def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`stage`, and the values of the named aggregates, which are taken from the rows as they are written."""
+    observation = Observation()
+    staged = stage(frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return staged, observation.get
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `frame` as Parquet to a path that does not exist yet, and return the written table."""
     frame.write.parquet(path, partitionBy=partition_by)
