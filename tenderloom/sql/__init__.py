@@ -13,7 +13,7 @@ from importlib.resources.abc import Traversable
 
 def has_statement(query: Callable) -> bool:
     """Whether the query's result can be, and is, stated in SQL."""
-    return _source(query).is_file()
+    return "." in query.__module__ and _source(query).is_file()
 
 
 def statement(query: Callable) -> str:
