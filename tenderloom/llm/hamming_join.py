@@ -4,12 +4,13 @@ A fingerprint is cut into segments and embedded as the vector of their bit count
 one, so the Manhattan distance of two vectors is a lower bound of the fingerprints' Hamming distance.
 
 The coordinates are divided into `g` groups. Vectors within distance `d` differ in at most `d` groups, so they share a
-cell in at least one of the unit grids that are laid over each choice of `g - d` groups. Spark brings the members of
-each cell together, and tasks check the Manhattan bound and then the exact distance. More fingerprints get more
-groups, which means more and finer grids; the links are the same for every `g`.
+cell in at least one of the unit grids that are laid over each choice of `g - d` groups. This is used twice. Spark
+shuffles by coarse grids, just fine enough for a cell to fit a task. The task lays fine grids over the remaining
+coordinates, and within their cells checks the Manhattan bound and then the exact distance. No choice of grids changes
+the links.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, count
 from math import comb
@@ -19,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.llm.batches import mixed
 from tenderloom.llm.columns import with_values
 from tenderloom.operators.components import join_up
 from tenderloom.operators.lookup import lookup
 from tenderloom.session import rows_per_task
 
 _BITS = 64
-_MAX_BLOCK_ROWS = 512
+_MAX_BLOCK_ROWS = 4096
 _ROWS_AT_ONCE = 50_000
-_COMPARISONS_PER_SHUFFLED_ROW = 60
 
 
 def spanning_links(points: DataFrame, point_count: int, max_distance: int, segment_bits: int = 2) -> DataFrame:
@@ -39,14 +40,15 @@ def spanning_links(points: DataFrame, point_count: int, max_distance: int, segme
     """
     if segment_bits not in (2, 4, 8, 16) or not 0 <= max_distance < _BITS // segment_bits:
         raise ValueError("segment_bits must be 2, 4, 8 or 16 and leave more segments than max_distance.")
+    block_rows = min(_MAX_BLOCK_ROWS, rows_per_task(points.sparkSession))
+    coarse, fine = grid_masks(point_count / block_rows, max_distance, segment_bits)
     embedding = popcount_embedding(F.col("fingerprint"), segment_bits)
-    masks = grid_masks(point_count, max_distance, segment_bits)
-    embedded = with_values(points.select("fingerprint"), embedding=embedding)
-    on_grids = embedded.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in masks))))
-    cell = F.xxhash64("mask", F.col("embedding").bitwiseAND(F.col("mask")))
-    tiles = _tiles(on_grids.select(cell.alias("cell"), "fingerprint"))
+    masks = F.posexplode(F.array(*(F.lit(mask).cast("bigint") for mask in coarse.tolist()))).alias("grid", "mask")
+    on_grids = with_values(points.select("fingerprint"), embedding=embedding).select("*", masks)
+    cell = F.xxhash64("grid", F.col("embedding").bitwiseAND(F.col("mask")))
+    tiles = _tiles(on_grids.select(cell.alias("cell"), "grid", "fingerprint"), block_rows)
     together = tiles.repartition("tile").sortWithinPartitions("tile").withColumn("embedding", embedding)
-    return together.mapInArrow(lambda batches: _link_within_tiles(batches, max_distance), "a bigint, b bigint")
+    return together.mapInArrow(lambda batches: _link_within_tiles(batches, fine, max_distance), "a bigint, b bigint")
 
 
 def popcount_embedding(fingerprint: Column, segment_bits: int) -> Column:
@@ -62,61 +64,81 @@ def popcount_embedding(fingerprint: Column, segment_bits: int) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), map(unary_count, range(0, _BITS, segment_bits)))
 
 
-def grid_masks(point_count: int, max_distance: int, segment_bits: int) -> list[int]:
-    """For each grid, the bits of the embedding that it spans, as a signed number."""
-    segments = _BITS // segment_bits
+def grid_masks(blocks: float, max_distance: int, segment_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of the embedding that each coarse grid spans, and a row of the same for its fine grids.
+
+    The coarse grids are those that shuffle the fewest rows for fingerprints that fill so many `blocks`.
+    """
+    segments = [((1 << segment_bits) - 1) << shift for shift in range(0, _BITS, segment_bits)]
     equal_count_chance = comb(2 * segment_bits, segment_bits) / 4**segment_bits
 
-    def cost(groups: int) -> float:
-        cell_size = point_count * equal_count_chance ** (segments * (groups - max_distance) / groups)
-        return comb(groups, max_distance) * (_COMPARISONS_PER_SHUFFLED_ROW + cell_size / 2)
+    def copies_shuffled(groups: int) -> float:
+        blocks_in_cell = blocks * equal_count_chance ** (len(segments) * (groups - max_distance) / groups)
+        return comb(groups, max_distance) * max(1.0, blocks_in_cell)
+
+    coarse = _grids(segments, min(range(max_distance + 1, len(segments) + 1), key=copies_shuffled), max_distance)
+    fine = [_grids([free for free in segments if not free & mask], max_distance + 2, max_distance) for mask in coarse]
+    return np.array(coarse, np.uint64).view(np.int64), np.array(fine, np.uint64).view(np.int64)
 
-    groups = min(range(max_distance + 1, segments + 1), key=cost)
-    group_masks = [0] * groups
-    for segment in range(segments):
-        group_masks[segment % groups] |= ((1 << segment_bits) - 1) << (segment * segment_bits)
-    masks = [sum(chosen) for chosen in combinations(group_masks, groups - max_distance)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
 
+def _grids(segments: Sequence[int], groups: int, max_distance: int) -> list[int]:
+    group_masks = [sum(segments[group::groups]) for group in range(groups)]
+    return [sum(chosen) for chosen in combinations(group_masks, groups - max_distance)]
 
-def _tiles(placed: DataFrame) -> DataFrame:
+
+def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     """Cut each crowded cell into blocks, and make a `tile` of every two blocks. Any other cell is one tile."""
-    block_rows = min(_MAX_BLOCK_ROWS, rows_per_task(placed.sparkSession))
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     marked = lookup(placed, sizes.where(F.col("blocks") > 2), ["cell"]).fillna({"blocks": 1})
     own, other, blocks = F.pmod(F.xxhash64("fingerprint"), "blocks"), F.col("other"), F.col("blocks")
     paired = marked.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
-    return paired.where((other != own) | (blocks == 1)).select(tile.alias("tile"), "fingerprint")
+    return paired.where((other != own) | (blocks == 1)).select(tile.alias("tile"), "grid", "fingerprint")
 
 
-def _link_within_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for tile, fingerprint, embedding in _whole_tiles(batches):
+def _link_within_tiles(
+    batches: Iterator[pa.RecordBatch], fine_masks: np.ndarray, max_distance: int
+) -> Iterator[pa.RecordBatch]:
+    for tile, grid, fingerprint, embedding in _whole_tiles(batches):
         nodes, node = np.unique(fingerprint, return_inverse=True)
         roots = np.arange(len(nodes))
-        rows_after = np.searchsorted(tile, tile, "right") - np.arange(len(tile)) - 1
-        rows = np.arange(len(tile))
-        for gap in count(1):
-            if not len(rows := rows[rows_after[rows] >= gap]):
-                break
-            in_range = _within(embedding, rows, gap, max_distance)
-            if len(linked := _within(fingerprint, in_range, gap, max_distance)):
-                roots = join_up(roots, node[linked], node[linked + gap])
+        for masks in fine_masks.T:
+            cell = tile.view(np.uint64) + mixed((embedding & masks[grid]).view(np.uint64))
+            for left, right in _cell_mates(cell, roots[node]):
+                in_range = _within(embedding, left, right, max_distance)
+                left, right = _within(fingerprint, *in_range, max_distance)
+                if len(left):
+                    roots = join_up(roots, node[left], node[right])
         led = np.flatnonzero(roots != np.arange(len(nodes)))
         yield pa.record_batch({"a": nodes[roots[led]], "b": nodes[led]})
 
 
-def _within(values: np.ndarray, rows: np.ndarray, gap: int, max_distance: int) -> np.ndarray:
-    """The `rows` whose value differs in at most `max_distance` bits from that `gap` rows further on."""
-    return rows[np.bitwise_count((values[rows] ^ values[gap:][rows]).view(np.uint64)) <= max_distance]
+def _cell_mates(cell: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows that share a cell, at most one per row at a time, but for cells that are all one `group`."""
+    order = np.argsort(cell)
+    starts = np.flatnonzero(np.append(True, np.diff(cell[order]) > 0))
+    sizes = np.diff(starts, append=len(order))
+    unsettled = np.minimum.reduceat(group[order], starts) < np.maximum.reduceat(group[order], starts)
+    rows, cell_end = np.flatnonzero(np.repeat(unsettled, sizes)), np.repeat(starts + sizes, sizes)
+    for gap in count(1):
+        if not len(rows := rows[rows + gap < cell_end[rows]]):
+            return
+        yield order[rows], order[rows + gap]
+
+
+def _within(values: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows whose values differ in at most `limit` bits."""
+    close = np.flatnonzero(np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= limit)
+    return left[close], right[close]
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The columns of rows that are sorted by tile, in portions that cut no tile."""
-    held = np.zeros((3, 0), np.int64)
+    """The columns of rows that are sorted by tile, in non-empty portions that cut no tile."""
+    held = np.zeros((4, 0), np.int64)
     for batch in batches:
         held = np.hstack((held, [column.to_numpy() for column in batch.columns]))
-        if held.shape[1] >= _ROWS_AT_ONCE:
+        if held.shape[1] >= _ROWS_AT_ONCE and held[0, 0] != held[0, -1]:
             complete, held = np.hsplit(held, [np.searchsorted(held[0], held[0, -1])])
             yield complete
-    yield held
+    if held.size:
+        yield held

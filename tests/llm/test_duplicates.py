@@ -104,7 +104,7 @@ def test_no_grid_or_tiling_loses_a_link(spark, configure, assumed_count, max_dis
 def test_the_embedding_holds_each_segments_bit_count(spark):
     embedded = spark.range(1).select(popcount_embedding(F.lit(0x80F0_0000_FF00_5A04 - 2**64), 8)).first()[0]
     assert embedded == 0x010F_0000_FF00_0F01
-    assert len(grid_masks(100, 4, 2)) == 5 < len(grid_masks(10**10, 4, 2))
+    assert len(grid_masks(100, 4, 2)[0]) == 5 < len(grid_masks(10**7, 4, 2)[0])
 
 
 @pytest.mark.parametrize("paths", ["configure", "as_if_huge"])

@@ -140,7 +140,8 @@ def test_scores_equal_the_power_iteration_on_a_matrix(spark, request, paths):
             scores = seed + 0.85 * (scores / np.maximum(matrix.sum(axis=1), 1)) @ matrix
         return scores
 
-    edges = frame(spark, [*((str(a), str(b)) for a, b in links), ("0", None), ("", "2")], "source string, target string")
+    named = [(str(a), str(b)) for a, b in links]
+    edges = frame(spark, [*named, ("0", None), ("", "2")], "source string, target string")
     seeds = frame(spark, [("0", 1.0, None), ("1", 0.5, 0.0), ("1", 0.2, 0.0), ("2", 0.0, 1.0), (None, 1.0, 1.0)], SEEDS)
     found = np.zeros((2, 30))
     for host, *scores in propagate(edges, seeds, iterations=4).collect():
