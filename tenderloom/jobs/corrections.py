@@ -36,14 +36,16 @@ def store_contracts(rows: DataFrame, store: Store) -> None:
 def merge_updates(updates: DataFrame, store: Store) -> None:
     """Merge updates into the stored contracts, so that the latest version of each wins.
 
-    A record's `merge_action` says what the last merge that touched it did. The table `set_aside` gets this merge's
-    updates that have no usable id.
+    A record's `merge_action` says what the last merge that touched it did. Updates without a usable id are added
+    to the table `set_aside`, each once.
     """
-    winners = _winning_updates(updates, store.read(CONTRACTS), _RECORD)
+    winners = _winning_updates(updates, store, CONTRACTS, _RECORD)
     same_text = F.struct(*SOURCE_COLUMNS) == F.col("replaced").dropFields("received_at")
     action = F.when(F.isnull("replaced"), "inserted").when(same_text, "unchanged").otherwise("updated")
     merged = Addition(winners.select(*_RECORD, action.alias("merge_action")), key="idcontrato")
-    store.commit({CONTRACTS: merged, SET_ASIDE: updates.where(~is_contract_id("idcontrato"))})
+    unusable = updates.where(~is_contract_id("idcontrato"))
+    earlier = store.read_all().get(SET_ASIDE, unusable.limit(0))
+    store.commit({CONTRACTS: merged, SET_ASIDE: Addition(unusable.subtract(earlier))})
 
 
 def store_monthly_totals(rows: DataFrame, store: Store) -> None:
@@ -56,7 +58,7 @@ def store_monthly_totals(rows: DataFrame, store: Store) -> None:
 
 def restate_totals(updates: DataFrame, store: Store) -> None:
     """Add the winning updates to the stored totals and take out the entries they displace."""
-    winners = stage(_winning_updates(updates, store.read(LEDGER), _LEDGER_ENTRY))
+    winners = stage(_winning_updates(updates, store, LEDGER, _LEDGER_ENTRY))
     totals = _summed(store.read(TOTALS).unionByName(_month_effects(signed_rows(winners))))
     store.commit({LEDGER: Addition(winners.drop("replaced"), key="idcontrato"), TOTALS: totals})
 
@@ -80,10 +82,10 @@ def store_history(rows: DataFrame, updates: DataFrame, store: Store) -> None:
     store.commit({HISTORY: history})
 
 
-def _winning_updates(updates: DataFrame, stored: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
+def _winning_updates(updates: DataFrame, store: Store, table: str, attributes: tuple[str, ...]) -> DataFrame:
     latest = keep_last(identified_rows(updates, *attributes), ["idcontrato"], ["received_at", "src_ord"])
     not_older = F.col("received_at") >= F.col("replaced.received_at")
-    return winning_rows(latest.drop("src_ord"), stored, "idcontrato", not_older)
+    return winning_rows(latest.drop("src_ord"), store, table, "idcontrato", not_older)
 
 
 def _month_effects(entries: DataFrame) -> DataFrame:

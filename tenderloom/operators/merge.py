@@ -3,18 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.storage.scratch import stage
+from tenderloom.storage.scratch import stage_measured
+from tenderloom.storage.store import Narrowing, Store
 
 
-def winning_rows(incoming: DataFrame, stored: DataFrame, key: str, wins: Column) -> DataFrame:
-    """The incoming rows that are new or displace a stored row, which they carry as the struct `replaced`.
+def staged_with_keys(incoming: DataFrame, key: str) -> tuple[DataFrame, Narrowing]:
+    """The rows, computed once, and a function that narrows a stored table to their keys.
+
+    The range of the keys lets Parquet skip files. Few keys are broadcast, so the rest is filtered without a shuffle.
+    """
+    staged, keys = stage_measured(incoming, low=F.min(key), high=F.max(key))
+    in_range = F.col(key).between(F.lit(keys["low"]), F.lit(keys["high"]))
+    return staged, lambda stored: stored.where(in_range).join(staged.select(key), key, "left_semi")
+
+
+def winning_rows(incoming: DataFrame, store: Store, table: str, key: str, wins: Column) -> DataFrame:
+    """The incoming rows that are new or displace a row of the stored table, which they carry as the struct `replaced`.
 
     Both sides hold one row per key. `wins` may refer to the incoming columns and to `replaced`. A row equal to the
     stored one is no change, so merging the same rows again gives nothing.
     """
-    incoming = stage(incoming)
-    # When the incoming keys are few, Spark broadcasts them and the stored table is filtered without a shuffle.
-    touched = stored.join(incoming.select(key), key, "left_semi")
+    incoming, with_same_keys = staged_with_keys(incoming, key)
+    touched = store.read(table, only=with_same_keys)
     row = F.struct(*incoming.columns)
     paired = incoming.join(touched.select(key, row.alias("replaced")), key, "left")
     return paired.where(F.isnull("replaced") | (wins & (row != F.col("replaced"))))

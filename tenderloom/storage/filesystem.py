@@ -20,10 +20,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
-def file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names in a folder that match a glob pattern; none if the folder is absent."""
-    filesystem, glob = locate(spark, f"{literal(folder)}/{pattern}")
-    return [status.getPath().getName() for status in filesystem.globStatus(glob) or ()]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
+def file_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all files under a folder, hidden and empty ones too. They cross from the JVM in one call."""
+    filesystem, hadoop_path = locate(spark, folder)
+    statuses = filesystem.listFiles(hadoop_path, True)
+    described = spark._jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(statuses).toString()
+    return re.findall(r"\{path=(.*?); isDirectory=false;", described, re.DOTALL)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet, creating that path's parents."""
+    filesystem, target_path = locate(spark, target)
+    filesystem.mkdirs(target_path.getParent())
+    if filesystem.exists(target_path) or not filesystem.rename(locate(spark, source)[1], target_path):
+        raise OSError(f"Cannot move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,9 +13,11 @@ from pyspark.sql.types import StructType
 
 from tenderloom.operators.first_rows import keep_last
 from tenderloom.session import concurrently
-from tenderloom.storage.filesystem import file_names, literal, publish_text, qualified, read_text
+from tenderloom.storage.filesystem import exists, literal, publish_text, qualified, read_text
 from tenderloom.storage.scratch import new_folder, write_table
 
+_PARTS_PER_MERGE = 4
+
 
 @dataclass(frozen=True)
 class Addition:
@@ -26,6 +29,7 @@ class Addition:
 
 Changes = Mapping[str, DataFrame | Addition]
 Writer = Callable[[Changes], dict[str, DataFrame]]
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class UnknownTableError(LookupError):
@@ -38,6 +42,9 @@ class Store:
     Spark writes every change to a fresh folder, and a small file, `_commits/<n>.json`, then lists the folders that
     make up each table. A job that stops halfway therefore changes nothing and can simply be run again, a job can read
     the tables it is about to change, and no file is ever overwritten or removed. One job writes at a time.
+
+    Every four additions to a table are merged into one folder, every four of those again, and so on. The folders of a
+    table, and the times a row is rewritten, thus grow only with the logarithm of the number of additions.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -51,12 +58,14 @@ class Store:
 
     def last_commit(self) -> int:
         """The number of the last commit. They count from 1, so an empty store gives 0."""
-        names = file_names(self.spark, f"{self.folder}/_commits", "*.json")
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        beyond = 1
+        while self._has_commit(beyond):
+            beyond *= 2
+        return bisect(range(1, beyond), False, lo=beyond // 2, key=lambda number: not self._has_commit(number))
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
-        return self.last_commit() == 0
+        return not self._has_commit(1)
 
     def last_batch(self) -> int:
         """The last streaming batch that was committed. They count from 0, so none gives -1."""
@@ -80,10 +89,15 @@ class Store:
         def write_one(name: str, change: DataFrame | Addition) -> DataFrame:
             adds = isinstance(change, Addition)
             rows, key = (change.rows, change.key) if adds else (change, None)
-            kept_parts = state["tables"][name]["parts"] if adds and name in state["tables"] else []
+            table = state["tables"].get(name) if adds else None
             part = f"commit_no={number}/{uuid.uuid4().hex}"
             written = write_table(rows, f"{self.folder}/{name}/{part}")
-            state["tables"][name] = {"parts": [*kept_parts, part], "key": key, "schema": written.schema.jsonValue()}
+            state["tables"][name] = {
+                "parts": [*(self._merged_parts(name, table) if table else ()), part],
+                "additions": table.get("additions", 0) + 1 if table else 0,
+                "key": key,
+                "schema": written.schema.jsonValue(),
+            }
             return written
 
         def write(changes: Changes) -> dict[str, DataFrame]:
@@ -95,9 +109,9 @@ class Store:
             state["batch"] = batch
         publish_text(self.spark, f"{self.folder}/_commits/{number}.json", json.dumps(state))
 
-    def read(self, name: str, at: int | None = None) -> DataFrame:
-        """A table as it stands, or as it stood after commit `at`."""
-        return self.read_with_commits(name, at).drop("commit_no")
+    def read(self, name: str, at: int | None = None, only: Narrowing | None = None) -> DataFrame:
+        """A table as it stands, or stood after commit `at`. `only` picks keys before the folders are combined."""
+        return self._combined(name, self._table(name, at), only).drop("commit_no")
 
     def read_all(self) -> dict[str, DataFrame]:
         """All tables by name, as one commit left them."""
@@ -106,13 +120,23 @@ class Store:
 
     def read_with_commits(self, name: str, at: int | None = None) -> DataFrame:
         """Like `read`, with the `commit_no` that wrote each row."""
-        table, root = self._table(name, at), f"{self.folder}/{name}"
+        return self._combined(name, self._table(name, at))
 
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that make up a table, oldest first. Its other folders only serve earlier commits."""
+        return [f"{self.folder}/{name}/{part}" for part in self._table(name)["parts"]]
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has had many additions as a single folder, which makes it cheaper to read."""
+        self.commit({name: self.read(name)})
+
+    def _combined(self, name: str, table: dict[str, Any], only: Narrowing | None = None) -> DataFrame:
         def scan(parts: list[str]) -> DataFrame:
             reader = self.spark.read.schema(StructType.fromJson(table["schema"]).add("commit_no", "long"))
-            return reader.option("basePath", root).parquet(*(literal(f"{root}/{part}") for part in parts))
+            rows = reader.option("basePath", root).parquet(*(literal(f"{root}/{part}") for part in parts))
+            return only(rows) if only else rows
 
-        parts, key = table["parts"], table["key"]
+        root, parts, key = f"{self.folder}/{name}", table["parts"], table["key"]
         if key is None or len(parts) == 1:
             return scan(parts)
         # The first part is usually most of the table, so it is only filtered by the later keys and not grouped.
@@ -120,13 +144,20 @@ class Store:
         untouched = base.join(changes.select(key), key, "left_anti").select(*base.columns)
         return untouched.unionByName(keep_last(changes, [key], ["commit_no"]))
 
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table, oldest first. Its other folders only serve earlier commits."""
-        return [f"{self.folder}/{name}/{part}" for part in self._table(name)["parts"]]
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has had many additions as a single folder, which makes it cheaper to read."""
-        self.commit({name: self.read(name)})
+    def _merged_parts(self, name: str, table: dict[str, Any]) -> list[str]:
+        """The table's folders, after merging the last ones if they are due, as digits carry in a counter."""
+        parts, additions, due = table["parts"], table.get("additions", 0), 1
+        while additions and additions % _PARTS_PER_MERGE == 0:
+            additions, due = additions // _PARTS_PER_MERGE, due + _PARTS_PER_MERGE - 1
+        if due == 1:
+            return parts
+        merged = f"{parts[-1].partition('/')[0]}/{uuid.uuid4().hex}"
+        rows = self._combined(name, table | {"parts": parts[-due:]}).drop("commit_no")
+        write_table(rows.orderBy(table["key"]) if table["key"] else rows, f"{self.folder}/{name}/{merged}")
+        return [*parts[:-due], merged]
+
+    def _has_commit(self, number: int) -> bool:
+        return exists(self.spark, f"{self.folder}/_commits/{number}.json")
 
     def _state(self, number: int | None = None) -> dict[str, Any]:
         number = self.last_commit() if number is None else number

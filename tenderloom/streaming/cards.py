@@ -1,8 +1,9 @@
 """Keeping the dashboard's monthly cards current.
 
 A late row can displace the one that stood for its contract, and must then undo that row's share of the cards. A
-streaming aggregate cannot subtract, so the job keeps two tables of its own: a ledger of the row that stands for each
-contract, and tallies per month and buyer, from which the number of distinct buyers follows exactly.
+streaming aggregate cannot subtract, so the job keeps tables of its own: a ledger of the row that stands for each
+contract, tallies of contracts per month and buyer, from which the number of distinct buyers follows exactly, and the
+monthly sums. A batch merges and rewrites only the ledger entries and tallies that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tenderloom.functions.measures import month_of, ratio, total
-from tenderloom.operators.merge import signed_rows, winning_rows
+from tenderloom.operators.merge import signed_rows, staged_with_keys, winning_rows
 from tenderloom.plans.contracts import contracts
 from tenderloom.storage.scratch import stage
 from tenderloom.storage.store import Addition, Store, Writer
@@ -18,6 +19,7 @@ from tenderloom.streaming.sinks import commit_each_batch
 
 LEDGER = "ledger"
 TALLIES = "tallies"
+SUMS = "monthly_sums"
 CARDS = "cards"
 
 
@@ -25,42 +27,51 @@ def maintain_cards(rows: DataFrame, store: Store) -> DataStreamWriter:
     """After each batch, the store's latest `cards` hold contracts, value, buyers and average per signing month."""
 
     def apply_batch(batch: DataFrame, write: Writer) -> None:
-        arrived = contracts(batch, "signed_on", "buyer", "price")
-        if store.is_empty():
-            effects = _effects(write({LEDGER: arrived})[LEDGER].withColumn("sign", F.lit(1)))
+        arrived, is_first = contracts(batch, "signed_on", "buyer", "price"), store.is_empty()
+        if is_first:
+            entries = write({LEDGER: arrived})[LEDGER].withColumn("sign", F.lit(1))
+            changes = stage(_changes(entries).withColumn("before", F.lit(0)))
         else:
             comes_first = F.col("src_ord") < F.col("replaced.src_ord")
-            winners = stage(winning_rows(arrived, store.read(LEDGER), "idcontrato", comes_first))
+            winners = stage(winning_rows(arrived, store, LEDGER, "idcontrato", comes_first))
             write({LEDGER: Addition(winners.drop("replaced"), key="idcontrato")})
-            effects = store.read(TALLIES).unionByName(_effects(signed_rows(winners)))
-        tallies = write({TALLIES: _tallies(effects)})[TALLIES]
-        write({CARDS: _cards(tallies)})
+            changes, touched = staged_with_keys(_changes(signed_rows(winners)), "tally")
+            known = store.read(TALLIES, only=touched).withColumnRenamed("contracts", "before")
+            changes = stage(changes.join(known, "tally", "left").fillna(0, "before"))
+
+        after = F.col("before") + F.col("contracts")
+        buyers_gained = (after > 0).cast("bigint") - (F.col("before") > 0).cast("bigint")
+        effects = changes.withColumn("buyers", F.when(F.isnotnull("buyer"), buyers_gained).otherwise(0))
+        if not is_first:
+            effects = effects.unionByName(store.read(SUMS), allowMissingColumns=True)
+        tallies = Addition(changes.select("tally", after.alias("contracts")), key="tally")
+        write({CARDS: _cards(write({TALLIES: tallies, SUMS: _monthly_sums(effects)})[SUMS])})
 
     return commit_each_batch(rows, store, apply_batch)
 
 
-def _effects(entries: DataFrame) -> DataFrame:
+def _changes(entries: DataFrame) -> DataFrame:
+    """What signed ledger entries add to each month and buyer. `tally` names that pair in one text."""
     sign = F.col("sign")
-    return entries.where(F.isnotnull("signed_on")).select(
-        month_of("signed_on").alias("month_start"),
-        "buyer",
-        sign.alias("contracts"),
-        F.when(F.isnotnull("price"), sign).otherwise(0).alias("priced"),
-        (sign * F.col("price")).alias("value"),
+    dated = entries.where(F.isnotnull("signed_on"))
+    summed = dated.groupBy(month_of("signed_on").alias("month_start"), "buyer").agg(
+        F.sum(sign).alias("contracts"),
+        F.sum(F.when(F.isnotnull("price"), sign).otherwise(0)).alias("priced"),
+        total(sign * F.col("price")).alias("value"),
     )
+    return summed.withColumn("tally", F.concat_ws(" ", "month_start", "buyer"))
 
 
-def _tallies(effects: DataFrame) -> DataFrame:
-    summed = effects.groupBy("month_start", "buyer").agg(
-        F.sum("contracts").alias("contracts"), F.sum("priced").alias("priced"), total("value").alias("value")
-    )
-    return summed.where(F.col("contracts") > 0)
+def _monthly_sums(effects: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("contracts", "priced", "buyers"))
+    return effects.groupBy("month_start").agg(*counts, total("value").alias("value")).where(F.col("contracts") > 0)
 
 
-def _cards(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("month_start").agg(
-        F.sum("contracts").alias("contracts"),
-        total("value").alias("total_value"),
-        F.count("buyer").alias("active_buyers"),
-        ratio(total("value"), F.sum("priced")).alias("average_value"),
+def _cards(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "month_start",
+        "contracts",
+        F.col("value").alias("total_value"),
+        F.col("buyers").alias("active_buyers"),
+        ratio(F.col("value"), F.col("priced")).alias("average_value"),
     )

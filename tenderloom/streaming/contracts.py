@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tenderloom.functions.measures import TOTAL_TYPE
 from tenderloom.layout import PLACE_LEVELS, SOURCE_COLUMNS
-from tenderloom.operators.lookup import LookupTable, null_safe_join
+from tenderloom.operators.lookup import LookupTable, lookup, null_safe_join
+from tenderloom.operators.merge import staged_with_keys
 from tenderloom.operators.ordering import surrogate_keys
 from tenderloom.plans.contracts import identified_rows
 from tenderloom.plans.star import fill_missing, flatten
@@ -15,21 +16,41 @@ from tenderloom.storage.store import Addition, Store, Writer
 from tenderloom.streaming.sinks import commit_each_batch
 
 CONTRACTS = "contracts"
+INDEX = "contract_index"
 PLACES = "places"
 KEYED_ROWS = "keyed_rows"
+ARRIVALS = "arrivals"
 MATCHES = "matches"
 
 
 def maintain_first_contracts(rows: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep each contract's first row in file order, whenever it arrives. A batch stores only the ids it touched."""
-    first_row = F.min_by(F.struct(*SOURCE_COLUMNS[1:], "src_ord"), "src_ord")
-    by_id = identified_rows(rows, *SOURCE_COLUMNS).groupBy("idcontrato")
-    state = by_id.agg(first_row.alias("row"), F.count("*").alias("rows_seen"))
+    """Keep each contract's first row in file order in `contracts`, whenever it arrives.
 
-    def store_touched(touched: DataFrame, write: Writer) -> None:
-        write({CONTRACTS: Addition(touched.select("idcontrato", "row.*", "rows_seen"), key="idcontrato")})
+    The stream has no state. A batch is compared with `contract_index`, a narrow table of each id's first position
+    and `rows_seen`, and stores only the rows that win.
+    """
+
+    def merge_batch(batch: DataFrame, write: Writer) -> None:
+        first_row = F.min_by(F.struct(*SOURCE_COLUMNS[1:], "src_ord"), "src_ord")
+        by_id = identified_rows(batch, *SOURCE_COLUMNS).groupBy("idcontrato")
+        firsts = by_id.agg(first_row.alias("row"), F.count("*").alias("rows_seen"))
+        arrived, with_same_ids = staged_with_keys(firsts.select("idcontrato", "row.*", "rows_seen"), "idcontrato")
+        index, winners = arrived.select("idcontrato", "src_ord", "rows_seen"), arrived
+        if not store.is_empty():
+            both = index.unionByName(store.read(INDEX, only=with_same_ids)).groupBy("idcontrato")
+            index = stage(both.agg(F.min("src_ord").alias("src_ord"), F.sum("rows_seen").alias("rows_seen")))
+            winners = arrived.join(index, ["idcontrato", "src_ord"], "left_semi")
+        changes = {CONTRACTS: winners.select(*SOURCE_COLUMNS, "src_ord"), INDEX: index}
+        write({name: Addition(change, key="idcontrato") for name, change in changes.items()})
+
+    return commit_each_batch(rows, store, merge_batch)
 
-    return commit_each_batch(state, store, store_touched).outputMode("update")
+
+def counted_contracts(store: Store) -> DataFrame:
+    """The contracts that `maintain_first_contracts` keeps, each with the `rows_seen` of its id."""
+    tables = store.read_all()
+    repeated = tables[INDEX].where(F.col("rows_seen") > 1).drop("src_ord")
+    return tables[CONTRACTS].join(repeated, "idcontrato", "left").fillna(1, "rows_seen")
 
 
 def maintain_place_keys(rows: DataFrame, store: Store) -> DataStreamWriter:
@@ -48,39 +69,47 @@ def maintain_place_keys(rows: DataFrame, store: Store) -> DataStreamWriter:
     return commit_each_batch(rows, store, key_batch)
 
 
-def matched_updates(rows: DataFrame, updates: DataFrame, days: int = 30, salts: int = 4) -> DataFrame:
-    """Each update paired with every row of its id that was received up to `days` days before it, with both prices.
+def match_updates(rows: DataFrame, updates: DataFrame, store: Store, days: int = 30) -> DataStreamWriter:
+    """Append to `matches` each update with every row of its id that was received up to `days` days before it.
 
-    Besides the id, the join uses the period of arrival and a salt, so the rows of a much-republished id are spread
-    over many state partitions and meet only updates from about the same time. An update is offered to its own
-    period and the one before.
+    A match is stored once, as soon as both have arrived. The stream has no state: the ids, times and prices of both
+    feeds are kept in the table `arrivals`, and a batch is joined with the stored ones of its own ids.
     """
 
-    def side(feed: DataFrame, role: str, price: str) -> DataFrame:
-        return identified_rows(feed, "received_at", "price").toDF("idcontrato", f"{role}_ord", f"{role}_at", price)
+    def narrow(feed: DataFrame, is_update: bool) -> DataFrame:
+        return identified_rows(feed, "received_at", "price").withColumn("is_update", F.lit(is_update))
 
-    def period(time: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(time)) / days)
+    def match_batch(batch: DataFrame, write: Writer) -> None:
+        new, with_same_ids = staged_with_keys(batch.distinct(), "idcontrato")
+        if store.is_empty():
+            matches = _matches(new, new, days)
+        else:
+            earlier = stage(store.read(ARRIVALS, only=with_same_ids))
+            new = stage(new.join(earlier, ["is_update", "src_ord"], "left_anti").select(*new.columns))
+            matches = _matches(new.unionByName(earlier), new, days).union(_matches(new, earlier, days))
+        write({ARRIVALS: Addition(new), MATCHES: Addition(matches)})
 
-    originals = side(rows, "original", "old_price").withColumns(
-        {"period": period("original_at"), "salt": F.pmod(F.hash("original_ord"), F.lit(salts))}
-    )
-    offered = (
-        side(updates, "update", "new_price")
-        .dropDuplicates(["update_ord"])
-        .withColumn("period", F.explode(F.array(period("update_at"), period("update_at") - 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    in_time = F.col("update_at").between(F.col("original_at"), F.col("original_at") + F.make_dt_interval(F.lit(days)))
-    price_change = (F.col("new_price") - F.col("old_price")).cast(TOTAL_TYPE).alias("price_change")
-    pairs = originals.join(offered, ["idcontrato", "period", "salt"]).where(in_time)
-    return pairs.select("update_ord", "original_ord", "idcontrato", "old_price", "new_price", price_change)
+    return commit_each_batch(narrow(rows, False).union(narrow(updates, True)), store, match_batch)
+
+
+def _matches(with_originals: DataFrame, with_updates: DataFrame, days: int) -> DataFrame:
+    """The originals among the first arrivals, paired with the updates among the second.
 
+    Besides the id, the join uses the period of arrival, so the rows of a much-republished id meet only updates from
+    about the same time, and it splits an id by its size. An update is offered to its own period and the one before.
+    """
+    period = F.floor(F.unix_date(F.to_date("received_at")) / days)
+
+    def side(arrivals: DataFrame, role: str, price: str, periods: Column) -> DataFrame:
+        chosen = arrivals.select("idcontrato", periods, "src_ord", "received_at", "price")
+        return chosen.toDF("idcontrato", "period", f"{role}_ord", f"{role}_at", price)
 
-def match_updates(rows: DataFrame, updates: DataFrame, store: Store) -> DataStreamWriter:
-    """Append each match of an update to an earlier row once, as soon as both have arrived."""
-    matches = matched_updates(rows, updates)
-    return commit_each_batch(matches, store, lambda batch, write: write({MATCHES: Addition(batch)}))
+    originals = side(with_originals.where(~F.col("is_update")), "original", "old_price", period)
+    offered = side(with_updates.where("is_update"), "update", "new_price", F.explode(F.array(period, period - 1)))
+    pairs = lookup(originals, offered, ["idcontrato", "period"], "inner", spread_by=["original_ord"])
+    in_time = F.col("update_at").between(F.col("original_at"), F.col("original_at") + F.make_dt_interval(F.lit(days)))
+    change = (F.col("new_price") - F.col("old_price")).cast(TOTAL_TYPE).alias("price_change")
+    return pairs.where(in_time).select("update_ord", "original_ord", "idcontrato", "old_price", "new_price", change)
 
 
 def _touched_places(flat: DataFrame, known: DataFrame | None) -> DataFrame:

@@ -22,7 +22,7 @@ def stream_first_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the rows as they stream in, the first in file order winning."""
     store = Store.scratch(spark, "first-contracts")
     drain(contracts.maintain_first_contracts(stream_table(spark, data_dir, "contract_rows"), store))
-    return store.read(contracts.CONTRACTS)
+    return contracts.counted_contracts(store)
 
 
 def stream_dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:

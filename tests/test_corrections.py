@@ -43,8 +43,9 @@ def test_merging_again_changes_nothing_and_later_merges_build_on_it(spark, store
     assert store.read_with_commits(corrections.CONTRACTS).where(f"commit_no = {store.last_commit()}").isEmpty()
     assert tuples(store.read(corrections.SET_ASIDE).select("idcontrato")) == [("5.0",)]
 
-    corrections.merge_updates(frame(spark, [row(1, "4", precocontratual="4"), row(2, "5")]), store)
+    corrections.merge_updates(frame(spark, [row(1, "4", precocontratual="4"), row(2, "5"), row(3, None)]), store)
     assert stored() == [*expected, ("5", "100", "updated")]
+    assert tuples(store.read(corrections.SET_ASIDE).select("idcontrato")) == [("5.0",), (None,)]
 
 
 def test_restating_moves_contracts_between_months_once(spark, store):

@@ -45,6 +45,18 @@ def test_compacting_keeps_the_rows_and_the_batch_number(spark, store):
     assert store.last_batch() == 1
 
 
+def test_many_small_additions_stay_in_few_folders(spark, store):
+    for batch in range(19):
+        rows = pairs(spark, (str(batch), -1), ("own", batch))
+        store.commit({"keyed": Addition(rows, "key"), "appended": Addition(rows)})
+        assert store.last_commit() == batch + 1
+        assert len(store.folders("keyed")) == len(store.folders("appended")) <= 8
+    assert len(store.folders("keyed")) == 4
+    assert sorted(tuples(store.read("keyed"))) == [("18", -1), *(("own", batch) for batch in range(19))]
+    assert tuples(store.read("keyed", at=10, only=lambda rows: rows.where("key < 0"))) == [("9", -1)]
+    assert store.read("appended").distinct().count() == store.read("appended").count() == 38
+
+
 def test_a_store_with_a_relative_path_can_be_registered(spark, tmp_path):
     store = Store(spark, os.path.relpath(tmp_path / "my store"))
     store.commit({"pairs": pairs(spark, ("a", 1))})

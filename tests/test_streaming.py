@@ -75,16 +75,17 @@ def run_with_stops(job, inbox, store, parts):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "query"),
+    ("job", "read", "query"),
     [
-        (contracts.maintain_first_contracts, contracts.CONTRACTS, queries.stream_first_contracts),
-        (cards.maintain_cards, cards.CARDS, queries.stream_dashboard_cards),
-        (ingest.monitor_quality, ingest.WINDOWS, queries.stream_quality_windows),
+        (contracts.maintain_first_contracts, contracts.counted_contracts, queries.stream_first_contracts),
+        (cards.maintain_cards, lambda store: store.read(cards.CARDS), queries.stream_dashboard_cards),
+        (ingest.monitor_quality, lambda store: store.read(ingest.WINDOWS), queries.stream_quality_windows),
     ],
 )
-def test_stored_table_survives_stops(inbox, store, odd_dir, thirds, job, table, query):
+def test_stored_table_survives_stops(inbox, store, tmp_path, odd_dir, thirds, job, read, query):
     run_with_stops(job, inbox, store, thirds)
-    assert_matches_sql(store.read(table).toArrow(), query, odd_dir)
+    assert_matches_sql(read(store).toArrow(), query, odd_dir)
+    assert (tmp_path / "store/_checkpoint/state").exists() == (job is ingest.monitor_quality)
 
 
 def test_place_ids_are_dense_and_never_change(inbox, store, thirds):
@@ -128,6 +129,7 @@ def test_updates_match_rows_that_arrive_before_or_after_them(spark, inbox, store
         drain(contracts.match_updates(inbox.stream, update_inbox.stream, store))
     matches = store.read(contracts.MATCHES)
     assert_matches_sql(matches.toArrow(), queries.stream_match_updates, odd_dir)
+    assert not (tmp_path / "store/_checkpoint/state").exists()
 
 
 def test_files_are_ingested_once_however_old_and_stored_by_route(spark, store, tmp_path):
