@@ -16,7 +16,10 @@ from tenderloom.cleaning.quarantine import store_screened
 from tenderloom.dashboard.figures import refresh
 from tenderloom.functions.records import DETECT, Dialect
 from tenderloom.jobs import corrections
+from tenderloom.jobs.consolidation import consolidate
+from tenderloom.jobs.csv_import import import_csv_export
 from tenderloom.jobs.extract_load import load_extracts, repair_rows
+from tenderloom.jobs.header_load import load_folder_by_header
 from tenderloom.jobs.model_loads import load_clean_star, load_geography, load_relational
 from tenderloom.jobs.sql_access import register_tables, run_sql
 from tenderloom.jobs.star_append import append_delivery
@@ -25,7 +28,14 @@ from tenderloom.jobs.star_import import import_star, scan_table
 from tenderloom.jobs.workbook_model import split_folder
 from tenderloom.session import build_session
 from tenderloom.sources.folders import stream_folder
-from tenderloom.sources.tables import EXPORT_SCHEMA, PLACES_SCHEMA, ROWS_SCHEMA, read_parquet, stream_parquet
+from tenderloom.sources.tables import (
+    EXPORT_SCHEMA,
+    FILES_SCHEMA,
+    PLACES_SCHEMA,
+    ROWS_SCHEMA,
+    read_parquet,
+    stream_parquet,
+)
 from tenderloom.storage.scratch import temporary_scratch
 from tenderloom.storage.store import Store
 from tenderloom.streaming.cards import maintain_cards
@@ -39,6 +49,9 @@ _SHOWN_CHARACTERS = 40
 _HELP = {
     "input": "folder of delivered files",
     "output": "folder for the CSV tables",
+    "tables": "folder of the exported CSV tables",
+    "text_files": "Parquet file or folder of delivered text files",
+    "workbook_files": "Parquet file or folder of delivered workbooks",
     "rows": "Parquet file or folder of extract rows",
     "updates": "Parquet file or folder of update rows",
     "export": "Parquet file or folder of rows to import",
@@ -49,10 +62,18 @@ _HELP = {
     "statement": "SQL text, with ? or :name for bound values",
     "database": "catalog database, created if absent",
 }
-_INPUT_SCHEMAS = {"rows": ROWS_SCHEMA, "updates": ROWS_SCHEMA, "export": EXPORT_SCHEMA, "official": PLACES_SCHEMA}
+_INPUT_SCHEMAS = {
+    "rows": ROWS_SCHEMA,
+    "updates": ROWS_SCHEMA,
+    "export": EXPORT_SCHEMA,
+    "official": PLACES_SCHEMA,
+    "text_files": FILES_SCHEMA,
+    "workbook_files": FILES_SCHEMA,
+}
 
 # These jobs take their inputs and a store. The names of their parameters become their arguments.
 _BATCH_JOBS = {
+    "consolidate": consolidate,
     "repair": repair_rows,
     "screen": store_screened,
     "load-star": load_clean_star,
@@ -103,10 +124,12 @@ def parser() -> argparse.ArgumentParser:
 
     for command in (
         add("export-star", export_folder, _export_star, "input", "output"),
-        add("load-extracts", load_extracts, _load_extracts, "input", "store"),
+        add("load-extracts", load_extracts, partial(_load_folder, load_extracts), "input", "store"),
+        add("load-by-header", load_folder_by_header, partial(_load_folder, load_folder_by_header), "input", "store"),
     ):
         command.add_argument("--separator", default=Dialect.separator, help="field separator (default: tab)")
         command.add_argument("--encoding", default=Dialect.encoding, help=f"ISO-8859-1 (default), UTF-8 or {DETECT}")
+    add("import-csv", import_csv_export, _import_csv, "tables", "store")
     add("split-workbooks", split_folder, _split_workbooks, "input", "store")
     for name, job in _BATCH_JOBS.items():
         add(name, job, partial(_run_batch_job, job), *_inputs_of(job), "store")
@@ -143,9 +166,15 @@ def _export_star(spark: SparkSession, given: Arguments) -> None:
     export_folder(spark, given.input, given.output, Dialect(given.separator, given.encoding))
 
 
-def _load_extracts(spark: SparkSession, given: Arguments) -> None:
+def _import_csv(spark: SparkSession, given: Arguments) -> None:
+    store = Store(spark, given.store)
+    import_csv_export(given.tables, store)
+    _print_folders(store)
+
+
+def _load_folder(job: Callable, spark: SparkSession, given: Arguments) -> None:
     store = Store(spark, given.store)
-    load_extracts(given.input, store, Dialect(given.separator, given.encoding))
+    job(given.input, store, Dialect(given.separator, given.encoding))
     _print_folders(store)
 
 

@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenderloom.functions.encoding import LATIN_1
+from tenderloom.functions.encoding import LATIN_1, UTF_8
 from tenderloom.functions.text import ColumnOrName, as_column, fully_matches
 from tenderloom.layout import MISSING_TOKENS
 
 DETECT = "detect"
+# Large files are cut at the byte of a line feed, so only encodings that extend ASCII can be read at every size.
+ENCODINGS = (LATIN_1, UTF_8, "US-ASCII")
 
 # All repetition is possessive, so matching takes linear time and no stack, however long a field is.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -33,6 +35,8 @@ class Dialect:
     def __post_init__(self) -> None:
         if len(self.separator.encode()) != 1 or self.separator in '"\r\n':
             raise ValueError(f"The separator must be one ASCII character, not a quote or line end: {self.separator!r}")
+        if self.encoding != DETECT and self.encoding.upper() not in ENCODINGS:
+            raise ValueError(f"The encoding must be {', '.join(ENCODINGS)} or {DETECT}, not {self.encoding!r}")
 
     def decode(self, content: ColumnOrName, file_is_utf8: Column) -> Column:
         """Bytes of a file as text. Bytes that are invalid in a named encoding fail the job."""
@@ -58,6 +62,10 @@ class Dialect:
 
     def fields(self, record: ColumnOrName) -> Column:
         """The values of a record's fields, unquoted, with null for the missing-value tokens."""
+        return F.transform(self.texts(record), lambda value: F.when(~value.isin(*MISSING_TOKENS), value))
+
+    def texts(self, record: ColumnOrName) -> Column:
+        """The texts of a record's fields, unquoted and never null."""
 
         def unquoted(field: Column) -> Column:
             inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
@@ -66,8 +74,7 @@ class Dialect:
 
         record = as_column(record)
         with_quotes = F.transform(self._raw_fields(record), unquoted)
-        values = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, self._separator))
-        return F.transform(values, lambda value: F.when(~value.isin(*MISSING_TOKENS), value))
+        return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, self._separator))
 
     def _raw_fields(self, record: Column) -> Column:
         led_by_separator = F.concat(F.lit(self.separator), record)

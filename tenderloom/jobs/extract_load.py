@@ -7,13 +7,15 @@ from tenderloom.cleaning.garbled_text import garbled_cells, repair_text
 from tenderloom.cleaning.torn_records import mend
 from tenderloom.functions.records import TAB_LATIN_1, Dialect
 from tenderloom.layout import SOURCE_COLUMNS
-from tenderloom.sources.delimited import ordered_rows, scan_records, skipped_records
+from tenderloom.sources.delimited import ordered_rows, skipped_records
 from tenderloom.sources.folders import Folder
+from tenderloom.sources.headers import checked_records
 from tenderloom.storage.scratch import stage
 from tenderloom.storage.store import Store
 
 ROWS = "rows"
 SKIPPED = "skipped"
+LEFT_OUT = "left_out"
 GARBLED_CELLS = "garbled_cells"
 
 
@@ -21,15 +23,17 @@ def load_extracts(input_folder: str, store: Store, dialect: Dialect = TAB_LATIN_
     """Store the records of a folder of delimited files as `rows`, and the over-long ones as `skipped`.
 
     Rows are numbered in the order of the files' paths and count as received when their file was last modified.
+    A file with another header stops the job before anything is stored. Empty and hidden files are listed as `left_out`.
     """
     folder = Folder(store.spark, input_folder)
-    records = scan_records(folder, dialect)
+    records = checked_records(folder, dialect)
     rows = folder.listing.join(ordered_rows(records, dialect), ["file_id"])
     skipped = folder.listing.join(skipped_records(records, dialect), ["file_id"])
     store.commit(
         {
             ROWS: rows.select(F.col("row_no").alias("src_ord"), "received_at", *SOURCE_COLUMNS),
             SKIPPED: skipped.select("file_name", "record_no", "field_count", "record"),
+            LEFT_OUT: folder.left_out(),
         }
     )
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom.jobs import (
+    consolidation,
     corrections,
+    csv_import,
     extract_load,
     model_loads,
     star_append,
@@ -53,6 +55,22 @@ def import_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_import.outcomes(export, store)
 
 
+def import_star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the delivered text files as CSV, import that export into typed tables, and report on each record."""
+    export_folder, store = new_folder(spark, "star-export"), Store.scratch(spark, "star-import")
+    star_export.export_star(cut_records(read_table(spark, data_dir, "extract_files")), export_folder)
+    csv_import.import_csv_export(export_folder, store)
+    return csv_import.imported_records(store)
+
+
+def consolidate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one extract of all deliveries, each from its workbook or else its text file, and return it."""
+    store = Store.scratch(spark, "consolidated")
+    both_forms = (read_table(spark, data_dir, name) for name in ("extract_files", "workbook_files"))
+    consolidation.consolidate(*both_forms, store)
+    return store.read(extract_load.ROWS)
+
+
 def scan_imported_table(spark: SparkSession, data_dir: str, table: str = FACT.name) -> DataFrame:
     """Import the pending export and read one whole table back, to verify the import."""
     store = Store.scratch(spark, "star-import")

@@ -12,11 +12,14 @@ from tenderloom.plans.model import FACT
 from tenderloom.plans.star import build_star
 from tenderloom.sources.delimited import ordered_rows, scan_records
 from tenderloom.sources.folders import Folder
+from tenderloom.sources.headers import checked_records
 from tenderloom.storage.csv_export import SEPARATOR, write_csv_tables
-from tenderloom.storage.scratch import stage
+from tenderloom.storage.scratch import stage_measured
 
 log = logging.getLogger(__name__)
 
+EXPORT_DIALECT = Dialect(SEPARATOR, UTF_8)
+
 
 class ExportReport(NamedTuple):
     """How many rows the files gave, and how many contracts remained of them."""
@@ -28,8 +31,13 @@ class ExportReport(NamedTuple):
 def export_folder(
     spark: SparkSession, input_folder: str, output_folder: str, dialect: Dialect = TAB_LATIN_1
 ) -> ExportReport:
-    """Normalise the extract files of a folder, in the order of their paths, and export the star."""
-    return export_star(scan_records(Folder(spark, input_folder), dialect), output_folder, dialect)
+    """Normalise the extract files of a folder, in the order of their paths, and export the star.
+
+    A file whose header does not list the source columns in order stops the job, and an earlier export stays intact.
+    """
+    folder = Folder(spark, input_folder)
+    folder.left_out()
+    return export_star(checked_records(folder, dialect), output_folder, dialect)
 
 
 def export_star(records: DataFrame, output_folder: str, dialect: Dialect = TAB_LATIN_1) -> ExportReport:
@@ -37,12 +45,13 @@ def export_star(records: DataFrame, output_folder: str, dialect: Dialect = TAB_L
 
     All input is read before the first table is written, so unreadable input leaves the output untouched.
     """
-    rows = stage(ordered_rows(records, dialect).withColumnRenamed("row_no", "src_ord"))
+    ordered = ordered_rows(records, dialect).withColumnRenamed("row_no", "src_ord")
+    rows, read = stage_measured(ordered, rows=F.count("*"))
     tables = build_star(rows)
     written = Observation()
     tables[FACT.name] = tables[FACT.name].observe(written, F.count("*").alias("rows"))
     write_csv_tables(records.sparkSession, tables, output_folder)
-    report = ExportReport(rows.count(), written.get["rows"])
+    report = ExportReport(read["rows"], written.get["rows"])
     log.info("Read %d rows and wrote %d facts to %s", *report, output_folder)
     return report
 
@@ -50,6 +59,6 @@ def export_star(records: DataFrame, output_folder: str, dialect: Dialect = TAB_L
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The data records of an export exactly as they stand in its files: `table_name` and `record_text`."""
     files = Folder(spark, folder, "part-*.csv")
-    records = files.listing.join(scan_records(files, Dialect(SEPARATOR, UTF_8)), ["file_id"])
+    records = files.listing.join(scan_records(files, EXPORT_DIALECT), ["file_id"])
     table_name = F.substring_index(F.substring_index("file_name", "/", -2), "/", 1)
     return records.select(table_name.alias("table_name"), F.col("record").alias("record_text"))

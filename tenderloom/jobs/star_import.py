@@ -1,7 +1,6 @@
 """Importing an export into typed star tables that break no constraint."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +36,19 @@ def import_star(export: DataFrame, store: Store) -> None:
     routed = stage(checked.select(*export.columns, "outcome", target.alias("target")), partition_by="target")
 
     candidates = routed.where(F.col("target") != REJECTS).select("row_id", F.col("target").alias("table_name"), "cells")
-    orphaned = _orphaned_rows(candidates)
-    loaded = candidates.join(orphaned, "row_id", "left_anti")
-    without_parent = candidates.join(orphaned, "row_id", "left_semi").withColumn("outcome", F.lit("orphan"))
-    rejects = routed.where(F.col("target") == REJECTS).drop("target").unionByName(without_parent)
-    tables = {table.name: _typed_table(loaded if table.parents else candidates, table) for table in STAR}
+    rejects, tables = routed.where(F.col("target") == REJECTS).drop("target"), {}
+    parents = candidates.limit(0)
+    # Parents are settled first, as rejecting a fact orphans its links.
+    for depth in sorted({table.depth for table in STAR}):
+        level = tuple(table for table in STAR if table.depth == depth)
+        loaded = candidates.where(F.col("table_name").isin([table.name for table in level]))
+        if depth:
+            orphaned = orphans(parents.union(loaded), level).select("row_id", F.lit("orphan").alias("outcome"))
+            judged = stage(loaded.join(orphaned.distinct(), "row_id", "left"))
+            loaded = judged.where(F.isnull("outcome")).drop("outcome")
+            rejects = rejects.unionByName(judged.where(F.isnotnull("outcome")))
+        parents = parents.union(loaded)
+        tables |= {table.name: _typed_table(loaded, table) for table in level}
     store.commit({**tables, REJECTS: rejects})
 
 
@@ -73,17 +80,6 @@ def _own_fault() -> Column:
     return F.when(~fits_layout(STAR) | has_bad_id, "malformed").when(lacks_value, "null_value")
 
 
-def _orphaned_rows(candidates: DataFrame) -> DataFrame:
-    """The ids of rows without a loaded parent. Parents are settled first, as rejecting a fact orphans its links."""
-    found = []
-    remaining = candidates
-    for depth in sorted({table.depth for table in STAR} - {0}):
-        children = tuple(table for table in STAR if table.depth == depth)
-        found.append(stage(orphans(remaining, children).select("row_id")))
-        remaining = remaining.join(found[-1], "row_id", "left_anti")
-    return reduce(DataFrame.union, found)
-
-
 def _typed_table(loaded: DataFrame, table: Table) -> DataFrame:
     def typed(name: str) -> Column:
         text = cell(table, name)

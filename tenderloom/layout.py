@@ -1,23 +1,24 @@
 """The layout of a contract extract: its columns and the conventions inside its cells."""
 
-# The columns of an extract, in file order.
-SOURCE_COLUMNS = (
+# The columns of an extract in file order, as its header spells them. Tables have them in lower case.
+HEADER_NAMES = (
     "idcontrato",
-    "tipocontrato",
+    "tipoContrato",
     "tipoprocedimento",
-    "objectocontrato",
+    "objectoContrato",
     "adjudicante",
     "adjudicatarios",
-    "datapublicacao",
-    "datacelebracaocontrato",
-    "precocontratual",
+    "dataPublicacao",
+    "dataCelebracaoContrato",
+    "precoContratual",
     "cpv",
-    "prazoexecucao",
-    "localexecucao",
+    "prazoExecucao",
+    "localExecucao",
     "fundamentacao",
-    "procedimentocentralizado",
-    "descracordoquadro",
+    "ProcedimentoCentralizado",
+    "DescrAcordoQuadro",
 )
+SOURCE_COLUMNS = tuple(name.lower() for name in HEADER_NAMES)
 
 # The levels of a place, widest first: country, district, municipality.
 PLACE_LEVELS = ("pais", "distrito", "concelho")

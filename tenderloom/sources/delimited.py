@@ -4,9 +4,10 @@ Reading has two steps. Files are cut into *records* (`file_id`, `record_no` from
 records become *rows* with one column per field.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.encoding import is_utf8
@@ -18,19 +19,39 @@ from tenderloom.sources.large_files import whole_record_pieces
 
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
 _RECORDS_PER_BLOCK_BITS = 12
+# The endings by which Spark's text source recognises a compressed file.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
-def cut_records(files: DataFrame, dialect: Dialect = TAB_LATIN_1) -> DataFrame:
-    """The records of files held whole in `file_bytes`, without each file's header."""
+def cut_records(files: DataFrame, dialect: Dialect = TAB_LATIN_1, *, with_headers: bool = False) -> DataFrame:
+    """The records of files held whole in `file_bytes`. A file's header, if asked for, is its record 0."""
     text = dialect.decode("file_bytes", is_utf8("file_bytes"))
-    return _records_of(files.select("file_id", F.lit(0).alias("records_before"), text.alias("text")), dialect)
+    pieces = files.select("file_id", F.lit(0).alias("records_before"), text.alias("text"))
+    return _records_of(pieces, dialect, with_headers)
 
 
-def scan_records(folder: Folder, dialect: Dialect = TAB_LATIN_1, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of the files in a folder. A file over `whole_file_bytes` is read by many tasks."""
-    records = cut_records(folder.files(up_to=whole_file_bytes), dialect)
-    if folder.has_files_over(whole_file_bytes):
-        return records.union(_records_of(whole_record_pieces(folder.lines(over=whole_file_bytes), dialect), dialect))
+def scan_records(
+    folder: Folder,
+    dialect: Dialect = TAB_LATIN_1,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    *,
+    with_headers: bool = False,
+    only: Column | None = None,
+) -> DataFrame:
+    """The records of the files in a folder, or of `only` those that meet a condition.
+
+    A file over `whole_file_bytes` is read by many tasks, which changes nothing else: at any size, a compressed file
+    is decompressed and a UTF-8 byte-order mark is dropped.
+    """
+    wanted = F.lit(True) if only is None else only
+    by_lines = (F.col("file_size") > whole_file_bytes) | F.col("file_name").rlike(_COMPRESSED)
+    content = F.col("file_bytes")
+    unmarked = F.when(F.startswith(content, F.lit(BOM_UTF8)), F.substr(content, F.lit(len(BOM_UTF8) + 1)))
+    whole_files = folder.files(wanted & ~by_lines).withColumn("file_bytes", unmarked.otherwise(content))
+    records = cut_records(whole_files, dialect, with_headers=with_headers)
+    if folder.has_files(wanted & by_lines):
+        pieces = whole_record_pieces(folder.lines(wanted & by_lines), dialect)
+        return records.union(_records_of(pieces, dialect, with_headers))
     return records
 
 
@@ -62,32 +83,39 @@ def skipped_records(records: DataFrame, dialect: Dialect = TAB_LATIN_1, width: i
 def ordered_rows(
     records: DataFrame, dialect: Dialect = TAB_LATIN_1, columns: Sequence[str] = SOURCE_COLUMNS
 ) -> DataFrame:
-    """The `kept_rows` with `row_no`, which counts them from 1 through all files.
+    """The `kept_rows` with `row_no`, which counts them from 1 through all files."""
+    kept = number_kept(records, dialect.field_count("record") <= len(columns))
+    return with_fields(kept.select("row_no", "file_id", "record"), dialect, columns).drop("record")
+
+
+def number_kept(records: DataFrame, is_kept: Column) -> DataFrame:
+    """The kept records, counted from 1 by `file_id` and `record_no`: `row_no` through all files, `no_in_file` in each.
 
     The counts per block and the numbering inside each block read the same shuffle, so the files are cut only once.
     """
     block_key = ["file_id", "block"]
     # The joins would add this filter to only some of the branches, which could then no longer share the shuffle.
-    records = records.where(F.isnotnull("file_id"))
-    blocked = in_blocks(records).withColumn("is_kept", dialect.field_count("record") <= len(columns))
+    blocked = in_blocks(records.where(F.isnotnull("file_id"))).withColumn("is_kept", is_kept)
     offsets = _block_offsets(blocked.groupBy(*block_key).agg(F.count_if("is_kept").alias("count")))
     in_block = F.count_if("is_kept").over(Window.partitionBy(*block_key).orderBy("record_no"))
     located = blocked.withColumn("in_block", in_block).where("is_kept").join(offsets, block_key, "left")
-    numbered = located.select((F.col("offset") + F.col("in_block")).alias("row_no"), "file_id", "record")
-    return with_fields(numbered, dialect, columns).drop("record")
+    no_in_file = (F.col("earlier_blocks") + F.col("in_block")).alias("no_in_file")
+    return located.select(*records.columns, (F.col("earlier_files") + no_in_file).alias("row_no"), no_in_file)
 
 
 def _block_offsets(counts: DataFrame) -> DataFrame:
-    """For each block, the rows of all earlier files and of the earlier blocks of its own."""
+    """For each block, the rows of all `earlier_files` and of the `earlier_blocks` of its own."""
     file_counts = counts.groupBy("file_id").agg(F.sum("count").alias("file_count"))
     earlier_files = running_total(file_counts, ["file_id"], F.col("file_count"))
     earlier_blocks = F.sum("count").over(Window.partitionBy("file_id").orderBy("block")) - F.col("count")
-    offset = (F.col("weight_before") + earlier_blocks).alias("offset")
-    return counts.join(earlier_files, "file_id").select("file_id", "block", offset)
+    return counts.join(earlier_files, "file_id").select(
+        "file_id", "block", F.col("weight_before").alias("earlier_files"), earlier_blocks.alias("earlier_blocks")
+    )
 
 
-def _records_of(pieces: DataFrame, dialect: Dialect) -> DataFrame:
-    """Cut the `text` of each piece of a file. The header is record 0 and is left out."""
+def _records_of(pieces: DataFrame, dialect: Dialect, with_headers: bool) -> DataFrame:
+    """Cut the `text` of each piece of a file."""
     records = pieces.select("*", F.posexplode(dialect.records("text")).alias("position", "record"))
     record_no = (F.col("records_before") + F.col("position")).cast("bigint")
-    return records.select("file_id", record_no.alias("record_no"), "record").where(F.col("record_no") > 0)
+    numbered = records.select("file_id", record_no.alias("record_no"), "record")
+    return numbered if with_headers else numbered.where(F.col("record_no") > 0)

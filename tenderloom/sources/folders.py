@@ -1,19 +1,26 @@
 """Delivered files in a folder, with an explicit order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderloom.operators.lookup import LookupTable
-from tenderloom.sources.tables import ANY_FILE_AGE, FILES_PER_BATCH
-from tenderloom.storage.filesystem import literal
+from tenderloom.sources.tables import ANY_FILE_AGE, BYTES_PER_BATCH
+from tenderloom.storage.filesystem import file_paths, literal
+
+log = logging.getLogger(__name__)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_NAMES_SHOWN = 10
 
 
 class Folder:
-    """The non-empty files under a path whose names match `pattern`. `file_id` numbers them in the order of their paths.
+    """The files under a path whose names match `pattern`. `file_id` numbers them in the order of their paths.
 
-    Raises an error if the path is absent or holds no such file.
+    Spark does not read empty files or those with a name or folder that starts with `_` or `.`; see `left_out`.
+    Raises an error if the path is absent or holds no file to read.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = "*") -> None:
@@ -27,24 +34,33 @@ class Folder:
         if not self.listing.row_count:
             raise FileNotFoundError(f"No files matching {pattern} in {path}")
 
-    def has_files_over(self, size: int) -> bool:
-        """Whether any file has more than `size` bytes."""
-        return not self.listing.frame.where(F.col("file_size") > size).isEmpty()
-
-    def files(self, up_to: int | None = None) -> DataFrame:
-        """One row per file of at most `up_to` bytes: `file_id`, `file_name`, `received_at` and `file_bytes`."""
+    def left_out(self) -> DataFrame:
+        """The `file_name` of each file that is not read: empty, hidden or not matching. Warns if there are any."""
+        names = [name for name in file_paths(self._spark, self._path) if not name.endswith("/_SUCCESS")]
+        present = self._spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+        unread = present.subtract(self._scan("binaryFile").select("path"))
+        if some := first_names(unread):
+            log.warning("Files that are empty, hidden or not named %s are left out: %s", self._pattern, some)
+        return unread
+
+    def has_files(self, condition: Column) -> bool:
+        """Whether any file meets a condition on its `file_name` and `file_size`."""
+        return not self.listing.frame.where(condition).isEmpty()
+
+    def files(self, condition: Column | None = None) -> DataFrame:
+        """One row per file that meets the condition: `file_id`, `file_name`, `received_at` and `file_bytes`."""
         scan = self._scan("binaryFile")
-        if up_to is not None:
-            scan = scan.where(F.col("file_size") <= up_to)
+        if condition is not None:
+            scan = scan.where(condition)
         return self._with_ids(scan).select("file_id", "file_name", "received_at", F.col("content").alias("file_bytes"))
 
-    def lines(self, over: int = 0) -> DataFrame:
-        """One undecoded `line` per LF of the files with more than `over` bytes, which are read in splits.
+    def lines(self, condition: Column) -> DataFrame:
+        """One undecoded `line` per LF of the files that meet the condition, which are read in splits.
 
         `file_id`, `split_start` and `line_no` give the file order. `line_no` grows within a split but has no fixed
         origin.
         """
-        scan = self._scan("text", lineSep="\n").where(F.col("file_size") > over)
+        scan = self._scan("text", lineSep="\n").where(condition)
         numbered = scan.withColumn("line_no", F.monotonically_increasing_id())
         return self._with_ids(numbered).select("file_id", "split_start", "line_no", F.col("value").alias("line"))
 
@@ -64,12 +80,18 @@ class Folder:
         return self.listing.join(scan.drop("file_size", "received_at"), ["file_name"], "inner")
 
 
+def first_names(files: DataFrame) -> str:
+    """The first few values of `file_name`, for a message; empty if there are none."""
+    names = [row.file_name for row in files.select("file_name").orderBy("file_name").take(_NAMES_SHOWN + 1)]
+    return ", ".join(names[:_NAMES_SHOWN]) + (" and more" if names[_NAMES_SHOWN:] else "")
+
+
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files arriving in a folder, as a stream of the rows that `Folder.files` gives.
 
     A stream has no complete listing to number, so `file_id` is a hash of the path.
     """
-    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
     return reader.load(literal(path), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_name"),

@@ -10,7 +10,7 @@ FILES_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz, fil
 EXPORT_SCHEMA = "row_id bigint, table_name string, cells array<string>"
 PLACES_SCHEMA = "geo_code string, pais string, distrito string, concelho string"
 
-FILES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 16 << 30
 # By default a stream silently ignores a file whose timestamp is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -50,11 +50,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files arriving in a folder, or a single file, as a stream."""
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files arriving in a folder, or a single file, as a stream in batches of bounded size."""
     # The file source refuses the plain path of a single file but accepts a pattern that matches it.
     parent, slash, name = literal(path.rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(schema).options(**bound, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

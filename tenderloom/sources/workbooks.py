@@ -2,7 +2,7 @@
 
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 from xml.etree.ElementTree import ParseError
 
@@ -15,6 +15,10 @@ from tenderloom.layout import MISSING_TOKENS, SOURCE_COLUMNS
 from tenderloom.sources.tables import spread
 from tenderloom.sources.xlsx import Sheet
 
+Cells = dict[int, str]
+
+WORKBOOK_NAMES = "*.[xX][lL][sS][xX]"
+
 _LEADING_FIELDS = {"file_id": pa.int64(), "sheet_row": pa.int64(), "problem": pa.string()}
 _ROWS_PER_BATCH = 10_000
 _MISSING = frozenset(MISSING_TOKENS)
@@ -28,18 +32,16 @@ def read_sheets(files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, sheet
 
     Workbooks are read in parallel, each in one task; the format limits a sheet to about a million rows.
     """
-    schema = pa.schema(_LEADING_FIELDS | dict.fromkeys(columns, pa.string()))
+    return _read(files, sheet, 2, dict.fromkeys(columns, pa.string()), lambda cells: _texts(cells, len(columns)))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"], strict=True):
-                yield from _read_workbook(file_id, content.as_py(), sheet, schema)
 
-    return spread(files.select("file_id", "file_bytes"), "file_id").mapInArrow(read, from_arrow_schema(schema))
+def read_sheet_fields(files: DataFrame, sheet: int = 0) -> DataFrame:
+    """Like `read_sheets`, but with the header row, and with all cells of a row in the array `fields`."""
+    return _read(files, sheet, 1, {"fields": pa.list_(pa.string())}, lambda cells: [_texts(cells, max(cells) + 1)])
 
 
 def sheet_rows(sheets: DataFrame) -> DataFrame:
-    """The non-empty rows below each sheet's header: `file_id`, `sheet_row` and the columns as text."""
+    """The non-empty rows that were read: `file_id`, `sheet_row` and the columns as text."""
     return sheets.where(F.isnull("problem")).drop("problem")
 
 
@@ -48,15 +50,28 @@ def unreadable_files(sheets: DataFrame) -> DataFrame:
     return sheets.where(F.isnotnull("problem")).select("file_id", "problem")
 
 
-def _read_workbook(file_id: int, content: bytes, sheet: int, schema: pa.Schema) -> list[pa.RecordBatch]:
-    """All rows of the sheet, or one row with the problem. A file that breaks off halfway must give none of its rows."""
-    positions = range(len(schema) - len(_LEADING_FIELDS))
-    try:
-        rows = (
-            (file_id, number, None, *(None if text in _MISSING else text for text in map(cells.get, positions)))
-            for number, cells in Sheet(content, sheet).rows()
-            if number > 1 and cells
-        )
-        return [pa.record_batch([*zip(*chunk, strict=True)], schema=schema) for chunk in batched(rows, _ROWS_PER_BATCH)]
-    except _DAMAGE as error:
-        return [pa.RecordBatch.from_pylist([{"file_id": file_id, "problem": repr(error)}], schema)]
+def _read(
+    files: DataFrame, sheet: int, first_row: int, fields: dict[str, pa.DataType], values: Callable[[Cells], list]
+) -> DataFrame:
+    schema = pa.schema(_LEADING_FIELDS | fields)
+
+    def read_workbook(file_id: int, content: bytes) -> list[pa.RecordBatch]:
+        """All rows, or one row with the problem. A file that breaks off halfway must give none of its rows."""
+        try:
+            found = Sheet(content, sheet).rows()
+            rows = ((file_id, number, None, *values(cells)) for number, cells in found if number >= first_row and cells)
+            chunks = batched(rows, _ROWS_PER_BATCH)
+            return [pa.record_batch([*zip(*chunk, strict=True)], schema=schema) for chunk in chunks]
+        except _DAMAGE as error:
+            return [pa.RecordBatch.from_pylist([{"file_id": file_id, "problem": repr(error)}], schema)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"], strict=True):
+                yield from read_workbook(file_id, content.as_py())
+
+    return spread(files.select("file_id", "file_bytes"), "file_id").mapInArrow(read, from_arrow_schema(schema))
+
+
+def _texts(cells: Cells, count: int) -> list[str | None]:
+    return [None if text in _MISSING else text for text in map(cells.get, range(count))]

@@ -1,10 +1,12 @@
 """Exporting a set of tables as CSV for tools that do not read Parquet."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom.session import concurrently
+from tenderloom.storage.filesystem import exists, locate, move
 
 SEPARATOR = ";"
 
@@ -26,11 +28,17 @@ _OPTIONS = {
 def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table to `<folder>/<name>/` as UTF-8, semicolon-separated part files with a header.
 
-    The folder is created if absent. An earlier export of the same table is replaced; anything else in the folder
-    is left alone. Null and '' are both written as an empty field.
+    The folder is created if absent, and null and '' are both written as an empty field. All tables are written in
+    full before any is published, and all earlier ones are taken away first, so a stop never leaves old tables beside
+    new ones. The earlier tables are not deleted but kept under `_earlier`; anything else in the folder is left alone.
     """
-
-    def write(name: str) -> None:
-        tables[name].write.options(**_OPTIONS).csv(f"{folder}/{name}", mode="overwrite")
-
-    concurrently(spark, write, tables)
+    run = uuid.uuid4().hex
+    draft, earlier = f"{folder}/_draft-{run}", f"{folder}/_earlier/{run}"
+    concurrently(spark, lambda name: tables[name].write.options(**_OPTIONS).csv(f"{draft}/{name}"), tables)
+    for name in tables:
+        if exists(spark, f"{folder}/{name}"):
+            move(spark, f"{folder}/{name}", f"{earlier}/{name}")
+    for name in tables:
+        move(spark, f"{draft}/{name}", f"{folder}/{name}")
+    filesystem, emptied_draft = locate(spark, draft)
+    filesystem.delete(emptied_draft, False)

@@ -102,9 +102,9 @@ def workbook(sheet_data, shared_strings="", properties=""):
     return content.getvalue()
 
 
-def workbook_of(rows):
+def workbook_of(rows, header=SOURCE_COLUMNS):
     """A workbook with a header and these rows as inline text."""
-    lines = [SOURCE_COLUMNS, *([row[name] or "" for name in SOURCE_COLUMNS] for row in rows)]
+    lines = [header, *([row[name.lower()] or "" for name in header] for row in rows)]
     cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
     return workbook("".join(f"<row>{''.join(cell.format(html.escape(text)) for text in line)}</row>" for line in lines))
 

@@ -5,13 +5,21 @@ from decimal import Decimal
 
 import pytest
 
+from tenderloom.jobs import queries
+from tenderloom.jobs.csv_import import import_csv_export, imported_records
 from tenderloom.jobs.sql_access import register_tables
 from tenderloom.jobs.star_import import import_star, outcomes, scan_table
+from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.plans.model import STAR
+from tenderloom.plans.star import build_star
 from tenderloom.quality.validation import violations
+from tenderloom.sources.headers import LayoutError
 from tenderloom.sources.tables import EXPORT_SCHEMA
+from tenderloom.storage.csv_export import write_csv_tables
 from tenderloom.storage.store import UnknownTableError
-from tests.support import assert_same_rows, frame, stopping_before_commit, tuples
+from tests.files import kept_cells, load_files
+from tests.plain_star import plain_star
+from tests.support import assert_same_rows, frame, row, stopping_before_commit, tuples
 
 
 def fact(contract, price=None, buyer=None, place=None):
@@ -61,3 +69,44 @@ def test_a_rerun_after_a_stop_holds_each_loaded_row_once(spark, store, caplog):
     assert "holds 2 rows" in caplog.text
     with pytest.raises(UnknownTableError):
         scan_table(store, "T_CPV; DROP TABLE T_CPV")
+
+
+def loaded_texts(rows):
+    """What a complete import of these rows' star holds, but for price and duration."""
+    star, measures = plain_star(rows), ("precocontratual", "prazoexecucao")
+    return [
+        (table.name, "loaded", ";".join(str(cell or "") for name, cell in cells if name not in measures))
+        for table in STAR
+        for cells in (zip(table.columns, record) for record in star[table.name])
+    ]
+
+
+def test_the_export_of_the_generated_files_loads_completely(spark, data_dir):
+    files = load_files(data_dir, "extract_files").values()
+    rows = [dict(zip(SOURCE_COLUMNS, cells)) for content in files for cells in kept_cells(content.decode("latin-1"))]
+    imported = queries.import_star_csv_export(spark, data_dir)
+    assert_same_rows(imported.select("table_name", "outcome", "other_cells"), loaded_texts(rows))
+
+
+def test_texts_survive_the_csv_round_trip_and_edits_are_judged(spark, store, tmp_path):
+    texts = ["a;b", '"a"', 'a ""b"" c', "a\r\nb\n\n", "a\rb", " a ", "NULL", "nan", "a\\", "é€", None]
+    rows = [row(n, text, objectocontrato=text, adjudicante=text, fundamentacao=text) for n, text in enumerate(texts)]
+    rows += [row(20, "20", precocontratual="12,5", prazoexecucao="soon", localexecucao="Z")]
+    export = tmp_path / "export"
+    write_csv_tables(spark, build_star(frame(spark, rows)), str(export))
+
+    edited = export / "T_CONTRATO_ADJUDICATARIO" / "z.csv"
+    edited.write_text("idadjudicatario;idcontrato\n71;20\n")
+    with pytest.raises(LayoutError, match="z.csv"):
+        import_csv_export(str(export), store)
+    with pytest.raises(LayoutError, match="lacks the tables T_FATO_CONTRATO"):
+        import_csv_export(str(export / "T_CPV"), store)
+    assert store.is_empty()
+
+    edited.write_text("idcontrato;idAdjudicatario\n20;71\n20;\n21\n")
+    import_csv_export(str(export), store)
+    imported = imported_records(store)
+    rejects = [("T_CONTRATO_ADJUDICATARIO", outcome, None) for outcome in ("duplicate_key", "orphan", "malformed")]
+    assert_same_rows(imported.select("table_name", "outcome", "other_cells"), loaded_texts(rows) + rejects)
+    typed = imported.where("table_name = 'T_FATO_CONTRATO' AND key_1 = '20'")
+    assert tuples(typed.select("key_2", "precocontratual", "prazoexecucao")) == [("", Decimal("12.50"), None)]
