@@ -15,12 +15,13 @@ from tenderloom.plans.contracts import contracts
 from tenderloom.storage.scratch import stage
 
 _YEAR = 12
-_YEARS_COMPARED = 3
-_MONTHS_FOR_SHARES = 24
 
 
-def backtest(rows: DataFrame, horizon: int = 3) -> DataFrame:
-    """Forecast the last `horizon` months (at most 12) from the months before them, beside what was really published."""
+def backtest(rows: DataFrame, horizon: int = 3, years_compared: int = 3, months_for_shares: int = 24) -> DataFrame:
+    """Forecast the last `horizon` months (at most 12) from the months before them, beside what was really published.
+
+    The seasons come from the last `years_compared` years, and the divisions' shares from the last `months_for_shares`.
+    """
     dated = contracts(rows, "division", "published_on").dropna()
     counts = stage(dated.groupBy("division", month_of("published_on").alias("month")).count())
     first_test_month = F.add_months(F.lit(counts.agg(F.max("month")).first()[0]).cast("date"), 1 - horizon)
@@ -29,9 +30,9 @@ def backtest(rows: DataFrame, horizon: int = 3) -> DataFrame:
 
     # One number per calendar month, however many contracts there are.
     totals = dict(history.groupBy("offset").agg(F.sum("count")).collect())
-    forecasts = F.lit([forecast_total(totals, offset) for offset in range(horizon)])
-    recent = F.sum(F.when(F.col("offset") >= -_MONTHS_FOR_SHARES, F.col("count")).otherwise(0))
-    shares = history.groupBy("division").agg((recent / max(_volume(totals, 0, _MONTHS_FOR_SHARES), 1)).alias("share"))
+    forecasts = F.lit([forecast_total(totals, offset, years_compared) for offset in range(horizon)])
+    recent = F.sum(F.when(F.col("offset") >= -months_for_shares, F.col("count")).otherwise(0))
+    shares = history.groupBy("division").agg((recent / max(_volume(totals, 0, months_for_shares), 1)).alias("share"))
 
     grid = shares.select("*", F.posexplode(forecasts).alias("offset", "total"))
     return grid.join(counts, ["division", "offset"], "left").select(
@@ -42,14 +43,14 @@ def backtest(rows: DataFrame, horizon: int = 3) -> DataFrame:
     )
 
 
-def forecast_total(totals: Mapping[int, int], offset: int) -> float:
+def forecast_total(totals: Mapping[int, int], offset: int, years_compared: int = 3) -> float:
     """The expected total of month `offset`, from the totals of the months -1, -2 and so on. Absent months are zero.
 
     Each earlier year gives its same month times the growth since. Without such a year, the recent mean is used.
     """
     known_months = -min(totals, default=-1)
     estimates = []
-    for lag in range(_YEAR, min(known_months, _YEARS_COMPARED * _YEAR + 1), _YEAR):
+    for lag in range(_YEAR, min(known_months, years_compared * _YEAR + 1), _YEAR):
         span = min(_YEAR, known_months - lag)
         if volume_then := _volume(totals, -lag, span):
             estimates.append((totals.get(offset - lag, 0) * _volume(totals, 0, span) / volume_then, volume_then))

@@ -1,11 +1,11 @@
 """Estimating what a contract should cost.
 
 Prices scale with category, procedure and duration rather than add up, so the model is a ridge regression on the
-logarithm of the price, with one factor for each value of each trait.
+logarithm of the price, with one factor for each value of each trait. The values are hashed, so the rarest has its
+factor too and no vocabulary is gathered.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,15 @@ from tenderloom.learning.holdout import is_held_out
 from tenderloom.plans.contracts import contracts
 from tenderloom.storage.scratch import stage
 
-# Only the commonest trait values get a factor, which keeps the model small enough to be solved in one pass.
-_MAX_FACTORS = 400
 _RIDGE_PENALTY = 0.001
+_TOLERANCE = 1e-4
 
 
-def estimate_prices(rows: DataFrame) -> DataFrame:
-    """`actual_price` and `predicted_price` for the held-out contracts and those without a positive price."""
+def estimate_prices(rows: DataFrame, factors: int = 1 << 16) -> DataFrame:
+    """`actual_price` and `predicted_price` for the held-out contracts and those without a positive price.
+
+    Trait values share one of the `factors` only by chance, so choose many more than there are values.
+    """
     traits = {
         "division": F.col("division"),
         "procedure": F.col("tipoprocedimento"),
@@ -36,9 +38,12 @@ def estimate_prices(rows: DataFrame) -> DataFrame:
     if training.isEmpty():
         unseen = unseen.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_FACTORS)
-        pipeline = Pipeline(stages=[encoder, LinearRegression(regParam=_RIDGE_PENALTY)])
-        unseen = pipeline.fit(training.withColumn("label", F.ln("actual_price"))).transform(unseen)
+        # Contracts with the same traits enter least squares only by their number and mean, so the solver's passes
+        # read one row for each combination.
+        alike = training.groupBy("traits").agg(F.avg(F.ln("actual_price")).alias("label"), F.count("*").alias("weight"))
+        encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=factors)
+        regression = LinearRegression(regParam=_RIDGE_PENALTY, weightCol="weight", solver="l-bfgs", tol=_TOLERANCE)
+        unseen = regression.fit(encoder.transform(stage(alike))).transform(encoder.transform(unseen))
     return unseen.select("idcontrato", "actual_price", F.exp("prediction").alias("predicted_price"))
 
 

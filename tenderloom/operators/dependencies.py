@@ -1,6 +1,8 @@
 """Measuring functional dependencies and the cardinality of relationships."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,12 +17,13 @@ class Dependency(NamedTuple):
     right: str
 
 
-def score_dependencies(rows: DataFrame, candidates: Sequence[Dependency]) -> DataFrame:
+def score_dependencies(rows: DataFrame, candidates: Sequence[Dependency], *, nulls_apart: bool = False) -> DataFrame:
     """How nearly each candidate holds, from one pass over rows whose columns have one type. Null is a value.
 
     The result has `left_columns`, `right_column`, the distinct `left_values` and left-right `combinations`, the
     `violating_values` that occur with several right values, and the `violating_rows` that would have to go for the
     dependency to hold. Candidates over the same columns, such as a dependency and its reverse, share their counts.
+    With `nulls_apart`, the rows whose `left_has_null` are scored on their own, and each part has its `row_count`.
     """
     column_sets, roles = _candidate_tables(rows, candidates)
     slots = range(max(len(candidate.left) for candidate in candidates) + 1)
@@ -31,18 +34,22 @@ def score_dependencies(rows: DataFrame, candidates: Sequence[Dependency]) -> Dat
 
     role = ["set_no", "right_slot"]
     left_value = (F.when(F.col("right_slot") != slot, F.col(f"value_{slot}")) for slot in slots)
+    is_left = ((F.col("right_slot") != slot) & (F.size("left_columns") >= slot) for slot in slots)
+    has_null = reduce(or_, (left & F.isnull(f"value_{slot}") for slot, left in enumerate(is_left)))
     per_left_value = (
-        counts.join(F.broadcast(roles.select(*role)), "set_no")
-        .groupBy(*role, *left_value)
-        .agg(F.count("*").alias("rights"), (F.sum("count") - F.max("count")).alias("strays"))
+        counts.join(F.broadcast(roles), "set_no")
+        .groupBy(*role, (has_null & nulls_apart).alias("left_has_null"), *left_value)
+        .agg(F.count("*").alias("rights"), F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
     )
-    scores = per_left_value.groupBy(*role).agg(
+    scores = per_left_value.groupBy(*role, "left_has_null").agg(
         F.count("*").alias("left_values"),
         F.sum("rights").alias("combinations"),
         F.count_if(F.col("rights") > 1).alias("violating_values"),
-        F.sum("strays").alias("violating_rows"),
+        F.sum(F.col("rows") - F.col("agreeing")).alias("violating_rows"),
+        F.sum("rows").alias("row_count"),
     )
-    return roles.join(F.broadcast(scores), role, "left").drop(*role).fillna(0)
+    scored = roles.join(F.broadcast(scores), role, "left").drop(*role).fillna(0)
+    return scored if nulls_apart else scored.drop("left_has_null", "row_count")
 
 
 def dependency_violations(rows: DataFrame, dependencies: Mapping[str, tuple[Column, Column]], weight: str) -> DataFrame:

@@ -1,35 +1,29 @@
-"""Searching a dirty table for its key and for dependencies with one or two determining columns.
+"""Searching a dirty table for its key and its dependencies, over any number of columns.
 
-Counting every candidate would take hundreds of groupings. As in HyFD (Papenbrock and Naumann, SIGMOD 2016), pairs of
-rows refute most of them first: in one pass, every group of rows with an equal value sends two *witnesses*, and the
-columns in which they differ speak against that value determining them. The few candidates left are counted exactly.
-Only figures per column, per candidate or per pattern of agreement are collected.
+Nothing is sampled or estimated: a candidate is dropped only when exact counts or a real pair of rows refute it. The
+key is found from counter-examples, as in HyUCC (Papenbrock and Naumann, BTW 2017), and dependencies level by level, as
+in TANE (Huhtala et al., 1999). Only figures per column set or per candidate are collected.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, combinations
-from math import ceil, prod
+from itertools import combinations, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.operators.dependencies import Dependency, score_dependencies
+from tenderloom.operators.lookup import LookupTable
+from tenderloom.sources.tables import spread
+from tenderloom.storage.scratch import stage_measured
 
 Columns = tuple[str, ...]
+Positions = tuple[int, ...]
 
-# The patterns of agreement are collected, and there can be 2^columns of them.
-_MAX_COLUMNS = 16
-# A table of its own pays off only for values that repeat this often on average.
+# A table of its own pays off only for values that repeat: this often on average for each column of its key.
 _MIN_REPEATS = 3
-# The groups of a column with few values are subdivided until they give about this many pairs of witnesses.
-_WITNESS_PAIRS = 10_000
-_MIN_WITNESS_PAIRS = 10
-# How far the estimates may err before a candidate is wrongly dropped.
-_VARIETY_MARGIN = 0.9
-_DISAGREEMENT_MARGIN = 2
-_VALUE_BITS = 24
+# Further counter-examples to a key are not lost; they come up again if the next candidate needs them.
+_COUNTER_EXAMPLES_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -40,123 +34,117 @@ class Structure:
     determinants: dict[Columns, Columns]
 
 
-def find_structure(rows: DataFrame, tolerance: float) -> Structure:
-    """Find a key of one or two columns, failing which all columns are the key, and the minimal dependencies.
+@dataclass(frozen=True)
+class _Score:
+    """The `rate` of violations where the left side has no null, and the number of `exceptions` among all rows."""
+
+    rate: float
+    exceptions: int
+
 
-    A dependency is accepted if each of its left columns cuts the rate of violations to under `tolerance` times what
-    it is without that column. A nearly constant column is thus not explained by just any other, and a pair of
-    columns is tried only for what no single column explains.
+def find_structure(rows: DataFrame, tolerance: float, dirt: float = 0.03) -> Structure:
+    """Find the smallest key, which is all columns if two rows are equal, and the minimal dependencies.
+
+    A dependency is judged on the rows that have its left side, since a null determines nothing. It is accepted if
+    each left column cuts the rate of violations to under `tolerance` times what it is without that column; halving
+    the rate is enough if no more than `dirt` then remains. A nearly constant column is thus not explained by just
+    any other. At most `tolerance` of all rows may be exceptions, and what is explained leaves the further search.
     """
-    columns = tuple(rows.columns)
-    if len(columns) > _MAX_COLUMNS:
-        raise ValueError(f"At most {_MAX_COLUMNS} columns can be searched at once, not {len(columns)}")
-    hashed = rows.select(*(F.xxhash64(name).alias(name) for name in columns))
-    row_count = rows.count()
-    variety = dict(zip(columns, _varieties(hashed, list(combinations(columns, 1))), strict=True))
-    repeating = [name for name in columns if 1 < variety[name] <= row_count / _MIN_REPEATS]
-    witnesses = _Witnesses(hashed, {name: variety[name] for name in repeating}, row_count)
-
-    possible_keys = (
-        key
-        for key in chain(combinations(columns, 1), combinations(columns, 2))
-        if prod(map(variety.get, key)) >= _VARIETY_MARGIN * row_count and not witnesses.agreeing(key)
-    )
-    key = next((key for key in possible_keys if rows.select(*key).distinct().count() == row_count), columns)
-
-    left_values: dict[Dependency, int] = {}
-    for size in (1, 2):
-        explained = {dependency.right for dependency in left_values}
-        unrefuted = [
+    cells = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns)
+    hashed, size = stage_measured(spread(rows, rows.columns[0]).select(*cells), rows=F.count("*"))
+    row_count, open_columns = size["rows"], list(rows.columns)
+    variety: dict[Columns, int] = {(): 1}
+    scores: dict[Dependency, _Score] = {}
+    accepted: list[Dependency] = []
+
+    def holds(candidate: Dependency) -> bool:
+        score, simpler = scores[candidate], [scores[dependency] for dependency in _simpler(candidate)]
+        factor = max(tolerance, 0.5) if score.rate <= dirt else tolerance
+        better = all(score.rate < factor * other.rate and score.exceptions < other.exceptions for other in simpler)
+        return better and score.exceptions <= tolerance * row_count
+
+    lefts: set[Columns] = {()}
+    for width in count(1):
+        wider = [left for left in combinations(open_columns, width) if set(combinations(left, width - 1)) <= lefts]
+        variety |= _varieties(hashed, wider)
+        lefts = {left for left in wider if _splits_further(left, variety, row_count / _MIN_REPEATS**width)}
+        if not lefts:
+            break
+        # Each right value beyond one per left value is at least one exception.
+        candidates = [
             Dependency(left, right)
-            for left in combinations(repeating, size)
-            for right in columns
-            if right not in {*left, *explained} and witnesses.allow(left, right, tolerance * _DISAGREEMENT_MARGIN)
+            for left in sorted(lefts)
+            for right in open_columns
+            if right not in left and variety[right,] - variety[left] <= tolerance * row_count
         ]
-        candidates = unrefuted if size == 1 else _with_repeating_left(hashed, unrefuted, row_count)
-        left_values |= _confirmed(hashed, candidates, row_count, tolerance)
+        needed = {dependency for candidate in candidates for dependency in (candidate, *_simpler(candidate))}
+        scores |= _scores(hashed, sorted(needed - scores.keys()))
+        accepted += filter(holds, candidates)
+        open_columns = [name for name in open_columns if all(name != right for _, right in accepted)]
 
     determinants: dict[Columns, Columns] = {}
-    for left, right in sorted(left_values, key=left_values.get):
+    for left, right in sorted(accepted, key=lambda dependency: variety[dependency.left]):
         determinants[left] = (*determinants.get(left, ()), right)
-    return Structure(key, determinants)
-
-
-class _Witnesses:
-    """For each column that repeats, and for none: how many pairs of rows equal in it agree in exactly which others."""
-
-    def __init__(self, hashed: DataFrame, variety: Mapping[str, int], row_count: int) -> None:
-        self._bit = {name: 1 << position for position, name in enumerate(hashed.columns)}
-        self._patterns: defaultdict[int, dict[int, int]] = defaultdict(dict)
-        pairs = max(1, min(_WITNESS_PAIRS, row_count // _MIN_REPEATS))
-        parts = {name: ceil(pairs / count) for name, count in variety.items()}
-        groupings = [f"{self._bit[name]}, `{name}`, pmod(_row, {parts[name]})" for name in variety]
-        groupings.append(f"0, 0L, pmod(_row, {pairs})")
-
-        # Each cell is tagged with its row's hash, so a group's least and greatest cells come from the same two rows.
-        mask = (1 << _VALUE_BITS) - 1
-        tagged = hashed.withColumn("_row", F.xxhash64(*hashed.columns)).selectExpr(
-            *(f"_row & ~{mask}L | `{name}` & {mask} AS `{name}`" for name in self._bit),
-            f"stack({len(groupings)}, {', '.join(groupings)}) AS (_grouped_by, _value, _part)",
-        )
-        agreement = (f"if((min(`{name}`) ^ max(`{name}`)) & {mask} = 0, {bit}, 0)" for name, bit in self._bit.items())
-        groups = tagged.groupBy("_grouped_by", "_value", "_part").agg(
-            F.expr(" + ".join(agreement)).alias("pattern"), F.count("*").alias("size")
-        )
-        for grouped_by, pattern, count in groups.where("size > 1").groupBy("_grouped_by", "pattern").count().collect():
-            self._patterns[grouped_by][pattern] = count
-
-    def agreeing(self, left: Columns, *others: str) -> int:
-        """The pairs drawn for any of the `left` columns that agree in all of them and in the `others`."""
-        wanted = sum(self._bit[name] for name in (*left, *others))
-        drawn = [self._patterns[self._bit[name]] for name in left] or [self._patterns[0]]
-        return sum(count for patterns in drawn for pattern, count in patterns.items() if pattern & wanted == wanted)
-
-    def allow(self, left: Columns, right: str, tolerance: float) -> bool:
-        """Whether each left column cuts the disagreement on the right to at most `tolerance` times what it was."""
-        if self.agreeing(left) < _MIN_WITNESS_PAIRS:
-            return False
-        without_one = min(self._disagreement(*simpler) for simpler in _simpler(Dependency(left, right)))
-        return self._disagreement(left, right) <= tolerance * without_one
-
-    def _disagreement(self, left: Columns, right: str) -> float:
-        # Half a disagreeing pair is assumed, so that few witnesses do not pass for a perfect record.
-        pairs = self.agreeing(left)
-        return (pairs - self.agreeing(left, right) + 0.5) / (pairs + 0.5)
-
-
-def _varieties(hashed: DataFrame, column_sets: Sequence[Columns]) -> Sequence[int]:
-    """The estimated number of distinct values of each set of columns."""
-    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns))) for columns in column_sets]
-    return hashed.agg(*estimates).first() if estimates else ()
-
-
-def _with_repeating_left(hashed: DataFrame, candidates: list[Dependency], row_count: int) -> list[Dependency]:
-    """Two columns that are nearly unique together agree only in copied rows, and so seem to determine everything."""
-    lefts = sorted({candidate.left for candidate in candidates})
-    variety = dict(zip(lefts, _varieties(hashed, lefts), strict=True))
-    return [candidate for candidate in candidates if variety[candidate.left] <= row_count / _MIN_REPEATS]
+    return Structure(smallest_key(rows), determinants)
+
+
+def smallest_key(rows: DataFrame) -> Columns:
+    """The fewest columns, and of those the leftmost, in which no two rows agree. Null equals null.
+
+    Two rows that agree in a candidate show columns of which every key needs one: those in which they differ. The next
+    candidate is the smallest that meets all such demands so far.
+    """
+    columns, demands = rows.columns, {tuple(range(len(rows.columns)))}
+    while () not in demands:
+        positions = next(min(found) for size in count(1) if (found := set(_meeting(demands, size))))
+        key = [columns[position] for position in positions]
+        repeated = LookupTable(rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"))
+        if not repeated.row_count:
+            return tuple(key)
+        least, greatest = F.min(F.struct(*columns)), F.max(F.struct(*columns))
+        differing = (F.when(~least[name].eqNullSafe(greatest[name]), place) for place, name in enumerate(columns))
+        clashes = repeated.join(rows, key, "left_semi").groupBy(*key)
+        pairs = clashes.agg(F.array_compact(F.array(*differing)).alias("_in"))
+        strictest = pairs.select("_in").distinct().orderBy(F.size("_in")).take(_COUNTER_EXAMPLES_AT_ONCE)
+        demands |= {tuple(row[0]) for row in strictest}
+    return tuple(columns)
+
+
+def _meeting(demands: Collection[Positions], size: int, chosen: Positions = ()) -> Iterator[Positions]:
+    """The sets of at most `size` positions, `chosen` among them, that hold one of each demand."""
+    unmet = [demand for demand in demands if not set(demand) & set(chosen)]
+    if not unmet:
+        yield tuple(sorted(chosen))
+    elif len(chosen) < size:
+        for position in min(unmet, key=len):
+            yield from _meeting(unmet, size, (*chosen, position))
+
+
+def _splits_further(left: Columns, variety: dict[Columns, int], limit: float) -> bool:
+    """Whether the values still repeat, and each column tells apart rows that the others leave together."""
+    return max(variety[fewer] for fewer in combinations(left, len(left) - 1)) < variety[left] <= limit
+
+
+def _varieties(hashed: DataFrame, column_sets: Sequence[Columns]) -> dict[Columns, int]:
+    """The number of distinct values of each set of columns."""
+    if not column_sets:
+        return {}
+    values = F.array(*(F.xxhash64(*columns) for columns in column_sets))
+    counts = dict(hashed.fillna(0).select(F.posexplode(values)).distinct().groupBy("pos").count().collect())
+    return {columns: counts.get(number, 0) for number, columns in enumerate(column_sets)}
 
 
 def _simpler(dependency: Dependency) -> list[Dependency]:
     return [Dependency(left, dependency.right) for left in combinations(dependency.left, len(dependency.left) - 1)]
 
 
-def _confirmed(
-    hashed: DataFrame, candidates: list[Dependency], row_count: int, tolerance: float
-) -> dict[Dependency, int]:
-    """The candidates that pass on all rows, each with its number of distinct left values."""
-    if not candidates:
-        return {}
-    needed = {dependency for candidate in candidates for dependency in (candidate, *_simpler(candidate))}
-    scored = score_dependencies(hashed, sorted(needed)).collect()
-    scores = {Dependency(tuple(score.left_columns), score.right_column): score for score in scored}
-
-    def violation_rate(dependency: Dependency) -> float:
+def _scores(hashed: DataFrame, dependencies: Sequence[Dependency]) -> dict[Dependency, _Score]:
+    scores = dict.fromkeys(dependencies, _Score(rate=1.0, exceptions=0))
+    for part in score_dependencies(hashed, dependencies, nulls_apart=True).collect() if dependencies else ():
+        dependency = Dependency(tuple(part.left_columns), part.right_column)
         # The first row of each left value cannot violate anything.
-        return scores[dependency].violating_rows / max(1, row_count - scores[dependency].left_values)
-
-    return {
-        candidate: scores[candidate].left_values
-        for candidate in candidates
-        if violation_rate(candidate) < tolerance * min(map(violation_rate, _simpler(candidate)))
-    }
+        tested, rate = part.row_count - part.left_values, scores[dependency].rate
+        if tested and not part.left_has_null:
+            rate = part.violating_rows / tested
+        scores[dependency] = _Score(rate, scores[dependency].exceptions + part.violating_rows)
+    return scores

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -53,6 +54,13 @@ def test_prices_beat_the_median(spark, data_dir, kept):
     assert prices.mean_log_error(estimates) <= 0.75 * baseline
 
 
+def test_a_rare_trait_value_among_many_shapes_its_price(spark):
+    common = [row(n, f"{n}1", tipocontrato=f"Type {n % 500}") for n in range(1, 1501)]
+    rare = [row(2000, "2", tipocontrato="Rare", precocontratual="100000"), row(2001, "5", tipocontrato="Rare")]
+    estimates = prices.estimate_prices(frame(spark, [*common, *rare, row(2002, "10", tipocontrato="Type 3")]))
+    assert dict(estimates.drop("actual_price").collect()) == pytest.approx({"5": 100_000, "10": 100}, rel=0.1)
+
+
 def test_one_training_contract_is_enough_and_none_gives_null(spark):
     held_out = [row(2, "10", precocontratual="5", cpv="45"), fragment(3, "11")]
     with_one, with_none = frame(spark, [row(1, "1"), *held_out]), frame(spark, held_out)
@@ -113,6 +121,7 @@ def test_without_a_comparable_year_the_forecast_is_the_recent_mean(totals, expec
 
 
 def test_the_forecast_of_the_generated_rows_beats_the_mean_month(spark, data_dir):
+    data_dir = str(Path(data_dir).with_name("sf0.1"))
     result = queries.forecast_monthly_contracts(spark, data_dir).toPandas()
     dated = contracts(read_rows(spark, data_dir), "division", "published_on").dropna().toPandas()
     training = dated[dated.published_on < result.month_start.min()]
@@ -120,7 +129,7 @@ def test_the_forecast_of_the_generated_rows_beats_the_mean_month(spark, data_dir
     baseline = result.division.map(training.division.value_counts() / months)
     assert len(result) == 3 * training.division.nunique()
     actual = result.actual_contracts
-    assert (result.forecast_contracts - actual).abs().sum() < (baseline - actual).abs().sum()
+    assert (result.forecast_contracts - actual).abs().sum() <= 0.7 * (baseline - actual).abs().sum()
 
 
 def test_planted_oddities_rank_first_for_the_right_reason(spark):

@@ -1,11 +1,12 @@
 """The third normal form: the documented model, its validation, and the proposal found from the data."""
 
 import random
+from itertools import product
 
 from tenderloom.jobs import model_loads
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.operators.decomposition import decompose
-from tenderloom.operators.discovery import Structure, find_structure
+from tenderloom.operators.discovery import Structure, find_structure, smallest_key
 from tenderloom.plans.contracts import contracts
 from tenderloom.plans.model import RELATIONAL
 from tenderloom.quality import normal_form
@@ -100,6 +101,22 @@ def test_planted_structure_is_found_through_dirt_and_split_without_loss(spark):
     assert_same_rows(parts.rejoin().select(*table.columns), lines)
 
 
+def test_wide_tables_with_three_column_keys_and_determinants(spark):
+    chance = random.Random(2)
+    lines = []
+    for shop, day, till in product(range(12), repeat=3):
+        switches = [chance.randrange(2) for _ in range(3)]
+        lines.append((shop, day, till, *switches, sum(switches), *[0] * 12))
+    names = ["shop", "day", "till", "a", "b", "c", "total", *(f"constant_{n}" for n in range(12))]
+    table = frame(spark, lines, ", ".join(f"{name} int" for name in names))
+
+    structure = find_structure(table, tolerance=0.25)
+
+    assert structure.key == ("shop", "day", "till")
+    assert structure.determinants["a", "b", "c"] == ("total",)
+    assert smallest_key(table.drop("till")) == tuple(table.drop("till").columns)
+
+
 def test_proposal_for_the_generated_rows(spark, data_dir):
     rows = read_rows(spark, data_dir)
     proposal = normal_form.propose(rows)
@@ -110,6 +127,9 @@ def test_proposal_for_the_generated_rows(spark, data_dir):
         ("lookup", "idadjudicatario", "nomeadjudicatario"),
         ("lookup", "codigocpv", "descricaocpv"),
         ("core", "idcontrato,list_position", "idadjudicatario"),
+        ("lookup", "distrito", "pais"),
+        ("lookup", "concelho", "distrito"),
+        ("core", "idcontrato,list_position", "concelho"),
     }
     kept = contracts(rows, *SOURCE_COLUMNS).drop("src_ord")
     assert kept.count() + proposal.rejects.count() == rows.count()
