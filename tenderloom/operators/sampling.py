@@ -6,7 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderloom.operators.lookup import null_safe_join
+from tenderloom.operators.lookup import lookup, null_safe_join
+from tenderloom.storage.scratch import stage
 
 # Four hexadecimal digits cut each stratum into 65,536 ranges of about equal size.
 _RANGE_DIGITS = 4
@@ -32,7 +33,11 @@ def stratified_sample(rows: DataFrame, stratum: str, ticket: Column, fraction: F
         (F.sum("count").over(whole_stratum.orderBy("_range")) - F.col("count")).alias("_before"),
     )
     quota = F.ceil(F.col("stratum_size") * fraction.numerator / fraction.denominator)
-    reached = null_safe_join(drawn, ranges.where(F.col("_before") < quota), range_key, "inner")
+    reached_ranges = stage(ranges.where(F.col("_before") < quota))
+    # The last range holds most of a large stratum, so its rows are dropped before the join on ranges can gather them.
+    cut_offs = reached_ranges.groupBy(stratum).agg(F.max("_range").alias("_cut_off"))
+    within = lookup(drawn, cut_offs, [stratum], spread_by=["_digest"]).where(F.col("_range") <= F.col("_cut_off"))
+    reached = null_safe_join(within, reached_ranges, range_key, "inner")
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(*range_key).orderBy("_digest"))
     chosen = reached.withColumn("_rank", rank).where(F.col("_rank") <= quota)
     return chosen.select(*rows.columns, "stratum_size", (F.col("stratum_size") / quota).alias("sample_weight"))

@@ -1,9 +1,10 @@
 """An exact self-join on Jaccard similarity that does not compare all pairs.
 
-Sort every set from its rarest token to its commonest. Two similar sets share so many tokens that they must share two
-among the first few of each (Wang, Li and Feng, SIGMOD 2012), so sets are joined on pairs of rare tokens only. A 128-bit
-fingerprint dismisses most of the sets that meet by chance (Sandes, Teodoro and Melo, 2017), and the rest are compared
-in full. No similar pair can be lost on the way.
+Equal sets are collapsed first and expanded last. Sort every set from its rarest token to its commonest. Two similar
+sets share so many tokens that they must share two among the first few of each (Wang, Li and Feng, SIGMOD 2012), so sets
+of about the same size are joined on pairs of rare tokens only, and count only on the first pair they share. The tokens
+left after that pair (Xiao et al., WWW 2008) and a 128-bit fingerprint (Sandes, Teodoro and Melo, 2017) dismiss most of
+the sets that meet by chance, and the rest are compared in full. No similar pair can be lost on the way.
 """
 
 from fractions import Fraction
@@ -11,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.operators.lookup import lookup, salted_join
+from tenderloom.operators.lookup import LookupTable, lookup, salted_join
 from tenderloom.storage.scratch import stage
 
 # Larger sets would give too many pairs of tokens, so they are joined on single tokens instead.
@@ -26,23 +27,62 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, block: str | None = None
 
     The tokens of a row are distinct. With `block`, only rows that are equal in that column are paired.
     """
-    numbered = stage(sets.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
-    block_hash = F.xxhash64(f"row.{block}") if block else F.lit(0).cast("bigint")
-    pairs = _candidates(stage(_outlines(numbered, block_hash, threshold)), threshold)
-    for side in ("one", "other"):
-        pairs = pairs.join(numbered.toDF(f"{side}_id", side), f"{side}_id")
-    if block:
-        pairs = pairs.where(F.equal_null(f"one.{block}", f"other.{block}"))
+    same_set = [(F.col(block) if block else F.lit(0)).alias("block"), F.sort_array("tokens").alias("tokens")]
+    filled = sets.where(F.size("tokens") > 0)
+    rows = stage(filled.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"), *same_set))
+    distinct = LookupTable(rows.groupBy("block", "tokens").agg(F.min("row_id").alias("id"), F.count("*").alias("rows")))
+    members = LookupTable(distinct.join(rows, ["block", "tokens"], spread_by=["row_id"]).select("id", "row_id", "row"))
+
+    repeated = distinct.frame.where(F.col("rows") > 1).select("id", "id", F.lit(1.0))
+    pairs = _similar_sets(distinct, threshold).union(repeated)
+    # One pair of sets can stand for very many pairs of rows, so they are dealt out again after the first expansion.
+    halfway = _attached(pairs, members, "one", "other_id").repartition("one_row_id")
+    once = _attached(halfway, members, "other", "one_row_id").where("one_id <> other_id OR one_row_id < other_row_id")
+    return once.select(F.col("one_row").alias("one"), F.col("other_row").alias("other"), "similarity")
+
+
+def candidate_pairs(distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """`one_id` and `other_id` of the pairs worth comparing, each once, among sets of `id`, `block` and `tokens`."""
+    outlines, size = stage(_outlines(distinct, threshold)), F.col("size")
+    is_large, smallest_partner = size > _MAX_PAIRED_SIZE, _ceil_times(size, threshold)
+    # The smaller set shares more of itself, so it offers fewer tokens.
+    fewer = F.slice("rarest", 1, _rarest_needed(2 * threshold / (1 + threshold)))
+    as_smaller = outlines.withColumns({"rarest": fewer, "band": _size_band(size)})
+    as_larger = outlines.withColumn("band", F.explode(F.sequence(_size_band(smallest_partner), _size_band(size))))
+    smaller = _signatures(as_smaller, "one", singles=is_large, pairs=~is_large)
+    larger = _signatures(as_larger, "other", singles=is_large, pairs=smallest_partner <= _MAX_PAIRED_SIZE)
+
+    sizes = F.col("one_size") + F.col("other_size")
+    in_order = F.expr("one_size < other_size OR (one_size = other_size AND one_id < other_id)")
+    can_share_enough = F.least("one_reach", "other_reach") >= _ceil_times(sizes, threshold / (1 + threshold))
+    # Each token in only one of the sets flips one bit, so at least this many tokens are unshared.
+    unshared = sum(F.expr(f"bit_count(one_bits_{word} ^ other_bits_{word})") for word in _FINGERPRINT_WORDS)
+    may_differ = (1 - threshold) / (1 + threshold)
+    close = unshared * may_differ.denominator <= sizes * may_differ.numerator
+    is_first_shared = ~F.arrays_overlap("one_passed", "other_passed")
+    met = salted_join(larger, smaller, ["signature"], "inner", _SETS_PER_SALT, spread_by=["other_id"])
+    return met.where(in_order & can_share_enough & close & is_first_shared).select("one_id", "other_id")
+
+
+def _similar_sets(distinct: LookupTable, threshold: Fraction) -> DataFrame:
+    candidates = candidate_pairs(distinct.frame, threshold)
+    pairs = _attached(_attached(candidates, distinct, "one", "other_id"), distinct, "other", "one_id")
+    shared = F.size(F.array_intersect("one_tokens", "other_tokens"))
+    sizes = F.size("one_tokens") + F.size("other_tokens")
+    similar = F.equal_null("one_block", "other_block") & (shared >= _ceil_times(sizes, threshold / (1 + threshold)))
+    return pairs.where(similar).select("one_id", "other_id", (shared / (sizes - shared)).alias("similarity"))
 
-    shared = F.size(F.array_intersect("one.tokens", "other.tokens"))
-    sizes = F.size("one.tokens") + F.size("other.tokens")
-    similar = pairs.where(shared >= _ceil_times(sizes, threshold / (1 + threshold)))
-    return similar.select("one", "other", (shared / (sizes - shared)).alias("similarity"))
 
+def _attached(pairs: DataFrame, table: LookupTable, side: str, spread_by: str) -> DataFrame:
+    """The pairs with the table's columns for the set on one side, named after that side."""
+    joined = table.join(pairs.withColumn("id", F.col(f"{side}_id")), ["id"], "inner", [spread_by])
+    own = (F.col(name).alias(f"{side}_{name}") for name in table.frame.columns if name != "id")
+    return joined.select(*pairs.columns, *own)
 
-def _outlines(numbered: DataFrame, block_hash: Column, threshold: Fraction) -> DataFrame:
+
+def _outlines(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """Per set: `id`, `size`, the hashes of its `rarest` tokens in order, and the words of its fingerprint."""
-    tokens = numbered.select("id", block_hash.alias("block"), F.explode("row.tokens").alias("text"))
+    tokens = distinct.select("id", F.xxhash64("block").alias("block"), F.explode("tokens").alias("text"))
     tokens = tokens.select("id", "block", F.xxhash64("block", "text").alias("token"))
     ranked = lookup(tokens, tokens.groupBy("token").count().where(F.col("count") > 1), ["token"])
     # The low seven bits of a token's hash name the bit that it flips.
@@ -57,32 +97,26 @@ def _outlines(numbered: DataFrame, block_hash: Column, threshold: Fraction) -> D
     return outlines.withColumn("rarest", rarest).drop("block")
 
 
-def _candidates(outlines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ids of the pairs worth comparing. The smaller set shares more of itself, so it offers fewer tokens."""
-    size = F.col("size")
-    is_large = size > _MAX_PAIRED_SIZE
-    has_small_partners = _ceil_times(size, threshold) <= _MAX_PAIRED_SIZE
-    as_smaller = outlines.withColumn("rarest", F.slice("rarest", 1, _rarest_needed(2 * threshold / (1 + threshold))))
-    smaller = _signatures(as_smaller, "one", singles=is_large, pairs=~is_large)
-    larger = _signatures(outlines, "other", singles=is_large, pairs=has_small_partners)
+def _signatures(outlines: DataFrame, side: str, singles: Column, pairs: Column) -> DataFrame:
+    """One row per pair of a set's rarest tokens; a single token is the pair of it with itself.
 
-    in_order = F.expr("one_size < other_size OR (one_size = other_size AND one_id < other_id)")
-    # Each token in only one of the sets flips one bit, so at least this many tokens are unshared.
-    unshared = sum(F.expr(f"bit_count(one_bits_{word} ^ other_bits_{word})") for word in _FINGERPRINT_WORDS)
-    may_differ = (1 - threshold) / (1 + threshold)
-    close = unshared * may_differ.denominator <= (F.col("one_size") + F.col("other_size")) * may_differ.numerator
-    met = salted_join(larger, smaller, ["signature"], "inner", _SETS_PER_SALT)
-    return met.where(in_order & close).select("one_id", "other_id").distinct()
+    `passed` are the other tokens before the second. If the partner has none of them, the two share at most `reach`.
+    """
+    firsts = outlines.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("rarest") - 1)))
+    first, second, rarest = F.col("first"), F.col("second"), F.col("rarest")
+    seconds = F.sequence(first, F.when(pairs, F.size(rarest) - 1).otherwise(first))
+    carried = (F.col(name).alias(f"{side}_{name}") for name in outlines.columns if name not in ("rarest", "band"))
+    signed = firsts.withColumn("second", F.explode(seconds)).where(singles | (second > first))
+    return signed.select(
+        F.xxhash64("band", rarest[first], rarest[second]).alias("signature"),
+        F.array_remove(F.slice(rarest, 1, second), rarest[first]).alias(f"{side}_passed"),
+        (F.col("size") - second + (second > first).cast("int")).alias(f"{side}_reach"),
+        *carried,
+    )
 
 
-def _signatures(outlines: DataFrame, side: str, singles: Column, pairs: Column) -> DataFrame:
-    """One row per pair of a set's rarest tokens; a single token is the pair of it with itself."""
-    firsts = outlines.select("*", F.posexplode("rarest").alias("position", "first"))
-    start = F.col("position") + F.when(singles, 1).otherwise(2)
-    seconds = F.slice("rarest", start, F.when(pairs, F.size("rarest")).otherwise(1))
-    signed = firsts.withColumn("second", F.explode(seconds)).withColumn("signature", F.xxhash64("first", "second"))
-    carried = (F.col(name).alias(f"{side}_{name}") for name in outlines.columns if name != "rarest")
-    return signed.select("signature", *carried)
+def _size_band(size: Column) -> Column:
+    return F.floor(F.log2(size))
 
 
 def _rarest_needed(shared_fraction: Fraction) -> Column:

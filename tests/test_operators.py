@@ -18,7 +18,7 @@ from tenderloom.operators.first_rows import keep_first, keep_last
 from tenderloom.operators.lookup import LookupTable, lookup
 from tenderloom.operators.ordering import cumulative_counts, quantile_columns, running_total, surrogate_keys
 from tenderloom.operators.sampling import stratified_sample
-from tenderloom.operators.similarity import similar_pairs
+from tenderloom.operators.similarity import candidate_pairs, similar_pairs
 from tenderloom.operators.versions import version_history
 from tenderloom.session import BROADCAST_BYTES
 from tests.support import assert_same_rows, frame, physical_plan, tuples
@@ -178,6 +178,13 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold):
     assert_same_rows(pairs.select(F.least("one.n", "other.n"), F.greatest("one.n", "other.n"), "similarity"), expected)
 
 
+def test_a_candidate_pair_appears_once_however_many_signatures_it_shares(spark):
+    variants = [(n, 0, [str(token) for token in (*range(size), -n)]) for n, size in enumerate([60] * 9 + [150] * 9, 1)]
+    sets = frame(spark, variants, "id int, block int, tokens array<string>")
+    candidates = tuples(candidate_pairs(sets, Fraction(3, 5)))
+    assert len(candidates) == len(set(candidates)) == 2 * math.comb(9, 2)
+
+
 def test_dependencies_with_none_one_and_two_left_columns(spark):
     chance = random.Random(6)
     rows = [{name: chance.choice([None, "", "x"]) for name in "abc"} for _ in range(25)]
