@@ -9,12 +9,15 @@ from tenderloom.plans.model import FACT, NUMBERED_DIMENSIONS, STAR, Table
 from tenderloom.session import concurrently
 from tenderloom.storage.store import Addition, Store
 
+LATER_FACTS = "later_facts"
+
 
 def append_delivery(rows: DataFrame, store: Store) -> None:
     """Add what is new in a delivery to all eight star tables. The first delivery creates them.
 
     Stored rows and ids never change, and the earlier deliveries are not read again. The tables end up as a full
-    build from all deliveries in turn would leave them, so adding a delivery twice adds nothing.
+    build from all deliveries in turn would leave them, so adding a delivery twice adds nothing. A ninth table,
+    `later_facts`, gives each fact after the first delivery its `delivery_no`; only deliveries that add facts count.
     """
     if store.is_empty():
         store.commit(star.build_star(rows))
@@ -29,13 +32,21 @@ def append_delivery(rows: DataFrame, store: Store) -> None:
 
     dimensions = concurrently(store.spark, extended, NUMBERED_DIMENSIONS)
     delivered = star.star_tables(filled, flat, dict(zip(NUMBERED_DIMENSIONS, dimensions, strict=True)))
-    store.commit({table.name: _unseen(delivered[table.name], stored[table.name], table) for table in STAR})
-
-
-def facts_by_novelty(store: Store) -> DataFrame:
-    """All stored facts, with `is_new` true for those that the last delivery added."""
-    is_new = F.col("commit_no") == store.last_commit()
-    return store.read_with_commits(FACT.name).withColumn("is_new", is_new).drop("commit_no")
+    last_delivery = stored[LATER_FACTS].agg(F.max("delivery_no")).first()[0] if LATER_FACTS in stored else None
+    delivery_no = F.lit((last_delivery or 1) + 1).alias("delivery_no")
+    with store.transaction() as write:
+        added = write({table.name: _unseen(delivered[table.name], stored[table.name], table) for table in STAR})
+        write({LATER_FACTS: Addition(added[FACT.name].select(*FACT.key, delivery_no))})
+
+
+def facts_by_novelty(store: Store, after_delivery: int = 1) -> DataFrame:
+    """All stored facts, with `is_new` true for those that came after the given delivery, by default the first."""
+    tables = store.read_all()
+    if LATER_FACTS not in tables:
+        return tables[FACT.name].withColumn("is_new", F.lit(False))
+    later = tables[LATER_FACTS].where(F.col("delivery_no") > after_delivery)
+    marked = tables[FACT.name].join(later, list(FACT.key), "left")
+    return marked.withColumn("is_new", F.isnotnull("delivery_no")).drop("delivery_no")
 
 
 def _unseen(delivered: DataFrame, stored: DataFrame, table: Table) -> Addition:

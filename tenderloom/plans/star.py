@@ -17,6 +17,7 @@ from tenderloom.operators.lookup import LookupTable
 from tenderloom.operators.ordering import surrogate_keys
 from tenderloom.plans.model import BUYER, CPV, FACT, NUMBERED_DIMENSIONS, SUPPLIER, SUPPLIER_BRIDGE, Table
 from tenderloom.session import concurrently
+from tenderloom.storage.scratch import stage
 
 UNKNOWN_MEMBER = 0
 
@@ -80,7 +81,7 @@ def numbered_dimensions(flat: DataFrame) -> dict[Table, LookupTable]:
 def attach_keys(flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> DataFrame:
     """Add each dimension's id to the flat rows. A value that a dimension lacks gets the id 0."""
     for table, dimension in dimensions.items():
-        flat = dimension.join(flat, table.attributes)
+        flat = dimension.join(flat, table.attributes, spread_by=["src_ord"])
     return flat.fillna(UNKNOWN_MEMBER, [table.key[0] for table in dimensions])
 
 
@@ -116,16 +117,20 @@ def contract_details(star: Mapping[str, DataFrame], ids: Sequence[str] | None =
     facts, links = star[FACT.name], star[SUPPLIER_BRIDGE.name]
     if ids is not None:
         wanted = F.col("idcontrato").isin(list(ids))
-        facts, links = facts.where(wanted), links.where(wanted)
+        facts, links = stage(facts.where(wanted)), links.where(wanted)
+
+    def needed_members(column: str) -> LookupTable:
+        members, key = star[FACT.parents[column].name], FACT.parents[column].key[0]
+        return LookupTable(members if ids is None else members.join(facts.select(column).toDF(key), key, "left_semi"))
 
     supplier_ids = F.array_join(F.sort_array(F.collect_list("idadjudicatario")), ";")
     suppliers = links.groupBy("idcontrato").agg(supplier_ids.alias("supplier_ids"))
     details = facts.select("idcontrato", "objectocontrato", "precocontratual", *FACT.parents)
     details = details.join(suppliers, "idcontrato", "left")
 
-    dimensions = concurrently(facts.sparkSession, lambda table: LookupTable(star[table.name]), FACT.parents.values())
+    dimensions = concurrently(facts.sparkSession, needed_members, FACT.parents)
     for (column, table), dimension in zip(FACT.parents.items(), dimensions, strict=True):
-        details = dimension.join(details.withColumnRenamed(column, table.key[0]), table.key)
+        details = dimension.join(details.withColumnRenamed(column, table.key[0]), table.key, spread_by=FACT.key)
     return details.select(
         "idcontrato",
         "objectocontrato",

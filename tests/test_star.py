@@ -13,7 +13,15 @@ from tenderloom.plans.model import FACT, STAR
 from tenderloom.plans.star import build_star, contract_details
 from tests.files import kept_cells, load_files, text_file
 from tests.plain_star import plain_star
-from tests.support import assert_same_rows, assert_same_tables, frame, row, stopping_before_commit, tuples
+from tests.support import (
+    assert_same_rows,
+    assert_same_tables,
+    frame,
+    physical_plan,
+    row,
+    stopping_before_commit,
+    tuples,
+)
 
 SIX_ROWS = [
     row(n, contract, adjudicante=buyer, adjudicatarios=suppliers, localexecucao=place)
@@ -74,6 +82,12 @@ def test_bound_values_are_only_ever_data(spark, star):
     assert tuples(run_sql(spark, star, "SELECT 'two  spaces', count(*) FROM T_CPV")) == [("two  spaces", 1)]
 
 
+def test_sql_reads_no_unused_text_even_when_lookups_are_salted(spark, odd_dir, as_if_huge, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = physical_plan(queries.run_bound_sql(spark, odd_dir))
+    assert "_salt" in plan and "objectocontrato" not in plan
+
+
 def test_export_of_the_generated_files(spark, data_dir):
     files = load_files(data_dir, "extract_files").values()
     rows = [dict(zip(SOURCE_COLUMNS, cells)) for content in files for cells in kept_cells(content.decode("latin-1"))]
@@ -120,6 +134,8 @@ def test_appending_equals_a_full_rebuild_despite_a_stop_and_a_repeat(spark, stor
     star_append.append_delivery(frame(spark, delivery * 2), store)
     assert tuples(star_append.facts_by_novelty(store).where("is_new").select("idcontrato")) == [("40",)]
     star_append.append_delivery(frame(spark, delivery), store)
+    store.compact(FACT.name)
+    assert tuples(star_append.facts_by_novelty(store).where("is_new").select("idcontrato")) == [("40",)]
     assert_same_tables(store.read_all(), plain_star(SIX_ROWS + delivery))
 
 
