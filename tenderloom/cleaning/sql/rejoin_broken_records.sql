@@ -23,3 +23,4 @@ ASOF JOIN (SELECT * FROM marked WHERE NOT is_middle) AS tail ON head.src_ord < t
 JOIN marked AS line ON line.src_ord > head.src_ord AND line.src_ord <= tail.src_ord
 WHERE NOT tail.has_id AND tail.prazoexecucao IN ('Sim', 'Não')
 GROUP BY 1, 2, 3, 4, head.objectocontrato, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16
+QUALIFY head.src_ord = min(head.src_ord) OVER (PARTITION BY max(line.src_ord))

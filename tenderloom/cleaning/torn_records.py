@@ -24,17 +24,17 @@ _PLACE_IN_TAIL = {name: SOURCE_COLUMNS[SOURCE_COLUMNS.index(name) - _SHIFT] for
 
 
 def rejoin(rows: DataFrame) -> DataFrame:
-    """One whole record per head whose middles are followed by a tail, with the number of `fragments` joined."""
+    """One whole record per head whose middles are followed by a tail, with the number of `fragments` joined.
+
+    A line of digits looks like a head as well as a middle. It counts as part of a record that began before it.
+    """
     fragments = (F.size("later_fragments") + 1).cast("bigint")
     return _whole_records(rows).select("src_ord", *SOURCE_COLUMNS, fragments.alias("fragments"))
 
 
 def mend(rows: DataFrame) -> DataFrame:
-    """All rows, with each torn record whole in the place of its head and its other fragments gone.
-
-    A line of digits looks like a head as well as a middle. Here it counts as part of the record that began before it.
-    """
-    records = stage(keep_first(_whole_records(rows), ["run"], ["src_ord"]))
+    """All rows, with each torn record whole in the place of its head and its other fragments gone."""
+    records = stage(_whole_records(rows))
     absorbed = records.select(F.explode("later_fragments").alias("src_ord"))
     whole = records.select("src_ord", F.struct(*SOURCE_COLUMNS).alias("cells"))
     remaining = rows.join(absorbed, "src_ord", "left_anti").join(whole, "src_ord", "left")
@@ -43,18 +43,17 @@ def mend(rows: DataFrame) -> DataFrame:
 
 
 def _whole_records(rows: DataFrame) -> DataFrame:
-    """The recovered records with their `run` and the positions of their `later_fragments`."""
+    """The recovered records with the positions of their `later_fragments`."""
     fragments = _numbered_fragments(rows)
     heads = fragments.where(F.isnotnull("head")).select("run", "src_ord", "head.*")
     tails = fragments.where(F.isnotnull("tail")).selectExpr("run - 1 AS run", "src_ord AS tail_ord", "tail.*")
-    torn = heads.join(tails, "run")
+    torn = keep_first(heads, ["run"], ["src_ord"]).join(tails, "run")
 
     # Only runs that belong to a record are gathered, so no list is longer than the description it becomes.
     middles = fragments.where(F.isnotnull("middle")).join(torn.select("run"), "run", "left_semi")
     lines = middles.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("src_ord", "middle"))).alias("lines"))
     following = F.filter(F.coalesce("lines", F.array()), lambda line: line["src_ord"] > F.col("src_ord"))
     return torn.join(lines, "run", "left").select(
-        "run",
         "src_ord",
         *_BEFORE_TEAR,
         F.concat_ws("\n", "first_line", following["middle"], "last_line").alias("objectocontrato"),

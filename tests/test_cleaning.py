@@ -71,7 +71,7 @@ def test_screening_stores_every_row_once_and_whole(spark, store):
 
 
 def test_tearing_records_and_rejoining_them_is_a_round_trip(spark):
-    descriptions = ["one\ntwo", "whole", "one\ntwo\nthree\nfour", "\nstarts late", "ends early\n"]
+    descriptions = ["one\ntwo", "whole", "one\ntwo\nthree\nfour", "\nstarts late", "ends early\n", "lot\n12\n7\nend"]
     records = [row(n, str(n), objectocontrato=text) for n, text in enumerate(descriptions, 1)]
     expected = [
         (*(record[name] for name in SOURCE_COLUMNS), text.count("\n") + 1)
