@@ -1,5 +1,6 @@
 """Running numpy over many texts at once inside a task, in portions small enough to bound its memory."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,6 +28,16 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to the executors together with its classes, so that they need no package."""
+
+    class WithClasses:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithClasses())
+
+
 def batch_function(
     spark: SparkSession, compute: Callable[..., tuple], fields: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[..., Column]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tenderloom.llm.batches import batch_function, bytes_of, offsets_of, ranges, run_sums
+from tenderloom.llm.batches import batch_function, broadcast, bytes_of, offsets_of, ranges, run_sums
 from tenderloom.llm.columns import append_fields, ascii_lower, carry, or_empty, release, with_values
 from tenderloom.operators.ordering import running_total
 from tenderloom.storage.scratch import stage, stage_measured
@@ -131,7 +131,7 @@ def _shards(benchmark: DataFrame, window_words: int, max_bytes: int) -> list[Dat
 
 def _scanned(work: DataFrame, windows: WindowSet) -> DataFrame:
     spark = work.sparkSession
-    shared = spark.sparkContext.broadcast(windows)
+    shared = broadcast(spark, windows)
     scan = batch_function(spark, lambda *columns: _scan(*columns, shared.value), _FIELDS)
     return append_fields(work, ["text", "hit_spans", "item_ids"], scan("text", "hit_spans", "item_ids"))
 

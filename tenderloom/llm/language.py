@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.llm.batches import Texts, batch_function, bound_batches, offsets_of, portions, run_sums, strings_of
+from tenderloom.llm.batches import (
+    Texts,
+    batch_function,
+    bound_batches,
+    broadcast,
+    offsets_of,
+    portions,
+    run_sums,
+    strings_of,
+)
 from tenderloom.llm.columns import append_fields
 from tenderloom.llm.scripts import SCRIPT_COUNT, script_alphabet
 from tenderloom.llm.words import Alphabet, Words, character_ngrams, unicode_classes
@@ -51,12 +60,12 @@ def train_languages(docs: DataFrame) -> LanguageModel:
     A language is a candidate for a script that makes up a twentieth of its letters. One without letters is left out.
     """
     spark = docs.sparkSession
-    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    names = sorted(row.lang for row in docs.select("lang").dropna().distinct().limit(MAX_LANGUAGES + 1).collect())
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
+    names = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
     bits = min(_MAX_BUCKET_BITS, _MODEL_BITS - (len(names) - 1).bit_length())
-    splitter = spark.sparkContext.broadcast(_WordSplitter.by_script())
+    splitter = broadcast(spark, _splitter_by_script())
     bound_batches(spark)
     partial = labelled.mapInArrow(
         lambda batches: _count_features(batches, splitter.value, names, bits), "language int, feature int, count bigint"
@@ -78,7 +87,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     A word in a script that no language uses takes the language of its neighbours.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((_WordSplitter.by_script(), model))
+    shared = broadcast(spark, (_splitter_by_script(), model))
     portion_bytes = min(_PORTION_BYTES, _SCORE_BYTES // max(1, len(model.languages)))
     label = batch_function(spark, lambda texts: _label(texts, *shared.value, switch_penalty), _FIELDS, portion_bytes)
     return append_fields(docs, ["text"], label("text"))
@@ -116,10 +125,6 @@ class _WordSplitter:
     alphabet: Alphabet
     is_letter: np.ndarray
 
-    @classmethod
-    def by_script(cls) -> "_WordSplitter":
-        return cls(script_alphabet(), unicode_classes() == "L")
-
     def split(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words that have a letter, and the script and the number of letters of each vocabulary entry."""
         words = Words.of(Texts.of(strings_of(texts)), self.alphabet)
@@ -128,6 +133,10 @@ class _WordSplitter:
         return words if letters.all() else words.only(letters > 0), self.alphabet.kind[points[offsets[:-1]]], letters
 
 
+def _splitter_by_script() -> _WordSplitter:
+    return _WordSplitter(script_alphabet(), unicode_classes() == "L")
+
+
 def _count_features(
     batches: Iterator[pa.RecordBatch], splitter: _WordSplitter, names: list[str], bits: int
 ) -> Iterator[pa.RecordBatch]:

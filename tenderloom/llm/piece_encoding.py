@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.llm.batches import Texts, batch_function, mixed, offsets_of, ranges
+from tenderloom.llm.batches import Texts, batch_function, broadcast, mixed, offsets_of, ranges
 from tenderloom.llm.columns import append_fields
 from tenderloom.llm.vocabulary import Vocabulary, utf8_lengths, with_leading_space
 
@@ -43,7 +43,7 @@ def encode(docs: DataFrame, model_path: str | None = None, dropout: float = 0.1,
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1.")
     spark, vocabulary = docs.sparkSession, Vocabulary.load(model_path)
-    coders = spark.sparkContext.broadcast((Encoder(vocabulary, dropout), Decoder(vocabulary)))
+    coders = broadcast(spark, (Encoder(vocabulary, dropout), Decoder(vocabulary)))
 
     def encode_and_verify(texts: pa.Array, keys: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
         encoder, decoder = coders.value
@@ -64,7 +64,7 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     bytes that form no character become U+FFFD.
     """
     spark = rows.sparkSession
-    decoder = spark.sparkContext.broadcast(Decoder(Vocabulary.load(model_path)))
+    decoder = broadcast(spark, Decoder(Vocabulary.load(model_path)))
     spell = batch_function(spark, lambda token_ids: (decoder.value.decode(token_ids),), "utf8 binary", _PORTION_BYTES)
     text = F.make_valid_utf8(spell(F.col("token_ids").cast("array<bigint>"))["utf8"].cast("string"))
     return append_fields(rows, ["token_ids"], F.struct(text.alias("decoded")))

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tenderloom.llm.words import Alphabet, unicode_classes
+from tenderloom.llm.words import Alphabet, alphabet_of, unicode_classes
 
 # First and last code points of the blocks of each script, from the Unicode Standard.
 SCRIPT_RANGES = {
@@ -45,4 +45,4 @@ def script_alphabet() -> Alphabet:
     for number, blocks in enumerate(SCRIPT_RANGES.values(), start=2):
         for first, last in blocks:
             script[first : last + 1] = number
-    return Alphabet.of_kinds(script * in_words)
+    return alphabet_of(script * in_words)

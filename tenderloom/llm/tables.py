@@ -1,9 +1,10 @@
 """The corpus tables of a data folder, each stored as `<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tenderloom.sources.tables import read_parquet
-from tenderloom.storage.filesystem import locate
+from tenderloom.storage.filesystem import literal, locate
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -18,8 +19,16 @@ _SMALL_TABLE_BYTES = 32 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One corpus table of a data folder."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    """One corpus table of a data folder, with numbers of the width they are stored in. A missing column is null."""
+    stored = spark.read.parquet(literal(f"{data_dir}/{name}.parquet"))
+    present = {column.lower() for column in stored.columns}
+
+    def column(field: StructField) -> Column:
+        values = F.col(field.name) if field.name in present else F.lit(None).cast(field.dataType)
+        # A text column that holds only nulls may have been stored without a type.
+        return (values.cast("string") if field.dataType == StringType() else values).alias(field.name)
+
+    return stored.select(*map(column, StructType.fromDDL(SCHEMAS[name])))
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tenderloom.llm.batches import Texts, batch_function, offsets_of, run_sums
+from tenderloom.llm.batches import Texts, batch_function, broadcast, offsets_of, run_sums
 from tenderloom.llm.columns import append_fields
 from tenderloom.llm.vocabulary import Vocabulary, utf8_lengths, with_leading_space
 
@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     text has no tokens, and ids play no part.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(UnigramModel(Vocabulary.load(model_path)))
+    model = broadcast(spark, UnigramModel(Vocabulary.load(model_path)))
     count = batch_function(
         spark, lambda texts: model.value.count(texts), "n_pre_tokens bigint, n_tokens bigint", _PORTION_BYTES
     )

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.llm.batches import Texts, batch_function, offsets_of, portions, ranges, run_sums, strings_of
+from tenderloom.llm.batches import Texts, batch_function, broadcast, offsets_of, portions, ranges, run_sums, strings_of
 from tenderloom.llm.columns import append_fields, or_empty
-from tenderloom.llm.words import Alphabet, Words, character_ngrams, unicode_classes
+from tenderloom.llm.words import Alphabet, Words, alphabet_of, character_ngrams, unicode_classes
 from tenderloom.storage.scratch import stage
 
 NGRAM_SIZES = range(3, 8)
@@ -76,7 +76,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     # Averaging and the softmax's layer are both linear, so each vector is reduced to its log-odds before it is sent.
     log_odds = np.zeros(1 << BUCKET_BITS, np.float32)
     log_odds[model.buckets] = model.vectors @ np.diff(model.weights).ravel()
-    shared, bias = spark.sparkContext.broadcast((_alphabet(), log_odds)), np.diff(model.bias).item()
+    shared, bias = broadcast(spark, (_alphabet(), log_odds)), np.diff(model.bias).item()
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         probability = _sigmoid(_mean_over_ngrams(texts, *shared.value) + bias)
@@ -191,7 +191,7 @@ def _mean_over_ngrams(texts: pa.Array, alphabet: Alphabet, per_bucket: np.ndarra
 
 def _alphabet() -> Alphabet:
     """Digits belong to words, since they often stand in for letters."""
-    return Alphabet.of_kinds(np.isin(unicode_classes(), list("LMN")))
+    return alphabet_of(np.isin(unicode_classes(), list("LMN")))
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

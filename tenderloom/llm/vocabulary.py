@@ -1,4 +1,4 @@
-"""The pieces of a SentencePiece model, as plain arrays that tasks can use without the library."""
+"""The pieces of a SentencePiece model, as plain arrays."""
 
 import os
 from dataclasses import dataclass

@@ -12,7 +12,7 @@ from tenderloom.llm.batches import Texts, mixed, offsets_of, ranges
 _WORD_EDGE = ord(" ")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Letters, marks and digits all lie in the first four planes of Unicode, but for a block of variation selectors.
-ASSIGNED_POINTS = 0x40000
+_ASSIGNED_POINTS = 0x40000
 
 
 @dataclass(frozen=True)
@@ -22,11 +22,6 @@ class Alphabet:
     kind: np.ndarray
     lower: np.ndarray
 
-    @classmethod
-    def of_kinds(cls, kind: np.ndarray) -> "Alphabet":
-        """An alphabet with the given kinds, one for each entry of `unicode_classes`."""
-        return cls(kind.astype(np.uint8), _lower_case())
-
 
 @dataclass(frozen=True)
 class Words:
@@ -82,12 +77,17 @@ def character_ngrams(words: Texts, sizes: range, bits: int) -> Iterator[tuple[np
             yield word[inside], (mixed(hashes[inside]) >> np.uint64(64 - bits)).view(np.int64)
 
 
+def alphabet_of(kind: np.ndarray) -> Alphabet:
+    """An alphabet with the given kinds, one for each entry of `unicode_classes`."""
+    return Alphabet(kind.astype(np.uint8), _lower_case())
+
+
 @cache
 def unicode_classes() -> np.ndarray:
     """For each code point the first letter of its general category, such as L for letters and M for marks."""
-    return np.array([unicodedata.category(chr(point))[0] for point in range(ASSIGNED_POINTS)])
+    return np.array([unicodedata.category(chr(point))[0] for point in range(_ASSIGNED_POINTS)])
 
 
 @cache
 def _lower_case() -> np.ndarray:
-    return np.array([ord(chr(point).lower()[0]) for point in range(ASSIGNED_POINTS)], np.uint32)
+    return np.array([ord(chr(point).lower()[0]) for point in range(_ASSIGNED_POINTS)], np.uint32)
