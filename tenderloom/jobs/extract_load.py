@@ -33,7 +33,7 @@ def load_extracts(input_folder: str, store: Store, dialect: Dialect = TAB_LATIN_
         {
             ROWS: rows.select(F.col("row_no").alias("src_ord"), "received_at", *SOURCE_COLUMNS),
             SKIPPED: skipped.select("file_name", "record_no", "field_count", "record"),
-            LEFT_OUT: folder.left_out(),
+            LEFT_OUT: folder.report_left_out(),
         }
     )
 

@@ -34,7 +34,7 @@ def load_folder_by_header(input_folder: str, store: Store, dialect: Dialect = TA
         sheets = stage(sheet_rows(read_sheet_fields(folder.files(is_workbook))))
         numbered = sheets.select("file_id", (F.col("sheet_row") - 1).alias("record_no"), "fields")
         records = records.unionByName(numbered, allowMissingColumns=True)
-    unread = folder.left_out().withColumn("missing", F.lit(list(HEADER_NAMES)))
+    unread = folder.report_left_out().withColumn("missing", F.lit(list(HEADER_NAMES)))
     _load(folder.listing.frame, records, store, unread)
 
 

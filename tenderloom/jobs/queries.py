@@ -14,7 +14,7 @@ from tenderloom.jobs import (
     workbook_model,
 )
 from tenderloom.jobs.sql_access import run_sql
-from tenderloom.plans.model import FACT
+from tenderloom.plans.model import CONTRACT_TYPE, FACT
 from tenderloom.plans.relational import contract_summaries
 from tenderloom.plans.star import build_star
 from tenderloom.sources.delimited import cut_records
@@ -83,7 +83,7 @@ def run_bound_sql(
 ) -> DataFrame:
     """Contracts and categories per buyer under one procedure, asked in SQL. A bound value is only ever data."""
     values = {"procedure": procedure, "excluded_buyer": excluded_buyer}
-    return run_sql(spark, build_star(read_rows(spark, data_dir)), BUYERS_BY_PROCEDURE, values)
+    return run_sql(spark, build_star(read_rows(spark, data_dir), (CONTRACT_TYPE,)), BUYERS_BY_PROCEDURE, values)
 
 
 def mend_extract(spark: SparkSession, data_dir: str) -> DataFrame:

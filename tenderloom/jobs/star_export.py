@@ -36,7 +36,7 @@ def export_folder(
     A file whose header does not list the source columns in order stops the job, and an earlier export stays intact.
     """
     folder = Folder(spark, input_folder)
-    folder.left_out()
+    folder.report_left_out()
     return export_star(checked_records(folder, dialect), output_folder, dialect)
 
 

@@ -9,6 +9,7 @@ from tenderloom.operators.first_rows import top_rows
 from tenderloom.plans.model import BUYER, CPV, SUPPLIER, SUPPLIER_BRIDGE
 from tenderloom.plans.star import first_spellings, flatten
 from tenderloom.sources.folders import Folder
+from tenderloom.sources.headers import checked_workbooks
 from tenderloom.sources.workbooks import WORKBOOK_NAMES, read_sheets, sheet_rows, unreadable_files
 from tenderloom.storage.scratch import stage
 from tenderloom.storage.store import Store
@@ -19,10 +20,13 @@ PREVIEW_ROWS = 5
 
 
 def split_folder(folder: str, store: Store) -> dict[str, DataFrame]:
-    """Split the `.xlsx` files of a folder, in the order of their paths, into a flat table and its side tables."""
+    """Split the `.xlsx` files of a folder, in the order of their paths, into a flat table and its side tables.
+
+    A workbook whose header does not list the source columns in order stops the job before anything is stored.
+    """
     workbooks = Folder(store.spark, folder, WORKBOOK_NAMES)
-    workbooks.left_out()
-    return split_workbooks(workbooks.files(), store)
+    workbooks.report_left_out()
+    return split_workbooks(checked_workbooks(workbooks.files()), store)
 
 
 def split_workbooks(files: DataFrame, store: Store) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from tenderloom.layout import MISSING_KEY, PLACE_LEVELS, SOURCE_COLUMNS
 from tenderloom.operators.first_rows import keep_first
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.operators.ordering import surrogate_keys
-from tenderloom.plans.model import BUYER, CPV, FACT, NUMBERED_DIMENSIONS, SUPPLIER, SUPPLIER_BRIDGE, Table
+from tenderloom.plans.model import BUYER, CPV, FACT, NUMBERED_DIMENSIONS, SUPPLIER, SUPPLIER_BRIDGE, Model, Table
 from tenderloom.session import concurrently
 from tenderloom.storage.scratch import stage
 
@@ -70,12 +70,10 @@ def numbered_dimension(flat: DataFrame, table: Table, known: DataFrame | None =
     return surrogate_keys(flat, table.attributes, table.key[0], ["src_ord"], known)
 
 
-def numbered_dimensions(flat: DataFrame) -> dict[Table, LookupTable]:
+def numbered_dimensions(flat: DataFrame, tables: Model = NUMBERED_DIMENSIONS) -> dict[Table, LookupTable]:
     """The place, contract-type and legal-basis dimensions, ready for lookups. Each scans only its own columns."""
-    built = concurrently(
-        flat.sparkSession, lambda table: LookupTable(numbered_dimension(flat, table)), NUMBERED_DIMENSIONS
-    )
-    return dict(zip(NUMBERED_DIMENSIONS, built, strict=True))
+    built = concurrently(flat.sparkSession, lambda table: LookupTable(numbered_dimension(flat, table)), tables)
+    return dict(zip(tables, built, strict=True))
 
 
 def attach_keys(flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> DataFrame:
@@ -90,7 +88,8 @@ def fact_table(flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> Data
     # Spark limits the window to one row per id before the shuffle. Unlike with an aggregate over whole rows, it can
     # also leave out the columns that a reader of the table does not ask for.
     turn = F.row_number().over(Window.partitionBy(*FACT.key).orderBy("src_ord"))
-    return attach_keys(flat, dimensions).withColumn("turn", turn).where(F.col("turn") == 1).select(*FACT.columns)
+    firsts = attach_keys(flat, dimensions).withColumn("turn", turn).where(F.col("turn") == 1)
+    return firsts.select(*(name for name in FACT.columns if name in firsts.columns))
 
 
 def star_tables(filled: DataFrame, flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> dict[str, DataFrame]:
@@ -105,11 +104,14 @@ def star_tables(filled: DataFrame, flat: DataFrame, dimensions: Mapping[Table, L
     }
 
 
-def build_star(rows: DataFrame) -> dict[str, DataFrame]:
-    """Normalise flat rows. Each table reads its own columns of `rows`, so stage them first if they are costly."""
+def build_star(rows: DataFrame, numbered: Model = NUMBERED_DIMENSIONS) -> dict[str, DataFrame]:
+    """Normalise flat rows. Each table reads its own columns of `rows`, so stage them first if they are costly.
+
+    The `numbered` dimensions are computed at once, so a reader of only some can leave out the others and their ids.
+    """
     filled = fill_missing(rows)
     flat = flatten(filled)
-    return star_tables(filled, flat, numbered_dimensions(flat))
+    return star_tables(filled, flat, numbered_dimensions(flat, numbered))
 
 
 def contract_details(star: Mapping[str, DataFrame], ids: Sequence[str] | None = None) -> DataFrame:

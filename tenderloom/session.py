@@ -15,15 +15,12 @@ BROADCAST_BYTES = "spark.tenderloom.broadcastBytes"
 ROWS_PER_TASK = "spark.tenderloom.rowsPerTask"
 
 _MAX_CONCURRENT_ACTIONS = 12
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # No result depends on these; they only suit the workload.
 _RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative and multi-table jobs generate the same code many times over.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -19,7 +19,7 @@ _NAMES_SHOWN = 10
 class Folder:
     """The files under a path whose names match `pattern`. `file_id` numbers them in the order of their paths.
 
-    Spark does not read empty files or those with a name or folder that starts with `_` or `.`; see `left_out`.
+    Spark reads no empty file and none whose name or folder starts with `_` or `.`; see `report_left_out`.
     Raises an error if the path is absent or holds no file to read.
     """
 
@@ -34,7 +34,7 @@ class Folder:
         if not self.listing.row_count:
             raise FileNotFoundError(f"No files matching {pattern} in {path}")
 
-    def left_out(self) -> DataFrame:
+    def report_left_out(self) -> DataFrame:
         """The `file_name` of each file that is not read: empty, hidden or not matching. Warns if there are any."""
         names = [name for name in file_paths(self._spark, self._path) if not name.endswith("/_SUCCESS")]
         present = self._spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))

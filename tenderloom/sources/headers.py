@@ -8,6 +8,7 @@ from tenderloom.layout import HEADER_NAMES, SOURCE_COLUMNS
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.sources.delimited import WHOLE_FILE_BYTES, number_kept, scan_records
 from tenderloom.sources.folders import Folder, first_names
+from tenderloom.sources.workbooks import read_sheet_fields
 
 
 class LayoutError(ValueError):
@@ -26,11 +27,18 @@ def checked_records(
     records = scan_records(folder, dialect, whole_file_bytes, with_headers=True, only=F.isnotnull(expected))
     headers = records.where(F.col("record_no") == 0).select("file_id", dialect.texts(F.lower("record")).alias("names"))
     files = folder.listing.frame.where(F.isnotnull(expected)).join(headers, "file_id", "left")
-    if wrong := first_names(files.where(~F.col("names").eqNullSafe(expected))):
-        raise LayoutError(f"The header does not list the expected columns in their order in {wrong}")
+    _refuse(files.where(~F.col("names").eqNullSafe(expected)))
     return records.where(F.col("record_no") > 0)
 
 
+def checked_workbooks(files: DataFrame) -> DataFrame:
+    """The workbooks, if each that can be opened starts with the source columns in order. Else a `LayoutError`."""
+    headers = files.select("file_id", "file_name").join(read_sheet_fields(files, last_row=1), "file_id", "left")
+    names = F.transform(F.slice("fields", 1, len(SOURCE_COLUMNS)), F.lower)
+    _refuse(headers.where(F.isnull("problem") & ~names.eqNullSafe(F.lit(list(SOURCE_COLUMNS)))))
+    return files
+
+
 def file_layouts(files: DataFrame, records: DataFrame) -> LookupTable:
     """For each `file_id`: its header's `width`, the `positions` of the source columns, and the `missing` names.
 
@@ -52,3 +60,8 @@ def rows_by_name(records: DataFrame, layouts: LookupTable) -> DataFrame:
     cells = (F.get("fields", F.col("positions")[place]).alias(name) for place, name in enumerate(SOURCE_COLUMNS))
     accepted = placed.where((F.size("missing") == 0) & (F.coalesce("field_count", "width") <= F.col("width")))
     return number_kept(accepted.select("file_id", "record_no", *cells), F.lit(True))
+
+
+def _refuse(files: DataFrame) -> None:
+    if names := first_names(files):
+        raise LayoutError(f"The header does not list the expected columns in their order in {names}")

@@ -1,9 +1,10 @@
 """Excel workbooks as rows of text."""
 
+import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from itertools import batched, takewhile
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -32,12 +33,14 @@ def read_sheets(files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, sheet
 
     Workbooks are read in parallel, each in one task; the format limits a sheet to about a million rows.
     """
-    return _read(files, sheet, 2, dict.fromkeys(columns, pa.string()), lambda cells: _texts(cells, len(columns)))
+    fields = dict.fromkeys(columns, pa.string())
+    return _read(files, sheet, range(2, sys.maxsize), fields, lambda cells: _texts(cells, len(columns)))
 
 
-def read_sheet_fields(files: DataFrame, sheet: int = 0) -> DataFrame:
-    """Like `read_sheets`, but with the header row, and with all cells of a row in the array `fields`."""
-    return _read(files, sheet, 1, {"fields": pa.list_(pa.string())}, lambda cells: [_texts(cells, max(cells) + 1)])
+def read_sheet_fields(files: DataFrame, sheet: int = 0, last_row: int = sys.maxsize) -> DataFrame:
+    """Like `read_sheets`, but from the header to `last_row`, and with all cells of a row in the array `fields`."""
+    fields = {"fields": pa.list_(pa.string())}
+    return _read(files, sheet, range(1, last_row + 1), fields, lambda cells: [_texts(cells, max(cells) + 1)])
 
 
 def sheet_rows(sheets: DataFrame) -> DataFrame:
@@ -51,15 +54,15 @@ def unreadable_files(sheets: DataFrame) -> DataFrame:
 
 
 def _read(
-    files: DataFrame, sheet: int, first_row: int, fields: dict[str, pa.DataType], values: Callable[[Cells], list]
+    files: DataFrame, sheet: int, wanted: range, fields: dict[str, pa.DataType], values: Callable[[Cells], list]
 ) -> DataFrame:
     schema = pa.schema(_LEADING_FIELDS | fields)
 
     def read_workbook(file_id: int, content: bytes) -> list[pa.RecordBatch]:
         """All rows, or one row with the problem. A file that breaks off halfway must give none of its rows."""
         try:
-            found = Sheet(content, sheet).rows()
-            rows = ((file_id, number, None, *values(cells)) for number, cells in found if number >= first_row and cells)
+            found = takewhile(lambda row: row[0] < wanted.stop, Sheet(content, sheet).rows())
+            rows = ((file_id, number, None, *values(cells)) for number, cells in found if number in wanted and cells)
             chunks = batched(rows, _ROWS_PER_BATCH)
             return [pa.record_batch([*zip(*chunk, strict=True)], schema=schema) for chunk in chunks]
         except _DAMAGE as error:

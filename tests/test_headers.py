@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from tenderloom.functions.records import TAB_DETECTED, TAB_LATIN_1, Dialect
-from tenderloom.jobs import consolidation, header_load, queries, star_export
+from tenderloom.jobs import consolidation, header_load, queries, star_export, workbook_model
 from tenderloom.layout import HEADER_NAMES, SOURCE_COLUMNS
 from tenderloom.sources.folders import Folder
 from tenderloom.sources.headers import LayoutError, checked_records
@@ -65,9 +65,16 @@ def test_a_wrong_header_leaves_the_earlier_export_intact(spark, tmp_path):
     assert [path.name for path in (tmp_path / "out").rglob("*")] == ["T_CPV", "part-0.csv"]
 
 
+def test_a_workbook_with_reordered_columns_stops_the_split(spark, store, tmp_path):
+    contents = {"a.xlsx": workbook_of([]), "b.XLSX": workbook_of([], SOURCE_COLUMNS[::-1]), "c.xlsx": b"cut off"}
+    with pytest.raises(LayoutError, match=r"in [^,]*/b\.XLSX$"):
+        workbook_model.split_folder(folder_of(tmp_path / "in", contents), store)
+    assert store.is_empty()
+
+
 def test_files_that_are_not_read_are_reported(spark, tmp_path, caplog):
     contents = {"a b.csv": SOUND, "_b.csv": SOUND, ".old/c.csv": SOUND, "d.txt": SOUND, "e.csv": b"", "_SUCCESS": b""}
-    left_out = Folder(spark, folder_of(tmp_path, contents), "*.csv").left_out()
+    left_out = Folder(spark, folder_of(tmp_path, contents), "*.csv").report_left_out()
     assert base_names(left_out) == ["_b.csv", "c.csv", "d.txt", "e.csv"]
     assert "_b.csv" in caplog.text
 
