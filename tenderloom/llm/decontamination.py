@@ -6,6 +6,7 @@ never a hit. The corpus is not shuffled. The set is measured first: one that is
 within it, and the corpus is scanned once per shard.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -72,7 +73,11 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options: int
 
 
 class WindowSet:
-    """The windows of benchmark passages as a hash set in flat arrays: sorted hashes behind a table of used slots."""
+    """The windows of benchmark passages as a hash set in flat arrays: sorted hashes behind a table of used slots.
+
+    Equal windows are one numbered entry that lists their passages. So a prompt that thousands of items share, or a
+    phrase that one item repeats, is verified only once wherever it occurs.
+    """
 
     def __init__(self, passages: pa.Table) -> None:
         words, offsets = _split(passages["passage"].combine_chunks())
@@ -86,25 +91,36 @@ class WindowSet:
 
         order = np.argsort(hashes)
         word_starts = offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1).astype(np.uint32)
-        self._hashes, self._text = hashes[order], b" ".join(words)
-        self._start, self._end = word_starts[first_word][order], word_starts[first_word + size][order] - 1
+        hashes, text = hashes[order], b" ".join(words)
+        start, end = word_starts[first_word][order], word_starts[first_word + size][order] - 1
+        is_new = np.ones(len(hashes), bool)
+        for before in np.flatnonzero(hashes[:-1] == hashes[1:]):
+            is_new[before + 1] = text[start[before] : end[before]] != text[start[before + 1] : end[before + 1]]
+        self._hashes, self._start, self._end, self._text = hashes[is_new], start[is_new], end[is_new], text
+        self._passage_offsets = np.flatnonzero(np.append(is_new, True)).astype(np.int32)
         self._passage = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
         self._item_ids = passages["item_id"].to_pylist()
         slot_bits = (8 * len(hashes) + 1).bit_length()
         self._slot_shift, self._used = np.uint64(64 - slot_bits), np.zeros(1 << slot_bits, bool)
         self._used[hashes >> self._slot_shift] = True
 
-    def occurrences(self, words: list[bytes], offsets: np.ndarray) -> Iterator[tuple[int, int, int, str | None]]:
-        """The text number, first word, end and item of each verified window in the words of several texts."""
+    def occurrences(self, words: list[bytes], offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The text number, first word, end and entry of each verified window in the words of several texts."""
         for length, rolling in _window_hashes(words, self._sizes):
             start = np.flatnonzero(self._used[(rolling >> self._slot_shift).view(np.int64)])
             low, high = (np.searchsorted(self._hashes, rolling[start], side) for side in ("left", "right"))
             start, entry = np.repeat(start, high - low), ranges(low, high - low)
             text = np.searchsorted(offsets, start, "right") - 1
-            hits = np.column_stack((text, start, self._start[entry], self._end[entry], self._passage[entry]))
-            for number, first, begin, end, passage in hits[start + length <= offsets[text + 1]].tolist():
+            hits = np.column_stack((text, start, self._start[entry], self._end[entry], entry))
+            for number, first, begin, end, found in hits[start + length <= offsets[text + 1]].tolist():
                 if b" ".join(words[first : first + length]) == self._text[begin:end]:
-                    yield number, first, first + length, self._item_ids[passage]
+                    yield number, first, first + length, found
+
+    def items_with(self, entries: set[int]) -> set[str]:
+        """The ids of the items that have any of these entries."""
+        chosen = np.fromiter(entries, np.int64, len(entries))
+        first, end = self._passage_offsets[chosen], self._passage_offsets[chosen + 1]
+        return {self._item_ids[passage] for passage in self._passage[ranges(first, end - first)].tolist()} - {None}
 
 
 def _shards(benchmark: DataFrame, window_words: int, max_bytes: int) -> list[DataFrame]:
@@ -145,16 +161,19 @@ def _scan(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array, win
     for first, spans in zip(bounds.tolist(), earlier_spans.to_pylist(), strict=False):
         for span in spans:
             hit[first + span["start"] : first + span["end"]] = True
-    for text, start, end, item_id in windows.occurrences(words, offsets):
+    entries = defaultdict(set)
+    for text, start, end, entry in windows.occurrences(words, offsets):
         hit[start + text : end + text] = True
-        items[text].add(item_id)
+        entries[text].add(entry)
+    for text, found in entries.items():
+        items[text] |= windows.items_with(found)
 
     start, end = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
     span_offsets = np.searchsorted(start, bounds)
     first = np.repeat(bounds[:-1], np.diff(span_offsets))
     spans = pa.StructArray.from_arrays([start - first, end - first], ["start", "end"])
     spans = pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans)
-    return np.diff(offsets), run_sums(hit, bounds), spans, [sorted(found - {None}) for found in items]
+    return np.diff(offsets), run_sums(hit, bounds), spans, [sorted(found) for found in items]
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> tuple[list[bytes]]:

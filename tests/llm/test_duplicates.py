@@ -18,6 +18,7 @@ from tests.llm.corpus import DOCS, ODD_TEXTS, docs_of, in_id_order, prose
 from tests.support import arrow_table, assert_same_rows, frame
 
 ITEMS = "item_id bigint, text string"
+PASSAGES = "item_id string, window_words int, passage string"
 
 
 def test_a_shared_line_stays_only_in_the_first_document(spark):
@@ -157,6 +158,22 @@ def test_a_benchmark_over_the_broadcast_limit_gives_the_same_hits(spark):
 
 def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):
     monkeypatch.setattr(decontamination, "xxh3_64_intdigest", len)
-    passages = arrow_table([("7", 2, "aa bb")], "item_id string, window_words int, passage string")
-    found = decontamination.WindowSet(passages).occurrences([b"cc", b"aa", b"bb", b"dd"], np.array([0, 4]))
-    assert list(found) == [(0, 1, 3, "7")]
+    windows = decontamination.WindowSet(arrow_table([("7", 2, "aa bb"), ("8", 2, "ee ff")], PASSAGES))
+    found = windows.occurrences([b"cc", b"aa", b"bb", b"dd"], np.array([0, 4]))
+    assert [(*place, windows.items_with({entry})) for *place, entry in found] == [(0, 1, 3, {"7"})]
+
+
+def test_a_window_is_verified_once_however_often_the_benchmark_has_it():
+    windows = decontamination.WindowSet(arrow_table([(str(n), 10, "0 " * 100) for n in range(300)], PASSAGES))
+    assert list(windows.occurrences([b"0"] * 50, np.array([0, 50]))) == [(0, n, n + 10, 0) for n in range(41)]
+    assert windows.items_with({0}) == {str(n) for n in range(300)}
+
+
+def test_all_items_that_share_a_prompt_are_listed(spark):
+    items = [(n, f"{counting(0, 12)} question{n}") for n in range(2000)] + [(-1, "0 " * 3000)]
+    docs = docs_of(spark, [counting(0, 12), f"{counting(3, 12)} question7", "0 " * 100_000])
+    assert in_id_order(find_contamination(docs, frame(spark, items, ITEMS)), "n_hit", "item_ids") == [
+        (12, sorted(map(str, range(2000)))),
+        (10, ["7"]),
+        (100_000, ["-1"]),
+    ]
