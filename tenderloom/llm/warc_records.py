@@ -10,6 +10,7 @@ from typing import BinaryIO
 HEAD_END = b"\r\n\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_BYTES_PER_READ = 1 << 20
 
 
 def sha1_base32(content: bytes) -> str:
@@ -43,8 +44,15 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             else:
                 name, _, value = field.partition(":")
                 headers[name := name.lower()] = value.strip()
-        length = int(headers.get("content-length", ""))
-        block = stream.read(length)
-        if len(block) != length:
-            raise ValueError("The last record is cut off.")
-        yield headers, block
+        yield headers, _read_block(stream, int(headers.get("content-length", "")))
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in pieces, so that a damaged length never asks for more memory than the archive can fill."""
+    pieces = []
+    while length > 0 and (piece := stream.read(min(length, _BYTES_PER_READ))):
+        pieces.append(piece)
+        length -= len(piece)
+    if length:
+        raise ValueError("A record does not have the length that it states.")
+    return b"".join(pieces)

@@ -98,6 +98,13 @@ def test_a_damaged_archive_is_reported_and_stops_a_rewrite(spark, tmp_path):
     assert not (tmp_path / "target").exists()
 
 
+@pytest.mark.parametrize("length", [-1, 10**15, 10**30])
+def test_an_impossible_record_length_is_damage_like_any_other(spark, tmp_path, length):
+    content = foreign_record("response", "u", 1, b"sound") + b"WARC/1.1\r\nContent-Length: %d\r\n\r\nabc" % length
+    (tmp_path / "long.warc.gz").write_bytes(gzip.compress(content))
+    assert [row.record_type for row in warc.read_archives(spark, str(tmp_path)).collect()] == ["response", "unreadable"]
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "https://WWW.Example.ORG/es/x?q=/en/1#f": ("www.example.org", "/es/x", "example.org/es/", "block"),
