@@ -15,6 +15,8 @@ from tenderloom.storage.scratch import stage, stage_measured
 _LINKED_HOST = r"""<[aA]\s(?:[^<>]*?\s)?(?i:href\s*+=\s*+["']?\s*+(?:https?:)?)//([^/?#"'\s<>]+)"""
 # A name of at most 253 characters with three or more labels, the last of which is no number.
 _SUBDOMAIN = r"\A(?=.{1,253}\z)([^.]+\.){2,}[^.0-9][^.]*\z"
+# Common names under which country registries give domains to unrelated owners, such as co.uk and com.br.
+_REGISTRY = r"\A(ac|co|com|edu|go|gob|gov|ne|net|or|org)\.[a-z]{2}\z"
 # Scores are whole multiples of this fraction, so that their sums, and the verdicts, do not depend on any order.
 _UNITS = 1 << 28
 _FLOW_KEY = ["trusting", "host"]
@@ -33,14 +35,15 @@ def hyperlink_edges(pages: DataFrame) -> DataFrame:
 
 
 def domain_edges(hosts: DataFrame) -> DataFrame:
-    """Edges both ways between each `host` and the domains above it, short of the top level.
+    """Edges both ways between each `host` and the domains above it, short of the top level and of registries.
 
     Through them a fresh subdomain shares the standing of its site before anything links to it.
     """
     labels = hosts.select("host").distinct().where(F.col("host").rlike(_SUBDOMAIN)).select(F.split("host", r"\."))
     levels = labels.toDF("labels").withColumn("level", F.explode(F.sequence(F.lit(3), F.size("labels"))))
     child, parent = (F.concat_ws(".", F.slice("labels", -size, size)) for size in (F.col("level"), F.col("level") - 1))
-    return levels.select(F.stack(F.lit(2), child, parent, parent, child).alias("source", "target"))
+    within_site = levels.where(~parent.rlike(_REGISTRY))
+    return within_site.select(F.stack(F.lit(2), child, parent, parent, child).alias("source", "target"))
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.llm.columns import ascii_lower, carry, or_empty, release, with_values
+from tenderloom.llm.columns import ascii_lower, carried, carry, or_empty, release, with_values
 from tenderloom.llm.link_graph import bare_host, domain_edges, hyperlink_edges, propagate
 from tenderloom.operators.lookup import lookup
 from tenderloom.storage.scratch import stage
@@ -73,7 +73,9 @@ def judge_urls(
     """
     ruled = match_rules(carry(pages, "url"), rules).withColumn("node", bare_host(F.col("host")))
     scores = standing.select(F.col("host").alias("node"), "trust", "distrust")
-    scored = lookup(ruled, scores, ["node"], spread_by=["url"]).fillna(0.0, ["trust", "distrust"])
+    # Very many pages may have one url, or none, so their ids spread them too.
+    ids = [own for own, name in zip(carried(pages), pages.columns, strict=True) if name.lower() == "page_id"]
+    scored = lookup(ruled, scores, ["node"], spread_by=["url", *ids]).fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > distrust_ratio * F.col("trust"))
     judged = scored.withColumn("verdict", F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW)))
     return release(judged, pages, ["host", "path", "rule", "verdict", "trust", "distrust"])

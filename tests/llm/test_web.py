@@ -3,6 +3,7 @@
 import gzip
 import random
 import zlib
+from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
@@ -132,6 +133,21 @@ def test_edges_come_from_anchors_and_from_domains(spark):
     assert_same_rows(domain_edges(hosts), upwards + [edge[::-1] for edge in upwards])
 
 
+def test_sites_under_one_registry_do_not_share_their_standing(spark):
+    verdicts = {"bad.co.uk": "block", "new.bad.co.uk": "block", "innocent.co.uk": "allow"}
+    pages = frame(spark, [(n, f"http://{host}/", None) for n, host in enumerate(verdicts)], PAGES)
+    standing = host_standing(pages, {}, frame(spark, [("bad.co.uk", 0.0, 1.0)], SEEDS), iterations=3)
+    assert in_id_order(judge_urls(pages, {}, standing), "verdict") == list(verdicts.values())
+
+
+@pytest.mark.parametrize("url", ["http://hot.test/", None])
+def test_pages_with_one_url_are_spread_over_tasks(spark, as_if_huge, url):
+    pages = frame(spark, [(n, url, None) for n in range(600)], PAGES)
+    judged = judge_urls(pages, {}, frame(spark, [("hot.test", 0.0, 1.0)], SEEDS))
+    per_task = Counter(task for task, _ in judged.select(F.spark_partition_id(), "verdict").collect())
+    assert per_task.total() == 600 and max(per_task.values()) < 200
+
+
 @pytest.mark.parametrize("paths", ["configure", "as_if_huge"])
 def test_scores_equal_the_power_iteration_on_a_matrix(spark, request, paths):
     request.getfixturevalue(paths)
