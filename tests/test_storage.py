@@ -57,6 +57,15 @@ def test_many_small_additions_stay_in_few_folders(spark, store):
     assert store.read("appended").distinct().count() == store.read("appended").count() == 38
 
 
+def test_fifty_batches_are_read_from_a_few_folders(spark, store):
+    for batch in range(50):
+        with store.transaction(batch) as write:
+            write({"keyed": Addition(pairs(spark, (str(batch), batch % 30)), "key")})
+        assert len(store.folders("keyed")) <= 13
+    assert (store.last_commit(), store.last_batch()) == (50, 49)
+    assert tuples(store.read("keyed")) == tuples([(str(batch), batch % 30) for batch in range(20, 50)])
+
+
 def test_a_store_with_a_relative_path_can_be_registered(spark, tmp_path):
     store = Store(spark, os.path.relpath(tmp_path / "my store"))
     store.commit({"pairs": pairs(spark, ("a", 1))})
