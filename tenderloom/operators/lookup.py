@@ -12,6 +12,7 @@ from tenderloom.storage.scratch import stage_measured
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 _BYTES_PER_FIELD = 16
 _PROBES_PER_SALT = 30
+_MAX_HOT_KEY_COPIES = 4096
 
 
 class LookupTable:
@@ -73,19 +74,27 @@ def salted_join(
     hot_keys = LookupTable(_salts_needed(rows.select(key_hash.alias("_key_hash")), rows_per_salt))
     if not hot_keys.row_count:
         return null_safe_join(rows, members.hint("merge"), keys, how)
-    # Millions of hot keys are themselves joined by shuffle, and adaptive execution splits the partitions of that join.
-    salt_counts = hot_keys.frame.hint("broadcast" if hot_keys.fits_broadcast() else "merge")
-    salts = F.coalesce("_salts", F.lit(1))
+    salts, row_hash = F.coalesce("_salts", F.lit(1)), F.xxhash64(*(spread_by or rows.columns))
+    # Each hot key has more rows than this, so its copies never outnumber them.
+    copies = min(_MAX_HOT_KEY_COPIES, rows_per_salt)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(salt_counts, "_key_hash", "left")
+    def salted(side: DataFrame, spread: Column, salt: Column) -> DataFrame:
+        marked = _with_salt_counts(side.withColumn("_key_hash", key_hash), hot_keys, spread, copies)
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread_rows = salted(rows, F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts))
-    copied_members = salted(members, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread_rows = salted(rows, row_hash, F.pmod(row_hash, salts))
+    copied_members = salted(members, F.xxhash64(*members.columns), F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(spread_rows, copied_members.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _with_salt_counts(side: DataFrame, hot_keys: LookupTable, spread: Column, copies: int) -> DataFrame:
+    """Add `_salts`. Hot keys too many to broadcast are copied, and `spread` deals the rows out among the copies."""
+    if hot_keys.fits_broadcast():
+        return side.join(F.broadcast(hot_keys.frame), "_key_hash", "left")
+    copied = hot_keys.frame.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return side.withColumn("_copy", F.pmod(spread, copies)).join(copied.hint("merge"), ["_key_hash", "_copy"], "left")
+
+
 def _text_bytes(schema: StructType) -> Column:
     variable = (field.name for field in schema if not isinstance(field.dataType, _FIXED_WIDTH))
     return F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in variable)))

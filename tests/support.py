@@ -124,6 +124,17 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_partition_bytes(result):
+    """For each shuffle of a DataFrame that has been collected, the bytes that went to each partition."""
+    pending = [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            yield list(node.mapStats().get().bytesByPartitionId())
+        children = node.children()
+        pending += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+
+
 @contextmanager
 def stopping_before_commit():
     """Expect the enclosed job to stop after it has written its tables but before it has published them."""

@@ -20,8 +20,9 @@ from tenderloom.operators.ordering import cumulative_counts, quantile_columns, r
 from tenderloom.operators.sampling import stratified_sample
 from tenderloom.operators.similarity import candidate_pairs, similar_pairs
 from tenderloom.operators.versions import version_history
-from tenderloom.session import BROADCAST_BYTES
-from tests.support import assert_same_rows, frame, physical_plan, tuples
+from tenderloom.session import BROADCAST_BYTES, ROWS_PER_TASK
+from tenderloom.storage.scratch import stage
+from tests.support import assert_same_rows, frame, physical_plan, shuffle_partition_bytes, tuples
 
 
 def test_the_first_and_last_rows_are_kept_whole(spark):
@@ -111,6 +112,16 @@ def test_a_stratified_sample_takes_the_smallest_digests(spark):
     assert_same_rows(stratified_sample(rows, "size", F.col("name"), Fraction(3, 10)), expected)
 
 
+def test_no_task_gets_most_of_a_stratum(spark, as_if_huge, configure):
+    configure({ROWS_PER_TASK: "500"})
+    rows = spark.range(0, 40_000, numPartitions=8).select(F.lit("hot").alias("stratum"), F.col("id").cast("string"))
+    sample = stratified_sample(stage(rows), "stratum", F.col("id"), Fraction(1, 100))
+    assert len(sample.collect()) == 400
+    largest_shuffle = max(shuffle_partition_bytes(sample), key=sum)
+    assert sum(largest_shuffle) > 40_000
+    assert max(map(max, shuffle_partition_bytes(sample))) < sum(largest_shuffle) / 3
+
+
 def test_hot_timelines_are_versioned_in_slices(spark, as_if_huge):
     chance = random.Random(3)
     runs = ([chance.choice(["a", "b", "", None])] * chance.choice([1, 1, 14]) for _ in range(30))
