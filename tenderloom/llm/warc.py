@@ -17,6 +17,7 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +28,7 @@ from tenderloom.llm.columns import or_empty
 from tenderloom.llm.warc_records import HEAD_END, format_record, parse_records, sha1_base32
 from tenderloom.operators.first_rows import keep_first
 from tenderloom.operators.lookup import lookup
+from tenderloom.session import concurrently
 from tenderloom.storage.filesystem import literal, locate
 from tenderloom.storage.scratch import stage
 
@@ -41,6 +43,7 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _NO_URL = "about:blank"
 # SHA-1 collisions can be made on purpose, so payloads must agree in a second hash too.
 _PAYLOAD_KEY = ["digest", "second_hash"]
+_RECORD_KEY = ["record_id", "url"]
 _COMPRESSION_LEVEL = 3
 _BATCH_BYTES = 4 << 20
 
@@ -108,21 +111,23 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The responses and revisits among `records`, with `resolved` and `refers_to`, the `page_id` of the original.
 
-    A revisit gets the `payload` and `payload_bytes` of the response whose record id it names or, if it names none,
-    of the first one with its digest. Without such a response it is not `resolved`, and these stay null.
+    A revisit gets the `payload` and `payload_bytes` of the response whose record id it names. If there is none, as
+    when the original's archive was rewritten with new ids, the first response with its digest stands in. Without
+    either it is not `resolved`, and these stay null.
     """
     records = stage(records.where(F.col("record_type").isin(RESPONSE, REVISIT)))
-    is_revisit = F.col("record_type") == REVISIT
-    asking = records.withColumn("key", F.when(is_revisit, F.coalesce("refers_to_record", "payload_digest")))
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
+    asking = _with_original_key(revisits, responses)
     keys = F.explode(F.array_compact(F.array("record_id", "payload_digest")))
-    offered = records.where(~is_revisit).select(keys.alias("key"), F.struct("page_id", "payload_bytes", "payload"))
-    asked_for = lookup(offered.toDF("key", "original"), asking.select("key").distinct(), ["key"], "left_semi")
+    original = F.struct("page_id", "payload_bytes", "payload")
+    offered = responses.select(*_RECORD_KEY, keys.alias("key"), original.alias("original"))
+    asked_for = lookup(offered, asking.select("key").distinct(), ["key"], "left_semi", _RECORD_KEY).drop(*_RECORD_KEY)
     originals = keep_first(asked_for, ["key"], [F.isnull("original.page_id"), "original.page_id"])
-    linked = lookup(asking.where(is_revisit), originals, ["key"], spread_by=["record_id", "url"])
+    linked = lookup(asking, originals, ["key"], spread_by=_RECORD_KEY)
     restored = {name: F.col(f"original.{name}") for name in ("payload_bytes", "payload")}
     found = {"resolved": F.isnotnull("original"), "refers_to": F.col("original.page_id")}
-    responses = records.where(~is_revisit).withColumn("resolved", F.lit(True))
-    return responses.unionByName(linked.withColumns(restored | found).drop("key", "original"), allowMissingColumns=True)
+    answered = linked.withColumns(restored | found).drop("key", "original")
+    return responses.withColumn("resolved", F.lit(True)).unionByName(answered, allowMissingColumns=True)
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, min_payload_bytes: int = 0) -> DataFrame:
@@ -139,6 +144,14 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_payl
     return captures.where(~F.col("resolved"))
 
 
+def _with_original_key(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add `key`: the record id that a revisit names if a response has it, and else the payload digest."""
+    named = revisits.select("refers_to_record").dropna().distinct()
+    present = named.intersect(responses.select("record_id").distinct()).withColumn("key", F.col("refers_to_record"))
+    keyed = lookup(revisits, present, ["refers_to_record"], spread_by=_RECORD_KEY)
+    return keyed.withColumn("key", F.coalesce("key", "payload_digest"))
+
+
 def _gzip_members(run: uuid.UUID, *columns: pa.Array) -> tuple[list[bytes]]:
     """Each capture's compressed record, short of its last byte: the highest of the length, which is zero."""
     members = []
@@ -180,11 +193,15 @@ def _record(
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that were just written the extension that says what they are."""
     filesystem, written = locate(spark, f"{literal(folder)}/part-*.txt")
-    for status in filesystem.globStatus(written):
+
+    def rename(status: JavaObject) -> None:
         path = status.getPath()
         if not filesystem.rename(path, locate(spark, f"{path.toString().removesuffix('.txt')}.warc.gz")[1]):
             raise OSError(f"Cannot rename {path.toString()}")
 
+    # An object store copies a file to rename it, so the waits are overlapped.
+    concurrently(spark, rename, filesystem.globStatus(written))
+
 
 def _record_batches(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_payloads: bool

@@ -67,9 +67,10 @@ def test_small_payloads_repeated_rows_and_null_ids(spark, tmp_path, as_if_huge):
     )
 
 
-def foreign_record(kind, url, day, payload, digest_of=b""):
+def foreign_record(kind, url, day, payload, digest_of=b"", refers_to=None):
     headers = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{url}>", "WARC-Date": f"2020-01-0{day}T00:00:00Z"}
     headers |= {"warc-target-uri": f"\r\n {url}", "WARC-Payload-Digest": f"sha1:{sha1_base32(digest_of)}"}
+    headers["WARC-Refers-To"] = refers_to and f"<urn:{refers_to}>"
     return format_record(headers, b"HTTP/1.1 200 OK\r\nServer: " + url.encode() + b"\r\n\r\n" + payload)
 
 
@@ -91,6 +92,24 @@ def test_archives_of_several_crawls_are_merged(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("paths", ["configure", "as_if_huge"])
+def test_a_revisit_whose_original_has_a_new_id_is_resolved_by_its_digest(spark, tmp_path, request, paths):
+    request.getfixturevalue(paths)
+    records = [
+        foreign_record("response", "one", 1, b"one"),
+        foreign_record("response", "two", 1, b"two"),
+        foreign_record("revisit", "by_digest", 2, b"", b"one", refers_to="former"),
+        foreign_record("revisit", "id_comes_first", 2, b"", b"one", refers_to="two"),
+        foreign_record("revisit", "lost", 2, b"", b"gone", refers_to="former"),
+    ]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    revisits = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path))).where("record_type = 'revisit'")
+    assert_same_rows(
+        revisits.select("url", "resolved", "payload"),
+        [("by_digest", True, b"one"), ("id_comes_first", True, b"two"), ("lost", False, None)],
+    )
+
+
 def test_a_damaged_archive_is_reported_and_stops_a_rewrite(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes((foreign_record("response", "u", 1, b"whole payload") * 2)[:-9])
     assert [row.record_type for row in warc.read_archives(spark, str(tmp_path)).collect()] == ["response", "unreadable"]
