@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tenderloom.llm.decontamination import drop_contaminated
 from tenderloom.llm.line_dedup import dedup_lines
 from tenderloom.llm.piece_encoding import encode
-from tenderloom.llm.quality import fit_log_ratios, judge_quality, labelled_good
+from tenderloom.llm.quality import fit_on_labels, judge_quality
 from tenderloom.llm.simhash import drop_near_duplicates
 from tenderloom.llm.tables import DOCUMENT_COLUMNS, read_table, read_texts
 from tenderloom.session import build_session
@@ -27,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     If none of `docs` is labelled good, only the base rules apply.
     """
-    log_ratios = fit_log_ratios(docs, labelled_good(docs, read_table(spark, sf_dir, "labels")))
+    log_ratios = fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
     return judge_quality(docs, log_ratios).where("kept").select(*DOCUMENT_COLUMNS)
 
 

@@ -27,12 +27,6 @@ _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
 
 
-def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `doc_id` and `text` of the documents that `labels` gives a `quality` of 1, to serve as trusted texts."""
-    good = labels.where((F.col("quality") == 1) & F.isnotnull("doc_id")).select("doc_id")
-    return lookup(docs.select("doc_id", "text"), good, ["doc_id"], "left_semi")
-
-
 def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 10_000) -> list[float]:
     """For each bucket, the log-ratio of its probability in the `trusted` texts to that in the `raw` ones.
 
@@ -40,17 +34,18 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 10_000) ->
     one by as many counts drawn from the raw one. So little trusted text gives cautious ratios, and none gives zeros.
     """
     texts = raw.select("text", F.lit(False).alias("trusted")).union(trusted.select("text", F.lit(True)))
-    tokens = with_values(texts, tokens=_matches(_TOKEN)).select("*", F.posexplode("tokens").alias("position", "token"))
-    own_buckets = _buckets(F.col("token"), F.get("tokens", F.col("position") + 1), buckets)
-    ngrams = tokens.select("trusted", F.explode(F.array(*own_buckets)).alias("bucket"))
-    counts = {False: [0] * buckets, True: [0] * buckets}
-    for is_trusted, bucket, count in ngrams.groupBy("trusted", "bucket").count().collect():
-        counts[is_trusted][bucket] = count
-    raw_total, trusted_total = sum(counts[False]) + buckets, sum(counts[True]) + buckets
-    return [
-        math.log((trusted_count * raw_total / (raw_count + 1) + buckets) / trusted_total)
-        for raw_count, trusted_count in zip(counts[False], counts[True], strict=True)
-    ]
+    return _log_ratios(*_bucket_counts(texts, buckets))
+
+
+def fit_on_labels(docs: DataFrame, labels: DataFrame, buckets: int = 10_000) -> list[float]:
+    """`fit_log_ratios` in one pass over `docs`, trusting those whose `doc_id` has a `quality` of 1 in `labels`.
+
+    One such label is enough, and further ones add no weight. A document without an id is never trusted.
+    """
+    good = labels.where((F.col("quality") == 1) & F.isnotnull("doc_id")).select("doc_id", "quality").distinct()
+    texts = lookup(docs.select("doc_id", "text"), good, ["doc_id"])
+    others, trusted = _bucket_counts(texts.select("text", F.isnotnull("quality").alias("trusted")), buckets)
+    return _log_ratios([sum(counts) for counts in zip(others, trusted, strict=True)], trusted)
 
 
 def judge_quality(
@@ -75,6 +70,26 @@ def judge_quality(
     return release(judged, docs, [*STATISTICS, "base_failed", "kept", "log_ratio"])
 
 
+def _bucket_counts(texts: DataFrame, buckets: int) -> tuple[list[int], list[int]]:
+    """The n-grams per bucket in the texts that are not `trusted`, and in those that are."""
+    tokens = with_values(texts, tokens=_matches(_TOKEN)).select("*", F.posexplode("tokens").alias("position", "token"))
+    own_buckets = _buckets(F.col("token"), F.get("tokens", F.col("position") + 1), buckets)
+    ngrams = tokens.select("trusted", F.explode(F.array(*own_buckets)).alias("bucket"))
+    counts = {False: [0] * buckets, True: [0] * buckets}
+    for is_trusted, bucket, count in ngrams.groupBy("trusted", "bucket").count().collect():
+        counts[is_trusted][bucket] = count
+    return counts[False], counts[True]
+
+
+def _log_ratios(raw: Sequence[int], trusted: Sequence[int]) -> list[float]:
+    buckets = len(raw)
+    raw_total, trusted_total = sum(raw) + buckets, sum(trusted) + buckets
+    return [
+        math.log((trusted_count * raw_total / (raw_count + 1) + buckets) / trusted_total)
+        for raw_count, trusted_count in zip(raw, trusted, strict=True)
+    ]
+
+
 def _with_log_ratio(work: DataFrame, log_ratios: Sequence[float]) -> DataFrame:
     # One text that Catalyst folds into a constant array is far cheaper to send than thousands of literals.
     table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in log_ratios)), ",").cast("array<double>")

@@ -8,7 +8,7 @@ from tenderloom.llm.decontamination import find_contamination
 from tenderloom.llm.language import identify_languages, train_languages
 from tenderloom.llm.line_dedup import dedup_lines
 from tenderloom.llm.piece_encoding import encode
-from tenderloom.llm.quality import STATISTICS, fit_log_ratios, judge_quality, labelled_good
+from tenderloom.llm.quality import STATISTICS, fit_on_labels, judge_quality
 from tenderloom.llm.simhash import near_duplicate_groups
 from tenderloom.llm.tables import read_table, read_texts
 from tenderloom.llm.token_counts import count_tokens
@@ -35,7 +35,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base statistics and whether it is kept. The documents labelled good are the trusted target."""
     docs = read_texts(spark, data_dir)
-    log_ratios = fit_log_ratios(docs, labelled_good(docs, read_table(spark, data_dir, "labels")))
+    log_ratios = fit_on_labels(docs, read_table(spark, data_dir, "labels"))
     return judge_quality(docs, log_ratios).select("doc_id", *STATISTICS, "base_failed", "kept", "log_ratio")
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tenderloom.llm.batches import offsets_of
 from tenderloom.llm.language import best_paths, identify_languages, train_languages
-from tenderloom.llm.quality import STATISTICS, fit_log_ratios, judge_quality
+from tenderloom.llm.quality import STATISTICS, fit_log_ratios, fit_on_labels, judge_quality
 from tenderloom.llm.queries import document_languages, toxicity_scores
 from tenderloom.llm.toxicity import bounded_sample, score_toxicity, train_toxicity
-from tests.llm.corpus import ODD_TEXTS, docs_of, in_id_order, prose, write_corpus
+from tests.llm.corpus import DOCS, ODD_TEXTS, docs_of, in_id_order, prose, write_corpus
 from tests.support import frame
 
 LABELS = "doc_id bigint, toxic int"
@@ -156,6 +156,16 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     assert kept == (True,) * 8 + (False, False)
 
 
+@pytest.mark.parametrize("paths", ["configure", "as_if_huge"])
+def test_labelled_documents_count_once_as_trusted_and_once_as_raw(spark, request, paths):
+    request.getfixturevalue(paths)
+    rows = [(1, prose(1)), (1, prose(1)), (2, prose(2)), (3, prose(3)), (4, prose(4)), (5, None), (None, prose(6))]
+    docs = frame(spark, rows, DOCS).withColumns({"quality": F.lit(1), "trusted": F.lit(True)})
+    verdicts = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (4, None), (5, 1), (None, 1), (9, 1)]
+    fitted = fit_on_labels(docs, frame(spark, verdicts, "doc_id bigint, quality int"), buckets=97)
+    assert any(fitted) and fitted == fit_log_ratios(docs, docs.where("doc_id IN (1, 2, 5)"), buckets=97)
+
+
 def test_without_trusted_texts_no_ratio_speaks_against_a_document(spark):
     docs = docs_of(spark, [prose(1), prose(2)])
     assert set(fit_log_ratios(docs, docs.limit(0), buckets=50)) == {0.0}
