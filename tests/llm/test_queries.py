@@ -2,6 +2,8 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from itertools import product
 
 import duckdb
 import pytest
@@ -18,8 +20,8 @@ BUILT_IN_ONLY = ("quality_verdicts", "url_verdicts", "shared_line_removal")
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, tmp_path_factory):
-    """For each kind of data and query, its folder, plan and rows. They run side by side, as each alone is small."""
+def results(request, spark, data_dir, tmp_path_factory):
+    """For each kind of data and query, its folder, plan and rows. The selected queries run side by side."""
     odd, huge = write_odd_corpus(tmp_path_factory.mktemp("odd")), spark.newSession()
     for setting in AS_IF_HUGE.items():
         huge.conf.set(*setting)
@@ -35,9 +37,14 @@ def results(spark, data_dir, tmp_path_factory):
         result = QUERIES[name](session, folder)
         return folder, physical_plan(result), result.toArrow()
 
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    selected = {test.callspec.params.get("name") for test in own_tests if hasattr(test, "callspec")}
     with ThreadPoolExecutor(6) as pool:
-        running = {(kind, name): pool.submit(run, name, *kinds[kind]) for kind in kinds for name in reversed(QUERIES)}
-        yield lambda kind, name: running[kind, name].result()
+        start = cache(lambda kind, name: pool.submit(run, name, *kinds[kind]))
+        for kind, name in product(kinds, reversed(QUERIES)):
+            if name in selected:
+                start(kind, name)
+        yield lambda kind, name: start(kind, name).result()
         pool.shutdown(cancel_futures=True)
 
 
