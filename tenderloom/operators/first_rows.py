@@ -34,7 +34,7 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
     Only keys and order values are grouped, and the rows themselves stay in place while the repeats are few.
     """
-    marked = repeated_keys(rows, keys, order).join(rows, keys)
+    marked = repeated_keys(rows, keys, order).join(rows, keys, spread_by=[order])
     is_repeat = F.coalesce(F.col(order) > F.col(f"first_{order}"), F.lit(False))
     return marked.select(*rows.columns, is_repeat.alias("is_repeat"))
 
