@@ -5,23 +5,24 @@ key is found from counter-examples, as in HyUCC (Papenbrock and Naumann, BTW 201
 in TANE (Huhtala et al., 1999). Only figures per column set or per candidate are collected.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tenderloom.operators.dependencies import Dependency, score_dependencies
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.sources.tables import spread
-from tenderloom.storage.scratch import stage_measured
+from tenderloom.storage.scratch import stage, stage_measured
 
 Columns = tuple[str, ...]
 Positions = tuple[int, ...]
 
-# A table of its own pays off only for values that repeat: this often on average for each column of its key.
-_MIN_REPEATS = 3
+# The accepted risk that any of the candidates of one width passes by luck.
+_SIGNIFICANCE = 0.01
 # Further counter-examples to a key are not lost; they come up again if the next candidate needs them.
 _COUNTER_EXAMPLES_AT_ONCE = 1000
 
@@ -36,10 +37,20 @@ class Structure:
 
 @dataclass(frozen=True)
 class _Score:
-    """The `rate` of violations where the left side has no null, and the number of `exceptions` among all rows."""
+    """How a dependency fares on the rows whose left side has no null.
 
-    rate: float
-    exceptions: int
+    Of the left values, `repeated` occur in several rows, and `confirmed` in several that share a right value. All rows
+    but the first of each left value `tested` the dependency, and `violations` of them broke it.
+    """
+
+    tested: int
+    violations: int
+    repeated: int
+    confirmed: int
+
+    @property
+    def rate(self) -> float:
+        return self.violations / self.tested if self.tested else 1.0
 
 
 def find_structure(rows: DataFrame, tolerance: float, dirt: float = 0.03) -> Structure:
@@ -48,44 +59,45 @@ def find_structure(rows: DataFrame, tolerance: float, dirt: float = 0.03) -> Str
     A dependency is judged on the rows that have its left side, since a null determines nothing. It is accepted if
     each left column cuts the rate of violations to under `tolerance` times what it is without that column; halving
     the rate is enough if no more than `dirt` then remains. A nearly constant column is thus not explained by just
-    any other. At most `tolerance` of all rows may be exceptions, and what is explained leaves the further search.
+    any other. At most `tolerance` of all rows may be exceptions, and enough rows must have tested the dependency to
+    rule out chance. Against exceptions, up to `dirt` of all rows count for nothing if they may be double entries.
+    A column leaves the further search once it moves to the table of a determinant.
     """
     cells = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns)
     hashed, size = stage_measured(spread(rows, rows.columns[0]).select(*cells), rows=F.count("*"))
-    row_count, open_columns = size["rows"], list(rows.columns)
-    variety: dict[Columns, int] = {(): 1}
-    scores: dict[Dependency, _Score] = {}
-    accepted: list[Dependency] = []
-
-    def holds(candidate: Dependency) -> bool:
-        score, simpler = scores[candidate], [scores[dependency] for dependency in _simpler(candidate)]
+    key, row_count, open_columns = smallest_key(rows), size["rows"], list(rows.columns)
+    groups = _Groups.whole(hashed)
+    candidates = [Dependency((), right) for right in open_columns]
+    scores = groups.scores(candidates)
+    accepted: dict[Dependency, int] = {}
+
+    def convinces(candidate: Dependency, exceptions: int) -> bool:
+        score, usual = scores[candidate], min(scores[simpler].rate for simpler in _simpler(candidate))
         factor = max(tolerance, 0.5) if score.rate <= dirt else tolerance
-        better = all(score.rate < factor * other.rate and score.exceptions < other.exceptions for other in simpler)
-        return better and score.exceptions <= tolerance * row_count
-
-    lefts: set[Columns] = {()}
-    for width in count(1):
-        wider = [left for left in combinations(open_columns, width) if set(combinations(left, width - 1)) <= lefts]
-        variety |= _varieties(hashed, wider)
-        lefts = {left for left in wider if _splits_further(left, variety, row_count / _MIN_REPEATS**width)}
-        if not lefts:
-            break
-        # Each right value beyond one per left value is at least one exception.
-        candidates = [
-            Dependency(left, right)
-            for left in sorted(lefts)
-            for right in open_columns
-            if right not in left and variety[right,] - variety[left] <= tolerance * row_count
-        ]
-        needed = {dependency for candidate in candidates for dependency in (candidate, *_simpler(candidate))}
-        scores |= _scores(hashed, sorted(needed - scores.keys()))
-        accepted += filter(holds, candidates)
-        open_columns = [name for name in open_columns if all(name != right for _, right in accepted)]
+        doubtful = dirt * row_count if exceptions else 0
+        return score.rate < factor * usual and _luck(score, usual, doubtful) * len(candidates) <= _SIGNIFICANCE
+
+    def holds(candidate: Dependency, totals: Mapping[Dependency, Row]) -> bool:
+        exceptions = totals[candidate].violating_rows
+        fewer = all(exceptions < totals[simpler].violating_rows for simpler in _simpler(candidate))
+        return fewer and exceptions <= tolerance * row_count and convinces(candidate, exceptions)
+
+    while candidates := _wider(candidates, scores, open_columns):
+        smallest = {each.left: min(_simpler(each), key=lambda other: scores[other].tested).left for each in candidates}
+        groups = groups.split(smallest, open_columns)
+        scores |= groups.scores(candidates)
+        promising = [each for each in candidates if convinces(each, scores[each].violations)]
+        totals = _totals(hashed, promising)
+        found = {each: totals[each].left_values for each in promising if holds(each, totals)}
+        accepted |= found
+        for left, right in sorted(found, key=found.get):
+            if right not in key and {*left, right} <= set(open_columns):
+                open_columns.remove(right)
 
     determinants: dict[Columns, Columns] = {}
-    for left, right in sorted(accepted, key=lambda dependency: variety[dependency.left]):
+    for left, right in sorted(accepted, key=accepted.get):
         determinants[left] = (*determinants.get(left, ()), right)
-    return Structure(smallest_key(rows), determinants)
+    return Structure(key, determinants)
 
 
 def smallest_key(rows: DataFrame) -> Columns:
@@ -120,31 +132,115 @@ def _meeting(demands: Collection[Positions], size: int, chosen: Positions = ())
             yield from _meeting(unmet, size, (*chosen, position))
 
 
-def _splits_further(left: Columns, variety: dict[Columns, int], limit: float) -> bool:
-    """Whether the values still repeat, and each column tells apart rows that the others leave together."""
-    return max(variety[fewer] for fewer in combinations(left, len(left) - 1)) < variety[left] <= limit
+@dataclass(frozen=True)
+class _Groups:
+    """The rows that can test a determinant: once for each `_set` of columns in which they share their `_value`.
 
+    A row that is alone in a set of columns, or has a null in it, is so in every wider set too. It is not carried on.
+    """
 
-def _varieties(hashed: DataFrame, column_sets: Sequence[Columns]) -> dict[Columns, int]:
-    """The number of distinct values of each set of columns."""
-    if not column_sets:
-        return {}
-    values = F.array(*(F.xxhash64(*columns) for columns in column_sets))
-    counts = dict(hashed.fillna(0).select(F.posexplode(values)).distinct().groupBy("pos").count().collect())
-    return {columns: counts.get(number, 0) for number, columns in enumerate(column_sets)}
+    rows: DataFrame
+    set_numbers: dict[Columns, int]
+    columns: Columns
+
+    @classmethod
+    def whole(cls, hashed: DataFrame) -> "_Groups":
+        """All rows, as the one group of the empty set."""
+        return cls(hashed.withColumns({"_set": F.lit(0), "_value": F.lit(0)}), {(): 0}, tuple(hashed.columns))
+
+    def split(self, parents: Mapping[Columns, Columns], columns: Sequence[str]) -> "_Groups":
+        """The groups of wider sets, each made from those of its parent, which has one column fewer."""
+        numbers = {left: number for number, left in enumerate(parents)}
+        steps = self._table(
+            _set=[self.set_numbers[parent] for parent in parents.values()],
+            _wider=list(numbers.values()),
+            _added=[columns.index(name) for left, parent in parents.items() for name in left if name not in parent],
+        )
+        cell = F.get(F.array(*columns), "_added")
+        value = F.xxhash64("_wider", "_value", cell).alias("_value")
+        rows = self.rows.join(steps, "_set").where(cell.isNotNull())
+        rows = rows.select(F.col("_wider").alias("_set"), value, *columns)
+        repeated = LookupTable(rows.groupBy("_value").count().where("count > 1").drop("count"))
+        return _Groups(stage(repeated.join(rows, ["_value"], "left_semi")), numbers, tuple(columns))
+
+    def scores(self, candidates: Sequence[Dependency]) -> dict[Dependency, _Score]:
+        """The exact score of each candidate, whose left side must be one of the sets."""
+        # All rows agree in the position after the last column, so its counts are those of the groups themselves.
+        beyond = len(self.columns)
+        rights = {number: [beyond] for number in self.set_numbers.values()}
+        for left, right in candidates:
+            rights[self.set_numbers[left]].append(self.columns.index(right))
+        agreement = (
+            self.rows.select("_set", "_value", F.array(*self.columns).alias("cells"))
+            .join(self._table(_set=list(rights), rights=list(rights.values())), "_set")
+            .withColumn("position", F.explode("rights"))
+            .groupBy("_set", "position", "_value", F.get("cells", "position"))
+            .count()
+            .where("count > 1")
+            .groupBy("_set", "position", "_value")
+            .agg((F.max("count") - 1).alias("agreeing"))
+            .groupBy("_set", "position")
+            .agg(F.sum("agreeing"), F.count("*"))
+        )
+        counts = {row[:2]: row[2:] for row in agreement.collect()}
+
+        def score(left: Columns, right: str) -> _Score:
+            tested, repeated = counts.get((self.set_numbers[left], beyond), (0, 0))
+            agreeing, confirmed = counts.get((self.set_numbers[left], self.columns.index(right)), (0, 0))
+            return _Score(tested, tested - agreeing, repeated, confirmed)
+
+        return {candidate: score(*candidate) for candidate in candidates}
+
+    def _table(self, **columns: list) -> DataFrame:
+        return F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(columns)))
 
 
 def _simpler(dependency: Dependency) -> list[Dependency]:
-    return [Dependency(left, dependency.right) for left in combinations(dependency.left, len(dependency.left) - 1)]
-
-
-def _scores(hashed: DataFrame, dependencies: Sequence[Dependency]) -> dict[Dependency, _Score]:
-    scores = dict.fromkeys(dependencies, _Score(rate=1.0, exceptions=0))
-    for part in score_dependencies(hashed, dependencies, nulls_apart=True).collect() if dependencies else ():
-        dependency = Dependency(tuple(part.left_columns), part.right_column)
-        # The first row of each left value cannot violate anything.
-        tested, rate = part.row_count - part.left_values, scores[dependency].rate
-        if tested and not part.left_has_null:
-            rate = part.violating_rows / tested
-        scores[dependency] = _Score(rate, scores[dependency].exceptions + part.violating_rows)
-    return scores
+    left, right = dependency
+    return [Dependency(left[:place] + left[place + 1 :], right) for place in range(len(left))]
+
+
+def _wider(scored: Sequence[Dependency], scores: Mapping[Dependency, _Score], columns: list[str]) -> list[Dependency]:
+    """All candidates with one more left column, but for those that provably improve on no simpler one.
+
+    That is so if the simpler one has no violation to mend, if no two rows agree in it, as with a key, or if one of its
+    left columns splits nothing.
+    """
+
+    def can_improve(dependency: Dependency) -> bool:
+        score, simpler = scores[dependency], (scores[other] for other in _simpler(dependency))
+        splits = all((score.tested, score.repeated) != (other.tested, other.repeated) for other in simpler)
+        return splits and 0 < score.violations < score.tested
+
+    unsettled = {each for each in scored if {*each.left, each.right} <= set(columns) and can_improve(each)}
+    wider = (
+        Dependency((*left, added), right)
+        for left, right in unsettled
+        for added in columns[columns.index(left[-1]) + 1 if left else 0 :]
+        if added != right
+    )
+    return sorted(
+        (candidate for candidate in wider if unsettled.issuperset(_simpler(candidate))),
+        key=lambda candidate: (candidate.left, columns.index(candidate.right)),
+    )
+
+
+def _luck(score: _Score, usual: float, doubtful: float) -> float:
+    """A Chernoff bound on the chance of so few violations, if the tested rows broke the dependency at the `usual` rate.
+
+    A record that was entered twice agrees with itself in any column. So no row counts for more than the toss of a coin,
+    and the first agreement of each left value does not count at all, for up to `doubtful` rows.
+    """
+    tested = score.tested - min(score.confirmed, doubtful)
+    rate = score.violations / tested if tested else 1.0
+    if rate >= usual:
+        return 1.0
+    by_chance, as_seen = (share**rate * (1 - share) ** (1 - rate) for share in (usual, rate))
+    return max(by_chance / as_seen, 0.5) ** tested
+
+
+def _totals(hashed: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, Row]:
+    """How the candidates and their simpler forms fare on all rows. Null is a value, as when the table is split."""
+    needed = sorted({dependency for candidate in candidates for dependency in (candidate, *_simpler(candidate))})
+    totals = score_dependencies(hashed, needed).collect() if needed else ()
+    return {Dependency(tuple(total.left_columns), total.right_column): total for total in totals}

@@ -3,6 +3,8 @@
 import random
 from itertools import product
 
+import pytest
+
 from tenderloom.jobs import model_loads
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.operators.decomposition import decompose
@@ -117,6 +119,45 @@ def test_wide_tables_with_three_column_keys_and_determinants(spark):
     assert smallest_key(table.drop("till")) == tuple(table.drop("till").columns)
 
 
+@pytest.mark.parametrize(("hot_rows", "misspelt"), [(1000, 0), (60, 0), (60, 2)])
+def test_a_hot_value_with_a_tail_of_singletons_is_a_determinant(spark, hot_rows, misspelt):
+    lines = [(line, 0, -int(line < misspelt)) if line < hot_rows else (line, line, line) for line in range(3000)]
+    table = frame(spark, lines, "line int, supplier int, name int")
+
+    structure = find_structure(table, tolerance=0.25)
+    parts = decompose(table, structure)
+
+    assert structure.determinants["supplier",] == ("name",)
+    assert len(parts.core.columns) == 2
+    assert_same_rows(parts.rejoin().select(*table.columns), lines)
+
+
+@pytest.mark.parametrize("repeats", [2, 4])
+def test_a_two_column_determinant_that_repeats_a_few_times_is_found(spark, repeats):
+    sales = enumerate(product(range(15), range(15), range(repeats)))
+    lines = [(line, shop, item, (shop + item) % 7) for line, (shop, item, _) in sales]
+    table = frame(spark, lines, "line int, shop int, item int, price int")
+
+    assert find_structure(table, tolerance=0.25) == Structure(("line",), {("shop", "item"): ("price",)})
+
+
+def test_a_code_that_its_name_explains_can_still_be_part_of_a_determinant(spark):
+    sales = enumerate(product(range(15), range(15), range(10)))
+    lines = [(line, shop, -shop, item, (shop + item) % 7) for line, (shop, item, _) in sales]
+    table = frame(spark, lines, "line int, shop int, shop_name int, item int, price int")
+
+    assert decompose(table, find_structure(table, tolerance=0.25)).core.columns == ["line", "shop", "item"]
+
+
+@pytest.mark.parametrize(("pairs", "differing", "found"), [(3, 0, False), (40, 0, True), (40, 3, False)])
+def test_a_nearly_unique_column_needs_more_evidence_than_chance_or_double_entries(spark, pairs, differing, found):
+    lines = [(line, line, line % 10) for line in range(3000)]
+    lines += [(3000 + code, code, (code + (code < differing)) % 10) for code in range(pairs)]
+    table = frame(spark, lines, "line int, code int, kind int")
+
+    assert find_structure(table, tolerance=0.25).determinants == ({("code",): ("kind",)} if found else {})
+
+
 def test_proposal_for_the_generated_rows(spark, data_dir):
     rows = read_rows(spark, data_dir)
     proposal = normal_form.propose(rows)
