@@ -16,8 +16,6 @@ from tenderloom.session import concurrently
 from tenderloom.storage.filesystem import exists, literal, publish_text, qualified, read_text
 from tenderloom.storage.scratch import new_folder, write_table
 
-_PARTS_PER_MERGE = 4
-
 
 @dataclass(frozen=True)
 class Addition:
@@ -42,9 +40,6 @@ class Store:
     Spark writes every change to a fresh folder, and a small file, `_commits/<n>.json`, then lists the folders that
     make up each table. A job that stops halfway therefore changes nothing and can simply be run again, a job can read
     the tables it is about to change, and no file is ever overwritten or removed. One job writes at a time.
-
-    Every four additions to a table are merged into one folder, every four of those again, and so on. The folders of a
-    table, and the times a row is rewritten, thus grow only with the logarithm of the number of additions.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -93,8 +88,7 @@ class Store:
             part = f"commit_no={number}/{uuid.uuid4().hex}"
             written = write_table(rows, f"{self.folder}/{name}/{part}")
             state["tables"][name] = {
-                "parts": [*(self._merged_parts(name, table) if table else ()), part],
-                "additions": table.get("additions", 0) + 1 if table else 0,
+                "parts": [*(table["parts"] if table else ()), part],
                 "key": key,
                 "schema": written.schema.jsonValue(),
             }
@@ -144,18 +138,6 @@ class Store:
         untouched = base.join(changes.select(key), key, "left_anti").select(*base.columns)
         return untouched.unionByName(keep_last(changes, [key], ["commit_no"]))
 
-    def _merged_parts(self, name: str, table: dict[str, Any]) -> list[str]:
-        """The table's folders, after merging the last ones if they are due, as digits carry in a counter."""
-        parts, additions, due = table["parts"], table.get("additions", 0), 1
-        while additions and additions % _PARTS_PER_MERGE == 0:
-            additions, due = additions // _PARTS_PER_MERGE, due + _PARTS_PER_MERGE - 1
-        if due == 1:
-            return parts
-        merged = f"{parts[-1].partition('/')[0]}/{uuid.uuid4().hex}"
-        rows = self._combined(name, table | {"parts": parts[-due:]}).drop("commit_no")
-        write_table(rows.orderBy(table["key"]) if table["key"] else rows, f"{self.folder}/{name}/{merged}")
-        return [*parts[:-due], merged]
-
     def _has_commit(self, number: int) -> bool:
         return exists(self.spark, f"{self.folder}/_commits/{number}.json")
 

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tenderloom.storage.scratch import temporary_scratch
 from tenderloom.storage.store import Store, Writer
 
+_BATCHES_PER_COMPACTION = 8
+
 
 def commit_each_batch(
     stream: DataFrame, store: Store, process: Callable[[DataFrame, Writer], object]
@@ -27,10 +29,22 @@ def commit_each_batch(
                 process(batch, write)
         else:
             raise RuntimeError(f"The checkpoint is at batch {number}, but {store.folder} ends with batch {last}.")
+        compact_when_due(store, number)
 
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.folder}/_checkpoint")
 
 
+def compact_when_due(store: Store, batch: int) -> None:
+    """After every eighth batch, rewrite each table that lies in several folders as one, so that reads stay cheap.
+
+    Each rewrite is a commit that changes no row. A batch that runs again after a stop finishes those that are left.
+    """
+    if (batch + 1) % _BATCHES_PER_COMPACTION == 0:
+        for name in store.read_all():
+            if len(store.folders(name)) > 1:
+                store.compact(name)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     query = writer.trigger(availableNow=True).start()

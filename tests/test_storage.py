@@ -11,6 +11,7 @@ from tenderloom.jobs.sql_access import register_tables
 from tenderloom.session import concurrently
 from tenderloom.storage import scratch
 from tenderloom.storage.store import Addition, Store, UnknownTableError
+from tenderloom.streaming.sinks import compact_when_due
 from tests.support import frame, tuples
 
 
@@ -45,15 +46,25 @@ def test_compacting_keeps_the_rows_and_the_batch_number(spark, store):
     assert store.last_batch() == 1
 
 
+def test_an_addition_never_rewrites_earlier_folders(spark, store):
+    earlier = []
+    for key in range(7):
+        store.commit({"table": Addition(pairs(spark, ("a", key)), "key")})
+        assert store.folders("table")[:-1] == earlier
+        earlier = store.folders("table")
+
+
 def test_many_small_additions_stay_in_few_folders(spark, store):
     for batch in range(19):
         rows = pairs(spark, (str(batch), -1), ("own", batch))
         store.commit({"keyed": Addition(rows, "key"), "appended": Addition(rows)})
-        assert store.last_commit() == batch + 1
+        compact_when_due(store, batch)
+        compactions = 2 * ((batch + 1) // 8)
+        assert store.last_commit() == batch + 1 + compactions
         assert len(store.folders("keyed")) == len(store.folders("appended")) <= 8
     assert len(store.folders("keyed")) == 4
     assert sorted(tuples(store.read("keyed"))) == [("18", -1), *(("own", batch) for batch in range(19))]
-    assert tuples(store.read("keyed", at=10, only=lambda rows: rows.where("key < 0"))) == [("9", -1)]
+    assert tuples(store.read("keyed", at=10 + 2, only=lambda rows: rows.where("key < 0"))) == [("9", -1)]
     assert store.read("appended").distinct().count() == store.read("appended").count() == 38
 
 
@@ -61,8 +72,9 @@ def test_fifty_batches_are_read_from_a_few_folders(spark, store):
     for batch in range(50):
         with store.transaction(batch) as write:
             write({"keyed": Addition(pairs(spark, (str(batch), batch % 30)), "key")})
+        compact_when_due(store, batch)
         assert len(store.folders("keyed")) <= 13
-    assert (store.last_commit(), store.last_batch()) == (50, 49)
+    assert (store.last_commit(), store.last_batch()) == (50 + 50 // 8, 49)
     assert tuples(store.read("keyed")) == tuples([(str(batch), batch % 30) for batch in range(20, 50)])
 
 

@@ -111,6 +111,20 @@ def test_a_displaced_row_leaves_no_trace_in_the_cards(inbox, store):
     assert tuples(store.read(cards.CARDS).drop("month_start")) == [(2, 100, 1, 100.0)]
 
 
+def test_a_stream_compacts_its_tables_and_finishes_that_after_a_stop(inbox, store):
+    for batch in range(8):
+        inbox.deliver([row(20 - batch, str(1 + batch % 3))])
+    with patch.object(store, "compact", side_effect=OSError("power cut")), pytest.raises(Exception, match="power cut"):
+        drain(contracts.maintain_first_contracts(inbox.stream, store))
+    drain(contracts.maintain_first_contracts(inbox.stream, store))
+    assert len(store.folders(contracts.CONTRACTS)) == len(store.folders(contracts.INDEX)) == 1
+
+    inbox.deliver([row(1, "1")])
+    drain(contracts.maintain_first_contracts(inbox.stream, store))
+    counted = contracts.counted_contracts(store).select("idcontrato", "src_ord", "rows_seen")
+    assert tuples(counted) == [("1", 1, 4), ("2", 13, 3), ("3", 15, 2)]
+
+
 def test_a_checkpoint_that_does_not_fit_the_store_is_refused(inbox, store):
     with store.transaction(batch=5):
         pass
