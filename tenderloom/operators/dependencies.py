@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, sub
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.operators.agreement import Agreement, CodedTable
+
 
 class Dependency(NamedTuple):
     """The claim that the `left` columns determine the `right` column."""
@@ -17,38 +19,33 @@ class Dependency(NamedTuple):
     right: str
 
 
-def score_dependencies(rows: DataFrame, candidates: Sequence[Dependency], *, nulls_apart: bool = False) -> DataFrame:
-    """How nearly each candidate holds, from one pass over rows whose columns have one type. Null is a value.
+def score_dependencies(
+    rows: DataFrame | CodedTable, candidates: Sequence[Dependency], *, nulls_apart: bool = False
+) -> DataFrame:
+    """How nearly each candidate holds, in rows whose columns have one type. Null is a value.
 
     The result has `left_columns`, `right_column`, the distinct `left_values` and left-right `combinations`, the
     `violating_values` that occur with several right values, and the `violating_rows` that would have to go for the
-    dependency to hold. Candidates over the same columns, such as a dependency and its reverse, share their counts.
+    dependency to hold. Values are swapped for exact codes first; pass a `CodedTable` to reuse those in several calls.
     With `nulls_apart`, the rows whose `left_has_null` are scored on their own, and each part has its `row_count`.
     """
-    column_sets, roles = _candidate_tables(rows, candidates)
-    slots = range(max(len(candidate.left) for candidate in candidates) + 1)
-    cells = rows.select(F.array(*rows.columns).alias("cells"))
-    per_set = cells.select("cells", F.posexplode(column_sets).alias("set_no", "positions"))
-    values = (F.get("cells", F.get("positions", slot)).alias(f"value_{slot}") for slot in slots)
-    counts = per_set.groupBy("set_no", *values).count()
-
-    role = ["set_no", "right_slot"]
-    left_value = (F.when(F.col("right_slot") != slot, F.col(f"value_{slot}")) for slot in slots)
-    is_left = ((F.col("right_slot") != slot) & (F.size("left_columns") >= slot) for slot in slots)
-    has_null = reduce(or_, (left & F.isnull(f"value_{slot}") for slot, left in enumerate(is_left)))
-    per_left_value = (
-        counts.join(F.broadcast(roles), "set_no")
-        .groupBy(*role, (has_null & nulls_apart).alias("left_has_null"), *left_value)
-        .agg(F.count("*").alias("rights"), F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
-    )
-    scores = per_left_value.groupBy(*role, "left_has_null").agg(
-        F.count("*").alias("left_values"),
-        F.sum("rights").alias("combinations"),
-        F.count_if(F.col("rights") > 1).alias("violating_values"),
-        F.sum(F.col("rows") - F.col("agreeing")).alias("violating_rows"),
-        F.sum("rows").alias("row_count"),
+    table = rows if isinstance(rows, CodedTable) else CodedTable(rows)
+    overall = table.agreement(candidates, null_lefts=True)
+    if nulls_apart and table.row_count:
+        filled = (F.count_if(reduce(and_, map(F.isnotnull, left), F.lit(True))) for left, _ in candidates)
+        sizes, complete = table.frame.agg(*filled).first(), table.agreement(candidates, null_lefts=False)
+        scores = []
+        for candidate, whole, size, part in zip(candidates, overall, sizes, complete, strict=True):
+            scores.append(_score(candidate, part, size, has_null=False))
+            scores.append(_score(candidate, Agreement(*map(sub, whole, part)), table.row_count - size, has_null=True))
+        scores = [score for score in scores if score["row_count"]]
+    else:
+        scores = [_score(each, whole, table.row_count) for each, whole in zip(candidates, overall, strict=True)]
+    schema = (
+        "left_columns array<string>, right_column string, left_has_null boolean, left_values bigint, "
+        "combinations bigint, violating_values bigint, violating_rows bigint, row_count bigint"
     )
-    scored = roles.join(F.broadcast(scores), role, "left").drop(*role).fillna(0)
+    scored = table.frame.sparkSession.createDataFrame(pa.Table.from_pylist(scores), schema)
     return scored if nulls_apart else scored.drop("left_has_null", "row_count")
 
 
@@ -108,16 +105,14 @@ def cardinalities(rows: DataFrame, owner: str, relationships: Mapping[str, Colum
     )
 
 
-def _candidate_tables(rows: DataFrame, candidates: Sequence[Dependency]) -> tuple[Column, DataFrame]:
-    """The distinct sets of column positions as an array, and a row per candidate that says how it reads its set."""
-    columns = rows.columns
-    set_numbers: dict[tuple[int, ...], int] = {}
-    roles = []
-    for left, right in candidates:
-        positions = tuple(sorted(columns.index(name) for name in (*left, right)))
-        set_no = set_numbers.setdefault(positions, len(set_numbers))
-        right_slot = positions.index(columns.index(right))
-        roles.append({"set_no": set_no, "right_slot": right_slot, "left_columns": list(left), "right_column": right})
-    arrays = ", ".join(f"array({', '.join(map(str, positions))})" for positions in set_numbers)
-    schema = "set_no int, right_slot int, left_columns array<string>, right_column string"
-    return F.expr(f"array({arrays})"), rows.sparkSession.createDataFrame(pa.Table.from_pylist(roles), schema)
+def _score(candidate: Dependency, counts: Agreement, row_count: int, has_null: bool | None = None) -> dict:
+    return {
+        "left_columns": list(candidate.left),
+        "right_column": candidate.right,
+        "left_has_null": has_null,
+        "left_values": row_count - counts.tested,
+        "combinations": row_count - counts.copies,
+        "violating_values": counts.violated,
+        "violating_rows": counts.violations,
+        "row_count": row_count,
+    }

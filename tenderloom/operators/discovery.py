@@ -9,14 +9,13 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tenderloom.operators.agreement import Agreement, CodedTable
 from tenderloom.operators.dependencies import Dependency, score_dependencies
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.sources.tables import spread
-from tenderloom.storage.scratch import stage, stage_measured
 
 Columns = tuple[str, ...]
 Positions = tuple[int, ...]
@@ -35,24 +34,6 @@ class Structure:
     determinants: dict[Columns, Columns]
 
 
-@dataclass(frozen=True)
-class _Score:
-    """How a dependency fares on the rows whose left side has no null.
-
-    Of the left values, `repeated` occur in several rows, and `confirmed` in several that share a right value. All rows
-    but the first of each left value `tested` the dependency, and `violations` of them broke it.
-    """
-
-    tested: int
-    violations: int
-    repeated: int
-    confirmed: int
-
-    @property
-    def rate(self) -> float:
-        return self.violations / self.tested if self.tested else 1.0
-
-
 def find_structure(rows: DataFrame, tolerance: float, dirt: float = 0.03) -> Structure:
     """Find the smallest key, which is all columns if two rows are equal, and the minimal dependencies.
 
@@ -64,11 +45,10 @@ def find_structure(rows: DataFrame, tolerance: float, dirt: float = 0.03) -> Str
     A column leaves the further search once it moves to the table of a determinant.
     """
     cells = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns)
-    hashed, size = stage_measured(spread(rows, rows.columns[0]).select(*cells), rows=F.count("*"))
-    key, row_count, open_columns = smallest_key(rows), size["rows"], list(rows.columns)
-    groups = _Groups.whole(hashed)
+    table = CodedTable(spread(rows, rows.columns[0]).select(*cells))
+    key, row_count, open_columns = smallest_key(rows), table.row_count, list(rows.columns)
     candidates = [Dependency((), right) for right in open_columns]
-    scores = groups.scores(candidates)
+    scores = _scores(table, candidates)
     accepted: dict[Dependency, int] = {}
 
     def convinces(candidate: Dependency, exceptions: int) -> bool:
@@ -83,11 +63,9 @@ def find_structure(rows: DataFrame, tolerance: float, dirt: float = 0.03) -> Str
         return fewer and exceptions <= tolerance * row_count and convinces(candidate, exceptions)
 
     while candidates := _wider(candidates, scores, open_columns):
-        smallest = {each.left: min(_simpler(each), key=lambda other: scores[other].tested).left for each in candidates}
-        groups = groups.split(smallest, open_columns)
-        scores |= groups.scores(candidates)
+        scores |= _scores(table, candidates)
         promising = [each for each in candidates if convinces(each, scores[each].violations)]
-        totals = _totals(hashed, promising)
+        totals = _totals(table, promising)
         found = {each: totals[each].left_values for each in promising if holds(each, totals)}
         accepted |= found
         for left, right in sorted(found, key=found.get):
@@ -132,67 +110,9 @@ def _meeting(demands: Collection[Positions], size: int, chosen: Positions = ())
             yield from _meeting(unmet, size, (*chosen, position))
 
 
-@dataclass(frozen=True)
-class _Groups:
-    """The rows that can test a determinant: once for each `_set` of columns in which they share their `_value`.
-
-    A row that is alone in a set of columns, or has a null in it, is so in every wider set too. It is not carried on.
-    """
-
-    rows: DataFrame
-    set_numbers: dict[Columns, int]
-    columns: Columns
-
-    @classmethod
-    def whole(cls, hashed: DataFrame) -> "_Groups":
-        """All rows, as the one group of the empty set."""
-        return cls(hashed.withColumns({"_set": F.lit(0), "_value": F.lit(0)}), {(): 0}, tuple(hashed.columns))
-
-    def split(self, parents: Mapping[Columns, Columns], columns: Sequence[str]) -> "_Groups":
-        """The groups of wider sets, each made from those of its parent, which has one column fewer."""
-        numbers = {left: number for number, left in enumerate(parents)}
-        steps = self._table(
-            _set=[self.set_numbers[parent] for parent in parents.values()],
-            _wider=list(numbers.values()),
-            _added=[columns.index(name) for left, parent in parents.items() for name in left if name not in parent],
-        )
-        cell = F.get(F.array(*columns), "_added")
-        value = F.xxhash64("_wider", "_value", cell).alias("_value")
-        rows = self.rows.join(steps, "_set").where(cell.isNotNull())
-        rows = rows.select(F.col("_wider").alias("_set"), value, *columns)
-        repeated = LookupTable(rows.groupBy("_value").count().where("count > 1").drop("count"))
-        return _Groups(stage(repeated.join(rows, ["_value"], "left_semi")), numbers, tuple(columns))
-
-    def scores(self, candidates: Sequence[Dependency]) -> dict[Dependency, _Score]:
-        """The exact score of each candidate, whose left side must be one of the sets."""
-        # All rows agree in the position after the last column, so its counts are those of the groups themselves.
-        beyond = len(self.columns)
-        rights = {number: [beyond] for number in self.set_numbers.values()}
-        for left, right in candidates:
-            rights[self.set_numbers[left]].append(self.columns.index(right))
-        agreement = (
-            self.rows.select("_set", "_value", F.array(*self.columns).alias("cells"))
-            .join(self._table(_set=list(rights), rights=list(rights.values())), "_set")
-            .withColumn("position", F.explode("rights"))
-            .groupBy("_set", "position", "_value", F.get("cells", "position"))
-            .count()
-            .where("count > 1")
-            .groupBy("_set", "position", "_value")
-            .agg((F.max("count") - 1).alias("agreeing"))
-            .groupBy("_set", "position")
-            .agg(F.sum("agreeing"), F.count("*"))
-        )
-        counts = {row[:2]: row[2:] for row in agreement.collect()}
-
-        def score(left: Columns, right: str) -> _Score:
-            tested, repeated = counts.get((self.set_numbers[left], beyond), (0, 0))
-            agreeing, confirmed = counts.get((self.set_numbers[left], self.columns.index(right)), (0, 0))
-            return _Score(tested, tested - agreeing, repeated, confirmed)
-
-        return {candidate: score(*candidate) for candidate in candidates}
-
-    def _table(self, **columns: list) -> DataFrame:
-        return F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(columns)))
+def _scores(table: CodedTable, candidates: Sequence[Dependency]) -> dict[Dependency, Agreement]:
+    """How each candidate fares on the rows whose left side has no null."""
+    return dict(zip(candidates, table.agreement(candidates, null_lefts=False), strict=True))
 
 
 def _simpler(dependency: Dependency) -> list[Dependency]:
@@ -200,7 +120,9 @@ def _simpler(dependency: Dependency) -> list[Dependency]:
     return [Dependency(left[:place] + left[place + 1 :], right) for place in range(len(left))]
 
 
-def _wider(scored: Sequence[Dependency], scores: Mapping[Dependency, _Score], columns: list[str]) -> list[Dependency]:
+def _wider(
+    scored: Sequence[Dependency], scores: Mapping[Dependency, Agreement], columns: list[str]
+) -> list[Dependency]:
     """All candidates with one more left column, but for those that provably improve on no simpler one.
 
     That is so if the simpler one has no violation to mend, if no two rows agree in it, as with a key, or if one of its
@@ -225,7 +147,7 @@ def _wider(scored: Sequence[Dependency], scores: Mapping[Dependency, _Score], co
     )
 
 
-def _luck(score: _Score, usual: float, doubtful: float) -> float:
+def _luck(score: Agreement, usual: float, doubtful: float) -> float:
     """A Chernoff bound on the chance of so few violations, if the tested rows broke the dependency at the `usual` rate.
 
     A record that was entered twice agrees with itself in any column. So no row counts for more than the toss of a coin,
@@ -239,8 +161,8 @@ def _luck(score: _Score, usual: float, doubtful: float) -> float:
     return max(by_chance / as_seen, 0.5) ** tested
 
 
-def _totals(hashed: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, Row]:
+def _totals(table: CodedTable, candidates: Sequence[Dependency]) -> dict[Dependency, Row]:
     """How the candidates and their simpler forms fare on all rows. Null is a value, as when the table is split."""
     needed = sorted({dependency for candidate in candidates for dependency in (candidate, *_simpler(candidate))})
-    totals = score_dependencies(hashed, needed).collect() if needed else ()
+    totals = score_dependencies(table, needed).collect() if needed else ()
     return {Dependency(tuple(total.left_columns), total.right_column): total for total in totals}

@@ -17,6 +17,7 @@ from tenderloom import sql
 from tenderloom.layout import SOURCE_COLUMNS
 from tenderloom.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tenderloom.sources.tables import ROWS_SCHEMA, SCHEMAS
+from tenderloom.storage import scratch
 
 # These make small data take the paths of large data: no broadcasts, many partitions, and hot keys everywhere.
 AS_IF_HUGE = {
@@ -135,6 +136,19 @@ def shuffle_partition_bytes(result):
         pending += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
 
 
+@contextmanager
+def staged_tables():
+    """Record the intermediate tables of the enclosed job: for each folder, the DataFrame that was written to it."""
+    written, write_table = {}, scratch.write_table
+
+    def record(table, path, partition_by=None):
+        written[Path(path)] = table
+        return write_table(table, path, partition_by)
+
+    with patch.object(scratch, "write_table", record):
+        yield written
+
+
 @contextmanager
 def stopping_before_commit():
     """Expect the enclosed job to stop after it has written its tables but before it has published them."""
