@@ -1,6 +1,6 @@
 """Joining many rows to a keyed table when a single key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +64,9 @@ def salted_join(
     how: str,
     rows_per_salt: int,
     spread_by: Sequence[str] = (),
+    join: Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame] = null_safe_join,
 ) -> DataFrame:
-    """A `null_safe_join` by shuffle that deals the rows of every hot key out in shares of about `rows_per_salt`.
+    """A `join` by shuffle that deals the rows of every hot key out in shares of about `rows_per_salt`.
 
     Only the members of hot keys are copied. The salt is a hash of the row and not a random number, so a retried task
     sends each row to the same place.
@@ -73,7 +74,7 @@ def salted_join(
     key_hash = F.xxhash64(*keys)
     hot_keys = LookupTable(_salts_needed(rows.select(key_hash.alias("_key_hash")), rows_per_salt))
     if not hot_keys.row_count:
-        return null_safe_join(rows, members.hint("merge"), keys, how)
+        return join(rows, members.hint("merge"), keys, how)
     salts, row_hash = F.coalesce("_salts", F.lit(1)), F.xxhash64(*(spread_by or rows.columns))
     # Each hot key has more rows than this, so its copies never outnumber them.
     copies = min(_MAX_HOT_KEY_COPIES, rows_per_salt)
@@ -84,7 +85,7 @@ def salted_join(
 
     spread_rows = salted(rows, row_hash, F.pmod(row_hash, salts))
     copied_members = salted(members, F.xxhash64(*members.columns), F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(spread_rows, copied_members.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join(spread_rows, copied_members.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _with_salt_counts(side: DataFrame, hot_keys: LookupTable, spread: Column, copies: int) -> DataFrame:

@@ -7,19 +7,22 @@ left after that pair (Xiao et al., WWW 2008) and a 128-bit fingerprint (Sandes,
 the sets that meet by chance, and the rest are compared in full. No similar pair can be lost on the way.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.operators.lookup import LookupTable, lookup, salted_join
-from tenderloom.storage.scratch import stage
+from tenderloom.session import tasks_for
+from tenderloom.storage.scratch import stage, stage_measured
 
 # Larger sets would give too many pairs of tokens, so they are joined on single tokens instead.
 _MAX_PAIRED_SIZE = 100
 _FINGERPRINT_WORDS = range(2)
 # The work on a signature grows with the square of its sets, so it is split long before an ordinary join key would be.
 _SETS_PER_SALT = 1000
+_SALTS_PER_CORE = 8
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction, block: str | None = None) -> DataFrame:
@@ -34,7 +37,7 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, block: str | None = None
     members = LookupTable(distinct.join(rows, ["block", "tokens"], spread_by=["row_id"]).select("id", "row_id", "row"))
 
     repeated = distinct.frame.where(F.col("rows") > 1).select("id", "id", F.lit(1.0))
-    pairs = _similar_sets(distinct, threshold).union(repeated)
+    pairs = stage(_similar_sets(distinct, threshold).union(repeated))
     # One pair of sets can stand for very many pairs of rows, so they are dealt out again after the first expansion.
     halfway = _attached(pairs, members, "one", "other_id").repartition("one_row_id")
     once = _attached(halfway, members, "other", "one_row_id").where("one_id <> other_id OR one_row_id < other_row_id")
@@ -43,8 +46,13 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, block: str | None = None
 
 def candidate_pairs(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """`one_id` and `other_id` of the pairs worth comparing, each once, among sets of `id`, `block` and `tokens`."""
-    outlines, size = stage(_outlines(distinct, threshold)), F.col("size")
+    spark, size, offered = distinct.sparkSession, F.col("size"), F.size("rarest").cast("bigint")
     is_large, smallest_partner = size > _MAX_PAIRED_SIZE, _ceil_times(size, threshold)
+    signatures = F.sum(F.when(smallest_partner <= _MAX_PAIRED_SIZE, offered * offered).otherwise(2 * offered))
+    outlines, total = stage_measured(_outlines(distinct, threshold), sets=F.count("*"), signatures=signatures)
+    # An outline is small but yields dozens of signatures, so tasks are sized by those.
+    tasks = tasks_for(spark, total["signatures"] or 0)
+    outlines = outlines.repartition(tasks, "id")
     # The smaller set shares more of itself, so it offers fewer tokens.
     fewer = F.slice("rarest", 1, _rarest_needed(2 * threshold / (1 + threshold)))
     as_smaller = outlines.withColumns({"rarest": fewer, "band": _size_band(size)})
@@ -60,12 +68,19 @@ def candidate_pairs(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     may_differ = (1 - threshold) / (1 + threshold)
     close = unshared * may_differ.denominator <= sizes * may_differ.numerator
     is_first_shared = ~F.arrays_overlap("one_passed", "other_passed")
-    met = salted_join(larger, smaller, ["signature"], "inner", _SETS_PER_SALT, spread_by=["other_id"])
+
+    def join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys), how)
+
+    # Each salt costs a copy of a signature's smaller sets. Without a bound on the salts, copies grow quadratically.
+    sets_per_salt = max(_SETS_PER_SALT, total["sets"] // (_SALTS_PER_CORE * spark.sparkContext.defaultParallelism))
+    met = salted_join(larger, smaller, ["signature"], "inner", sets_per_salt, spread_by=["other_id"], join=join)
     return met.where(in_order & can_share_enough & close & is_first_shared).select("one_id", "other_id")
 
 
 def _similar_sets(distinct: LookupTable, threshold: Fraction) -> DataFrame:
-    candidates = candidate_pairs(distinct.frame, threshold)
+    # A lookup by shuffle reads its rows twice, which would repeat the join on signatures.
+    candidates = stage(candidate_pairs(distinct.frame, threshold))
     pairs = _attached(_attached(candidates, distinct, "one", "other_id"), distinct, "other", "one_id")
     shared = F.size(F.array_intersect("one_tokens", "other_tokens"))
     sizes = F.size("one_tokens") + F.size("other_tokens")
@@ -82,7 +97,9 @@ def _attached(pairs: DataFrame, table: LookupTable, side: str, spread_by: str) -
 
 def _outlines(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """Per set: `id`, `size`, the hashes of its `rarest` tokens in order, and the words of its fingerprint."""
-    tokens = distinct.select("id", F.xxhash64("block").alias("block"), F.explode("tokens").alias("text"))
+    token_count = distinct.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    dealt = distinct.repartition(tasks_for(distinct.sparkSession, token_count), "id")
+    tokens = dealt.select("id", F.xxhash64("block").alias("block"), F.explode("tokens").alias("text"))
     tokens = tokens.select("id", "block", F.xxhash64("block", "text").alias("token"))
     ranked = lookup(tokens, tokens.groupBy("token").count().where(F.col("count") > 1), ["token"])
     # The low seven bits of a token's hash name the bit that it flips.

@@ -15,6 +15,8 @@ BROADCAST_BYTES = "spark.tenderloom.broadcastBytes"
 ROWS_PER_TASK = "spark.tenderloom.rowsPerTask"
 
 _MAX_CONCURRENT_ACTIONS = 12
+# So many rows of only keys and counts take about the memory of one whole row.
+_NARROW_ROWS_PER_ROW = 4
 
 # No result depends on these; they only suit the workload.
 _RECOMMENDED_SETTINGS = {
@@ -44,6 +46,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
+def tasks_for(spark: SparkSession, narrow_rows: int) -> int:
+    """The number of tasks that can group or sort so many rows of keys and counts in bounded memory.
+
+    Up to the number of cores, tasks are made smaller so that none is idle.
+    """
+    limit = rows_per_task(spark)
+    small_tasks = min(spark.sparkContext.defaultParallelism, narrow_rows * _NARROW_ROWS_PER_ROW // limit)
+    return max(small_tasks, narrow_rows // (limit * _NARROW_ROWS_PER_ROW) + 1)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `action` on every item at once, so that small Spark jobs do not leave the cluster idle in turn.
 
