@@ -6,7 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.operators.slices import SLICE, sliced
 from tenderloom.plans.model import Model, Table
+from tenderloom.session import concurrently, tasks_for
+from tenderloom.storage.scratch import stage_measured
+
+_GROUP = ("table_name", "null_column", "key_1", "key_2")
 
 
 def violations(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
@@ -14,14 +19,26 @@ def violations(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
 
     The rule is 'primary_key', 'not_null' or 'foreign_key'. Each row casts a *mention* into the group of the key it
     holds and of each key it points to. One aggregation over all tables then shows the keys that are held twice or not
-    at all. It reads only constrained columns, and a much-used key is reduced to one row per task before the shuffle.
+    at all. It reads only constrained columns, and a much-used key is reduced to one row per slice before they meet.
+    The number of tasks follows the number of mentions, so a task's memory does not grow with the tables.
     """
     foreign_keys = [(table, column) for table in model for column in table.parents]
-    mentions = reduce(DataFrame.union, (_mentions(tables[table.name], table, foreign_keys) for table in model))
-    users = F.array(*(F.count_if(F.col("foreign_key") == number) for number in range(len(foreign_keys))))
-    groups = mentions.groupBy("table_name", "null_column", "key_1", "key_2").agg(
-        F.count_if(F.isnull("foreign_key")).alias("holders"), users.alias("users")
-    )
+    spark = tables[model[0].name].sparkSession
+
+    def counted_mentions(table: Table) -> tuple[DataFrame, int]:
+        constrained = dict.fromkeys((*table.key, *table.parents, *table.required))
+        rows, size = stage_measured(tables[table.name].select(*constrained), rows=F.count("*"))
+        expected = size["rows"] * (1 + len(table.parents))
+        mentions = _mentions(sliced(rows, tasks_for(spark, expected)), table, foreign_keys)
+        return mentions.groupBy(SLICE, *_GROUP, "foreign_key").count().drop(SLICE), expected
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    counted, sizes = zip(*concurrently(spark, counted_mentions, model), strict=True)
+    mentions = reduce(DataFrame.union, counted).repartition(tasks_for(spark, sum(sizes)), *_GROUP)
+    users = F.array(*(total(F.col("foreign_key") == number) for number in range(len(foreign_keys))))
+    groups = mentions.groupBy(*_GROUP).agg(total(F.isnull("foreign_key")).alias("holders"), users.alias("users"))
 
     holders, is_null, own_table = F.col("holders"), F.isnotnull("null_column"), F.col("table_name")
     key_names = F.create_map(*(F.lit(text) for table in model for text in (table.name, ",".join(table.key))))
@@ -53,7 +70,7 @@ def _mentions(rows: DataFrame, table: Table, foreign_keys: list[tuple[Table, str
         *(f"{column} IS NULL, '{table.name}', '{column}', NULL, NULL, NULL" for column in table.required),
     ]
     names = "applies, table_name, null_column, key_1, key_2, foreign_key"
-    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS ({names})").where("applies")
+    return rows.selectExpr(SLICE, f"stack({len(entries)}, {', '.join(entries)}) AS ({names})").where("applies")
 
 
 def _finding(table: Column | str, rule: str, column: Column | str, rows: Column) -> Column:
