@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.operators.agreement import Agreement, CodedTable
+from tenderloom.operators.slices import SLICE, sliced
+from tenderloom.session import tasks_for
 
 
 class Dependency(NamedTuple):
@@ -81,8 +83,14 @@ def cardinalities(rows: DataFrame, owner: str, relationships: Mapping[str, Colum
     named = (F.struct(F.lit(name).alias("relationship"), items.alias("items")) for name, items in relationships.items())
     lists = rows.select(owner, F.inline(F.array(*named)))
     listed = lists.select("relationship", owner, F.explode("items").alias("member"))
-    pairs = listed.where(F.col("member") != "").distinct()
-    degrees = pairs.unpivot("relationship", [owner, "member"], "side", "value").groupBy("relationship", "side", "value")
+    mentions = listed.where(F.col("member") != "")
+    tasks = tasks_for(rows.sparkSession, 2 * mentions.count())
+    pairs = sliced(mentions, tasks).distinct()
+    # Unlike `unpivot`, `inline` keeps the slices in place.
+    sides = (F.struct(F.lit(side).alias("side"), F.col(side).alias("value")) for side in (owner, "member"))
+    end = ["relationship", "side", "value"]
+    per_slice = pairs.select(SLICE, "relationship", F.inline(F.array(*sides))).groupBy(SLICE, *end).count()
+    degrees = per_slice.repartition(tasks, *end).groupBy(*end).agg(F.sum("count").alias("count"))
     declared = rows.sparkSession.createDataFrame(pa.table({"relationship": list(relationships)}))
 
     is_owner, is_member = F.col("side") == owner, F.col("side") == "member"
@@ -91,8 +99,7 @@ def cardinalities(rows: DataFrame, owner: str, relationships: Mapping[str, Colum
     many_members, many_owners = F.max(members_of_owner) > 1, F.max(owners_of_member) > 1
     kind = F.when(many_members & many_owners, "M:N").when(many_owners, "N:1").when(many_members, "1:N").otherwise("1:1")
     return (
-        degrees.count()
-        .unionByName(declared, allowMissingColumns=True)
+        degrees.unionByName(declared, allowMissingColumns=True)
         .groupBy("relationship")
         .agg(
             F.sum(members_of_owner).alias("pairs"),
