@@ -4,6 +4,9 @@ A row is shuffled once per column, and not once per set. Values are replaced by
 one *share* for each of its *cold* values: those that repeat, but in no more rows than a task should hold. A group of
 rows with a cold left value lies whole in a share of the first such column, the *pivot*, and is counted there. Groups
 with only *hot* left values can have any size. They are counted in parts, which Spark adds up.
+
+The values themselves never travel with their rows. The table is cut into *chunks* of bounded size, and only the
+distinct values of each chunk, its *entries*, are written and shuffled to get their codes.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,15 +19,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tenderloom.operators.lookup import LookupTable
-from tenderloom.session import concurrently, rows_per_task
+from tenderloom.session import rows_per_task, tasks_for
 from tenderloom.storage.scratch import stage, stage_measured
 
 # Hot values have odd codes, and null counts as hot. All values that occur only once have the same code.
 _UNIQUE, _NULL = 0, 1
 # The shares without a pivot hold every row once, with only its hot values.
 _NO_PIVOT = -1
+# A chunk of long texts is closed early, so that a task can hold it.
+_CHUNK_BYTES = 96 << 20
+_BLOCK_SCHEMA = "pivot bigint, bucket bigint, block binary"
 
 
 class Agreement(NamedTuple):
@@ -70,13 +76,13 @@ class CodedTable:
     """A table whose columns have one type, dealt into shares once. Any number of candidates can then be counted."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self.frame, size = stage_measured(rows, rows=F.count("*"))
-        self.row_count = size["rows"]
-        limit = rows_per_task(rows.sparkSession)
+        limit, width = rows_per_task(rows.sparkSession), len(rows.columns)
+        chunks, size = stage_measured(_chunked(rows, limit), cells=F.sum("count"), entries=F.count("entry"))
+        self.frame, self.row_count = rows, (size["cells"] or 0) // width
         buckets = self.row_count // limit + 1
-        deal = partial(_blocks, limit=limit, buckets=buckets)
-        blocks = _coded(self.frame, limit, buckets).mapInArrow(deal, "pivot bigint, bucket bigint, block binary")
         tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 3 * buckets)
+        coded = _coded(chunks, size["entries"], limit, buckets).repartition(tasks, "chunk").groupBy("chunk")
+        blocks = coded.applyInArrow(lambda chunk: _blocks(chunk, width, buckets), _BLOCK_SCHEMA)
         shares = blocks.repartition(tasks, "pivot", "bucket").groupBy("pivot", "bucket")
         self._shares = stage(shares.agg(F.collect_list("block").alias("blocks")))
 
@@ -97,27 +103,28 @@ class CodedTable:
         return [totals.get(number, Agreement()) for number in range(len(candidates))]
 
 
-def _coded(rows: DataFrame, limit: int, buckets: int) -> DataFrame:
-    """The rows with a code for each cell. They are read from files, so a retried task gets them in the same order."""
+def _chunked(rows: DataFrame, limit: int) -> DataFrame:
+    """For each chunk, a row per entry with its `value` and `count`, and one row with the entries of all `cells`."""
     names = [f"cell_{position}" for position in range(len(rows.columns))]
     rows = rows.toDF(*names)
-    cells = rows.select(F.posexplode(F.array(*names)).alias("position", "value")).where(F.isnotnull("value"))
-    repeated = cells.groupBy("position", "value").count().where("count > 1")
-    bucket = F.pmod(F.xxhash64("value"), buckets)
-    serial = F.row_number().over(Window.partitionBy("position", bucket).orderBy("count", "value")).cast("bigint")
-    codes = stage(repeated.withColumn("code", 2 * (serial * buckets + bucket) + (F.col("count") > limit).cast("int")))
-
-    def codes_of(name: str) -> LookupTable:
-        return LookupTable(codes.where(codes.position == names.index(name)).select(codes.value.alias(name), "code"))
-
-    tables = dict(zip(names, concurrently(rows.sparkSession, codes_of, names), strict=True))
-    # Small tables come first, so the rows are already narrow if a large one has to be joined by shuffle.
-    for name, table in sorted(tables.items(), key=lambda entry: entry[1].byte_size):
-        code = F.when(F.isnull(name), _NULL).otherwise(F.coalesce("code", F.lit(_UNIQUE)))
-        rows = table.join(rows, [name]).withColumn(name, code).drop("code")
-        if not table.fits_broadcast():
-            rows = stage(rows)
-    return rows
+    value_type = rows.select(F.array(*names)).schema[0].dataType.elementType
+    schema = StructType.fromDDL("chunk bigint, cells binary, position bigint, entry bigint, count bigint")
+    alike = rows.select(*(F.col(name).cast(value_type) for name in names))
+    return alike.mapInArrow(partial(_entries, limit=limit), schema.add("value", value_type).toNullable())
+
+
+def _coded(chunks: DataFrame, entry_count: int, limit: int, buckets: int) -> DataFrame:
+    """The chunks with a `code` in place of each value. The entries of values that occur only once are left out."""
+    entries = chunks.where(F.isnotnull("entry")).withColumn("bucket", F.pmod(F.xxhash64("value"), buckets))
+    # Each task sorts its entries twice.
+    dealt = entries.repartition(tasks_for(chunks.sparkSession, 2 * entry_count), "position", "bucket")
+    totals = dealt.withColumn("total", F.sum("count").over(Window.partitionBy("position", "bucket", "value")))
+    serial = F.dense_rank().over(Window.partitionBy("position", "bucket").orderBy("total", "value")).cast("bigint")
+    code = 2 * (serial * buckets + F.col("bucket")) + (F.col("total") > limit).cast("int")
+    codes = totals.where("total > 1 OR value IS NULL").select(
+        "chunk", "position", "entry", F.when(F.isnull("value"), _NULL).otherwise(code).alias("code")
+    )
+    return codes.unionByName(chunks.where(F.isnull("entry")).select("chunk", "cells"), allowMissingColumns=True)
 
 
 def _added_up(parts: DataFrame) -> DataFrame:
@@ -132,29 +139,48 @@ def _added_up(parts: DataFrame) -> DataFrame:
     return per_left.groupBy("number").agg(*(F.sum(F.col(name) + part.cast("bigint")) for name, part in own.items()))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], limit: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The rows that go to each share, as compressed blocks."""
-    for number, codes in enumerate(_chunks(batches, limit)):
-        blocks = [(_NO_PIVOT, TaskContext.get().partitionId() << 32 | number, _packed(codes * (codes & 1)))]
-        for pivot, cells in enumerate(codes):
-            cold, bucket = np.flatnonzero((cells != _UNIQUE) & (cells & 1 == 0)), (cells >> 1) % buckets
-            cold = cold[np.lexsort((cells[cold], bucket[cold]))]
-            for start, size in zip(*_runs(bucket[cold]), strict=True):
-                blocks.append((pivot, int(bucket[cold[start]]), _packed(codes[:, cold[start : start + size]])))
-        yield pa.record_batch(list(map(pa.array, zip(*blocks, strict=True))), names=["pivot", "bucket", "block"])
-
-
-def _chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[np.ndarray]:
-    """The batches gathered into matrices of columns by rows, each closed once it has `limit` rows."""
-    held, size = [], 0
+def _entries(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    for number, table in enumerate(_chunks(batches, limit)):
+        cells, parts = np.empty((table.num_columns, table.num_rows), np.int64), []
+        for position, values in enumerate(column.combine_chunks() for column in table.columns):
+            # Arrow cannot hash nested values.
+            keys = pa.array(map(repr, values.to_pylist())) if pa.types.is_nested(values.type) else values
+            cells[position] = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            entry, first, count = np.unique(cells[position], return_index=True, return_counts=True)
+            fields = {"position": np.full_like(entry, position), "entry": entry, "count": count}
+            parts.append(pa.table(fields | {"value": values.take(first)}))
+        chunk = pa.concat_tables([pa.table({"cells": [_packed(cells)]}), *parts], promote_options="default")
+        label = TaskContext.get().partitionId() << 32 | number
+        yield from chunk.add_column(0, "chunk", pa.repeat(label, chunk.num_rows)).to_batches()
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """The batches gathered into tables, each closed once it has `limit` rows or `_CHUNK_BYTES`."""
+    held, size, byte_size = [], 0, 0
     for batch in batches:
-        held.append(np.array([column.to_numpy() for column in batch.columns]))
-        size += batch.num_rows
-        if size >= limit:
-            yield np.hstack(held)
-            held, size = [], 0
+        held.append(batch)
+        size, byte_size = size + batch.num_rows, byte_size + batch.nbytes
+        if size >= limit or byte_size >= _CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size, byte_size = [], 0, 0
     if size:
-        yield np.hstack(held)
+        yield pa.Table.from_batches(held)
+
+
+def _blocks(chunk: pa.Table, width: int, buckets: int) -> pa.Table:
+    """The rows of a coded chunk that go to each share, as compressed blocks."""
+    entries = _unpacked(chunk["cells"].drop_null()[0].as_buffer(), width)
+    position, entry, code = (chunk[name].drop_null().to_numpy() for name in ("position", "entry", "code"))
+    dictionary = np.full((width, entries.max() + 1), _UNIQUE, np.int64)
+    dictionary[position, entry] = code
+    codes = np.take_along_axis(dictionary, entries, axis=1)
+    blocks = [(_NO_PIVOT, chunk["chunk"][0].as_py(), _packed(codes * (codes & 1)))]
+    for pivot, cells in enumerate(codes):
+        cold, bucket = np.flatnonzero((cells != _UNIQUE) & (cells & 1 == 0)), (cells >> 1) % buckets
+        cold = cold[np.lexsort((cells[cold], bucket[cold]))]
+        for start, size in zip(*_runs(bucket[cold]), strict=True):
+            blocks.append((pivot, int(bucket[cold[start]]), _packed(codes[:, cold[start : start + size]])))
+    return pa.table(list(map(pa.array, zip(*blocks, strict=True))), names=["pivot", "bucket", "block"])
 
 
 def _packed(codes: np.ndarray) -> bytes:

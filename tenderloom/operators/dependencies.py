@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tenderloom.operators.agreement import Agreement, CodedTable
 from tenderloom.operators.slices import SLICE, sliced
 from tenderloom.session import tasks_for
+from tenderloom.storage.scratch import stage
 
 
 class Dependency(NamedTuple):
@@ -31,7 +32,7 @@ def score_dependencies(
     dependency to hold. Values are swapped for exact codes first; pass a `CodedTable` to reuse those in several calls.
     With `nulls_apart`, the rows whose `left_has_null` are scored on their own, and each part has its `row_count`.
     """
-    table = rows if isinstance(rows, CodedTable) else CodedTable(rows)
+    table = rows if isinstance(rows, CodedTable) else CodedTable(stage(rows) if nulls_apart else rows)
     overall = table.agreement(candidates, null_lefts=True)
     if nulls_apart and table.row_count:
         filled = (F.count_if(reduce(and_, map(F.isnotnull, left), F.lit(True))) for left, _ in candidates)

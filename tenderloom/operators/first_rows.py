@@ -9,12 +9,24 @@ from tenderloom.functions.text import ColumnOrName
 from tenderloom.operators.lookup import LookupTable
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *, wide: bool = False) -> DataFrame:
     """For each key, the whole row that comes first in `order`, nulls included.
 
     `dropDuplicates` would keep an arbitrary row. This is an aggregate, so every task reduces its share of a key to
     one row before the shuffle, however often the key repeats.
+
+    Sorting and shuffling `wide` rows costs more than reading them again. Their keys are counted first, by hash, and
+    only the rows that share one are aggregated, unless those hashes are too many to broadcast. Such rows must be the
+    same each time they are read.
     """
+    if wide:
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+        shared = LookupTable(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"))
+        if shared.fits_broadcast():
+            alone, rivals = (
+                hashed.join(F.broadcast(shared.frame), "_key_hash", how).drop("_key_hash") for how in ("anti", "semi")
+            )
+            return _keep_one(rivals, keys, order, F.min_by).unionByName(alone)
     return _keep_one(rows, keys, order, F.min_by)
 
 

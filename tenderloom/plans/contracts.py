@@ -11,6 +11,9 @@ from tenderloom.layout import PLACE_LEVELS
 from tenderloom.operators.first_rows import keep_first, mark_repeats
 from tenderloom.storage.scratch import stage
 
+# From so many source columns on, a row is many times as long as its id, which is then worth a pass of its own.
+_MANY_TEXTS = 5
+
 
 def _listed_places() -> Column:
     """The distinct places of a contract in list order. An empty level is null; a place with no level is left out."""
@@ -64,8 +67,10 @@ def contracts(rows: DataFrame, *attributes: str) -> DataFrame:
     """One row per usable id, from its first row in file order: `idcontrato`, `src_ord` and the named attributes.
 
     The attributes are derived before the shuffle, so it carries a few compact values instead of the source text.
+    Where many source texts are wanted, only the rows of repeated ids are shuffled.
     """
-    return keep_first(identified_rows(rows, *attributes), ["idcontrato"], ["src_ord"])
+    texts = set(attributes) - {"idcontrato", *_ATTRIBUTES}
+    return keep_first(identified_rows(rows, *attributes), ["idcontrato"], ["src_ord"], wide=len(texts) >= _MANY_TEXTS)
 
 
 def contracts_and_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

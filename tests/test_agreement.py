@@ -59,3 +59,21 @@ def test_the_search_writes_no_copy_of_a_row_per_column_set(spark):
         assert find_structure(rows, tolerance=0.25) == Structure(("id",), {})
 
     assert sum(file.stat().st_size for folder in written for file in folder.glob("*.parquet")) < 20_000 * 8 * 8
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("string", ["x", "x", "X", "x "]),
+        ("double", [0.0, -0.0, float("nan"), 1.0]),
+        ("array<string>", [["x", "y"], ["x", "y"], ["x, y"], [None]]),
+    ],
+)
+def test_values_are_matched_across_chunks(spark, configure, kind, values):
+    configure({ROWS_PER_TASK: "2", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    first, equal, second, third = values
+    rows = [(first, first), (second, third), (equal, equal), (None, None), (second, second), (third, None)]
+    table = CodedTable(frame(spark, rows, f"a {kind}, b {kind}").coalesce(1))
+
+    assert table.row_count == 6
+    assert table.agreement([("a", "b")], null_lefts=True) == [Agreement(2, 2, 1, 1, 1, 1)]

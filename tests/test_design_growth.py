@@ -1,7 +1,12 @@
 """What scoring all pairs of descriptive columns shuffles, compared with their text."""
 
+import pytest
+
+from tenderloom.operators.dependencies import Dependency, score_dependencies
+from tenderloom.operators.first_rows import keep_first
 from tenderloom.quality.design import DESCRIPTIVE_COLUMNS, pairwise_dependencies
-from tests.support import physical_plan, shuffle_partition_bytes, staged_tables, tuples
+from tenderloom.session import BROADCAST_BYTES
+from tests.support import AS_IF_HUGE, frame, physical_plan, shuffle_partition_bytes, staged_tables, tuples
 
 
 def test_texts_are_not_shuffled_once_per_pair_of_columns(spark):
@@ -18,3 +23,49 @@ def test_texts_are_not_shuffled_once_per_pair_of_columns(spark):
             table.collect()
             shuffled += sum(map(sum, shuffle_partition_bytes(table)))
     assert shuffled < 3 * 2000 * len(DESCRIPTIVE_COLUMNS) * 128
+
+
+def described_rows(spark, count, variety):
+    """Rows with `variety` made-up long texts per column. One id in a hundred is published twice."""
+    texts = (f"sha2(concat(id % {variety}, '{name}'), 512) AS {name}" for name in DESCRIPTIVE_COLUMNS)
+    ids = "string(if(id % 100 = 0, id - 1, id)) AS idcontrato"
+    return spark.range(1, count + 1, numPartitions=2).selectExpr("id AS src_ord", ids, *texts)
+
+
+def moved_bytes(written):
+    """What the recorded intermediate tables take on disk, and what was shuffled to make them."""
+    moved = sum(file.stat().st_size for folder in written for file in folder.glob("*.parquet"))
+    for table in written.values():
+        if "Exchange" in physical_plan(table):
+            table.collect()
+            moved += sum(map(sum, shuffle_partition_bytes(table)))
+    return moved
+
+
+def test_texts_of_contracts_published_once_are_not_shuffled_with_their_rows(spark):
+    with staged_tables() as written:
+        scores = pairwise_dependencies(described_rows(spark, 20_000, variety=499))
+
+    assert [score[2:] for score in tuples(scores)] == [(499, 0, 0)] * 72
+    assert moved_bytes(written) < 20_000 * len(DESCRIPTIVE_COLUMNS) * 128 / 4
+
+
+def test_values_too_many_to_broadcast_are_not_shuffled_with_their_rows(spark, configure):
+    configure({BROADCAST_BYTES: "0"})
+    rows = described_rows(spark, 20_000, variety=499).select("adjudicante", "cpv")
+
+    with staged_tables() as written:
+        scores = score_dependencies(rows, [Dependency(("adjudicante",), "cpv")])
+
+    assert tuples(scores) == [(["adjudicante"], "cpv", 499, 499, 0, 0)]
+    assert moved_bytes(written) < 20_000 * 2 * 128 / 4
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_wide_rows_keep_one_first_row_of_copies_and_of_null_keys(spark, configure, settings):
+    configure(settings)
+    # A hash skips nulls, so the keys ("b", None) and (None, "b") share theirs.
+    kept = [("a", "a", 1, None), ("b", None, 3, "x"), (None, "b", 4, "y"), (None, None, 5, "z"), ("c", "c", 7, "")]
+    later = [("a", "a", 2, "later"), (None, None, 6, None), kept[0]]
+    rows = frame(spark, later + kept, "key string, part string, place int, text string")
+    assert tuples(keep_first(rows, ["key", "part"], ["place"], wide=True)) == tuples(kept)
