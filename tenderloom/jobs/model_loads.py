@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tenderloom.cleaning.garbled_text import repair_text
@@ -58,7 +58,11 @@ def load_geography(rows: DataFrame, official: DataFrame, store: Store) -> None:
 
 def _commit_checked(store: Store, model: Model, tables: dict[str, DataFrame]) -> None:
     """The constraints are checked on the written files. A violation is reported and does not stop the load."""
+    sizes = {table.name: Observation() for table in model}
+    counted = {name: tables[name].observe(size, F.count("*").alias("rows")) for name, size in sizes.items()}
     with store.transaction() as write:
-        write({VIOLATIONS: violations(write(tables), model)})
+        written = write(tables | counted)
+        row_counts = {name: size.get["rows"] for name, size in sizes.items()}
+        write({VIOLATIONS: violations(written, model, row_counts)})
     for table, rule, rows in store.read(VIOLATIONS).groupBy("table_name", "rule").agg(F.sum("row_count")).collect():
         log.warning("%d rows of %s break a %s constraint", rows, table, rule)

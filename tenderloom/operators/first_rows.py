@@ -1,12 +1,14 @@
 """Choosing rows by an explicit order, since a DataFrame has none of its own."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderloom.functions.text import ColumnOrName
+from tenderloom.functions.text import ColumnOrName, labels_where
 from tenderloom.operators.lookup import LookupTable
+from tenderloom.storage.scratch import stage
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *, wide: bool = False) -> DataFrame:
@@ -35,6 +37,21 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return _keep_one(rows, keys, order, F.max_by)
 
 
+def first_appearances(rows: DataFrame, column_sets: Mapping[str, Sequence[str]], order: str) -> dict[str, DataFrame]:
+    """For each named set of columns, its distinct values with their lowest `order`. Null is a value.
+
+    One pass over the rows serves all sets. Each set is staged in a folder of its own, so its readers skip the others.
+    """
+    columns = sorted(set(chain(*column_sets.values())))
+    grouped_by = labels_where({column: F.grouping(column) == 0 for column in columns}).alias("grouped_by")
+    groups = rows.groupingSets(list(column_sets.values()), *columns)
+    firsts = stage(groups.agg(F.min(order).alias(order), grouped_by), partition_by="grouped_by")
+    return {
+        name: firsts.where(F.col("grouped_by") == ",".join(sorted(own))).select(*own, order)
+        for name, own in column_sets.items()
+    }
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str], order: str) -> LookupTable:
     """The keys that several rows hold, each with its `row_count` and its lowest order value as `first_<order>`."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), F.min(order).alias(f"first_{order}"))

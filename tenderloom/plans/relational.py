@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tenderloom.cleaning.types import typed_columns
 from tenderloom.functions.text import blank_to_null, code_of, list_items, name_of
 from tenderloom.layout import PLACE_LEVELS
-from tenderloom.operators.first_rows import keep_first
+from tenderloom.operators.first_rows import first_appearances, keep_first
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.operators.ordering import surrogate_keys
 from tenderloom.plans.contracts import contracts_and_rejects, with_each_place
@@ -31,9 +31,11 @@ from tenderloom.plans.star import named_codes
 from tenderloom.session import concurrently
 from tenderloom.storage.scratch import stage
 
+_ENTITY_CELLS = ("adjudicante", "adjudicatarios", "cpv", "localexecucao")
+
 
 class Bridge(NamedTuple):
-    """A many-to-many relationship: its dimension, and its links with the dimension's columns attached."""
+    """A many-to-many relationship: its dimension, and its links, by default with the dimension's columns attached."""
 
     members: DataFrame
     links: DataFrame
@@ -52,34 +54,47 @@ def entity_table(kept: DataFrame, cell: str, table: Table) -> DataFrame:
     return named_codes(kept, cell, table).where(F.col(code) != "").withColumn(name, blank_to_null(name))
 
 
-def supplier_bridge(kept: DataFrame) -> Bridge:
-    """Link each of the contracts `kept` to every supplier it lists, with the position of its first mention."""
-    lists = kept.select("idcontrato", "src_ord", list_items("adjudicatarios").alias("items"))
-    lists = lists.withColumn("codes", F.transform("items", lambda item: code_of(item)))
-    listed = lists.withColumn("idadjudicatario", F.explode(F.array_remove(F.array_distinct("codes"), "")))
-    position = F.array_position("codes", F.col("idadjudicatario"))
-    name = blank_to_null(name_of(F.element_at("items", position.cast("int"))))
-    mentions = stage(
-        listed.select(
-            *CONTRACT_SUPPLIERS.key, position.alias("list_position"), name.alias("nomeadjudicatario"), "src_ord"
-        )
-    )
-    earliest = keep_first(mentions.drop("idcontrato"), SUPPLIERS.key, ["src_ord", "list_position"])
-    suppliers = LookupTable(earliest.select(*SUPPLIERS.columns))
-    return Bridge(suppliers.frame, suppliers.join(mentions.drop("nomeadjudicatario", "src_ord"), SUPPLIERS.key))
-
-
-def place_bridge(kept: DataFrame) -> Bridge:
-    """Link each of the contracts `kept` to every place it lists. Places are numbered by first appearance."""
-    mentions = stage(with_each_place(kept).select("idcontrato", "src_ord", "list_position", *PLACE_LEVELS))
-    places = LookupTable(surrogate_keys(mentions, PLACE_LEVELS, "idlocal", ["src_ord", "list_position"]))
+def supplier_bridge(kept: DataFrame, lists: DataFrame | None = None, *, named_links: bool = True) -> Bridge:
+    """Link each of the contracts `kept` to every supplier it lists, with the position of its first mention.
+
+    Given `lists`, the `first_appearances` of their `adjudicatarios`, the suppliers are taken from those and only the
+    links read the contracts. Without `named_links`, the links are spared the join that adds the supplier's name.
+    """
+    details = (*SUPPLIERS.key, "list_position", "nomeadjudicatario", "src_ord")
+    mentions = _with_each_supplier(kept).select("idcontrato", *details)
+    if lists is None:
+        mentions = candidates = stage(mentions)
+    else:
+        candidates = _with_each_supplier(lists)
+    earliest = keep_first(candidates.select(*details), SUPPLIERS.key, ["src_ord", "list_position"])
+    members, links = earliest.select(*SUPPLIERS.columns), mentions.drop("nomeadjudicatario", "src_ord")
+    if not named_links:
+        return Bridge(members, links)
+    suppliers = LookupTable(members)
+    return Bridge(suppliers.frame, suppliers.join(links, SUPPLIERS.key))
+
+
+def place_bridge(kept: DataFrame, lists: DataFrame | None = None) -> Bridge:
+    """Link each of the contracts `kept` to every place it lists. Places are numbered by first appearance.
+
+    Given `lists`, the `first_appearances` of their `localexecucao`, the places are taken from those and only the links
+    read the contracts.
+    """
+    mentions = with_each_place(kept).select("idcontrato", "src_ord", "list_position", *PLACE_LEVELS)
+    if lists is None:
+        mentions = candidates = stage(mentions)
+    else:
+        candidates = with_each_place(lists)
+    places = LookupTable(surrogate_keys(candidates, PLACE_LEVELS, "idlocal", ["src_ord", "list_position"]))
     return Bridge(places.frame, places.join(mentions, PLACE_LEVELS).select("idcontrato", *PLACES.columns))
 
 
 def build_relational(rows: DataFrame) -> RelationalModel:
     """Normalise flat rows. Every row ends up either as a contract or among the rejects."""
     kept, rejects = contracts_and_rejects(rows)
-    suppliers, places = concurrently(rows.sparkSession, lambda build: build(kept), (supplier_bridge, place_bridge))
+    cells = first_appearances(kept, {cell: [cell] for cell in _ENTITY_CELLS}, "src_ord")
+    suppliers = supplier_bridge(kept, cells["adjudicatarios"], named_links=False)
+    places = place_bridge(kept, cells["localexecucao"])
     cleaned = {
         **typed_columns(),
         **{name: blank_to_null(name) for name in ("objectocontrato", "fundamentacao", "descracordoquadro")},
@@ -88,9 +103,9 @@ def build_relational(rows: DataFrame) -> RelationalModel:
     }
     tables = {
         CONTRACTS.name: kept.withColumns(cleaned).select(*CONTRACTS.columns),
-        BUYERS.name: entity_table(kept, "adjudicante", BUYERS),
+        BUYERS.name: entity_table(cells["adjudicante"], "adjudicante", BUYERS),
         SUPPLIERS.name: suppliers.members,
-        CPV_CODES.name: entity_table(kept, "cpv", CPV_CODES),
+        CPV_CODES.name: entity_table(cells["cpv"], "cpv", CPV_CODES),
         PLACES.name: places.members,
         CONTRACT_SUPPLIERS.name: suppliers.links.select(*CONTRACT_SUPPLIERS.columns),
         CONTRACT_PLACES.name: places.links.select(*CONTRACT_PLACES.columns),
@@ -112,3 +127,13 @@ def contract_summaries(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table, entity in zip(parents, entities, strict=True):
         summaries = entity.join(summaries, table.key)
     return summaries.select(*CONTRACTS.columns, "nomeadjudicante", "descrcpv", "supplier_count", "location_count")
+
+
+def _with_each_supplier(rows: DataFrame) -> DataFrame:
+    """Each row once for every supplier it lists, with the `list_position` and the name of its first mention."""
+    lists = rows.withColumn("items", list_items("adjudicatarios"))
+    lists = lists.withColumn("codes", F.transform("items", lambda item: code_of(item)))
+    listed = lists.withColumn("idadjudicatario", F.explode(F.array_remove(F.array_distinct("codes"), "")))
+    position = F.array_position("codes", F.col("idadjudicatario"))
+    name = blank_to_null(name_of(F.element_at("items", position.cast("int"))))
+    return listed.withColumns({"list_position": position, "nomeadjudicatario": name})

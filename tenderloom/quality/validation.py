@@ -14,21 +14,27 @@ from tenderloom.storage.scratch import stage_measured
 _GROUP = ("table_name", "null_column", "key_1", "key_2")
 
 
-def violations(tables: Mapping[str, DataFrame], model: Model) -> DataFrame:
+def violations(tables: Mapping[str, DataFrame], model: Model, row_counts: Mapping[str, int] | None = None) -> DataFrame:
     """Every broken constraint: `table_name`, `rule`, `column_name`, the offending `value` and its `row_count`.
 
     The rule is 'primary_key', 'not_null' or 'foreign_key'. Each row casts a *mention* into the group of the key it
     holds and of each key it points to. One aggregation over all tables then shows the keys that are held twice or not
     at all. It reads only constrained columns, and a much-used key is reduced to one row per slice before they meet.
     The number of tasks follows the number of mentions, so a task's memory does not grow with the tables.
+
+    Stored tables whose `row_counts` are given are read in place. Otherwise each is staged first, and counted meanwhile.
     """
     foreign_keys = [(table, column) for table in model for column in table.parents]
     spark = tables[model[0].name].sparkSession
 
     def counted_mentions(table: Table) -> tuple[DataFrame, int]:
-        constrained = dict.fromkeys((*table.key, *table.parents, *table.required))
-        rows, size = stage_measured(tables[table.name].select(*constrained), rows=F.count("*"))
-        expected = size["rows"] * (1 + len(table.parents))
+        rows = tables[table.name].select(*dict.fromkeys((*table.key, *table.parents, *table.required)))
+        if row_counts is None:
+            rows, size = stage_measured(rows, rows=F.count("*"))
+            row_count = size["rows"]
+        else:
+            row_count = row_counts[table.name]
+        expected = row_count * (1 + len(table.parents))
         mentions = _mentions(sliced(rows, tasks_for(spark, expected)), table, foreign_keys)
         return mentions.groupBy(SLICE, *_GROUP, "foreign_key").count().drop(SLICE), expected
 

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -149,6 +149,19 @@ def staged_tables():
         yield written
 
 
+@contextmanager
+def scanned_rows():
+    """Record, for each table that the enclosed job stages or stores, the rows of the files it is computed from."""
+    counts, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        counts.append(sum(pq.read_metadata(file).num_rows for file in writer._df.inputFiles()))
+        parquet(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield counts
+
+
 @contextmanager
 def stopping_before_commit():
     """Expect the enclosed job to stop after it has written its tables but before it has published them."""
