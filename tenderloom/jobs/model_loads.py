@@ -32,7 +32,7 @@ def load_clean_star(rows: DataFrame, store: Store) -> None:
     Beside the eight tables the store gets `quarantined`, `unreadable_values` and `violations`.
     """
     accepted, quarantined = screen(stage(repair_text(rows)))
-    tables = build_star(accepted)
+    tables = build_star(accepted, shared_pass=True)
     tables[FACT.name] = tables[FACT.name].withColumns(typed_columns())
     _commit_checked(store, STAR, {**tables, QUARANTINED: quarantined, UNREADABLE_VALUES: unreadable_values(accepted)})
 

@@ -48,10 +48,11 @@ class RelationalModel(NamedTuple):
     rejects: DataFrame
 
 
-def entity_table(kept: DataFrame, cell: str, table: Table) -> DataFrame:
+def entity_table(kept: DataFrame, cell: str, table: Table, *, grouped: bool = False) -> DataFrame:
     """One row per non-empty code of a `code - name` column, named as in its first contract."""
     code, name = table.columns
-    return named_codes(kept, cell, table).where(F.col(code) != "").withColumn(name, blank_to_null(name))
+    codes = named_codes(kept, cell, table, grouped=grouped)
+    return codes.where(F.col(code) != "").withColumn(name, blank_to_null(name))
 
 
 def supplier_bridge(kept: DataFrame, lists: DataFrame | None = None, *, named_links: bool = True) -> Bridge:
@@ -103,9 +104,9 @@ def build_relational(rows: DataFrame) -> RelationalModel:
     }
     tables = {
         CONTRACTS.name: kept.withColumns(cleaned).select(*CONTRACTS.columns),
-        BUYERS.name: entity_table(cells["adjudicante"], "adjudicante", BUYERS),
+        BUYERS.name: entity_table(cells["adjudicante"], "adjudicante", BUYERS, grouped=True),
         SUPPLIERS.name: suppliers.members,
-        CPV_CODES.name: entity_table(cells["cpv"], "cpv", CPV_CODES),
+        CPV_CODES.name: entity_table(cells["cpv"], "cpv", CPV_CODES, grouped=True),
         PLACES.name: places.members,
         CONTRACT_SUPPLIERS.name: suppliers.links.select(*CONTRACT_SUPPLIERS.columns),
         CONTRACT_PLACES.name: places.links.select(*CONTRACT_PLACES.columns),

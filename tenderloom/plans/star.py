@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.functions.text import code_of, hierarchy_pieces, name_of, null_to_blank
 from tenderloom.layout import MISSING_KEY, PLACE_LEVELS, SOURCE_COLUMNS
-from tenderloom.operators.first_rows import keep_first
+from tenderloom.operators.first_rows import first_appearances, keep_first
 from tenderloom.operators.lookup import LookupTable
 from tenderloom.operators.ordering import surrogate_keys
 from tenderloom.plans.model import BUYER, CPV, FACT, NUMBERED_DIMENSIONS, SUPPLIER, SUPPLIER_BRIDGE, Model, Table
@@ -42,22 +42,25 @@ def flatten(rows: DataFrame, position: Sequence[str] = ("src_ord",)) -> DataFram
     )
 
 
-def first_spellings(rows: DataFrame, cell: str, table: Table, order: str) -> DataFrame:
-    """One row per code of a `code - name` column, with the `order` and the name of its first row, even if null."""
+def first_spellings(rows: DataFrame, cell: str, table: Table, order: str, *, grouped: bool = False) -> DataFrame:
+    """One row per code of a `code - name` column, with the `order` and the name of its first row, even if null.
+
+    The rows are first reduced to one per cell, unless they come `grouped` like that from `first_appearances`.
+    """
     code, name = table.columns
-    spellings = rows.groupBy(cell).agg(F.min(order).alias(order))
+    spellings = rows if grouped else rows.groupBy(cell).agg(F.min(order).alias(order))
     parts = spellings.select(code_of(cell).alias(code), name_of(cell).alias(name), order)
     return keep_first(parts, [code], [order])
 
 
-def named_codes(rows: DataFrame, cell: str, table: Table) -> DataFrame:
+def named_codes(rows: DataFrame, cell: str, table: Table, *, grouped: bool = False) -> DataFrame:
     """A table of the codes in a `code - name` column, each with the name it first came with."""
-    return first_spellings(rows, cell, table, "src_ord").drop("src_ord")
+    return first_spellings(rows, cell, table, "src_ord", grouped=grouped).drop("src_ord")
 
 
-def first_suppliers(rows: DataFrame) -> DataFrame:
+def first_suppliers(rows: DataFrame, *, grouped: bool = False) -> DataFrame:
     """The supplier dimension. Only the first supplier of a list gets a key; the others stay inside its name."""
-    return named_codes(_with_supplier(rows), "adjudicatarios", SUPPLIER)
+    return named_codes(_with_supplier(rows), "adjudicatarios", SUPPLIER, grouped=grouped)
 
 
 def first_supplier_links(rows: DataFrame) -> DataFrame:
@@ -70,10 +73,25 @@ def numbered_dimension(flat: DataFrame, table: Table, known: DataFrame | None =
     return surrogate_keys(flat, table.attributes, table.key[0], ["src_ord"], known)
 
 
-def numbered_dimensions(flat: DataFrame, tables: Model = NUMBERED_DIMENSIONS) -> dict[Table, LookupTable]:
-    """The place, contract-type and legal-basis dimensions, ready for lookups. Each scans only its own columns."""
-    built = concurrently(flat.sparkSession, lambda table: LookupTable(numbered_dimension(flat, table)), tables)
-    return dict(zip(tables, built, strict=True))
+def numbered_dimensions(
+    flat: DataFrame, tables: Model = NUMBERED_DIMENSIONS, values: Mapping[str, DataFrame] | None = None
+) -> dict[Table, LookupTable]:
+    """The place, contract-type and legal-basis dimensions, ready for lookups.
+
+    Each is built from its `dimension_values` if those are given, and otherwise scans its own columns of `flat`.
+    """
+
+    def build(table: Table) -> LookupTable:
+        return LookupTable(numbered_dimension(values[table.name] if values else flat, table))
+
+    return dict(zip(tables, concurrently(flat.sparkSession, build, tables), strict=True))
+
+
+def dimension_values(filled: DataFrame, numbered: Model = NUMBERED_DIMENSIONS) -> dict[str, DataFrame]:
+    """For each dimension by name, the distinct values that it is built from, with their first `src_ord`."""
+    cells = {BUYER.name: ["adjudicante"], CPV.name: ["cpv"], SUPPLIER.name: ["adjudicatarios"]}
+    attributes = {table.name: table.attributes for table in numbered}
+    return first_appearances(flatten(filled, ("src_ord", *_COMPOSITE_COLUMNS)), cells | attributes, "src_ord")
 
 
 def attach_keys(flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> DataFrame:
@@ -92,26 +110,40 @@ def fact_table(flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> Data
     return firsts.select(*(name for name in FACT.columns if name in firsts.columns))
 
 
-def star_tables(filled: DataFrame, flat: DataFrame, dimensions: Mapping[Table, LookupTable]) -> dict[str, DataFrame]:
-    """All eight tables by name, given the filled rows, their flat form and the numbered dimensions."""
+def star_tables(
+    filled: DataFrame,
+    flat: DataFrame,
+    dimensions: Mapping[Table, LookupTable],
+    values: Mapping[str, DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """All eight tables by name, given the filled rows, their flat form and the numbered dimensions.
+
+    Buyers, categories and suppliers are built from their `dimension_values` if those are given.
+    """
+    grouped = values is not None
+    buyers, categories, suppliers = (values[table.name] if grouped else filled for table in (BUYER, CPV, SUPPLIER))
     return {
         FACT.name: fact_table(flat, dimensions),
-        BUYER.name: named_codes(filled, "adjudicante", BUYER),
-        CPV.name: named_codes(filled, "cpv", CPV),
-        SUPPLIER.name: first_suppliers(filled),
+        BUYER.name: named_codes(buyers, "adjudicante", BUYER, grouped=grouped),
+        CPV.name: named_codes(categories, "cpv", CPV, grouped=grouped),
+        SUPPLIER.name: first_suppliers(suppliers, grouped=grouped),
         SUPPLIER_BRIDGE.name: first_supplier_links(filled),
         **{table.name: dimension.frame for table, dimension in dimensions.items()},
     }
 
 
-def build_star(rows: DataFrame, numbered: Model = NUMBERED_DIMENSIONS) -> dict[str, DataFrame]:
+def build_star(
+    rows: DataFrame, numbered: Model = NUMBERED_DIMENSIONS, *, shared_pass: bool = False
+) -> dict[str, DataFrame]:
     """Normalise flat rows. Each table reads its own columns of `rows`, so stage them first if they are costly.
 
     The `numbered` dimensions are computed at once, so a reader of only some can leave out the others and their ids.
+    With `shared_pass`, all dimensions come from one pass over the rows, which suits a reader of the whole star.
     """
     filled = fill_missing(rows)
     flat = flatten(filled)
-    return star_tables(filled, flat, numbered_dimensions(flat, numbered))
+    values = dimension_values(filled, numbered) if shared_pass else None
+    return star_tables(filled, flat, numbered_dimensions(flat, numbered, values), values)
 
 
 def contract_details(star: Mapping[str, DataFrame], ids: Sequence[str] | None = None) -> DataFrame:

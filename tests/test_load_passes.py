@@ -7,6 +7,7 @@ from tenderloom.operators.first_rows import first_appearances
 from tenderloom.plans import relational
 from tenderloom.plans.contracts import contracts_and_rejects
 from tenderloom.plans.model import BUYERS, CONTRACT_PLACES, CONTRACT_SUPPLIERS, CPV_CODES, PLACES, SUPPLIERS, Table
+from tenderloom.plans.star import build_star
 from tenderloom.quality.validation import violations
 from tenderloom.sources.tables import read_rows
 from tests.support import (
@@ -87,3 +88,20 @@ def test_the_relational_load_stores_what_building_each_table_alone_gives(spark,
     configure(settings)
     model_loads.load_relational(rows, store)
     assert_same_tables(store.read_all(), expected)
+
+
+def test_the_clean_load_finds_all_dimensions_in_one_pass(plain_rows, store):
+    with scanned_rows() as counts:
+        model_loads.load_clean_star(plain_rows, store)
+    # One pass repairs the rows and one finds the dimensions, four write facts, links and two reports, two validate.
+    assert sum(counts) // SIZE <= 8
+
+
+@pytest.mark.parametrize(
+    ("records", "settings"), [(ODD_ROWS, {}), (ODD_ROWS, AS_IF_HUGE), ([], {})], ids=["small", "as_if_huge", "empty"]
+)
+def test_a_shared_pass_gives_the_same_star(spark, configure, records, settings):
+    rows = frame(spark, records)
+    expected = {name: tuples(table) for name, table in build_star(rows).items()}
+    configure(settings)
+    assert_same_tables(build_star(rows, shared_pass=True), expected)
