relationship_cardinality: shuffle each contract's id only once

Symptom: An input of 62 MB (1 million rows) shuffled 195 MB.
Evidence: Pairs were dealt out by their own hash, 16 slices to a task, so a contract's id travelled with each of 4.2 million mentions (106 MB) and again among 5.7 million partial counts (90 MB).
Fix: Rows are dealt out by contract with their members side by side, one slice to a task (constraint validation shares this slicing), so only the counts of members and of hot contracts are shuffled again; hot contracts are still spread by member and nothing is broadcast.
Effect: at 1 GB of input CPU 560 -> 355 s, shuffle 2.12 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 157 MB; at 6 GB of input CPU 2698 -> 1383 s, shuffle 13.99 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 497 -> 410 s, shuffle 2.06 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 157 MB.

@@ -6,11 +6,12 @@ from operator import and_, sub
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderloom.functions.text import blank_to_null
 from tenderloom.operators.agreement import Agreement, CodedTable
-from tenderloom.operators.slices import SLICE, sliced
+from tenderloom.operators.slices import SLICE, sliced, weigh_keys
 from tenderloom.session import tasks_for
 from tenderloom.storage.scratch import stage
 
@@ -80,22 +81,43 @@ def cardinalities(rows: DataFrame, owner: str, relationships: Mapping[str, Colum
 
     Also gives the distinct `pairs`, `owners` and `members`, the most members of one owner (`max_members`) and the
     most owners of one member (`max_owners`). Null and empty members are ignored.
+
+    The pairs of an owner are numbered in one task, so its first pair counts it and its last gives its number of
+    members. Only members and hot owners have pairs in several tasks, and only their counts are shuffled again.
     """
-    named = (F.struct(F.lit(name).alias("relationship"), items.alias("items")) for name, items in relationships.items())
-    lists = rows.select(owner, F.inline(F.array(*named)))
-    listed = lists.select("relationship", owner, F.explode("items").alias("member"))
-    mentions = listed.where(F.col("member") != "")
-    tasks = tasks_for(rows.sparkSession, 2 * mentions.count())
-    pairs = sliced(mentions, tasks).distinct()
+    lists = {name: F.coalesce(items, F.array()) for name, items in relationships.items()}
+    mention_count, any_hot, is_hot = weigh_keys(rows, owner, sum(map(F.size, lists.values())))
+    tasks = tasks_for(rows.sparkSession, 2 * mention_count)
+    mentions = _sliced_mentions(rows, owner, lists, is_hot, tasks)
+    if any_hot:
+        # A hot owner can repeat one pair without bound, and the sort would have to hold every copy.
+        mentions = mentions.distinct()
+    of_owner = Window.partitionBy(owner, "relationship", SLICE).orderBy("member")
+    numbered = mentions.withColumns(
+        {"pair_no": F.dense_rank().over(of_owner), "previous": F.lag("member", default="").over(of_owner)}
+    )
+    pairs = numbered.where(F.col("member") != F.col("previous"))
+
     # Unlike `unpivot`, `inline` keeps the slices in place.
     sides = (F.struct(F.lit(side).alias("side"), F.col(side).alias("value")) for side in (owner, "member"))
+    is_owner, is_member = F.col("side") == owner, F.col("side") == "member"
     end = ["relationship", "side", "value"]
-    per_slice = pairs.select(SLICE, "relationship", F.inline(F.array(*sides))).groupBy(SLICE, *end).count()
-    degrees = per_slice.repartition(tasks, *end).groupBy(*end).agg(F.sum("count").alias("count"))
+    ends = pairs.select("*", F.inline(F.array(*sides))).where(is_member | is_hot)
+    per_slice = ends.groupBy(SLICE, *end).agg(
+        F.count("*").alias("count"),
+        F.count_if((F.col("pair_no") == 1) & ~is_hot).alias("first_pairs"),
+        F.max("pair_no").alias("pair_no"),
+    )
+    degrees = (
+        per_slice.repartition(tasks, *end)
+        .groupBy(*end)
+        .agg(
+            F.sum("count").alias("count"), F.sum("first_pairs").alias("first_pairs"), F.max("pair_no").alias("pair_no")
+        )
+    )
     declared = rows.sparkSession.createDataFrame(pa.table({"relationship": list(relationships)}))
 
-    is_owner, is_member = F.col("side") == owner, F.col("side") == "member"
-    members_of_owner = F.when(is_owner, F.col("count")).otherwise(0)
+    members_of_owner = F.when(is_owner, F.col("count")).when(is_member, F.col("pair_no")).otherwise(0)
     owners_of_member = F.when(is_member, F.col("count")).otherwise(0)
     many_members, many_owners = F.max(members_of_owner) > 1, F.max(owners_of_member) > 1
     kind = F.when(many_members & many_owners, "M:N").when(many_owners, "N:1").when(many_members, "1:N").otherwise("1:1")
@@ -103,8 +125,8 @@ def cardinalities(rows: DataFrame, owner: str, relationships: Mapping[str, Colum
         degrees.unionByName(declared, allowMissingColumns=True)
         .groupBy("relationship")
         .agg(
-            F.sum(members_of_owner).alias("pairs"),
-            F.count_if(is_owner).alias("owners"),
+            F.sum(owners_of_member).alias("pairs"),
+            F.sum(F.when(is_owner, 1).when(is_member, F.col("first_pairs")).otherwise(0)).alias("owners"),
             F.count_if(is_member).alias("members"),
             F.max(members_of_owner).alias("max_members"),
             F.max(owners_of_member).alias("max_owners"),
@@ -113,6 +135,20 @@ def cardinalities(rows: DataFrame, owner: str, relationships: Mapping[str, Colum
     )
 
 
+def _sliced_mentions(rows: DataFrame, owner: str, lists: Mapping[str, Column], is_hot: Column, tasks: int) -> DataFrame:
+    """Every non-empty `member` with its `relationship` and owner, sliced by owner, and by member too if that is hot."""
+    # The relationships are shuffled side by side, so that the owner is not repeated for each of them.
+    columns = {f"member_{number}": name for number, name in enumerate(lists)}
+    lines = rows.select(owner, F.inline(F.arrays_zip(*lists.values())).alias(*columns))
+    # A line of a hot owner is split into one per relationship, since its members go to different tasks.
+    lines = lines.withColumn("only", F.explode_outer(F.when(is_hot, F.lit(list(columns)))))
+    kept = {column: F.when(F.isnull("only") | (F.col("only") == column), blank_to_null(column)) for column in columns}
+    lines = lines.withColumns(kept).drop("only").dropna("all", subset=list(columns))
+    placed = sliced(lines, tasks, [owner, F.when(is_hot, F.coalesce(*columns))])
+    named = (F.struct(F.lit(name).alias("relationship"), F.col(at).alias("member")) for at, name in columns.items())
+    return placed.select(SLICE, owner, F.inline(F.array(*named))).where(F.isnotnull("member"))
+
+
 def _score(candidate: Dependency, counts: Agreement, row_count: int, has_null: bool | None = None) -> dict:
     return {
         "left_columns": list(candidate.left),

@@ -4,18 +4,48 @@ Spark sizes tasks by compressed bytes, and at most to the session's number of sh
 so well that such a task can hold gigabytes of groups. Here the number of tasks follows the number of rows instead.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.functions.text import ColumnOrName
+from tenderloom.session import rows_per_task
+
 SLICE = "_slice"
 
-# With several slices each, tasks get about equal loads although slices are dealt out by hash.
-_SLICES_PER_TASK = 16
+_KEY_BUCKETS = 4096
+# Several keys that are nearly hot can meet in one task, so each may take only a part of it.
+_LARGE_KEYS_PER_TASK = 4
+
+
+class KeyWeights(NamedTuple):
+    """The weight of all rows, whether any key is too hot to stay in one slice, and the condition for its rows."""
+
+    total: int
+    any_hot: bool
+    is_hot: Column
+
+
+def sliced(rows: DataFrame, tasks: int, by: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """The rows dealt out to `tasks` by a new column `SLICE`, in which rows equal in `by`, or else in all, agree.
+
+    A grouping that includes this column needs no further shuffle, and leaves one row per task of even the hottest key.
+    """
+    task = F.pmod(F.xxhash64(*(by or rows.columns)), tasks).cast("int")
+    return rows.withColumn(SLICE, task).repartitionById(tasks, SLICE)
 
 
-def sliced(rows: DataFrame, tasks: int) -> DataFrame:
-    """The rows dealt out to `tasks` by a new column `SLICE`, in which equal rows agree.
+def weigh_keys(rows: DataFrame, key: str, weight: Column) -> KeyWeights:
+    """Add up the `weight` of the rows and find the hot values of `key`, in one pass.
 
-    A grouping that includes this column needs no further shuffle, and leaves one row per slice of even the hottest key.
+    Keys are weighed in a fixed number of hash buckets, so no more is collected as they grow. A bucket that stands out
+    from the lightest one is hot, with all its keys.
     """
-    return rows.withColumn(SLICE, F.pmod(F.xxhash64(*rows.columns), tasks * _SLICES_PER_TASK)).repartition(tasks, SLICE)
+    bucket = F.pmod(F.xxhash64(key), _KEY_BUCKETS)
+    weights = dict(rows.groupBy(bucket).agg(F.sum(weight)).collect())
+    lightest = min(weights.get(number, 0) for number in range(_KEY_BUCKETS))
+    limit = lightest + rows_per_task(rows.sparkSession) // _LARGE_KEYS_PER_TASK
+    hot = [number for number, total in weights.items() if total > limit]
+    return KeyWeights(sum(weights.values()), bool(hot), bucket.isin(hot))

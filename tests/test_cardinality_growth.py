@@ -1,10 +1,11 @@
 """How the work of measuring relationships is shared out as their pairs grow."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tenderloom.operators.dependencies import cardinalities
 from tenderloom.session import ROWS_PER_TASK
-from tests.support import shuffle_partition_bytes, tuples
+from tests.support import frame, physical_plan, shuffle_partition_bytes, tuples
 
 
 def test_more_pairs_are_counted_by_more_tasks_not_larger_ones(spark, configure):
@@ -18,3 +19,48 @@ def test_more_pairs_are_counted_by_more_tasks_not_larger_ones(spark, configure):
 
     size = 2000 * spark.sparkContext.defaultParallelism
     assert largest_task(5 * size) < 2.5 * largest_task(size)
+
+
+def test_owners_are_shuffled_once_and_not_for_each_relationship(spark):
+    def shuffle_sizes(names):
+        rows = spark.range(20_000).selectExpr("md5(string(id)) AS id")
+        measured = cardinalities(rows, "id", {name: F.array(F.lit(name)) for name in names})
+        assert tuples(measured) == [(name, 20_000, 20_000, 1, 1, 20_000, "N:1") for name in names]
+        assert "Broadcast" not in physical_plan(measured)
+        return list(map(sum, shuffle_partition_bytes(measured)))
+
+    assert sum(shuffle_sizes("abcd")) < 1.5 * max(shuffle_sizes("a"))
+
+
+def test_the_pairs_of_a_hot_owner_are_spread_over_all_tasks(spark, configure):
+    configure({ROWS_PER_TASK: "1000"})
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 'hot', string(id)) AS id", "md5(string(id)) AS tag")
+    measured = cardinalities(rows, "id", {"tag": F.array("tag"), "none": F.expr("array('')")})
+    assert tuples(measured) == [("none", 0, 0, 0, 0, 0, "1:1"), ("tag", 20_000, 10_001, 20_000, 10_000, 1, "1:N")]
+    tasks = max(shuffle_partition_bytes(measured), key=sum)
+    assert max(tasks) < 2 * sum(tasks) / len(tasks)
+
+
+def test_copies_of_a_hot_pair_are_dropped_before_the_sort(spark, configure):
+    configure({ROWS_PER_TASK: "1000"})
+    rows = spark.range(5000).selectExpr("string(id % 2) AS id")
+    measured = cardinalities(rows, "id", {"tag": F.array("id")})
+    assert tuples(measured) == [("tag", 2, 2, 2, 1, 1, "1:1")]
+    assert "HashAggregate" in physical_plan(measured).partition("Sort")[2].partition("Exchange")[0]
+
+
+@pytest.mark.parametrize("rows_per_task", ["200000", "24", "2"], ids=["none_hot", "one_hot", "all_hot"])
+def test_null_owners_missing_lists_and_repeated_pairs(spark, configure, rows_per_task):
+    configure({ROWS_PER_TASK: rows_per_task})
+    records = [
+        *[("a", ["x", "", "y", "x"], ["x"])] * 2,
+        ("a", [None, "z"], None),
+        ("b", None, ["", "x"]),
+        ("c", [], [None]),
+        (None, ["x"], []),
+        (None, ["x", "y"], ["w"]),
+    ]
+    rows = frame(spark, records, "id string, tags array<string>, sites array<string>")
+    lists = {"tag": F.col("tags"), "site": F.col("sites")}
+    assert tuples(cardinalities(rows, "id", lists)) == [("site", 3, 3, 2, 1, 2, "N:1"), ("tag", 5, 2, 3, 3, 2, "M:N")]
+    assert tuples(cardinalities(rows.limit(0), "id", lists)) == [(name, 0, 0, 0, 0, 0, "1:1") for name in sorted(lists)]
